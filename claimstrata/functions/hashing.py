@@ -1,17 +1,17 @@
-"""Digests of raw rows, as Spark SQL expressions over column names."""
+"""Digests and sort keys of raw rows, as Spark SQL expressions over column names."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
+_NEEDS_NO_QUOTES = r'\A[^\s"\\,()]++\z'
+
 
 def _record_field(column: str) -> str:
     value = f"CAST({column} AS STRING)"
-    escaped = rf"""replace(replace({value}, chr(92), repeat(chr(92), 2)), '"', '""')"""
-    return (
-        rf"""CASE WHEN {value} = '' OR {value} RLIKE r'[\s"\\,()]' """
-        f"""THEN concat('"', {escaped}, '"') ELSE coalesce({value}, '') END"""
-    )
+    escaped = f"""replace(replace({value}, chr(92), repeat(chr(92), 2)), '"', '""')"""
+    quoted = f"""coalesce('"' || {escaped} || '"', '')"""
+    return f"IF({value} RLIKE r'{_NEEDS_NO_QUOTES}', {value}, {quoted})"
 
 
 def row_text(columns: Iterable[str]) -> str:
@@ -32,3 +32,14 @@ def fingerprint(columns: Iterable[str]) -> str:
     """A collision-resistant identity of all the values, which tells null from the empty string."""
     values = ", ".join(f"CAST({column} AS STRING)" for column in columns)
     return f"sha2(to_json(array({values})), 256)"
+
+
+def sort_key(columns: Iterable[str]) -> str:
+    """One string that sorts as the values do when compared left to right with nulls last.
+
+    Values are joined by NUL, and each is led by 0, or is just 1 if null. A NUL inside a value is
+    followed by 2, which sorts it after the end of a value.
+    """
+    values = ", ".join(f"CAST({column} AS STRING)" for column in columns)
+    marked = "coalesce('0' || replace(x, chr(0), chr(0) || '2'), '1')"
+    return f"concat_ws(chr(0), transform(array({values}), x -> {marked}))"

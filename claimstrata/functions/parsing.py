@@ -69,14 +69,26 @@ def safe_decimal(raw: str, sql_type: str, default: str = "NULL") -> str:
 class Kind:
     """What the text in a raw column means.
 
-    ``unreadable`` and ``oversized`` are the conditions under which ``typed`` loses a value that
-    was not blank; they are absent for kinds where that cannot happen.
+    ``unreadable`` is the condition that a value is neither blank nor of the kind's form; it is
+    absent where any text will do. Numbers also have a limit on their ``whole_digits``.
     """
 
     sql_type: str
     typed: Expression
     unreadable: Expression | None = None
-    oversized: Expression | None = None
+    whole_digits: int | None = None
+
+    def any_oversized(self, *raws: str) -> str:
+        """The condition that one of the values is a number too large for this kind.
+
+        Only a long value or one with an exponent can be. That is cheap to rule out for a whole
+        row, which spares nearly all rows from parsing amounts that nobody asked for.
+        """
+        values = ", ".join(raws)
+        longest = f"greatest(0, {', '.join(f'octet_length({raw})' for raw in raws)})"
+        has_exponent = " OR ".join(f"contains(concat_ws('', {values}), '{e}')" for e in "eE")
+        parsed = f"exists(array({values}), x -> {safe_decimal('x', self.sql_type, '0')} IS NULL)"
+        return f"IF({longest} > {self.whole_digits} OR {has_exponent}, {parsed}, false)"
 
 
 def _null_when_unreadable(sql_type: str, typed: Expression) -> Kind:
@@ -85,18 +97,11 @@ def _null_when_unreadable(sql_type: str, typed: Expression) -> Kind:
 
 def _two_decimals(whole_digits: int, default: str) -> Kind:
     sql_type = f"decimal({whole_digits + 2},2)"
-
-    def oversized(raw: str) -> str:
-        could_be_large = (
-            f"octet_length({raw}) > {whole_digits} OR contains({raw}, 'e') OR contains({raw}, 'E')"
-        )
-        return f"(({could_be_large}) AND {safe_decimal(raw, sql_type, '0')} IS NULL)"
-
     return Kind(
         sql_type,
         typed=lambda raw: safe_decimal(raw, sql_type, default),
         unreadable=lambda raw: f"(trim({raw}) <> '' AND NOT {_has_form(raw, _NUMBER)})",
-        oversized=oversized,
+        whole_digits=whole_digits,
     )
 
 

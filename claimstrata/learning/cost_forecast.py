@@ -38,7 +38,7 @@ FEATURES = {
 
 
 def year_pairs(model: Model) -> DataFrame:
-    """Each patient's health and use in a ``year``, with the payments of the next, ``actual_paid``."""
+    """Each patient's health and use in a ``year``, with next year's ``actual_paid``."""
     key = ["beneficiary_id", "year"]
     years = materialize(yearly_health(model).join(model.beneficiary_years(), key, "left"))
     outcomes = years.selectExpr(
@@ -52,7 +52,7 @@ def forecast(pairs: DataFrame) -> DataFrame:
 
     ``baseline_paid`` is the mean payment in training, and the prediction when payments do not vary.
     """
-    examples = with_features(pairs, FEATURES).withColumn("label", F.col("actual_paid").cast("double"))
+    examples = with_features(pairs, FEATURES).withColumn("label", F.expr("double(actual_paid)"))
     training, scored = (examples.where(F.col("year") == y) for y in (TRAINING_YEAR, SCORING_YEAR))
     mean, spread = training.agg(F.avg("label"), F.stddev_pop("label")).first()
     predicted = baseline = F.lit(mean or 0.0)
@@ -79,7 +79,10 @@ def quality(predictions: DataFrame) -> DataFrame:
 def next_year_cost_model(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Each patient's predicted and actual 2010 payments. Files the report ``cost_forecast_quality``."""
+    """Each patient's predicted and actual 2010 payments.
+
+    Files the report ``cost_forecast_quality``.
+    """
     predictions = forecast(year_pairs(open_model(spark, data_dir)))
     file_report(Warehouse(spark, warehouse_dir), "cost_forecast_quality", quality(predictions))
     return predictions.drop("baseline_paid")

@@ -98,7 +98,7 @@ def score_stays(stays: DataFrame) -> DataFrame:
 
 
 def quality(scored: DataFrame) -> DataFrame:
-    """One row: the stays, their observed and predicted rate, and the exact area under the ROC curve.
+    """One row: the observed and the predicted rate, and the exact area under the ROC curve.
 
     Risks are rounded, so the window runs over at most 100,001 distinct values.
     """
@@ -117,7 +117,10 @@ def quality(scored: DataFrame) -> DataFrame:
 def readmission_risk_model(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """The readmission risk of each 2010 discharge. Files the report ``readmission_risk_quality``."""
+    """The readmission risk of each 2010 discharge.
+
+    Files the report ``readmission_risk_quality``.
+    """
     scored = score_stays(labelled_stays(open_model(spark, data_dir)))
     file_report(Warehouse(spark, warehouse_dir), "readmission_risk_quality", quality(scored))
     return scored

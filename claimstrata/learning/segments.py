@@ -24,7 +24,7 @@ def service_counts(model: Model) -> DataFrame:
     events = union_all(
         [
             model.enrolled(),
-            model.claims(["claim_type"]).selectExpr("beneficiary_id", "claim_type AS service"),
+            model.claims().selectExpr("beneficiary_id", "claim_type AS service"),
             model.fills().selectExpr("beneficiary_id", "'fill' AS service"),
         ]
     )

@@ -7,111 +7,161 @@ they need as part of their own plan.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimstrata.model import catalog, cleaning, rollups, star
 from claimstrata.model.catalog import Warehouse
-from claimstrata.model.feeds import BENEFICIARY, CLAIM_FEEDS, PRESCRIPTIONS, Feed
+from claimstrata.model.feeds import CLAIM_FEEDS, PRESCRIPTIONS, Feed
 from claimstrata.operators.frames import union_all
 from claimstrata.sources.extracts import read_extract
 from claimstrata.sources.location import Location
 from claimstrata.sources.scratch import materialize
 
 
-class DerivedModel:
-    """Silver and gold rows derived on demand from a folder of raw extracts.
+class Model(ABC):
+    """The tables of all layers as DataFrames.
 
-    Where a method takes ``columns``, the result has at least those; none means all.
+    Where a method takes ``columns``, its result has at least those; claims also always have their
+    key and their ``beneficiary_id``.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self._data_dir = data_dir
-        self._kept_claims: DataFrame | None = None
-
+    @abstractmethod
     def staging(self, name: str) -> DataFrame:
         """A raw staging table."""
-        return read_extract(self.spark, self._data_dir, name)
 
     def staged(self, feed: Feed) -> DataFrame:
         """All raw rows of a feed."""
         return feed.staged(self.staging)
 
+    @abstractmethod
     def silver(self, feed: Feed, columns: Sequence[str] = ()) -> DataFrame:
-        """The valid rows of a feed."""
-        return cleaning.clean(feed, self.staged(feed), columns)
+        """The valid rows of a feed, with exactly the given columns (default: all)."""
 
+    @abstractmethod
     def quarantine(self, feed: Feed, columns: Sequence[str]) -> DataFrame:
         """The rejected rows of a feed, with their ``_rejection_reason``."""
-        return cleaning.judge(feed, self.staged(feed), columns).where(cleaning.IS_REJECTED)
 
+    @abstractmethod
+    def patient_census(self, *feeds: Feed) -> DataFrame:
+        """A ``beneficiary_id`` per row of the feeds, cheap to read, for finding hot patients."""
+
+    @abstractmethod
+    def all_claims(self, columns: Sequence[str] = ()) -> DataFrame:
+        """The silver claims of known and unknown patients, cheap to read more than once."""
+
+    @abstractmethod
     def beneficiaries(self) -> DataFrame:
         """One row per known patient."""
-        return star.beneficiaries(self.silver)
 
     def enrolled(self) -> DataFrame:
         """The ``beneficiary_id`` of every known patient."""
         return self.beneficiaries().select("beneficiary_id")
 
+    @abstractmethod
+    def providers(self) -> DataFrame:
+        """The ``provider_id`` and ``provider_type`` of every facility and physician."""
+
+    @abstractmethod
+    def diagnoses(self) -> DataFrame:
+        """One row per ``icd9_code`` in first or second place on a claim."""
+
+    @abstractmethod
+    def claims(self, columns: Sequence[str] = (), reused: bool = False) -> DataFrame:
+        """The claim facts. Pass ``reused`` if claims, providers or diagnoses are needed again."""
+
+    @abstractmethod
+    def attributed_claims(self, columns: Sequence[str] = ()) -> DataFrame:
+        """The claim facts with their ``provider_id`` and ``provider_type``."""
+
+    @abstractmethod
+    def fills(self) -> DataFrame:
+        """The prescription facts."""
+
+    @abstractmethod
+    def beneficiary_years(self) -> DataFrame:
+        """Use and cost per patient and year."""
+
+    @abstractmethod
+    def provider_years(self) -> DataFrame:
+        """Volume, cost and patients per provider and year."""
+
+    @abstractmethod
+    def adherence(self) -> DataFrame:
+        """Days covered per patient, drug and year."""
+
+
+class DerivedModel(Model):
+    """Derives silver and gold rows on demand from a folder of raw extracts."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark = spark
+        self._data_dir = data_dir
+        self._kept_claims: DataFrame | None = None
+
+    def staging(self, name: str) -> DataFrame:
+        return read_extract(self._spark, self._data_dir, name)
+
+    def silver(self, feed: Feed, columns: Sequence[str] = ()) -> DataFrame:
+        return cleaning.clean(feed, self.staged(feed), columns)
+
+    def quarantine(self, feed: Feed, columns: Sequence[str]) -> DataFrame:
+        return cleaning.judge(feed, self.staged(feed), columns).where(cleaning.IS_REJECTED)
+
     def patient_census(self, *feeds: Feed) -> DataFrame:
-        """A ``beneficiary_id`` per row of the feeds, cheap to read, for finding hot patients."""
         ids = union_all(self.staged(feed).select("desynpuf_id") for feed in feeds)
         return ids.toDF("beneficiary_id")
 
     def all_claims(self, columns: Sequence[str] = ()) -> DataFrame:
-        """The claims of known and unknown patients, ready to be read more than once.
-
-        Cleaning the wide claim rows is the costly step, so its narrow result is written down.
-        """
-        kept = self._kept_claims
-        if kept is None or not columns or not set(columns) <= set(kept.columns):
+        # Cleaning the wide claim rows is the costly step, so its narrow result is written down.
+        if self._kept_claims is None or not set(columns) <= set(self._kept_claims.columns):
             self._kept_claims = materialize(star.claims(self.silver, columns))
         return self._kept_claims
 
+    @cached_property
+    def _beneficiaries(self) -> DataFrame:
+        return star.beneficiaries(self.silver)
+
+    def beneficiaries(self) -> DataFrame:
+        return self._beneficiaries
+
     def providers(self) -> DataFrame:
-        """One row per facility or physician, with its ``provider_type``."""
-        return star.providers(self.all_claims(["billing_provider_id"]))
+        return star.providers(self.all_claims(star.PROVIDER_COLUMNS))
 
     def diagnoses(self) -> DataFrame:
-        """One row per ``icd9_code`` in first or second place on a claim."""
         return star.diagnoses(self.all_claims(star.DIAGNOSIS_COLUMNS))
 
-    def claims(self, columns: Sequence[str], reused: bool = False) -> DataFrame:
-        """The claim facts. Pass ``reused`` if providers or diagnoses will be asked for as well."""
-        rows = self.all_claims(columns) if reused else star.claims(self.silver, columns)
-        census = None if reused else self.patient_census(*CLAIM_FEEDS.values())
+    def claims(self, columns: Sequence[str] = (), reused: bool = False) -> DataFrame:
+        if reused:
+            return star.of_enrolled(self.all_claims(columns), self.enrolled(), "claim_id")
+        rows, census = star.claims(self.silver, columns), self.patient_census(*CLAIM_FEEDS.values())
         return star.of_enrolled(rows, self.enrolled(), "claim_id", census)
 
     def attributed_claims(self, columns: Sequence[str] = ()) -> DataFrame:
-        """The claim facts with their ``provider_id`` and ``provider_type``."""
-        facts = self.claims([*columns, "billing_provider_id"], reused=True)
+        facts = self.claims([*columns, *star.PROVIDER_COLUMNS], reused=True)
         return star.with_providers(facts, self.providers(), census=self._kept_claims)
 
     def fills(self) -> DataFrame:
-        """The prescription facts."""
         rows = star.fills(self.silver).where("ndc IS NOT NULL")
         return star.of_enrolled(rows, self.enrolled(), "pde_id", self.patient_census(PRESCRIPTIONS))
 
     def beneficiary_years(self) -> DataFrame:
-        """Use and cost per patient and year."""
         return rollups.beneficiary_years(self.claims(rollups.BENEFICIARY_YEAR_INPUT), self.fills())
 
     def provider_years(self) -> DataFrame:
-        """Volume, cost and patients per provider and year."""
         return rollups.provider_years(self.attributed_claims(rollups.PROVIDER_YEAR_INPUT))
 
     def adherence(self) -> DataFrame:
-        """Days covered per patient, drug and year."""
         return rollups.adherence(self.fills())
 
 
-class StoredModel(DerivedModel):
-    """The same rows, read from the tables of a built warehouse."""
+class StoredModel(Model):
+    """Reads the tables of a built warehouse."""
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse.spark, warehouse.root.path)
         self._warehouse = warehouse
 
     def staging(self, name: str) -> DataFrame:
@@ -119,15 +169,12 @@ class StoredModel(DerivedModel):
 
     def silver(self, feed: Feed, columns: Sequence[str] = ()) -> DataFrame:
         table = self._warehouse.silver(feed)
-        return table.read().selectExpr(*columns or table.spec.columns)
+        return table.read().selectExpr(*(columns or table.spec.columns))
 
     def quarantine(self, feed: Feed, columns: Sequence[str]) -> DataFrame:
         held = self._warehouse.quarantine(feed).read().where("_recovered_at IS NULL")
         return held.select(*columns, cleaning.REASON)
 
-    def beneficiaries(self) -> DataFrame:
-        return self._warehouse.table(catalog.DIM_BENEFICIARY).read()
-
     def patient_census(self, *feeds: Feed) -> DataFrame:
         ids = union_all(self.silver(feed, ["desynpuf_id"]) for feed in feeds)
         return ids.toDF("beneficiary_id")
@@ -135,6 +182,9 @@ class StoredModel(DerivedModel):
     def all_claims(self, columns: Sequence[str] = ()) -> DataFrame:
         return star.claims(self.silver, columns)
 
+    def beneficiaries(self) -> DataFrame:
+        return self._warehouse.table(catalog.DIM_BENEFICIARY).read()
+
     def providers(self) -> DataFrame:
         dimension = self._warehouse.table(catalog.DIM_PROVIDER).read()
         return dimension.select("provider_id", "provider_type")
@@ -142,7 +192,7 @@ class StoredModel(DerivedModel):
     def diagnoses(self) -> DataFrame:
         return self._warehouse.table(catalog.DIM_DIAGNOSIS).read()
 
-    def claims(self, columns: Sequence[str], reused: bool = False) -> DataFrame:
+    def claims(self, columns: Sequence[str] = (), reused: bool = False) -> DataFrame:
         wanted = dict.fromkeys([*star.CLAIM_KEY, "beneficiary_id", *columns])
         return self.attributed_claims().select(*wanted)
 
@@ -162,11 +212,8 @@ class StoredModel(DerivedModel):
         return self._warehouse.table(catalog.AGG_MEDICATION_ADHERENCE).read()
 
 
-Model = DerivedModel | StoredModel
-
-
 def open_model(spark: SparkSession, data_dir: str) -> Model:
     """The claims in ``data_dir``, which is either a warehouse or a folder of raw extracts."""
-    if {"staging", "silver"} & set(Location(spark, data_dir).names()):
+    if any((Location(spark, data_dir) / layer).exists() for layer in ("staging", "silver")):
         return StoredModel(Warehouse(spark, data_dir))
     return DerivedModel(spark, data_dir)

@@ -87,6 +87,7 @@ DIM_BENEFICIARY = TableSpec(
         **of_type("boolean", "has_depression has_ckd"),
         "chronic_condition_count": "smallint",
     },
+    {"condition_count": "int"},
     stamps=("created_at", "updated_at"),
     key=("beneficiary_id",),
     surrogate="beneficiary_key",

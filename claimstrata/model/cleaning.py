@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from claimstrata.functions.hashing import fingerprint, row_hash
 from claimstrata.model.feeds import Feed
 from claimstrata.operators.dedup import least_per_key
+from claimstrata.sources.layouts import columns_of
 
 ROW_HASH = "_row_hash"
 REASON = "_rejection_reason"
@@ -32,11 +33,8 @@ def has_key(feed: Feed) -> str:
 
 
 def _oversized(feed: Feed) -> str:
-    conditions = []
-    for kind in dict.fromkeys(kind for kind in feed.layout.values() if kind.oversized):
-        values = ", ".join(name for name, other in feed.layout.items() if other is kind)
-        conditions.append(f"exists(array({values}), x -> x <> '0.00' AND {kind.oversized('x')})")
-    return " OR ".join(conditions)
+    numeric = dict.fromkeys(kind for kind in feed.layout.values() if kind.whole_digits)
+    return " OR ".join(kind.any_oversized(*columns_of(feed.layout, kind)) for kind in numeric)
 
 
 def _rejection_reason(feed: Feed) -> str:
@@ -62,7 +60,7 @@ def deciding_columns(feed: Feed, columns: Sequence[str] = ()) -> list[str]:
     if not columns:
         return names
     used = {feed.raw_name(name) for name in (*columns, *feed.required, *feed.rule.columns)}
-    used.update(name for name, kind in feed.layout.items() if kind.oversized)
+    used.update(name for name, kind in feed.layout.items() if kind.whole_digits)
     used.update(feed.hashed if ROW_HASH in columns else ())
     return names[: max(index for index, name in enumerate(names) if name in used) + 1]
 
@@ -72,11 +70,16 @@ def survivors(feed: Feed, staged: DataFrame, columns: Sequence[str] = ()) -> Dat
     if not feed.key:
         return staged
     deciding = deciding_columns(feed, columns)
-    keyed = staged.selectExpr(*deciding).where(has_key(feed))
-    return least_per_key(keyed, [feed.typed(name) for name in feed.key], deciding)
+    key = {f"_key_{name}": feed.typed(name) for name in feed.key}
+    keyed = staged.where(has_key(feed)).selectExpr(
+        *deciding, *(f"{value} AS {name}" for name, value in key.items())
+    )
+    return least_per_key(keyed, list(key), deciding)
 
 
-def with_verdict(feed: Feed, raw: DataFrame, columns: Sequence[str] = (), *kept: str) -> DataFrame:
+def with_verdict(
+    feed: Feed, raw: DataFrame, columns: Sequence[str] = (), kept: Sequence[str] = ()
+) -> DataFrame:
     """Type raw rows and add their ``_rejection_reason``; ``kept`` columns pass through.
 
     Without ``columns`` the result has all that silver and quarantine store, including a
@@ -88,8 +91,10 @@ def with_verdict(feed: Feed, raw: DataFrame, columns: Sequence[str] = (), *kept:
         SOURCE: f"'{feed.source_label}'",
         FINGERPRINT: f"IF({IS_REJECTED}, {identity}, NULL)" if feed.key else identity,
     }
+    # Reusing the key that survivors were shuffled on lets a later join on it skip its own shuffle.
+    ready = {name: f"_key_{name}" for name in feed.key if f"_key_{name}" in raw.columns} | derived
     projection = (
-        f"{derived.get(name) or feed.typed(name)} AS {name}"
+        f"{ready.get(name) or feed.typed(name)} AS {name}"
         for name in columns or [*feed.columns, *derived]
     )
     judged = raw.selectExpr("*", f"{_rejection_reason(feed)} AS {REASON}")
@@ -103,8 +108,8 @@ def judge(feed: Feed, staged: DataFrame, columns: Sequence[str] = ()) -> DataFra
     """
     candidates = survivors(feed, staged, columns)
     if feed.key:
-        keyless = staged.where(f"NOT ({has_key(feed)})").selectExpr(*candidates.columns)
-        candidates = candidates.union(keyless)
+        values = [*deciding_columns(feed, columns), *map(feed.typed, feed.key)]
+        candidates = candidates.union(staged.where(f"NOT ({has_key(feed)})").selectExpr(*values))
     return with_verdict(feed, candidates, columns)
 
 

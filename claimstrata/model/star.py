@@ -68,6 +68,10 @@ CLAIM_SOURCES = {
     },
 }
 
+CLAIM_COLUMNS = tuple({name: None for sources in CLAIM_SOURCES.values() for name in sources})
+PROVIDER_COLUMNS = ("billing_provider_id",)
+DIAGNOSIS_COLUMNS = ("primary_diagnosis_code", "secondary_diagnosis_code")
+
 # The silver column behind each column of a prescription fact.
 FILL_SOURCES = {
     "beneficiary_id": "desynpuf_id",
@@ -107,16 +111,11 @@ def age_on(day: Column, birth: Column | str) -> Column:
     return (F.months_between(day, birth) / 12).cast("smallint")
 
 
-def condition_count() -> Column:
-    """How many chronic conditions a row of :func:`beneficiaries` has, 0 to 8."""
-    return F.expr(" + ".join(f"int(has_{name})" for name in CONDITIONS))
-
-
 def beneficiaries(silver: SilverReader) -> DataFrame:
     """One row per patient: the latest year's demographics and the conditions of any year.
 
     ``chronic_condition_count`` counts the years with some condition, as established reports
-    expect; :func:`condition_count` counts the conditions themselves.
+    expect; ``condition_count`` counts the conditions themselves.
     """
     summaries = silver(BENEFICIARY, ["desynpuf_id", "year", *DEMOGRAPHICS, *CONDITIONS.values()])
     people = summaries.groupBy(F.col("desynpuf_id").alias("beneficiary_id")).agg(
@@ -134,16 +133,17 @@ def beneficiaries(silver: SilverReader) -> DataFrame:
             "county_code": F.expr("left(string(latest.bene_county_cd), 3)"),
             "has_hypertension": F.expr("boolean(NULL)"),
             "has_hyperlipidemia": F.expr("boolean(NULL)"),
+            "condition_count": F.expr(" + ".join(f"int(has_{name})" for name in CONDITIONS)),
         }
     ).drop("latest")
 
 
 def claims(silver: SilverReader, columns: Sequence[str] = ()) -> DataFrame:
-    """All silver claims in one shape: their key, their patient and ``columns`` (default: all)."""
+    """All silver claims in one shape: their key, their patient and the given columns."""
     wanted = {*CLAIM_KEY, "beneficiary_id", *columns}
     parts = []
     for claim_type, sources in CLAIM_SOURCES.items():
-        chosen = {name: source for name, source in sources.items() if name in wanted or not columns}
+        chosen = {name: source for name, source in sources.items() if name in wanted}
         needed = dict.fromkeys(name for source in chosen.values() for name in source.split(" + "))
         values = {"claim_type": f"'{claim_type}'", "segment": "1S", **chosen}
         rows = silver(CLAIM_FEEDS[claim_type], list(needed))
@@ -163,23 +163,18 @@ def as_fills(prescriptions: DataFrame) -> DataFrame:
 
 
 def providers(all_claims: DataFrame) -> DataFrame:
-    """One row per facility or physician. One that bills under several types gets the first."""
+    """One row per facility or physician, with the alphabetically first type that it bills under."""
+    # Flags are aggregated in a hash table, where the minimum of a string would force a sort.
+    first_type = F.coalesce(
+        *(F.when(F.bool_or(F.col("claim_type") == name), name) for name in sorted(CLAIM_FEEDS))
+    )
     return (
         all_claims.where("billing_provider_id IS NOT NULL")
         .groupBy(F.col("billing_provider_id").alias("provider_id"))
-        .agg(*(F.expr(f"any(claim_type = '{name}') AS {name}") for name in CLAIM_FEEDS))
-        .select(
-            "provider_id",
-            F.coalesce(*(F.when(F.col(name), name) for name in sorted(CLAIM_FEEDS))).alias(
-                "provider_type"
-            ),
-        )
+        .agg(first_type.alias("provider_type"))
     )
 
 
-DIAGNOSIS_COLUMNS = ("primary_diagnosis_code", "secondary_diagnosis_code")
-
-
 def diagnoses(all_claims: DataFrame) -> DataFrame:
     """One row per code that some claim carries in first or second place."""
     codes = all_claims.select(F.explode(F.array(*DIAGNOSIS_COLUMNS)).alias("icd9_code"))

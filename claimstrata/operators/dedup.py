@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 def least_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's least row, comparing ``order`` left to right with nulls last.
 
-    ``key`` and ``order`` are SQL expressions. Spark runs a ``row_number() = 1`` filter as a group
-    limit on both sides of the shuffle, so every map task sends at most one row per key: a key
-    with billions of copies is reduced before it moves.
+    Spark runs a ``row_number() = 1`` filter as a group limit on both sides of the shuffle
+    (``WindowGroupLimit ... Partial`` in the plan), so every map task sends at most one row per
+    key: a key with billions of copies is reduced before it moves.
     """
     ordering = ", ".join(f"{column} NULLS LAST" for column in order)
     position = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {ordering})"

@@ -63,7 +63,7 @@ def pack_numbered(rows: DataFrame) -> DataFrame:
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its positive column ``times`` says, large counts over many tasks."""
-    chunks = rows.withColumn("_from", F.explode(F.expr(f"sequence(1, {times}, {REPEATS_PER_CHUNK})")))
+    chunks = rows.selectExpr("*", f"explode(sequence(1, {times}, {REPEATS_PER_CHUNK})) AS _from")
     rest = F.expr(f"sequence(_from, least({times}, _from + {REPEATS_PER_CHUNK - 1}))")
     spread = chunks.repartition(F.xxhash64(*chunks.columns))
     return spread.withColumn("_from", F.explode(rest)).drop("_from")

@@ -74,7 +74,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     if not count:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
-    weighted = lookup_join(edges.withColumnRenamed("source", "node"), nodes, ["node"], spread_by=["target"])
+    outbound = edges.withColumnRenamed("source", "node")
+    weighted = lookup_join(outbound, nodes, ["node"], spread_by=["target"])
     shares = materialize(weighted.selectExpr("node", "target", "weight / outgoing AS share"))
     links = SkewedRows(shares, ["node"], spread_by=["target"])
 
@@ -100,9 +101,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
         if previous_folder:
             previous_folder.discard()
         mass, stranded, change = scores.selectExpr(
-            "sum(score)", "sum(IF(outgoing = 0, score, 0)) / sum(score)", "max(abs(score / before - 1))"
+            "sum(score)",
+            "sum(IF(outgoing = 0, score, 0)) / sum(score)",
+            "max(abs(score / before - 1))",
         ).first()
-        scores, previous_folder = scores.select("node", (F.col("score") / mass).alias("score")), folder
+        scores = scores.select("node", (F.col("score") / mass).alias("score"))
+        previous_folder = folder
         # Rescaling to a sum of 1 can double the error.
         if 2 * change * reach <= tolerance:
             return scores

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimstrata.operators.frames import small_frame, union_all
 
 # Spark stops generating code for rows of more than 100 columns.
-COLUMNS_PER_SCAN = 50
+COLUMNS_PER_SCAN = 48
 
 
 def profile_columns(tables: Mapping[str, DataFrame], sums: Mapping[str, str]) -> DataFrame:
@@ -20,18 +20,16 @@ def profile_columns(tables: Mapping[str, DataFrame], sums: Mapping[str, str]) ->
     so only one row per column and task is shuffled. Columns of empty tables give zeros.
     """
     names: list[tuple[int, str, str]] = []
-    cells = []
+    terms = [F.expr(f"sum({term}) AS {name}") for name, term in sums.items()]
+    summed = []
     for table_name, table in tables.items():
         columns = table.columns
         for start in range(0, len(columns), COLUMNS_PER_SCAN):
             chunk = columns[start : start + COLUMNS_PER_SCAN]
-            spread = table.selectExpr(f"posexplode(array({', '.join(chunk)})) AS (place, value)")
-            cells.append(spread.selectExpr(f"place + {len(names)} AS place", "value"))
+            cells = table.selectExpr(f"posexplode(array({', '.join(chunk)})) AS (place, value)")
+            by_place = cells.groupBy("place").agg(*terms)
+            summed.append(by_place.withColumn("place", F.col("place") + len(names)))
             names += [(place, table_name, name) for place, name in enumerate(chunk, len(names))]
-    summed = (
-        union_all(cells)
-        .groupBy("place")
-        .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in sums.items()))
-    )
-    every = small_frame(summed.sparkSession, names, "place int, table_name string, column_name string")
-    return every.join(summed, "place", "left").drop("place").fillna(0)
+    spark = summed[0].sparkSession
+    every = small_frame(spark, names, "place int, table_name string, column_name string")
+    return every.join(union_all(summed), "place", "left").drop("place").fillna(0)

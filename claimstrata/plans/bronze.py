@@ -110,7 +110,8 @@ def ingest(warehouse: Warehouse, folder: LandingFolder, files: DataFrame) -> Non
 
 def restored_delivery(spark: SparkSession, data_dir: str) -> LandingFolder:
     """A landing folder with the files of the archived delivery."""
-    return LandingFolder(spark, line_archive.restore(read_extract(spark, data_dir, "landing_lines")))
+    lines = read_extract(spark, data_dir, "landing_lines")
+    return LandingFolder(spark, line_archive.restore(lines))
 
 
 def landing_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,9 +166,8 @@ def landing_select_and_resume(
     warehouse, folder = Warehouse(spark, warehouse_dir), restored_delivery(spark, data_dir)
     for selection in runs:
         ingest(warehouse, folder, folder.data_files(selection))
-    origins = union_all(
-        warehouse.staging(name).read().selectExpr("_source_path AS path") for name in STAGING_LAYOUTS
-    )
+    staged = (warehouse.staging(name).read() for name in STAGING_LAYOUTS)
+    origins = union_all(rows.selectExpr("_source_path AS path") for rows in staged)
     return (
         loaded_files(warehouse)
         .join(origins.groupBy("path").count(), "path", "left")

@@ -12,8 +12,7 @@ from claimstrata.model.access import StoredModel
 from claimstrata.model.catalog import Warehouse
 from claimstrata.model.feeds import FEEDS, StagingReader
 from claimstrata.operators.frames import small_frame
-from claimstrata.plans import bronze, silver
-from claimstrata.plans.gold import GoldBuild
+from claimstrata.plans import bronze, gold, silver
 from claimstrata.plans.running import log, table_sizes
 from claimstrata.sources.landing import LandingFolder, Selection
 from claimstrata.sources.tables import TableSpec
@@ -50,9 +49,9 @@ class Build:
         missing = {spec for spec in BUILT_TABLES if self.completed_in_run(spec) is None}
         log.info("build %s, run %d: %d tables to write", self.build_id, run_no, len(missing))
         stored = StoredModel(self.warehouse)
-        feeds = [feed for feed in FEEDS if missing & {catalog.SILVER[feed], catalog.QUARANTINE[feed]}]
+        feeds = [f for f in FEEDS if missing & {catalog.SILVER[f], catalog.QUARANTINE[f]}]
         silver.load_layer(self.warehouse, read_staging or stored.staging, feeds, label)
-        GoldBuild(self.warehouse, stored, label).rebuild(missing)
+        gold.rebuild(self.warehouse, stored, missing, label)
 
     def status(self) -> DataFrame:
         """Each completed table with the run that completed it and its ``row_count``."""

@@ -15,37 +15,42 @@ from claimstrata.model.catalog import Warehouse
 from claimstrata.model.cleaning import IS_REJECTED, IS_VALID, NULL_KEY, REASON, ROW_HASH
 from claimstrata.model.feeds import INPATIENT, PRESCRIPTIONS, Feed
 from claimstrata.operators.frames import cached
-from claimstrata.plans.silver import from_delivery, load_feed, not_yet_quarantined
+from claimstrata.plans.silver import add_to_quarantine, from_delivery, load_feed
 from claimstrata.sources.extracts import read_extract
 from claimstrata.sources.scratch import materialize, scratch_scope
 
 
 def upsert(warehouse: Warehouse, feed: Feed, staged: DataFrame, delivery_no: int) -> None:
-    """Add a delivery's new rows, replace those whose hash differs, and quarantine its rejects."""
+    """Add a delivery's new rows, replace those whose hash differs, and quarantine its rejects.
+
+    A row from a later delivery is never replaced, so replaying an old delivery undoes nothing.
+    """
     if not feed.key:
         raise ValueError(f"{feed.name} has no key to merge on")
-    silver, quarantine = warehouse.silver(feed).create(), warehouse.quarantine(feed)
+    silver = warehouse.silver(feed).create()
     stored = silver.read().selectExpr(
-        *feed.key, f"{ROW_HASH} AS _stored_hash", "_first_delivery AS _stored_delivery"
+        *feed.key, f"struct({ROW_HASH}, _first_delivery, _delivery) AS stored"
     )
     with scratch_scope(), cached(cleaning.judge(feed, staged)) as judged:
         rows = from_delivery(judged, delivery_no)
         changes = materialize(
             rows.where(IS_VALID)
             .join(stored, list(feed.key), "left")
-            .where(f"_stored_hash IS DISTINCT FROM {ROW_HASH}")
-            .withColumn("_first_delivery", F.coalesce("_stored_delivery", "_delivery"))
+            .where(f"stored.{ROW_HASH} IS DISTINCT FROM {ROW_HASH}")
+            .where("stored IS NULL OR stored._delivery <= _delivery")
+            .withColumn("_first_delivery", F.coalesce("stored._first_delivery", "_delivery"))
         )
-        silver.merge(changes, removing=changes.where("_stored_hash IS NOT NULL"))
-        quarantine.append(not_yet_quarantined(rows.where(IS_REJECTED), quarantine))
+        silver.merge(changes, removing=changes.where("stored IS NOT NULL"))
+        add_to_quarantine(rows, warehouse.quarantine(feed))
 
 
 def mark_recovered(warehouse: Warehouse, feed: Feed) -> None:
-    """Stamp ``_recovered_at`` on the quarantined rows whose key has since reached silver."""
+    """Stamp ``_recovered_at`` on the quarantined rows that a later delivery got into silver."""
     quarantine, key = warehouse.quarantine(feed), list(feed.key)
     held = quarantine.read().where(f"_recovered_at IS NULL AND {REASON} <> '{NULL_KEY}'")
+    valid = warehouse.silver(feed).read().selectExpr(*key, "_delivery AS _valid_since")
     with scratch_scope():
-        mended = materialize(held.join(warehouse.silver(feed).read().select(*key), key, "semi"))
+        mended = materialize(held.join(valid, key).where("_valid_since > _delivery"))
         quarantine.merge(mended.withColumn("_recovered_at", F.now()), removing=mended)
 
 
@@ -70,7 +75,9 @@ def compare(feed: Feed, old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _with_first_delivery(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
+def _with_first_delivery(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None
+) -> Warehouse:
     warehouse = Warehouse(spark, warehouse_dir)
     load_feed(warehouse, PRESCRIPTIONS, open_model(spark, data_dir).staged(PRESCRIPTIONS))
     return warehouse
@@ -118,7 +125,8 @@ def quarantine_recovery(
         .where(f"_delivery = 1 AND {REASON} <> '{NULL_KEY}'")
         .selectExpr("pde_id", f"{REASON} AS first_reason", "_recovered_at IS NOT NULL AS mended")
     )
-    again = cleaning.with_verdict(PRESCRIPTIONS, cleaning.survivors(PRESCRIPTIONS, resent), ["pde_id"])
+    survivors = cleaning.survivors(PRESCRIPTIONS, resent)
+    again = cleaning.with_verdict(PRESCRIPTIONS, survivors, ["pde_id"])
     now = warehouse.silver(PRESCRIPTIONS).read().select("pde_id", ROW_HASH, "tot_rx_cst_amt")
     return (
         first.join(again, "pde_id", "left")

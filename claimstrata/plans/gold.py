@@ -5,18 +5,17 @@ number the rows in the order of their natural key, so a rebuild from the same si
 the same keys.
 
 The functions that take ``(spark, data_dir, warehouse_dir)`` build one table, with the dimensions
-that it refers to, and return what was written.
+that it rests on, and return what was written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from threading import Lock
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimstrata.functions.measures import total
+from claimstrata.functions.measures import total, year_of
 from claimstrata.model import catalog, feeds, rollups, star
 from claimstrata.model.access import Model, open_model
 from claimstrata.model.catalog import (
@@ -36,142 +35,165 @@ from claimstrata.operators.frames import row_counts, small_frame
 from claimstrata.operators.ordering import number_rows
 from claimstrata.plans.audit import audit
 from claimstrata.plans.running import file_report, side_by_side
+from claimstrata.sources.scratch import scratch_scope
 from claimstrata.sources.tables import TableSpec
 
-# The gold tables that each fact and aggregate is built from.
-BUILT_FROM = {
-    FCT_CLAIMS: (DIM_TIME, DIM_BENEFICIARY, DIM_PROVIDER),
-    FCT_PRESCRIPTION_EVENTS: (DIM_TIME, DIM_BENEFICIARY),
-    AGG_BENEFICIARY_YEAR: (FCT_CLAIMS, FCT_PRESCRIPTION_EVENTS),
-    AGG_PROVIDER_YEAR: (FCT_CLAIMS,),
-    AGG_MEDICATION_ADHERENCE: (FCT_PRESCRIPTION_EVENTS,),
+# The gold tables whose rows or keys go into each fact and aggregate.
+RESTS_ON = {
+    FCT_CLAIMS: {DIM_TIME, DIM_BENEFICIARY, DIM_PROVIDER},
+    FCT_PRESCRIPTION_EVENTS: {DIM_TIME, DIM_BENEFICIARY},
+    AGG_BENEFICIARY_YEAR: {DIM_BENEFICIARY, FCT_CLAIMS, FCT_PRESCRIPTION_EVENTS},
+    AGG_PROVIDER_YEAR: {DIM_BENEFICIARY, DIM_PROVIDER, FCT_CLAIMS},
+    AGG_MEDICATION_ADHERENCE: {DIM_BENEFICIARY, FCT_PRESCRIPTION_EVENTS},
+}
+
+# The claim columns behind each table that is made from claims.
+CLAIM_INPUT = {
+    DIM_PROVIDER: star.PROVIDER_COLUMNS,
+    DIM_DIAGNOSIS: star.DIAGNOSIS_COLUMNS,
+    FCT_CLAIMS: star.CLAIM_COLUMNS,
+    AGG_BENEFICIARY_YEAR: rollups.BENEFICIARY_YEAR_INPUT,
+    AGG_PROVIDER_YEAR: (*star.PROVIDER_COLUMNS, *rollups.PROVIDER_YEAR_INPUT),
 }
 
 
 def with_dependants(*changed: TableSpec) -> list[TableSpec]:
     """The given tables and all that go stale with them, in build order."""
     stale = set(changed)
-    for spec, inputs in BUILT_FROM.items():
-        if stale.intersection(inputs):
+    for spec, inputs in RESTS_ON.items():
+        if stale & inputs:
             stale.add(spec)
     return [spec for spec in catalog.GOLD if spec in stale]
 
 
-class GoldBuild:
-    """Builds gold tables of a warehouse from the silver rows of a model.
+class GoldRows:
+    """The rows due in gold, from the silver rows of a model and the gold tables written so far.
 
-    Each table has a method of its name that gives its rows, without the surrogate key.
+    Each table has a method of its name that gives its rows without the surrogate key. ``tables``
+    says which will be asked for, so that the claims are prepared once, with just their columns.
     """
 
-    def __init__(self, warehouse: Warehouse, model: Model, label: str = ""):
-        self.warehouse = warehouse
-        self.model = model
-        self.label = label
-        self.findings: dict[str, Findings] = {}
-        self._claims: DataFrame | None = None
-        self._claims_lock = Lock()
-
-    def rebuild(self, specs: Iterable[TableSpec] = catalog.GOLD) -> None:
-        """Replace the tables tier by tier; those of one tier are built side by side."""
-        chosen = set(specs)
-        for tier in (catalog.DIMENSIONS, catalog.FACTS, catalog.AGGREGATES):
-            side_by_side(
-                self.warehouse.spark,
-                lambda spec: self.publish(spec, getattr(self, spec.name)()),
-                [spec for spec in tier if spec in chosen],
-            )
-
-    def publish(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Give the rows their surrogate keys and make them the table, if they pass the audit."""
-        if spec.surrogate and spec.surrogate not in rows.columns:
-            rows = number_rows(rows, spec.key, spec.surrogate)
-
-        def check(written: DataFrame) -> None:
-            self.findings[spec.name] = audit(self.warehouse, spec, written)
-
-        self.warehouse.table(spec).replace(rows, self.label, check)
-
-    def stored(self, spec: TableSpec) -> DataFrame:
-        """A gold table as it is written now."""
-        return self.warehouse.table(spec).read()
+    def __init__(self, warehouse: Warehouse, model: Model, tables: Iterable[TableSpec] = ()):
+        self._warehouse = warehouse
+        self._model = model
+        columns = [name for spec in tables for name in CLAIM_INPUT.get(spec, ())]
+        self._claims = model.all_claims(columns) if columns else None
 
     def dim_time(self) -> DataFrame:
         """The days of 2008 to 2010."""
-        return star.calendar(self.warehouse.spark)
+        return star.calendar(self._warehouse.spark)
 
     def dim_beneficiary(self) -> DataFrame:
         """The patients that have a valid summary."""
-        return star.beneficiaries(self.model.silver)
+        return star.beneficiaries(self._model.silver)
 
     def dim_provider(self) -> DataFrame:
         """The providers on any claim. The feeds do not say where they are."""
-        return star.providers(self._all_claims()).selectExpr("*", "string(NULL) AS state_code")
+        return star.providers(self._claims).selectExpr("*", "string(NULL) AS state_code")
 
     def dim_diagnosis(self) -> DataFrame:
         """The leading diagnoses of any claim. The feeds do not describe them."""
-        codes = star.diagnoses(self._all_claims())
+        codes = star.diagnoses(self._claims)
         return codes.selectExpr("*", "string(NULL) AS description", "string(NULL) AS category")
 
     def fct_claims(self) -> DataFrame:
         """The claims of known patients, linked to all three written dimensions."""
-        return self._on_calendar(self.attributed_claims()).selectExpr(
+        return self._on_calendar(self._attributed_claims()).selectExpr(
             "*", "CAST(NULL AS decimal(8,2)) AS quantity_dispensed"
         )
 
     def fct_prescription_events(self, fills: DataFrame | None = None) -> DataFrame:
         """The given fills (default: all) as facts, linked to patients and the calendar."""
-        return self._on_calendar(self.patient_fills(fills))
+        return self._on_calendar(self._patient_fills(fills))
 
     def agg_beneficiary_year(self) -> DataFrame:
-        """Both written facts per patient and year."""
-        return rollups.beneficiary_years(*map(self.stored, catalog.FACTS))
+        """Both facts per patient and year."""
+        return rollups.beneficiary_years(
+            self._facts(FCT_CLAIMS, self._patient_claims),
+            self._facts(FCT_PRESCRIPTION_EVENTS, self._patient_fills),
+        )
 
     def agg_provider_year(self) -> DataFrame:
-        """The written claims per provider and year."""
-        return rollups.provider_years(self.stored(FCT_CLAIMS))
+        """The claim facts per provider and year."""
+        return rollups.provider_years(self._facts(FCT_CLAIMS, self._attributed_claims))
 
     def agg_medication_adherence(self) -> DataFrame:
-        """The written fills per patient, drug and year."""
-        return rollups.adherence(self.stored(FCT_PRESCRIPTION_EVENTS))
+        """The prescription facts per patient, drug and year."""
+        return rollups.adherence(self._facts(FCT_PRESCRIPTION_EVENTS, self._patient_fills))
+
+    def _facts(self, spec: TableSpec, derive: Callable[[], DataFrame]) -> DataFrame:
+        """The written fact table. A warehouse that keeps only aggregates derives its rows."""
+        table = self._warehouse.table(spec)
+        return table.read() if table.commits() else derive()
+
+    def _patients(self) -> DataFrame:
+        dimension = self._warehouse.table(DIM_BENEFICIARY).read()
+        return dimension.select("beneficiary_key", "beneficiary_id")
 
-    def patient_claims(self) -> DataFrame:
-        """The claims of the written patients, with their key."""
-        return star.of_enrolled(self._all_claims(), self._patients(), "claim_id")
+    def _patient_claims(self) -> DataFrame:
+        return star.of_enrolled(self._claims, self._patients(), "claim_id")
 
-    def attributed_claims(self) -> DataFrame:
-        """:meth:`patient_claims` with the key, id and type of their written provider."""
-        known = self.stored(DIM_PROVIDER).select("provider_key", "provider_id", "provider_type")
-        return star.with_providers(self.patient_claims(), known, census=self._all_claims())
+    def _attributed_claims(self) -> DataFrame:
+        dimension = self._warehouse.table(DIM_PROVIDER).read()
+        known = dimension.select("provider_key", "provider_id", "provider_type")
+        return star.with_providers(self._patient_claims(), known, census=self._claims)
 
-    def patient_fills(self, fills: DataFrame | None = None) -> DataFrame:
-        """Those of the fills (default: all) that name a drug and a written patient."""
+    def _patient_fills(self, fills: DataFrame | None = None) -> DataFrame:
         census = None
         if fills is None:
-            fills = star.fills(self.model.silver)
-            census = self.model.patient_census(feeds.PRESCRIPTIONS)
+            fills = star.fills(self._model.silver)
+            census = self._model.patient_census(feeds.PRESCRIPTIONS)
         return star.of_enrolled(fills.where("ndc IS NOT NULL"), self._patients(), "pde_id", census)
 
-    def _patients(self) -> DataFrame:
-        return self.stored(DIM_BENEFICIARY).select("beneficiary_key", "beneficiary_id")
-
-    def _all_claims(self) -> DataFrame:
-        with self._claims_lock:
-            if self._claims is None:
-                self._claims = self.model.all_claims()
-            return self._claims
-
     def _on_calendar(self, facts: DataFrame) -> DataFrame:
         """Add the date key and the partition year. The calendar has 1,096 rows at any scale.
 
         Dates outside it share the null partition, so junk years cannot multiply the files.
         """
-        days = self.stored(DIM_TIME).selectExpr(
+        days = self._warehouse.table(DIM_TIME).read()
+        keys = days.selectExpr(
             "full_date AS service_date", "time_key AS service_date_key", "year AS service_year"
         )
-        return facts.join(F.broadcast(days), "service_date", "left")
+        return facts.join(F.broadcast(keys), "service_date", "left")
+
+
+def rebuild(
+    warehouse: Warehouse, model: Model, tables: Iterable[TableSpec] = catalog.GOLD, label: str = ""
+) -> dict[str, Findings]:
+    """Replace gold tables tier by tier, those of one tier side by side; return their audits."""
+    chosen = set(tables)
+    due = GoldRows(warehouse, model, chosen)
+    findings: dict[str, Findings] = {}
+
+    def publish(spec: TableSpec) -> None:
+        def check(written: DataFrame) -> None:
+            findings[spec.name] = audit(warehouse, spec, written)
+
+        with scratch_scope():
+            rows = getattr(due, spec.name)()
+            if spec.surrogate and spec.surrogate not in rows.columns:
+                rows = number_rows(rows, spec.key, spec.surrogate)
+            warehouse.table(spec).replace(rows, label, check)
 
+    for tier in (catalog.DIMENSIONS, catalog.FACTS, catalog.AGGREGATES):
+        side_by_side(warehouse.spark, publish, [spec for spec in tier if spec in chosen])
+    return findings
 
-def _dates_outside_calendar(model: Model) -> DataFrame:
+
+def rebuild_table(warehouse: Warehouse, model: Model, spec: TableSpec) -> DataFrame:
+    """Rebuild one table and its dimensions, and return it.
+
+    New dimensions have new keys, so any other written table that holds those is rebuilt too.
+    """
+    needed = [spec, *(table for table in catalog.DIMENSIONS if table in RESTS_ON.get(spec, ()))]
+    stale = [table for table in with_dependants(*needed) if warehouse.table(table).commits()]
+    rebuild(warehouse, model, [*needed, *stale])
+    return warehouse.table(spec).content()
+
+
+def dates_outside_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per claim and fill table, the raw rows with a service date that the calendar lacks."""
+    model = open_model(spark, data_dir)
     dates = {feed: "clm_from_dt" for feed in feeds.CLAIM_FEEDS.values()}
     dates[feeds.PRESCRIPTIONS] = "srvc_dt"
     return row_counts(
@@ -182,31 +204,19 @@ def _dates_outside_calendar(model: Model) -> DataFrame:
     )
 
 
-def dates_outside_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per claim and fill table, the raw rows with a service date that the calendar lacks."""
-    return _dates_outside_calendar(open_model(spark, data_dir))
-
-
-def _fills_without_drug_code(model: Model) -> DataFrame:
-    left_out = model.silver(feeds.PRESCRIPTIONS, ["ndc", "tot_rx_cst_amt"]).where("ndc IS NULL")
-    return left_out.agg(F.count("*").alias("fills"), total("tot_rx_cst_amt").alias("total_cost"))
-
-
-def _built(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None, *specs: TableSpec
-) -> GoldBuild:
-    """Rebuild tables, and with them any dependants that the warehouse already holds."""
-    build = GoldBuild(Warehouse(spark, warehouse_dir), open_model(spark, data_dir))
-    stale = [spec for spec in with_dependants(*specs) if build.warehouse.table(spec).commits()]
-    build.rebuild([*specs, *stale])
-    return build
+def fills_without_drug_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, the valid fills and their cost that gold leaves out because they name no drug."""
+    fills = star.fills(open_model(spark, data_dir).silver).where("ndc IS NULL")
+    return fills.groupBy(year_of("service_date").alias("year")).agg(
+        F.count("*").alias("fill_count"), total("total_cost_amount").alias("total_cost")
+    )
 
 
 def gold_layer_rebuild(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Rebuild all nine gold tables and report what the audit measured on each written table."""
-    findings = _built(spark, data_dir, warehouse_dir, *catalog.GOLD).findings
+    findings = rebuild(Warehouse(spark, warehouse_dir), open_model(spark, data_dir))
     return small_frame(
         spark,
         [(name, f.row_count, f.duplicate_keys, f.orphan_rows) for name, f in findings.items()],
@@ -214,74 +224,68 @@ def gold_layer_rebuild(
     )
 
 
+def _rebuilt(
+    spec: TableSpec, spark: SparkSession, data_dir: str, warehouse_dir: str | None
+) -> DataFrame:
+    return rebuild_table(Warehouse(spark, warehouse_dir), open_model(spark, data_dir), spec)
+
+
 def dim_time(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The calendar of 2008 to 2010. Files the report ``dates_outside_calendar`` beside it."""
-    build = _built(spark, data_dir, warehouse_dir, DIM_TIME)
-    file_report(build.warehouse, "dates_outside_calendar", _dates_outside_calendar(build.model))
-    return build.warehouse.table(DIM_TIME).content()
+    warehouse = Warehouse(spark, warehouse_dir)
+    file_report(warehouse, "dates_outside_calendar", dates_outside_calendar(spark, data_dir))
+    return rebuild_table(warehouse, open_model(spark, data_dir), DIM_TIME)
 
 
 def dim_beneficiary(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """One row per patient, with the latest demographics and the conditions of any year."""
-    build = _built(spark, data_dir, warehouse_dir, DIM_BENEFICIARY)
-    return build.warehouse.table(DIM_BENEFICIARY).content()
+    return _rebuilt(DIM_BENEFICIARY, spark, data_dir, warehouse_dir)
 
 
 def dim_provider(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """One row per facility or first-line physician, with a single provider type."""
-    build = _built(spark, data_dir, warehouse_dir, DIM_PROVIDER)
-    return build.warehouse.table(DIM_PROVIDER).content()
+    return _rebuilt(DIM_PROVIDER, spark, data_dir, warehouse_dir)
 
 
 def dim_diagnosis(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """One row per diagnosis code that a claim carries in first or second place."""
-    build = _built(spark, data_dir, warehouse_dir, DIM_DIAGNOSIS)
-    return build.warehouse.table(DIM_DIAGNOSIS).content()
+    return _rebuilt(DIM_DIAGNOSIS, spark, data_dir, warehouse_dir)
 
 
 def fct_claims(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Inpatient, outpatient and physician claims of known patients, linked to the dimensions."""
-    build = _built(spark, data_dir, warehouse_dir, FCT_CLAIMS, *BUILT_FROM[FCT_CLAIMS])
-    return build.warehouse.table(FCT_CLAIMS).content()
+    return _rebuilt(FCT_CLAIMS, spark, data_dir, warehouse_dir)
 
 
 def fct_prescription_events(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """The fills of known patients. Files the report ``fills_without_drug_code`` on the rest."""
-    fact = FCT_PRESCRIPTION_EVENTS
-    build = _built(spark, data_dir, warehouse_dir, fact, *BUILT_FROM[fact])
-    file_report(build.warehouse, "fills_without_drug_code", _fills_without_drug_code(build.model))
-    return build.warehouse.table(fact).content()
+    """The fills of known patients. Files the report ``fills_without_drug_code`` beside them."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    file_report(warehouse, "fills_without_drug_code", fills_without_drug_code(spark, data_dir))
+    return rebuild_table(warehouse, open_model(spark, data_dir), FCT_PRESCRIPTION_EVENTS)
 
 
 def agg_beneficiary_year(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Claims, hospital days and drug costs per patient and year, without storing the facts."""
-    build = _built(spark, data_dir, warehouse_dir, DIM_BENEFICIARY)
-    rows = rollups.beneficiary_years(build.patient_claims(), build.patient_fills())
-    build.publish(AGG_BENEFICIARY_YEAR, rows)
-    return build.warehouse.table(AGG_BENEFICIARY_YEAR).content()
+    """Claims, hospital days and drug costs per patient and year."""
+    return _rebuilt(AGG_BENEFICIARY_YEAR, spark, data_dir, warehouse_dir)
 
 
 def agg_provider_year(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Claim volume, cost and distinct patients per provider and year, without storing the facts."""
-    build = _built(spark, data_dir, warehouse_dir, DIM_BENEFICIARY, DIM_PROVIDER)
-    build.publish(AGG_PROVIDER_YEAR, rollups.provider_years(build.attributed_claims()))
-    return build.warehouse.table(AGG_PROVIDER_YEAR).content()
+    """Claim volume, cost and distinct patients per provider and year."""
+    return _rebuilt(AGG_PROVIDER_YEAR, spark, data_dir, warehouse_dir)
 
 
 def agg_medication_adherence(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Proportion of days covered per patient, drug and year, without storing the facts."""
-    build = _built(spark, data_dir, warehouse_dir, DIM_BENEFICIARY)
-    build.publish(AGG_MEDICATION_ADHERENCE, rollups.adherence(build.patient_fills()))
-    return build.warehouse.table(AGG_MEDICATION_ADHERENCE).content()
+    """Proportion of days covered, and whether that is adherent, per patient, drug and year."""
+    return _rebuilt(AGG_MEDICATION_ADHERENCE, spark, data_dir, warehouse_dir)

@@ -9,16 +9,24 @@ from pyspark.sql import functions as F
 
 from claimstrata.model import catalog, cleaning, feeds, rollups, star
 from claimstrata.model.access import StoredModel, open_model
-from claimstrata.model.catalog import AGG_MEDICATION_ADHERENCE, FCT_PRESCRIPTION_EVENTS, Warehouse
+from claimstrata.model.catalog import (
+    AGG_BENEFICIARY_YEAR,
+    AGG_MEDICATION_ADHERENCE,
+    FCT_PRESCRIPTION_EVENTS,
+    Warehouse,
+)
 from claimstrata.model.feeds import BENEFICIARY, INPATIENT, PRESCRIPTIONS, Feed
 from claimstrata.operators.joins import lookup_join
 from claimstrata.operators.ordering import number_rows
+from claimstrata.plans import gold
 from claimstrata.plans.deliveries import upsert
-from claimstrata.plans.gold import BUILT_FROM, GoldBuild, with_dependants
 from claimstrata.plans.running import side_by_side
 from claimstrata.plans.silver import load_feed
 from claimstrata.sources.extracts import read_extract
 from claimstrata.sources.scratch import materialize, scratch_scope
+from claimstrata.sources.tables import TableSpec
+
+GOLD_FEEDS = tuple(feed for feed in feeds.FEEDS if feed is not feeds.ENCOUNTERS)
 
 
 def continue_numbering(
@@ -29,60 +37,95 @@ def continue_numbering(
     return number_rows(new_rows, order, name, start=highest + 1)
 
 
-def refresh_adherence(warehouse: Warehouse, delivered: DataFrame) -> None:
-    """Update the prescription facts and adherence for the ``pde_id`` values of a merged delivery.
-
-    Only fills whose fact no longer matches silver count as changed, and only the patient, drug and
-    year groups that their old or new version lies in are summed again. The facts are written last,
-    so a run that stops in between finds the same changes when it is repeated.
-    """
-    facts, aggregate = map(warehouse.table, (FCT_PRESCRIPTION_EVENTS, AGG_MEDICATION_ADHERENCE))
-    build = GoldBuild(warehouse, StoredModel(warehouse))
+def _changed_fills(warehouse: Warehouse, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The old and the new facts of the delivered fills whose fact no longer matches silver."""
+    model, fact = StoredModel(warehouse), FCT_PRESCRIPTION_EVENTS
     ids = delivered.select("pde_id").distinct()
-    values = [name for name in facts.spec.types if name not in ("pde_key", "pde_id", "loaded_at")]
-    group = list(aggregate.spec.key)
+    values = F.struct(*(c for c in fact.types if c not in ("pde_key", "pde_id", *fact.stamps)))
+    in_silver = star.fills(model.silver).join(ids, "pde_id", "semi")
+    due = gold.GoldRows(warehouse, model).fct_prescription_events(in_silver)
+    changes = materialize(
+        model.fills()
+        .join(ids, "pde_id", "semi")
+        .select("pde_id", "pde_key", values.alias("old"))
+        .join(due.select("pde_id", values.alias("new")), "pde_id", "full")
+        .where("old IS DISTINCT FROM new")
+    )
+    return (
+        changes.where("old IS NOT NULL").select("pde_id", "pde_key", "old.*"),
+        changes.where("new IS NOT NULL").select("pde_id", "pde_key", "new.*"),
+    )
+
+
+def _regroup(warehouse: Warehouse, spec: TableSpec, old: DataFrame, new: DataFrame) -> None:
+    """Sum again the groups of an aggregate that lose an old fill or gain a new one."""
+    model, group = StoredModel(warehouse), list(spec.key)
+    touched = materialize(rollups.dated(old.union(new)).select(*group).distinct())
+
+    def members(facts: DataFrame, fact_id: str) -> DataFrame:
+        return lookup_join(rollups.dated(facts), touched, group, "semi", spread_by=[fact_id])
+
+    unchanged = members(model.fills(), "pde_id").join(old, "pde_id", "anti")
+    fills = unchanged.select(*new.columns).union(new)
+    if spec is AGG_MEDICATION_ADHERENCE:
+        groups = rollups.adherence(fills)
+    else:
+        groups = rollups.beneficiary_years(members(model.attributed_claims(), "claim_id"), fills)
+    warehouse.table(spec).merge(groups, removing=touched)
 
+
+def refresh_fills(warehouse: Warehouse, delivered: DataFrame) -> None:
+    """Bring gold up to date for the ``pde_id`` values of a delivery that silver has taken in.
+
+    Only the changed facts and the aggregate groups that they leave or enter are written, and a
+    corrected fill keeps its key. The facts are written last, so a run that stops in between finds
+    the same changes when it is repeated.
+    """
+    facts = warehouse.table(FCT_PRESCRIPTION_EVENTS)
     with scratch_scope():
-        stored = facts.read()
-        due = build.fct_prescription_events(star.fills(build.model.silver).join(ids, "pde_id", "semi"))
-        changes = materialize(
-            stored.join(ids, "pde_id", "semi")
-            .select("pde_id", "pde_key", F.struct(*values).alias("old"))
-            .join(due.select("pde_id", F.struct(*values).alias("new")), "pde_id", "full")
-            .where("old IS DISTINCT FROM new")
-        )
-        old, new = (
-            changes.where(f"{side} IS NOT NULL").select("pde_id", "pde_key", f"{side}.*")
-            for side in ("old", "new")
-        )
-        touched = materialize(rollups.dated(old.union(new)).select(*group).distinct())
-        members = lookup_join(rollups.dated(stored), touched, group, "semi", spread_by=["pde_id"])
-        members = members.join(changes, "pde_id", "anti").select(*new.columns).union(new)
-        aggregate.merge(rollups.adherence(members), removing=touched)
-
-        added = continue_numbering(new.where("pde_key IS NULL"), stored, ["pde_id"], "pde_key")
+        old, new = _changed_fills(warehouse, delivered)
+        for spec in (AGG_MEDICATION_ADHERENCE, AGG_BENEFICIARY_YEAR):
+            if warehouse.table(spec).commits():
+                _regroup(warehouse, spec, old, new)
+        unnumbered = new.where("pde_key IS NULL")
+        added = continue_numbering(unnumbered, facts.read(), ["pde_id"], "pde_key")
         facts.merge(new.where("pde_key IS NOT NULL").unionByName(added), removing=old)
 
 
 def _first_build(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None, loaded: Sequence[Feed]
-) -> GoldBuild:
-    warehouse, model = Warehouse(spark, warehouse_dir), open_model(spark, data_dir)
-    side_by_side(spark, lambda feed: load_feed(warehouse, feed, model.staged(feed)), loaded)
-    return GoldBuild(warehouse, StoredModel(warehouse))
+    warehouse: Warehouse, data_dir: str, loaded: Sequence[Feed], tables: Sequence[TableSpec]
+) -> None:
+    model = open_model(warehouse.spark, data_dir)
+    side_by_side(warehouse.spark, lambda f: load_feed(warehouse, f, model.staged(f)), loaded)
+    gold.rebuild(warehouse, StoredModel(warehouse), tables)
+
+
+def _merge_resent_fills(warehouse: Warehouse, data_dir: str) -> None:
+    resent = read_extract(warehouse.spark, data_dir, "prescription_resent")
+    upsert(warehouse, PRESCRIPTIONS, resent, delivery_no=2)
+    refresh_fills(warehouse, resent)
 
 
 def agg_medication_adherence_refresh(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The adherence table after the resent fills are merged in, without rebuilding it."""
-    build = _first_build(spark, data_dir, warehouse_dir, [BENEFICIARY, PRESCRIPTIONS])
-    fact = FCT_PRESCRIPTION_EVENTS
-    build.rebuild([*BUILT_FROM[fact], fact, AGG_MEDICATION_ADHERENCE])
-    resent = read_extract(spark, data_dir, "prescription_resent")
-    upsert(build.warehouse, PRESCRIPTIONS, resent, delivery_no=2)
-    refresh_adherence(build.warehouse, resent)
-    return build.warehouse.table(AGG_MEDICATION_ADHERENCE).content()
+    warehouse, aggregate = Warehouse(spark, warehouse_dir), AGG_MEDICATION_ADHERENCE
+    tables = [catalog.DIM_TIME, *gold.RESTS_ON[aggregate], aggregate]
+    _first_build(warehouse, data_dir, [BENEFICIARY, PRESCRIPTIONS], tables)
+    _merge_resent_fills(warehouse, data_dir)
+    return warehouse.table(aggregate).content()
+
+
+def agg_beneficiary_year_refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The patient-year table after the resent fills are merged in, without rebuilding it."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    tables = [*gold.RESTS_ON[catalog.FCT_CLAIMS], *catalog.FACTS, AGG_BENEFICIARY_YEAR]
+    _first_build(warehouse, data_dir, GOLD_FEEDS, tables)
+    _merge_resent_fills(warehouse, data_dir)
+    return warehouse.table(AGG_BENEFICIARY_YEAR).content()
 
 
 def gold_cascade_rebuild(
@@ -93,30 +136,28 @@ def gold_cascade_rebuild(
     New facilities shift the provider keys, so every table that holds them is rebuilt, and the
     audit of each confirms that no stale key remains.
     """
-    loaded = [feed for feed in feeds.FEEDS if feed is not feeds.ENCOUNTERS]
-    build = _first_build(spark, data_dir, warehouse_dir, loaded)
-    build.rebuild()
+    warehouse = Warehouse(spark, warehouse_dir)
+    _first_build(warehouse, data_dir, GOLD_FEEDS, catalog.GOLD)
     late = read_extract(spark, data_dir, "inpatient_resent")
-    load_feed(build.warehouse, INPATIENT, late, delivery_no=2)
+    load_feed(warehouse, INPATIENT, late, delivery_no=2)
+    gold.rebuild(warehouse, StoredModel(warehouse), gold.with_dependants(catalog.DIM_PROVIDER))
 
-    cascade = GoldBuild(build.warehouse, build.model)
-    cascade.rebuild(with_dependants(catalog.DIM_PROVIDER))
-    provider, *measures = catalog.AGG_PROVIDER_YEAR.columns
-    return cascade.stored(catalog.AGG_PROVIDER_YEAR).select(provider, "provider_type", *measures)
+    table = warehouse.table(catalog.AGG_PROVIDER_YEAR)
+    provider, *measures = table.spec.columns
+    return table.read().select(provider, "provider_type", *measures)
 
 
 def dense_claim_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gapless keys for the claim facts, continued for the new claims of the resent delivery."""
-    model = open_model(spark, data_dir)
-    key = list(star.CLAIM_KEY)
-    first = number_rows(model.claims(key, reused=True).select(*key), key, "claim_key")
+    model, key = open_model(spark, data_dir), list(star.CLAIM_KEY)
+    first = number_rows(model.claims().select(*key), key, "claim_key")
 
-    resent = read_extract(spark, data_dir, "inpatient_resent")
+    columns = ["desynpuf_id", *INPATIENT.key]
     late = (
-        cleaning.clean(INPATIENT, resent, ["desynpuf_id", "clm_id", "segment"])
-        .toDF("beneficiary_id", "claim_id", "segment")
-        .withColumn("claim_type", F.lit("inpatient"))
-        .join(model.all_claims(key).where("claim_type = 'inpatient'"), key[1:], "anti")
+        cleaning.clean(INPATIENT, read_extract(spark, data_dir, "inpatient_resent"), columns)
+        .join(model.silver(INPATIENT, columns), list(INPATIENT.key), "anti")
+        .selectExpr("desynpuf_id", "'inpatient'", *INPATIENT.key)
+        .toDF("beneficiary_id", *key)
     )
     late = star.of_enrolled(late, model.enrolled(), "claim_id").select(*key)
     second = continue_numbering(late, first, key, "claim_key")

@@ -37,7 +37,7 @@ def from_delivery(judged: DataFrame, delivery_no: int) -> DataFrame:
     )
 
 
-def not_yet_stored(rows: DataFrame, table: Table) -> DataFrame:
+def _not_yet_stored(rows: DataFrame, table: Table) -> DataFrame:
     """The rows whose key the table lacks."""
     if not table.commits():
         return rows
@@ -45,16 +45,16 @@ def not_yet_stored(rows: DataFrame, table: Table) -> DataFrame:
     return rows.join(table.read().select(*key), key, "anti")
 
 
-def not_yet_quarantined(rejected: DataFrame, quarantine: Table) -> DataFrame:
-    """The rejected rows that quarantine has not seen, repeats included.
-
-    Rows without a key can repeat without limit, so both sides are guarded against one hot value.
-    """
-    if not quarantine.commits():
-        return rejected
-    seen = quarantine.read().select(FINGERPRINT).distinct()
-    spread = rejected.withColumn("_origin", F.spark_partition_id())
-    return lookup_join(spread, seen, [FINGERPRINT], "anti", spread_by=["_origin"]).drop("_origin")
+def add_to_quarantine(judged: DataFrame, quarantine: Table, label: str = "") -> None:
+    """Append the rejected rows that quarantine has not seen before, their repeats included."""
+    rejected = judged.where(IS_REJECTED)
+    if quarantine.commits():
+        # Rows without a key can repeat without limit, so one fingerprint may be hot on both sides.
+        seen = quarantine.read().select(FINGERPRINT).distinct()
+        rejected = rejected.withColumn("_origin", F.spark_partition_id())
+        rejected = lookup_join(rejected, seen, [FINGERPRINT], "anti", spread_by=["_origin"])
+    # Few rows are rejected; without a rebalance every task would write a tiny file.
+    quarantine.append(rejected.hint("rebalance"), label)
 
 
 def _new_encounters(feed: Feed, staged: DataFrame, tables: Sequence[Table]) -> DataFrame:
@@ -68,7 +68,7 @@ def _new_encounters(feed: Feed, staged: DataFrame, tables: Sequence[Table]) -> D
     if not written:
         return number_rows(rows, ["_content"], ENCOUNTER_ID)
 
-    stored = union_all(t.select(ENCOUNTER_ID, F.col(FINGERPRINT).alias("_content")) for t in written)
+    stored = union_all(written).select(ENCOUNTER_ID, F.col(FINGERPRINT).alias("_content"))
     repeats = with_running_totals(rows, ["_content"], [], {"_repeat_no": F.lit(1)})
     held = stored.groupBy("_content").agg(F.count("*").alias("_held"))
     compared = lookup_join(repeats, held, ["_content"], "left", spread_by=["_repeat_no"])
@@ -97,34 +97,26 @@ def load_feed(
 
     With ``validate``, the new silver rows are published only if they pass the table's constraints.
     """
-    silver, quarantine = warehouse.silver(feed), warehouse.quarantine(feed)
+    silver = warehouse.silver(feed)
     check = partial(audit, warehouse, silver.spec) if validate else None
     with scratch_scope(), cached(_judged(warehouse, feed, staged)) as judged:
         rows = from_delivery(judged, delivery_no)
-        valid, rejected = rows.where(IS_VALID), rows.where(IS_REJECTED)
-        if feed.key:
-            valid = not_yet_stored(valid, silver)
-            rejected = not_yet_quarantined(rejected, quarantine)
-        writes = [
-            partial(silver.append, valid, label, check),
-            partial(quarantine.append, rejected.hint("rebalance"), label),
-        ]
-        side_by_side(warehouse.spark, lambda write: write(), writes)
+        silver.append(_not_yet_stored(rows.where(IS_VALID), silver), label, check)
+        add_to_quarantine(rows, warehouse.quarantine(feed), label)
 
 
 def _judged(warehouse: Warehouse, feed: Feed, staged: DataFrame) -> DataFrame:
     if feed.key:
         return cleaning.judge(feed, staged)
     fresh = _new_encounters(feed, staged, [warehouse.silver(feed), warehouse.quarantine(feed)])
-    return cleaning.with_verdict(feed, fresh, (), ENCOUNTER_ID)
+    return cleaning.with_verdict(feed, fresh, kept=[ENCOUNTER_ID])
 
 
 def load_rejects(warehouse: Warehouse, feed: Feed, staged: DataFrame, delivery_no: int = 1) -> None:
     """Quarantine the rejected rows of a delivery, so it can be vetted before silver takes it."""
-    quarantine = warehouse.quarantine(feed)
     with scratch_scope():
-        rejected = from_delivery(_judged(warehouse, feed, staged), delivery_no).where(IS_REJECTED)
-        quarantine.append(not_yet_quarantined(rejected, quarantine) if feed.key else rejected)
+        rows = from_delivery(_judged(warehouse, feed, staged), delivery_no)
+        add_to_quarantine(rows, warehouse.quarantine(feed))
 
 
 def load_layer(
@@ -170,9 +162,10 @@ def silver_layer_load(
     load_layer(warehouse, model.staging)
     first = _stored_rows(warehouse)
     load_layer(warehouse, model.staging)
+    second = _stored_rows(warehouse)
     stored = small_frame(
         spark,
-        [(name, *now, sum(now) - sum(first[name])) for name, now in _stored_rows(warehouse).items()],
+        [(name, *sizes, sum(sizes) - sum(first[name])) for name, sizes in second.items()],
         "table_name string, loaded_rows bigint, quarantined_rows bigint, added_on_rerun bigint",
     )
     staged = union_all(_staged_and_dropped(feed, model.staged(feed)) for feed in feeds.FEEDS)

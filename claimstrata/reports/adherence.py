@@ -42,10 +42,12 @@ def covered_spans(fills: DataFrame) -> DataFrame:
         .groupBy("beneficiary_id", "ndc", F.unix_date("service_date").alias("day"))
         .agg(F.sum("days_supply").alias("supply"))
     )
-    so_far = Window.partitionBy("beneficiary_id", "ndc").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    course = Window.partitionBy("beneficiary_id", "ndc").orderBy("day")
+    so_far = course.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    head_start = F.col("day") - (F.col("supplied") - F.col("supply"))
     return (
         daily.withColumn("supplied", F.sum("supply").over(so_far))
-        .withColumn("end", F.col("supplied") + F.max(F.expr("day - supplied + supply")).over(so_far))
+        .withColumn("end", F.col("supplied") + F.max(head_start).over(so_far))
         .selectExpr("beneficiary_id", "ndc", "end - supply AS start", "end")
     )
 

@@ -29,16 +29,16 @@ def chart_points(model: Model) -> DataFrame:
     sizes = row_counts(
         {
             "beneficiaries": people,
-            "claims": model.claims(["claim_type"], reused=True),
+            "claims": model.claims(reused=True),
             "prescription_events": model.fills(),
         }
     )
-    ages = prevalence.by_age_group(people).where(F.col("age_group") != prevalence.UNKNOWN_AGE)
+    ages = prevalence.per_condition(prevalence.by_known_age_group(people), "age_group")
     rates = readmissions.rates_by_diagnosis(model).where(F.col("stay_year").isin(*CALENDAR_YEARS))
     charts = {
         "headline": sizes.select(F.lit("count"), "table_name", "row_count"),
         "gender": prevalence.per_condition(prevalence.by_gender(people), "gender"),
-        "age": prevalence.per_condition(ages, "age_group").select("condition_name", "age_group", "pct"),
+        "age": ages.select("condition_name", "age_group", "pct"),
         "providers": best_paid.select("provider_type", "provider_id", "total_reimbursement"),
         "readmission": rates.selectExpr("dx_code", "string(stay_year)", "readmission_rate_pct"),
     }
@@ -48,7 +48,9 @@ def chart_points(model: Model) -> DataFrame:
     )
 
 
-def dashboard_export(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dashboard_export(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Publish the headline counts and four charts, one folder each, and return what was written.
 
     All charts come from one plan and replace the previous export in one step, so a reader never

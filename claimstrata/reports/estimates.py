@@ -59,7 +59,8 @@ def approx_provider_patients(
 def approx_payment_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of claim payments per type and year, to 0.01% in rank."""
     claims = open_model(spark, data_dir).claims(["service_date", "total_payment_amount"])
-    quantiles = F.percentile_approx("total_payment_amount", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
+    shares = list(PERCENTILES.values())
+    quantiles = F.percentile_approx("total_payment_amount", shares, PERCENTILE_ACCURACY)
     return (
         rollups.dated(claims)
         .groupBy("claim_type", "year")

@@ -15,7 +15,8 @@ def beneficiary_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Silver has one row per patient and year, so the windows are tiny for every patient.
     """
-    summaries = open_model(spark, data_dir).silver(BENEFICIARY, ["desynpuf_id", "year", *DEMOGRAPHICS])
+    columns = ["desynpuf_id", "year", *DEMOGRAPHICS]
+    summaries = open_model(spark, data_dir).silver(BENEFICIARY, columns)
     patient = Window.partitionBy("desynpuf_id").orderBy("year")
     values, year = F.struct(*DEMOGRAPHICS), F.col("year")
     continues = (F.lag(values).over(patient) == values) & (F.lag(year).over(patient) == year - 1)

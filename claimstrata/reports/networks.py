@@ -21,21 +21,21 @@ def physician_billing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     Only physicians with several tax numbers connect anything, so the graph to be searched has just
     those links, between tax numbers. Everyone then takes the group of their least tax number.
     """
-    lines = service_lines(open_model(spark, data_dir), ["prf_physn_npi", "tax_num", "line_nch_pmt_amt"])
     billing = materialize(
-        lines.where("prf_physn_npi IS NOT NULL")
+        service_lines(open_model(spark, data_dir), ["prf_physn_npi", "tax_num", "line_nch_pmt_amt"])
+        .where("prf_physn_npi IS NOT NULL")
         .groupBy(F.col("prf_physn_npi").alias("npi"), "tax_num")
         .agg(F.sum("line_nch_pmt_amt").alias("paid"))
     )
-    physicians = billing.groupBy("npi").agg(F.min("tax_num").alias("node"), F.sum("paid").alias("paid"))
+    physicians = billing.groupBy("npi").agg(
+        F.min("tax_num").alias("node"), F.sum("paid").alias("paid")
+    )
     links = lookup_join(billing, physicians.drop("paid"), ["npi"], spread_by=["tax_num"])
     practices = connected_components(links.select("node", "tax_num"))
 
-    members = materialize(
-        lookup_join(physicians, practices, ["node"], "left", spread_by=["npi"]).selectExpr(
-            "npi", "paid", "coalesce('tax ' || coalesce(component, node), 'npi ' || npi) AS practice"
-        )
-    )
+    placed = lookup_join(physicians, practices, ["node"], "left", spread_by=["npi"])
+    practice = "coalesce('tax ' || coalesce(component, node), 'npi ' || npi) AS practice"
+    members = materialize(placed.selectExpr("npi", "paid", practice))
     groups = members.groupBy("practice").agg(
         F.min("npi").alias("group_id"),
         F.count("*").alias("group_size"),

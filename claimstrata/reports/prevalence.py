@@ -11,6 +11,7 @@ from claimstrata.functions.measures import percent
 from claimstrata.model.access import open_model
 from claimstrata.model.star import CONDITIONS
 from claimstrata.operators.frames import small_frame
+from claimstrata.operators.ordering import is_greatest
 
 # The age groups, each with the least age in it.
 AGE_GROUPS = {"Under 65": 0, "65–69": 65, "70–74": 70, "75–79": 75, "80–84": 80, "85+": 85}
@@ -18,16 +19,19 @@ UNKNOWN_AGE = "Unknown"
 AGE_CONDITIONS = tuple(name for name in CONDITIONS if name != "cancer")
 
 
-def prevalence(people: DataFrame, by: Column | str, conditions: Sequence[str], *more: Column) -> DataFrame:
+def prevalence(
+    people: DataFrame, by: Column | str, conditions: Sequence[str], *more: Column
+) -> DataFrame:
     """Per group: its size, the percentage with each condition as ``pct_<name>``, and ``more``."""
-    rates = (percent(F.count_if(f"has_{name}"), F.count("*"), 1).alias(f"pct_{name}") for name in conditions)
-    return people.groupBy(by).agg(*more, F.count("*").alias("beneficiary_count"), *rates)
+    size = F.count("*")
+    rates = (percent(F.count_if(f"has_{c}"), size, scale=1).alias(f"pct_{c}") for c in conditions)
+    return people.groupBy(by).agg(*more, size.alias("beneficiary_count"), *rates)
 
 
 def age_group(age: str) -> Column:
-    """The label of an age; someone born after the reference day has an unknown one."""
-    oldest_first = (F.when(F.col(age) >= least, name) for name, least in reversed(AGE_GROUPS.items()))
-    return F.coalesce(*oldest_first, F.lit(UNKNOWN_AGE))
+    """The label of an age. A negative age, of someone not yet born, is unknown."""
+    reached = [F.when(F.col(age) >= least, name) for name, least in AGE_GROUPS.items()]
+    return F.coalesce(*reversed(reached), F.lit(UNKNOWN_AGE))
 
 
 def by_gender(people: DataFrame) -> DataFrame:
@@ -46,6 +50,11 @@ def by_age_group(people: DataFrame) -> DataFrame:
     return groups.withColumn("sort_order", F.row_number().over(Window.orderBy("sort_order")))
 
 
+def by_known_age_group(people: DataFrame) -> DataFrame:
+    """:func:`by_age_group` without those of unknown age, who have no place on a trend line."""
+    return by_age_group(people).where(F.col("age_group") != UNKNOWN_AGE)
+
+
 def per_condition(rates: DataFrame, *group: str) -> DataFrame:
     """The ``pct_`` columns of a prevalence table as rows of ``condition_name`` and ``pct``."""
     values = [F.col(c).alias(c.removeprefix("pct_")) for c in rates.columns if c.startswith("pct_")]
@@ -54,13 +63,9 @@ def per_condition(rates: DataFrame, *group: str) -> DataFrame:
 
 def _for_every(conditions: Sequence[str], findings: DataFrame) -> DataFrame:
     """One row per condition even when there are no patients."""
-    names = small_frame(findings.sparkSession, [(name,) for name in conditions], "condition_name string")
-    return names.join(findings, "condition_name", "left")
-
-
-def is_greatest(measure: Column) -> Column:
-    """True on every row that ties for the maximum. For report tables of a few rows only."""
-    return F.coalesce(measure == F.max(measure).over(Window.partitionBy()), F.lit(False))
+    names = [(name,) for name in conditions]
+    every = small_frame(findings.sparkSession, names, "condition_name string")
+    return every.join(findings, "condition_name", "left")
 
 
 def prevalence_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +93,11 @@ def prevalence_gender_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prevalence_age_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each condition's rise from the youngest to the oldest group, and where it peaks and dips."""
-    groups = by_age_group(open_model(spark, data_dir).beneficiaries())
-    rates = per_condition(groups.where(F.col("age_group") != UNKNOWN_AGE), "age_group", "sort_order")
-    youngest, *_, oldest = (F.max(F.when(F.col("age_group") == g, F.col("pct"))) for g in AGE_GROUPS)
+    groups = by_known_age_group(open_model(spark, data_dir).beneficiaries())
+    rates = per_condition(groups, "age_group", "sort_order")
+    youngest, *_, oldest = (
+        F.max(F.when(F.col("age_group") == name, F.col("pct"))) for name in AGE_GROUPS
+    )
     trends = rates.groupBy("condition_name").agg(
         youngest.alias("youngest_pct"),
         oldest.alias("oldest_pct"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstrata.functions.measures import total
-from claimstrata.model import rollups
+from claimstrata.model import rollups, star
 from claimstrata.model.access import open_model
 from claimstrata.model.feeds import CLAIM_FEEDS
 from claimstrata.operators.ordering import top_k
@@ -60,7 +60,7 @@ def provider_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 def agg_provider_year_all_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly provider totals that keep the claims a provider bills under a second type."""
     model = open_model(spark, data_dir)
-    claims = model.claims(["billing_provider_id", *rollups.PROVIDER_YEAR_INPUT], reused=True)
+    claims = model.claims([*star.PROVIDER_COLUMNS, *rollups.PROVIDER_YEAR_INPUT], reused=True)
     years = rollups.provider_years(
         claims.withColumnRenamed("billing_provider_id", "provider_id"),
         *(F.count_if(F.col("claim_type") != name).alias(f"not_{name}") for name in CLAIM_FEEDS),

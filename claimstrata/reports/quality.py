@@ -14,7 +14,7 @@ from claimstrata.model.cleaning import REASON, SOURCE, has_key
 from claimstrata.model.feeds import BENEFICIARY, FEEDS, Feed
 from claimstrata.operators.frames import row_counts, small_frame, union_all
 from claimstrata.operators.profiles import profile_columns
-from claimstrata.sources.layouts import STAGING_LAYOUTS
+from claimstrata.sources.layouts import STAGING_LAYOUTS, columns_of
 
 # The raw columns that silver or gold cannot do without.
 REQUIRED_COLUMNS = ("desynpuf_id", "clm_id", "pde_id", "segment", "prod_srvc_id", "srvc_dt")
@@ -24,7 +24,12 @@ DECLARED_LENGTHS = {
     "dim_beneficiary": {"beneficiary_id": 20, "state_code": 2, "county_code": 3},
     "dim_provider": {"provider_id": 50},
     "dim_diagnosis": {"icd9_code": 10},
-    "fct_claims": dict.fromkeys([*star.DIAGNOSIS_COLUMNS, "procedure_code_1", "procedure_code_2"], 10),
+    "fct_claims": {
+        "primary_diagnosis_code": 10,
+        "secondary_diagnosis_code": 10,
+        "procedure_code_1": 10,
+        "procedure_code_2": 10,
+    },
 }
 
 DATE_ORDER_CHECKS = {
@@ -46,7 +51,9 @@ def row_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change-detection hash of every staged row, beside the text that it is taken from."""
     model = open_model(spark, data_dir)
     texts = union_all(
-        model.staged(feed).selectExpr(_staging_name(feed), f"{hashing.row_text(feed.hashed)} row_text")
+        model.staged(feed).selectExpr(
+            _staging_name(feed), f"{hashing.row_text(feed.hashed)} AS row_text"
+        )
         for feed in FEEDS
     )
     return texts.withColumn("row_hash", F.md5("row_text"))
@@ -100,10 +107,8 @@ def dq_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name, layout in STAGING_LAYOUTS.items()
     }
-    profile = profile_columns(
-        tables,
-        {"row_count": "1", "null_count": "int(value IS NULL)", "blank_count": "int(trim(value) = '')"},
-    )
+    gaps = {"null_count": "int(value IS NULL)", "blank_count": "int(trim(value) = '')"}
+    profile = profile_columns(tables, {"row_count": "1", **gaps})
     violations = profile_columns(required, {"violations": "int(value IS NULL)"})
     return profile.join(violations, ["table_name", "column_name"], "left").selectExpr(
         *profile.columns,
@@ -114,24 +119,25 @@ def dq_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lost_values(model: Model, kind: Kind) -> DataFrame:
     """Every staged value of one kind that typing would lose, with the ``problem``."""
-    cells = []
+    problem = f"""CASE WHEN value IS NULL OR value = '0.00' OR trim(value) = '' THEN NULL
+                       WHEN {kind.unreadable("value")} THEN 'unreadable'
+                       WHEN {kind.typed("value")} IS NULL THEN 'oversized' END"""
+    lost = []
     for name, layout in STAGING_LAYOUTS.items():
-        pairs = [f"'{column}', {column}" for column, other in layout.items() if other is kind]
-        if pairs:
-            stacked = f"explode(map({', '.join(pairs)})) AS (column_name, value)"
-            cells.append(model.staging(name).selectExpr(f"'{name}' AS table_name", stacked))
-    tests = {"unreadable": kind.unreadable, "oversized": kind.oversized}
-    problem = " ".join(f"WHEN {test('value')} THEN '{name}'" for name, test in tests.items() if test)
-    return (
-        union_all(cells)
-        .selectExpr(
-            "table_name",
-            "column_name",
-            "trim(value) AS bad_value",
-            f"CASE {problem} END AS problem",
-        )
-        .where("problem IS NOT NULL")
-    )
+        if columns := columns_of(layout, kind):
+            cells = f"posexplode(array({', '.join(columns)})) AS (place, value)"
+            lost.append(
+                model.staging(name)
+                .selectExpr(cells)
+                .where(f"{problem} IS NOT NULL")
+                .selectExpr(
+                    f"'{name}' AS table_name",
+                    f"array({', '.join(map(repr, columns))})[place] AS column_name",
+                    "trim(value) AS bad_value",
+                    f"{problem} AS problem",
+                )
+            )
+    return union_all(lost)
 
 
 def dq_unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,15 +154,17 @@ def dq_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
     Cleaning does not reject a discharge before admission, so that check may find some in silver.
     """
     model = open_model(spark, data_dir)
-    outcomes = []
-    names = []
+    outcomes, names = [], []
     for feed, rules in DATE_ORDER_CHECKS.items():
-        dates = [name for rule in rules for name in rule.columns]
-        names += [(feed.name, rule.breached(feed.raw_name)) for rule in rules]
-        layers = {"staged": (model.staged(feed), feed.typed), "silver": (model.silver(feed, dates), verbatim)}
-        for layer, (rows, value_of) in layers.items():
-            pairs = (f"'{rule.breached(feed.raw_name)}', {rule.breached(value_of)}" for rule in rules)
-            stacked = f"stack({len(rules)}, {', '.join(pairs)}) AS (check_name, {layer})"
+        checks = {rule.breached(feed.raw_name): rule for rule in rules}
+        names += [(feed.name, name) for name in checks]
+        dates = [column for rule in rules for column in rule.columns]
+        for layer, rows, value_of in (
+            ("staged", model.staged(feed), feed.typed),
+            ("silver", model.silver(feed, dates), verbatim),
+        ):
+            pairs = (f"'{name}', {rule.breached(value_of)}" for name, rule in checks.items())
+            stacked = f"stack({len(checks)}, {', '.join(pairs)}) AS (check_name, {layer})"
             outcomes.append(rows.selectExpr(f"'{feed.name}' AS table_name", stacked))
     every_check = small_frame(spark, names, "table_name string, check_name string")
     return (
@@ -181,8 +189,9 @@ def dq_declared_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold values longer than declared. State and county are measured before gold cuts them."""
     model = open_model(spark, data_dir)
     homes = model.silver(BENEFICIARY, ["desynpuf_id", "year", "sp_state_code", "bene_county_cd"])
+    claim_columns = [*star.PROVIDER_COLUMNS, *DECLARED_LENGTHS["fct_claims"]]
     tables = {
-        "fct_claims": model.claims(["billing_provider_id", *DECLARED_LENGTHS["fct_claims"]], reused=True),
+        "fct_claims": model.claims(claim_columns, reused=True),
         "dim_provider": model.providers(),
         "dim_diagnosis": model.diagnoses(),
         "dim_beneficiary": homes.groupBy(F.col("desynpuf_id").alias("beneficiary_id")).agg(
@@ -190,14 +199,15 @@ def dq_declared_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("string(max_by(bene_county_cd, year)) AS county_code"),
         ),
     }
-    declared = [(name, *limit) for name, limits in DECLARED_LENGTHS.items() for limit in limits.items()]
-    lengths = [small_frame(spark, declared, "table_name string, column_name string, max_length int")]
+    declared, lengths = [], []
     for name, limits in DECLARED_LENGTHS.items():
-        cells = ", ".join(f"'{column}', {limit}, length({column})" for column, limit in limits.items())
-        stacked = f"stack({len(limits)}, {cells}) AS (column_name, max_length, length)"
+        declared += [(name, column, limit) for column, limit in limits.items()]
+        cells = (f"'{column}', {limit}, length({column})" for column, limit in limits.items())
+        stacked = f"stack({len(limits)}, {', '.join(cells)}) AS (column_name, max_length, length)"
         lengths.append(tables[name].selectExpr(f"'{name}' AS table_name", stacked))
+    every = small_frame(spark, declared, "table_name string, column_name string, max_length int")
     return (
-        union_all(lengths)
+        union_all([every, *lengths])
         .groupBy("table_name", "column_name", "max_length")
         .agg(
             F.count("length").alias("checked_rows"),

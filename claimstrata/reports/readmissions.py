@@ -13,8 +13,7 @@ from claimstrata.model.feeds import CARRIER, INPATIENT, OUTPATIENT, PRESCRIPTION
 from claimstrata.model.star import CALENDAR_YEARS
 from claimstrata.operators.frames import union_all
 from claimstrata.operators.joins import lookup_join
-from claimstrata.operators.ordering import with_neighbours
-from claimstrata.reports.prevalence import is_greatest
+from claimstrata.operators.ordering import is_greatest, with_neighbours
 
 WINDOW_DAYS = 30
 TOP_DIAGNOSES = 5
@@ -134,7 +133,8 @@ def inpatient_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     calendar day however many claims an account has.
     """
     columns = ["desynpuf_id", ADMITTED, DISCHARGED, "clm_pmt_amt"]
-    stays = open_model(spark, data_dir).silver(INPATIENT, columns).where(f"{ADMITTED} <= {DISCHARGED}")
+    inpatient = open_model(spark, data_dir).silver(INPATIENT, columns)
+    stays = inpatient.where(f"{ADMITTED} <= {DISCHARGED}")
     days = stays.groupBy("desynpuf_id", F.col(ADMITTED).alias("start_dt")).agg(
         F.max(DISCHARGED).alias("end_dt"),
         F.count("*").alias("claim_rows"),
@@ -179,16 +179,19 @@ def post_discharge_followup(spark: SparkSession, data_dir: str) -> DataFrame:
             events(PRESCRIPTIONS, "srvc_dt", "fills"),
         ]
     )
+    kinds = ("discharges", "visits", "fills")
     timeline = happenings.groupBy("desynpuf_id", "day").agg(
-        *(F.count_if(F.col("kind") == kind).alias(kind) for kind in ("discharges", "visits", "fills"))
+        *(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds)
     )
-    ahead = Window.partitionBy("desynpuf_id").orderBy(F.unix_date("day")).rangeBetween(1, WINDOW_DAYS)
+    patient = Window.partitionBy("desynpuf_id").orderBy(F.unix_date("day"))
+    ahead = patient.rangeBetween(1, WINDOW_DAYS)
     first_visit = F.min(F.when(F.col("visits") > 0, F.col("day"))).over(ahead)
     care = {
         "visit_count": or_zero(F.sum("visits").over(ahead)),
         "days_to_first_visit": F.datediff(first_visit, "day"),
         "fill_count": or_zero(F.sum("fills").over(ahead)),
     }
-    outlook = timeline.withColumns(care).where("discharges > 0").withColumnRenamed("day", DISCHARGED)
+    discharge_days = timeline.withColumns(care).where("discharges > 0")
+    outlook = discharge_days.withColumnRenamed("day", DISCHARGED)
     followed = lookup_join(stays, outlook, ["desynpuf_id", DISCHARGED], spread_by=["clm_id"])
     return followed.select(*stays.columns, *care)

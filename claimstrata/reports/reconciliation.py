@@ -36,26 +36,28 @@ def dq_orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
             model.quarantine(BENEFICIARY, ["desynpuf_id"]).withColumn("valid", F.lit(False)),
         ]
     )
+    people = summaries.groupBy("desynpuf_id").agg(F.bool_or("valid").alias("valid"))
     return (
         mentions.groupBy("source_name", "desynpuf_id")
         .agg(F.count("*").alias("record_count"))
-        .join(summaries.groupBy("desynpuf_id").agg(F.max("valid").alias("valid")), "desynpuf_id", "left")
+        .join(people, "desynpuf_id", "left")
         .where("valid IS NOT TRUE")
         .selectExpr("source_name", "desynpuf_id", "record_count", "valid IS FALSE AS in_quarantine")
     )
 
 
 def dq_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and money in silver and in the facts, what got lost between them, and unresolved links."""
+    """Rows and money in silver and in the facts, what is lost between, and unresolved links."""
     model = open_model(spark, data_dir)
     claim_facts = model.attributed_claims(["service_date", "total_payment_amount"])
     of_claim = ("claim_type AS source_name", "total_payment_amount AS amount")
     of_fill = ("'prescription' AS source_name", "total_cost_amount AS amount")
 
+    claims, fills = model.all_claims(["total_payment_amount"]), star.fills(model.silver)
     silver = union_all(
         [
-            model.all_claims(["total_payment_amount"]).selectExpr(*of_claim, "beneficiary_id"),
-            star.fills(model.silver).selectExpr(*of_fill, "beneficiary_id", "ndc IS NULL AS no_ndc"),
+            claims.selectExpr(*of_claim, "beneficiary_id"),
+            fills.selectExpr(*of_fill, "beneficiary_id", "ndc IS NULL AS no_ndc"),
         ]
     )
     silver_side = (
@@ -67,7 +69,9 @@ def dq_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .join(model.enrolled().withColumn("known", F.lit(True)), "beneficiary_id", "left")
         .selectExpr(
-            "*", "IF(known, 0, silver_rows) AS unknown_beneficiary", "IF(known, no_ndc, 0) AS missing_ndc"
+            "*",
+            "IF(known, 0, silver_rows) AS unknown_beneficiary",
+            "IF(known, no_ndc, 0) AS missing_ndc",
         )
     )
     facts = union_all(
@@ -84,12 +88,13 @@ def dq_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("amount").alias("fact_amount"),
     )
     every_source = small_frame(spark, [(name,) for name in SOURCES], "source_name string")
-    counts = "silver_rows unknown_beneficiary missing_ndc fact_rows without_provider without_date_key"
+    counts = ["silver_rows", "unknown_beneficiary", "missing_ndc"]
+    counts += ["fact_rows", "without_provider", "without_date_key"]
     return (
         union_all([every_source, silver_side, fact_side])
         .groupBy("source_name")
         .agg(
-            *(or_zero(F.sum(name)).alias(name) for name in counts.split()),
+            *(or_zero(F.sum(name)).alias(name) for name in counts),
             *(total(name).alias(name) for name in ("silver_amount", "fact_amount")),
         )
     )

@@ -19,7 +19,7 @@ HIGH_COST_PERCENT = 1
 
 def claims_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of claim facts of each type, a quick check on a gold load."""
-    claims = open_model(spark, data_dir).claims(["claim_type"])
+    claims = open_model(spark, data_dir).claims()
     return claims.groupBy("claim_type").agg(F.count("*").alias("claim_count")).orderBy("claim_type")
 
 
@@ -29,7 +29,9 @@ def monthly_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     claims = model.claims(["service_date", "total_payment_amount"]).selectExpr(
         "claim_type AS service_type", "beneficiary_id", "service_date", "total_payment_amount spend"
     )
-    fills = model.fills().selectExpr("'prescription'", "beneficiary_id", "service_date", "total_cost_amount")
+    fills = model.fills().selectExpr(
+        "'prescription'", "beneficiary_id", "service_date", "total_cost_amount"
+    )
     observed = (
         claims.union(fills)
         .groupBy(F.trunc("service_date", "month").alias("full_date"), "service_type")
@@ -58,6 +60,7 @@ def cost_per_member_month(spark: SparkSession, data_dir: str) -> DataFrame:
     members = model.silver(
         BENEFICIARY, ["desynpuf_id", "year", "sp_state_code", "bene_hi_cvrage_tot_mons"]
     ).toDF("beneficiary_id", "year", "sp_state_code", "months")
+    spend = F.col("claims_paid") + F.col("drug_cost")
     return (
         members.join(model.beneficiary_years(), ["beneficiary_id", "year"], "left")
         .groupBy("year", "sp_state_code")
@@ -67,7 +70,7 @@ def cost_per_member_month(spark: SparkSession, data_dir: str) -> DataFrame:
             total("total_paid").alias("claims_paid"),
             total("pde_total_cost").alias("drug_cost"),
         )
-        .withColumn("cost_per_month", ratio(F.expr("claims_paid + drug_cost"), "member_months", 18, 2))
+        .withColumn("cost_per_month", ratio(spend, "member_months", 18, 2))
     )
 
 
@@ -75,11 +78,12 @@ def cost_by_condition_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How claims, hospital days and cost grow with a patient's number of chronic conditions."""
     model = open_model(spark, data_dir)
     summed = ("total_claim_count", "inpatient_days_of_stay", "total_paid", "pde_total_cost")
-    lifetime = model.beneficiary_years().groupBy("beneficiary_id").agg(*(F.sum(name).alias(name) for name in summed))
+    per_patient = model.beneficiary_years().groupBy("beneficiary_id")
+    lifetime = per_patient.agg(*(F.sum(name).alias(name) for name in summed))
     return (
         model.beneficiaries()
         .join(lifetime, "beneficiary_id", "left")
-        .groupBy(star.condition_count().alias("condition_count"))
+        .groupBy("condition_count")
         .agg(
             F.count("*").alias("beneficiary_count"),
             or_zero(F.sum("total_claim_count")).alias("claim_count"),
@@ -97,11 +101,9 @@ def high_cost_beneficiaries(spark: SparkSession, data_dir: str) -> DataFrame:
     A percentile sketch, whose rank error is a tenth of the margin left here, finds a spend that
     everyone in the top 1% is sure to reach. Only those patients are then sorted, exactly.
     """
-    spending = materialize(
-        open_model(spark, data_dir)
-        .beneficiary_years()
-        .selectExpr("year", "beneficiary_id", f"CAST(total_paid + pde_total_cost AS {TOTAL_TYPE}) spend")
-    )
+    spend = (F.col("total_paid") + F.col("pde_total_cost")).cast(TOTAL_TYPE).alias("spend")
+    patient_years = open_model(spark, data_dir).beneficiary_years()
+    spending = materialize(patient_years.select("year", "beneficiary_id", spend))
     # One row per calendar year, so at most 9,999.
     years = F.broadcast(
         spending.groupBy("year").agg(
@@ -152,7 +154,7 @@ def diagnosis_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encounter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Length of stay and billing of hospital encounters by condition, admission type and insurer."""
+    """Length of stay and billing of encounters by condition, admission type and insurer."""
     groups = ["medical_condition", "admission_type", "insurance_provider"]
     encounters = open_model(spark, data_dir).silver(
         ENCOUNTERS, [*groups, "admission_dt", "discharge_dt", "billing_amt"]

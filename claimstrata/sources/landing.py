@@ -160,9 +160,8 @@ class LandingFolder:
         reader = file_stream(self.spark) if streaming else self.spark.read
         listing = reader.load(self.root.path, "binaryFile", _LISTING, recursiveFileLookup=True)
         files = recognise(listing.select(self._delivered_path().alias("path")), self.naming)
-        return files.where(
-            F.col("table_name").isin(*selection.tables) & F.col("sample_no").isin(*selection.samples)
-        )
+        of_tables = files.where(F.col("table_name").isin(*selection.tables))
+        return of_tables.where(F.col("sample_no").isin(*selection.samples))
 
     def check(self, paths: Sequence[str]) -> DataFrame:
         """The ``status``, ``record_count`` and ``malformed_count`` of data files, in one pass."""

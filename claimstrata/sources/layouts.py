@@ -170,3 +170,8 @@ RESENT_LAYOUTS: dict[str, Layout] = {
 def text_schema(layout: Layout) -> str:
     """The all-text schema under which a layout lands, as DDL."""
     return ", ".join(f"{name} string" for name in layout)
+
+
+def columns_of(layout: Layout, kind: Kind) -> list[str]:
+    """The columns of a layout that are of one kind."""
+    return [name for name, other in layout.items() if other is kind]

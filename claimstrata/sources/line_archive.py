@@ -40,6 +40,7 @@ def unpack(lines: DataFrame) -> Iterator[tuple[str, Location]]:
         .sortWithinPartitions("file", "part", "line_no")
         .drop("line_no")
         .write.partitionBy("file", "part")
+        .option("maxRecordsPerFile", 0)
         .text((work / "files").path)
     )
     files = parts.groupBy("path").agg(F.collect_list("part")).withColumn("file", file_id)

@@ -168,7 +168,8 @@ class Table:
         return (self.location / part / f"_commit={number}").path
 
     def _numbers(self, part: str) -> list[int]:
-        return [int(name.removeprefix("_commit=")) for name in (self.location / part).names()]
+        numbers = (name.removeprefix("_commit=") for name in (self.location / part).names())
+        return [int(number) for number in numbers if number.isdigit()]
 
     def _scan(self, part: str, types: Mapping[str, str], numbers: list[int]) -> DataFrame:
         if not numbers:

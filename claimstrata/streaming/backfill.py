@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from claimstrata.sources.extracts import file_stream
-from claimstrata.sources.scratch import ScratchFolder
+from claimstrata.sources.location import Location
 
 INSTALMENTS = 3
 
@@ -20,17 +21,29 @@ def drain(stream: DataStreamWriter) -> None:
 
 
 def backfill(
-    rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], instalments: int = INSTALMENTS
+    rows: DataFrame,
+    inbox: Location,
+    job: Callable[[DataFrame], DataStreamWriter],
+    instalments: int = INSTALMENTS,
 ) -> None:
-    """Deal all ``rows`` into instalments, and run the job after each one arrives in its inbox."""
-    work = ScratchFolder(rows.sparkSession)
-    dealt, inbox = work / "dealt", work / "inbox"
-    turn = F.monotonically_increasing_id() % instalments
-    rows.withColumn("instalment", turn).write.partitionBy("instalment").parquet(dealt.path)
+    """Deal all ``rows`` into instalments, and run the job after each one arrives in its inbox.
+
+    An inbox is backfilled once. Calling again goes on with the instalments still waiting and with
+    any Parquet files that have been put into the inbox since.
+    """
+    waiting = Location(inbox.spark, f"{inbox.path}-backfill")
+    if not waiting.exists():
+        dealt = Location(inbox.spark, f"{waiting.path}-{uuid.uuid4().hex}")
+        turn = F.monotonically_increasing_id() % instalments
+        rows.withColumn("instalment", turn).write.partitionBy("instalment").parquet(dealt.path)
+        dealt.move_to(waiting)
+
     inbox.make_folder()
-    arrivals = file_stream(rows.sparkSession).schema(rows.schema)
+    arrivals = file_stream(inbox.spark).schema(rows.schema)
     stream = job(arrivals.parquet(inbox.path, recursiveFileLookup=True))
-    for name in dealt.names():
+    if inbox.names():
+        drain(stream)
+    for name in waiting.names():
         if name.startswith("instalment="):
-            (dealt / name).move_to(inbox / name)
+            (waiting / name).move_to(inbox / name)
             drain(stream)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from claimstrata.functions.measures import AMOUNT_TYPE, TOTAL_TYPE
-from claimstrata.model import rollups, star
+from claimstrata.model import rollups
 from claimstrata.model.access import open_model
 from claimstrata.model.catalog import Warehouse, of_type
 from claimstrata.model.cleaning import IS_VALID
@@ -65,11 +65,11 @@ def _differences(counted: DataFrame, added: DataFrame, withdrawn: DataFrame) ->
 
     A patient enters the distinct count with their first claim and leaves it with their last.
     """
-    moves = union_all(
-        rows.selectExpr(*PATIENT, f"{sign}1 AS claim_count", *(f"{sign}{a} AS {a}" for a in AMOUNTS))
-        for sign, rows in (("+", added), ("-", withdrawn))
+    moves = added.selectExpr(*PATIENT, "1 AS claim_count", *AMOUNTS).union(
+        withdrawn.selectExpr(*PATIENT, "-1", *(f"-{name}" for name in AMOUNTS))
     )
-    earlier = lookup_join(counted, moves.select(*PATIENT).distinct(), PATIENT, "semi", spread_by=["clm_id"])
+    touched = moves.select(*PATIENT).distinct()
+    earlier = lookup_join(counted, touched, PATIENT, "semi", spread_by=["clm_id"])
     sums = [F.sum(name).alias(name) for name in ("claim_count", *AMOUNTS)]
     joined_or_left = "sum(int(before + claim_count > 0) - int(before > 0))"
     return (
@@ -81,7 +81,9 @@ def _differences(counted: DataFrame, added: DataFrame, withdrawn: DataFrame) ->
     )
 
 
-def physician_totals_stream(warehouse: Warehouse, enrolled: DataFrame, raw: DataFrame) -> DataStreamWriter:
+def physician_totals_stream(
+    warehouse: Warehouse, enrolled: DataFrame, raw: DataFrame
+) -> DataStreamWriter:
     """Total the claims of ``enrolled`` patients per physician and year as they stream in.
 
     A batch adds its differences to the totals that it touches; nothing is summed again. The totals
@@ -92,7 +94,7 @@ def physician_totals_stream(warehouse: Warehouse, enrolled: DataFrame, raw: Data
     def apply(changes: DataFrame, label: str) -> None:
         claims = changes.where(IS_VALID).withColumnsRenamed(_SILVER_NAMES)
         claims = rollups.dated(claims.where("provider_id IS NOT NULL"))
-        added = star.of_enrolled(claims, enrolled, "clm_id")
+        added = lookup_join(claims, enrolled, ["beneficiary_id"], "semi", spread_by=["clm_id"])
         counted, corrected = counted_claims.read(), changes.where(IS_CORRECTION).select("clm_id")
         moved = materialize(_differences(counted, added, counted.join(corrected, "clm_id", "semi")))
         updated = (
@@ -106,7 +108,7 @@ def physician_totals_stream(warehouse: Warehouse, enrolled: DataFrame, raw: Data
         counted_claims.merge(added, corrected, label)
 
     changes = changed_survivors(CARRIER, raw, list(_SILVER_NAMES))
-    return apply_changes(changes, warehouse, TOTALS.name, apply)
+    return apply_changes(changes, totals, apply)
 
 
 def stream_physician_totals(
@@ -115,5 +117,6 @@ def stream_physician_totals(
     """Stream the carrier claims in, and return yearly claims, money and patients per physician."""
     warehouse, model = Warehouse(spark, warehouse_dir), open_model(spark, data_dir)
     job = partial(physician_totals_stream, warehouse, materialize(model.enrolled()))
-    backfill(model.staged(CARRIER), job)
-    return warehouse.table(TOTALS).content()
+    table = warehouse.table(TOTALS)
+    backfill(model.staged(CARRIER), table.location / "inbox", job)
+    return table.content()

@@ -30,14 +30,15 @@ def silver_stream(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> DataStrea
     def apply(changes: DataFrame, label: str) -> None:
         rows, corrected = from_delivery(changes, 1), changes.where(IS_CORRECTION).select(*key)
         rejected = repeat_rows(rows.where(IS_REJECTED), REPEATS)
-        displaced = quarantine.read().where(f"{REASON} <> '{NULL_KEY}'").join(corrected, key, "semi")
+        held = quarantine.read().where(f"{REASON} <> '{NULL_KEY}'")
+        displaced = held.join(corrected, key, "semi")
         writes = [
             partial(silver.merge, rows.where(IS_VALID), corrected, label),
             partial(quarantine.merge, rejected, displaced, label),
         ]
         side_by_side(warehouse.spark, lambda write: write(), writes)
 
-    return apply_changes(changed_survivors(feed, raw), warehouse, f"silver_{feed.name}", apply)
+    return apply_changes(changed_survivors(feed, raw), silver, apply)
 
 
 def stream_silver_prescriptions(
@@ -46,5 +47,6 @@ def stream_silver_prescriptions(
     """Stream the raw fills into silver, late and differing copies included, and return silver."""
     warehouse = Warehouse(spark, warehouse_dir)
     raw = open_model(spark, data_dir).staged(PRESCRIPTIONS)
-    backfill(raw, partial(silver_stream, warehouse, PRESCRIPTIONS))
-    return warehouse.silver(PRESCRIPTIONS).content()
+    table = warehouse.silver(PRESCRIPTIONS)
+    backfill(raw, table.location / "inbox", partial(silver_stream, warehouse, PRESCRIPTIONS))
+    return table.content()

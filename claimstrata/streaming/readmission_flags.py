@@ -13,7 +13,7 @@ from claimstrata.model.cleaning import IS_VALID
 from claimstrata.model.feeds import INPATIENT
 from claimstrata.operators.frames import union_all
 from claimstrata.operators.joins import lookup_join
-from claimstrata.reports.readmissions import ADMITTED, DISCHARGED, STAY_COLUMNS, as_stays, flag_stays
+from claimstrata.reports.readmissions import STAY_COLUMNS, as_stays, flag_stays
 from claimstrata.sources.scratch import materialize
 from claimstrata.sources.tables import TableSpec
 from claimstrata.streaming.backfill import backfill
@@ -26,8 +26,8 @@ FLAGS = TableSpec(
         "clm_id": "string",
         "segment": "smallint",
         "desynpuf_id": "string",
-        ADMITTED: "date",
-        DISCHARGED: "date",
+        "clm_admsn_dt": "date",
+        "nch_bene_dschrg_dt": "date",
         "dx_code": "string",
         "stay_year": "smallint",
         "prior_discharge_dt": "date",
@@ -63,7 +63,7 @@ def readmission_flags_stream(warehouse: Warehouse, raw: DataFrame) -> DataStream
         flags.merge(due, corrected.union(due.where("is_stored").select(*key)), label)
 
     changes = changed_survivors(INPATIENT, raw, STAY_COLUMNS)
-    return apply_changes(changes, warehouse, FLAGS.name, apply)
+    return apply_changes(changes, flags, apply)
 
 
 def stream_readmission_flags(
@@ -72,5 +72,6 @@ def stream_readmission_flags(
     """Stream the hospital claims in, and return every stay with its final readmission flag."""
     warehouse = Warehouse(spark, warehouse_dir)
     raw = open_model(spark, data_dir).staged(INPATIENT)
-    backfill(raw, partial(readmission_flags_stream, warehouse))
-    return warehouse.table(FLAGS).content()
+    table = warehouse.table(FLAGS)
+    backfill(raw, table.location / "inbox", partial(readmission_flags_stream, warehouse))
+    return table.content()

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from claimstrata.functions.hashing import sort_key
 from claimstrata.model import cleaning
-from claimstrata.model.catalog import Warehouse
 from claimstrata.model.feeds import Feed
 from claimstrata.sources.scratch import materialize, scratch_scope
+from claimstrata.sources.tables import Table
 
 IS_CORRECTION = "_is_correction"
 REPEATS = "_repeats"
@@ -27,44 +28,41 @@ def changed_survivors(feed: Feed, raw: DataFrame, columns: Sequence[str] = ()) -
     With all columns (the default), rows without a key pass through as well, for quarantine: each
     distinct one once per batch, with its number of ``_repeats``.
     """
-    names = cleaning.deciding_columns(feed, columns)
     keyed = cleaning.has_key(feed)
-    # Arrays compare element by element. The leading digit sorts a null after every value.
-    sortable = ", ".join(f"coalesce('0' || {name}, '1')" for name in names)
-    copies = raw.where(keyed if columns else "true").selectExpr(
-        *(f"{feed.typed(name)} AS {name}" for name in feed.key),
-        f"{keyed} AS keyed",
-        f"struct(array({sortable}) AS fields, current_timestamp() AS batch_time) AS copy",
+    marked = raw.where(keyed if columns else "true").selectExpr(
+        "*",
+        f"{sort_key(cleaning.deciding_columns(feed, columns))} AS _order",
+        "current_timestamp() AS _batch_time",
     )
-    least = copies.groupBy(*feed.key, F.expr("IF(keyed, NULL, copy) AS keyless")).agg(
-        F.min("copy").alias("copy"),
-        F.min("copy.batch_time").alias("first_time"),
-        F.max("copy.batch_time").alias("last_time"),
+    judged = cleaning.with_verdict(feed, marked, columns, kept=["_order", "_batch_time"])
+    rank = F.struct("_order", "_batch_time")
+    is_keyless = F.col(cleaning.REASON) == cleaning.NULL_KEY
+    least = judged.groupBy(*feed.key, F.when(is_keyless, rank).alias("keyless")).agg(
+        F.min_by(F.struct(*judged.drop("_order").columns), rank).alias("survivor"),
+        (F.min("_batch_time") != F.max("_batch_time")).alias(IS_CORRECTION),
         F.count("*").alias("copies"),
     )
-    winners = least.where("copy.batch_time = current_timestamp()").selectExpr(
-        *(
-            f"IF(copy.fields[{place}] = '1', NULL, substr(copy.fields[{place}], 2)) AS {name}"
-            for place, name in enumerate(names)
-        ),
-        f"first_time <> last_time AS {IS_CORRECTION}",
-        f"IF(keyless IS NULL, 1, copies) AS {REPEATS}",
+    return (
+        least.where("survivor._batch_time = current_timestamp()")
+        .selectExpr("survivor.*", IS_CORRECTION, f"IF(keyless IS NULL, 1, copies) AS {REPEATS}")
+        .drop("_batch_time")
     )
-    return cleaning.with_verdict(feed, winners, columns, IS_CORRECTION, REPEATS)
 
 
 def apply_changes(
-    changes: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, str], None]
+    changes: DataFrame, target: Table, apply: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:
-    """A stream that calls ``apply(batch, label)``, with its progress kept in the warehouse.
+    """A stream that calls ``apply(batch, label)``, with its progress kept beside its ``target``.
 
     A batch that is replayed after a stop has the same label, so tables skip what they already took.
     """
+    progress = target.location / "stream"
+    if target.commits() and not progress.exists():
+        raise ValueError(f"{target.location.path} holds rows that this stream has never seen")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            apply(materialize(batch), f"{name}-{batch_id}")
+            apply(materialize(batch), f"batch-{batch_id}")
 
-    progress = warehouse.root / "control" / "streams" / name
     writer = changes.writeStream.outputMode("update").option("checkpointLocation", progress.path)
     return writer.foreachBatch(each_batch)
