@@ -36,12 +36,8 @@ ROLLOUT = (
 
 
 def _accepted(folder: LandingFolder, candidates: DataFrame) -> list[Row]:
-    """The verdicts of the candidate files that may be loaded.
-
-    Only file names are collected, which Spark holds in memory for any read anyway.
-    """
-    paths = sorted({file.path for file in candidates.select("path").collect()})
-    verdicts = folder.check(paths).collect() if paths else []
+    """The verdicts, one small row per file, of the candidates that may be loaded."""
+    verdicts = folder.check(candidates).collect()
     for file in verdicts:
         if file.status == "refused":
             log.warning("refused %s: %d malformed records", file.path, file.malformed_count)

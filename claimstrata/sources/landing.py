@@ -163,8 +163,12 @@ class LandingFolder:
         of_tables = files.where(F.col("table_name").isin(*selection.tables))
         return of_tables.where(F.col("sample_no").isin(*selection.samples))
 
-    def check(self, paths: Sequence[str]) -> DataFrame:
-        """The ``status``, ``record_count`` and ``malformed_count`` of data files, in one pass."""
+    def check(self, files: DataFrame) -> DataFrame:
+        """The ``status``, ``record_count`` and ``malformed_count`` of data files, in one pass.
+
+        Only the file names are collected, which Spark holds in memory for any read anyway.
+        """
+        paths = sorted({file.path for file in files.select("path").collect()})
         lines = self.spark.read.text(self._full_paths(paths)).select(
             "_metadata.file_path",
             field_count(F.col("value")).alias("fields"),

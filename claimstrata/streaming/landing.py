@@ -11,13 +11,15 @@ from claimstrata.operators.frames import union_all
 from claimstrata.plans.bronze import ingest
 from claimstrata.sources import line_archive
 from claimstrata.sources.extracts import read_extract
-from claimstrata.sources.landing import LandingFolder, sample_no
+from claimstrata.sources.landing import LandingFolder, Selection, sample_no
 from claimstrata.sources.layouts import STAGING_LAYOUTS
 from claimstrata.sources.scratch import ScratchFolder
 from claimstrata.streaming.backfill import INSTALMENTS, drain
 
 
-def ingest_stream(warehouse: Warehouse, folder: LandingFolder) -> DataStreamWriter:
+def ingest_stream(
+    warehouse: Warehouse, folder: LandingFolder, selection: Selection = Selection()
+) -> DataStreamWriter:
     """Watch a landing folder, and append each well-formed file to its staging table exactly once.
 
     The stream carries the names of new files. Each batch checks and reads them as a batch load
@@ -27,7 +29,7 @@ def ingest_stream(warehouse: Warehouse, folder: LandingFolder) -> DataStreamWrit
         warehouse.staging(name).create()
     progress = warehouse.root / "control" / "streams" / "landing"
     return (
-        folder.data_files(streaming=True)
+        folder.data_files(selection, streaming=True)
         .writeStream.option("checkpointLocation", progress.path)
         .foreachBatch(lambda files, _: ingest(warehouse, folder, files))
     )

@@ -4,17 +4,23 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from claimstrata import crosscheck
 from claimstrata.operators.frames import small_frame
 from claimstrata.sources.extracts import EXTRACT_SCHEMAS
+from claimstrata.sources.location import Location
+from claimstrata.sources.tables import TableSpec
 
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64()}
 
@@ -98,3 +104,35 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 def physical_plan(frame: DataFrame) -> str:
     """The physical plan as text; after ``collect()`` it is the plan that really ran."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+class Outage(Exception):
+    """A made-up failure of the storage."""
+
+
+@contextmanager
+def outage_at(spec: TableSpec) -> Iterator[None]:
+    """Expect the block to fail, because a write to one table stops just before it is published."""
+    write_text = Location.write_text
+
+    def fail_on_marker(location: Location, text: str) -> None:
+        if f"/{spec.layer}/{spec.name}/commits/" in location.path:
+            raise Outage("made-up outage")
+        write_text(location, text)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Location, "write_text", fail_on_marker)
+        with pytest.raises((Outage, StreamingQueryException), match="made-up outage"):
+            yield
+
+
+def solved_pagerank(edges):
+    """The exact scores, from the linear equations."""
+    nodes = sorted({node for edge in edges for node in edge[:2]})
+    place, size = {node: i for i, node in enumerate(nodes)}, len(nodes)
+    flow = np.zeros((size, size))
+    for source, target, weight in edges:
+        flow[place[target], place[source]] += weight
+    flow[:, flow.sum(axis=0) == 0] = 1
+    system = np.eye(size) - 0.85 * flow / flow.sum(axis=0)
+    return dict(zip(nodes, np.linalg.solve(system, np.full(size, 0.15 / size))))
