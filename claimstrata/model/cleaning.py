@@ -101,15 +101,16 @@ def with_verdict(
     return judged.selectExpr(*projection, REASON, *kept)
 
 
-def judge(feed: Feed, staged: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """Every row bound for silver or quarantine, with its verdict.
+def _with_keyless(feed: Feed, keyed: DataFrame, staged: DataFrame) -> DataFrame:
+    """Add the staged rows without a key. They bypass the shuffle, where they would all meet."""
+    raw = [name for name in keyed.columns if name in feed.layout]
+    keyless = staged.where(f"NOT ({has_key(feed)})")
+    return keyed.selectExpr(*raw).union(keyless.selectExpr(*raw))
 
-    Rows without a key bypass the shuffle, where they would all meet in one task.
-    """
-    candidates = survivors(feed, staged, columns)
-    if feed.key:
-        values = [*deciding_columns(feed, columns), *map(feed.typed, feed.key)]
-        candidates = candidates.union(staged.where(f"NOT ({has_key(feed)})").selectExpr(*values))
+
+def judge(feed: Feed, staged: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Every row bound for silver or quarantine, with its verdict."""
+    candidates = _with_keyless(feed, survivors(feed, staged, columns), staged)
     return with_verdict(feed, candidates, columns)
 
 
@@ -119,3 +120,19 @@ def clean(feed: Feed, staged: DataFrame, columns: Sequence[str] = ()) -> DataFra
         feed, survivors(feed, staged, columns), columns or [*feed.columns, ROW_HASH]
     )
     return judged.where(IS_VALID).drop(REASON)
+
+
+def failing(feed: Feed, staged: DataFrame) -> DataFrame:
+    """The raw rows that break a rule, whether or not they stand for their key."""
+    return staged.where(f"{_rejection_reason(feed)} IS NOT NULL")
+
+
+def rejects(feed: Feed, failing_rows: DataFrame, valid: DataFrame) -> DataFrame:
+    """The rows bound for quarantine, once the ``valid`` rows of the same delivery are known.
+
+    Where a key has a valid survivor, its failing rows are only losing copies; elsewhere the least
+    of them is the survivor. So just the few failing rows are shuffled, not the whole delivery.
+    """
+    settled = valid.selectExpr(*(f"{name} AS _key_{name}" for name in feed.key))
+    unsettled = survivors(feed, failing_rows).join(settled, settled.columns, "anti")
+    return with_verdict(feed, _with_keyless(feed, unsettled, failing_rows))

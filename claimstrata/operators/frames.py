@@ -1,10 +1,9 @@
-"""Small helpers for combining, reusing and reporting on DataFrames."""
+"""Small helpers for combining, reshaping and counting DataFrames."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -27,16 +26,6 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.table(columns), schema)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Share ``rows`` between the actions of a block. Lost blocks are recomputed from lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``row_count`` of each frame, empty ones included, in a single stage."""
     spark = next(iter(frames.values())).sparkSession

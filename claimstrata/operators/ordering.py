@@ -47,8 +47,8 @@ def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
     """Add ``name``: gapless numbers from ``start`` in the given order, the same on every run."""
     ranged = _in_ranges(rows, order)
-    # One count per shuffle partition, however many rows there are.
-    sizes = dict(ranged.groupBy("_range").count().collect())
+    # One count per shuffle partition, however many rows there are. A lone range needs none.
+    sizes = dict(ranged.groupBy("_range").count().collect()) if ranged.inputFiles()[1:] else {}
     firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
     number = f"array({', '.join(f'{first}L' for first in firsts)})[_range] + _position"
     return ranged.withColumn(name, F.expr(number)).drop("_range", "_position")

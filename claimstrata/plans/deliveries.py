@@ -14,7 +14,6 @@ from claimstrata.model.access import open_model
 from claimstrata.model.catalog import Warehouse
 from claimstrata.model.cleaning import IS_REJECTED, IS_VALID, NULL_KEY, REASON, ROW_HASH
 from claimstrata.model.feeds import INPATIENT, PRESCRIPTIONS, Feed
-from claimstrata.operators.frames import cached
 from claimstrata.plans.silver import add_to_quarantine, from_delivery, load_feed
 from claimstrata.sources.extracts import read_extract
 from claimstrata.sources.scratch import materialize, scratch_scope
@@ -31,17 +30,17 @@ def upsert(warehouse: Warehouse, feed: Feed, staged: DataFrame, delivery_no: int
     stored = silver.read().selectExpr(
         *feed.key, f"struct({ROW_HASH}, _first_delivery, _delivery) AS stored"
     )
-    with scratch_scope(), cached(cleaning.judge(feed, staged)) as judged:
-        rows = from_delivery(judged, delivery_no)
+    with scratch_scope():
+        judged = from_delivery(materialize(cleaning.judge(feed, staged)), delivery_no)
         changes = materialize(
-            rows.where(IS_VALID)
+            judged.where(IS_VALID)
             .join(stored, list(feed.key), "left")
             .where(f"stored.{ROW_HASH} IS DISTINCT FROM {ROW_HASH}")
             .where("stored IS NULL OR stored._delivery <= _delivery")
             .withColumn("_first_delivery", F.coalesce("stored._first_delivery", "_delivery"))
         )
         silver.merge(changes, removing=changes.where("stored IS NOT NULL"))
-        add_to_quarantine(rows, warehouse.quarantine(feed))
+        add_to_quarantine(warehouse, feed, judged)
 
 
 def mark_recovered(warehouse: Warehouse, feed: Feed) -> None:

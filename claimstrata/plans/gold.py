@@ -11,6 +11,7 @@ that it rests on, and return what was written.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from claimstrata.operators.constraints import Findings
 from claimstrata.operators.frames import row_counts, small_frame
 from claimstrata.operators.ordering import number_rows
 from claimstrata.plans.audit import audit
-from claimstrata.plans.running import file_report, side_by_side
+from claimstrata.plans.running import file_report, side_by_side, together
 from claimstrata.sources.scratch import scratch_scope
 from claimstrata.sources.tables import TableSpec
 
@@ -76,8 +77,8 @@ class GoldRows:
     def __init__(self, warehouse: Warehouse, model: Model, tables: Iterable[TableSpec] = ()):
         self._warehouse = warehouse
         self._model = model
-        columns = [name for spec in tables for name in CLAIM_INPUT.get(spec, ())]
-        self._claims = model.all_claims(columns) if columns else None
+        self._claim_columns = [name for spec in tables for name in CLAIM_INPUT.get(spec, ())]
+        self._preparing_claims = Lock()
 
     def dim_time(self) -> DataFrame:
         """The days of 2008 to 2010."""
@@ -126,6 +127,11 @@ class GoldRows:
         table = self._warehouse.table(spec)
         return table.read() if table.commits() else derive()
 
+    @property
+    def _claims(self) -> DataFrame:
+        with self._preparing_claims:
+            return self._model.all_claims(self._claim_columns)
+
     def _patients(self) -> DataFrame:
         dimension = self._warehouse.table(DIM_BENEFICIARY).read()
         return dimension.select("beneficiary_key", "beneficiary_id")
@@ -169,8 +175,8 @@ def rebuild(
         def check(written: DataFrame) -> None:
             findings[spec.name] = audit(warehouse, spec, written)
 
+        rows = getattr(due, spec.name)()
         with scratch_scope():
-            rows = getattr(due, spec.name)()
             if spec.surrogate and spec.surrogate not in rows.columns:
                 rows = number_rows(rows, spec.key, spec.surrogate)
             warehouse.table(spec).replace(rows, label, check)
@@ -266,8 +272,13 @@ def fct_prescription_events(
 ) -> DataFrame:
     """The fills of known patients. Files the report ``fills_without_drug_code`` beside them."""
     warehouse = Warehouse(spark, warehouse_dir)
-    file_report(warehouse, "fills_without_drug_code", fills_without_drug_code(spark, data_dir))
-    return rebuild_table(warehouse, open_model(spark, data_dir), FCT_PRESCRIPTION_EVENTS)
+    left_out = fills_without_drug_code(spark, data_dir)
+    facts, _ = together(
+        spark,
+        lambda: rebuild_table(warehouse, open_model(spark, data_dir), FCT_PRESCRIPTION_EVENTS),
+        lambda: file_report(warehouse, "fills_without_drug_code", left_out),
+    )
+    return facts
 
 
 def agg_beneficiary_year(

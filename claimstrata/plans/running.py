@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,18 +22,26 @@ Result = TypeVar("Result")
 log = logging.getLogger("claimstrata")
 
 
-def side_by_side(
-    spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
-) -> list[Result]:
-    """Submit ``job`` for all items at once, so that small tables do not leave the cluster idle.
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Submit independent Spark jobs at once, so that small ones do not leave the cluster idle.
 
-    All jobs run to their end before a failure is raised.
+    They inherit the caller's job group and scratch scope. All of them run to their end before a
+    failure is raised.
     """
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
     return [outcome.result() for outcome in running]
 
 
+def side_by_side(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run one job for each of the items, all :func:`together`."""
+    return together(spark, *(partial(job, item) for item in items))
+
+
 def file_report(warehouse: Warehouse, name: str, report: DataFrame) -> DataFrame:
     """Keep a job's side report as the table ``reports/<name>``, and return what was written."""
     table = warehouse.table(TableSpec("reports", name, dict(report.dtypes)))

@@ -18,12 +18,12 @@ from claimstrata.model.access import open_model
 from claimstrata.model.catalog import ENCOUNTER_ID, Warehouse
 from claimstrata.model.cleaning import FINGERPRINT, IS_REJECTED, IS_VALID
 from claimstrata.model.feeds import Feed, StagingReader
-from claimstrata.operators.frames import cached, pack_numbered, row_counts, small_frame, union_all
+from claimstrata.operators.frames import pack_numbered, row_counts, small_frame, union_all
 from claimstrata.operators.joins import lookup_join
 from claimstrata.operators.ordering import number_rows, with_running_totals
 from claimstrata.plans.audit import audit
-from claimstrata.plans.running import side_by_side
-from claimstrata.sources.scratch import scratch_scope
+from claimstrata.plans.running import side_by_side, together
+from claimstrata.sources.scratch import materialize, scratch_scope
 from claimstrata.sources.tables import Table
 
 
@@ -37,18 +37,10 @@ def from_delivery(judged: DataFrame, delivery_no: int) -> DataFrame:
     )
 
 
-def _not_yet_stored(rows: DataFrame, table: Table) -> DataFrame:
-    """The rows whose key the table lacks."""
-    if not table.commits():
-        return rows
-    key = list(table.spec.key)
-    return rows.join(table.read().select(*key), key, "anti")
-
-
-def add_to_quarantine(judged: DataFrame, quarantine: Table, label: str = "") -> None:
+def add_to_quarantine(warehouse: Warehouse, feed: Feed, judged: DataFrame, label: str = "") -> None:
     """Append the rejected rows that quarantine has not seen before, their repeats included."""
-    rejected = judged.where(IS_REJECTED)
-    if quarantine.commits():
+    quarantine, rejected = warehouse.quarantine(feed), judged.where(IS_REJECTED)
+    if feed.key and quarantine.commits():
         # Rows without a key can repeat without limit, so one fingerprint may be hot on both sides.
         seen = quarantine.read().select(FINGERPRINT).distinct()
         rejected = rejected.withColumn("_origin", F.spark_partition_id())
@@ -85,6 +77,13 @@ def _new_encounters(feed: Feed, staged: DataFrame, tables: Sequence[Table]) -> D
     )
 
 
+def _judged(warehouse: Warehouse, feed: Feed, staged: DataFrame) -> DataFrame:
+    if feed.key:
+        return cleaning.judge(feed, staged)
+    fresh = _new_encounters(feed, staged, [warehouse.silver(feed), warehouse.quarantine(feed)])
+    return cleaning.with_verdict(feed, fresh, kept=[ENCOUNTER_ID])
+
+
 def load_feed(
     warehouse: Warehouse,
     feed: Feed,
@@ -95,28 +94,34 @@ def load_feed(
 ) -> None:
     """Clean one delivery and append what is new to the feed's silver and quarantine tables.
 
-    With ``validate``, the new silver rows are published only if they pass the table's constraints.
+    The first delivery, which is the large one, is shuffled once and goes straight into silver with
+    no cache or copy. With ``validate``, rows are published only if they pass silver's constraints.
     """
-    silver = warehouse.silver(feed)
+    silver = warehouse.silver(feed).create()
     check = partial(audit, warehouse, silver.spec) if validate else None
-    with scratch_scope(), cached(_judged(warehouse, feed, staged)) as judged:
-        rows = from_delivery(judged, delivery_no)
-        silver.append(_not_yet_stored(rows.where(IS_VALID), silver), label, check)
-        add_to_quarantine(rows, warehouse.quarantine(feed), label)
 
+    def store(valid: DataFrame) -> None:
+        silver.append(from_delivery(valid, delivery_no), label, check)
 
-def _judged(warehouse: Warehouse, feed: Feed, staged: DataFrame) -> DataFrame:
-    if feed.key:
-        return cleaning.judge(feed, staged)
-    fresh = _new_encounters(feed, staged, [warehouse.silver(feed), warehouse.quarantine(feed)])
-    return cleaning.with_verdict(feed, fresh, kept=[ENCOUNTER_ID])
+    with scratch_scope():
+        if feed.key and not silver.commits():
+            _, failing = together(
+                warehouse.spark,
+                lambda: store(cleaning.clean(feed, staged)),
+                lambda: materialize(cleaning.failing(feed, staged)),
+            )
+            judged = cleaning.rejects(feed, failing, silver.read())
+        else:
+            judged = materialize(_judged(warehouse, feed, staged))
+            store(judged.where(IS_VALID).join(silver.read(), list(silver.spec.key), "anti"))
+        add_to_quarantine(warehouse, feed, from_delivery(judged, delivery_no), label)
 
 
 def load_rejects(warehouse: Warehouse, feed: Feed, staged: DataFrame, delivery_no: int = 1) -> None:
     """Quarantine the rejected rows of a delivery, so it can be vetted before silver takes it."""
     with scratch_scope():
-        rows = from_delivery(_judged(warehouse, feed, staged), delivery_no)
-        add_to_quarantine(rows, warehouse.quarantine(feed))
+        judged = _judged(warehouse, feed, staged)
+        add_to_quarantine(warehouse, feed, from_delivery(judged, delivery_no))
 
 
 def load_layer(

@@ -14,13 +14,15 @@ from claimstrata.sources.tables import TableSpec
 
 # 2**14 registers give a standard error of 0.8%; small providers use a sparse, near-exact form.
 PATIENT_SKETCH_BITS = 14
-PERCENTILE_ACCURACY = 10_000
+PERCENTILE_ACCURACY = 4_000
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # The frequent-items sketch miscounts by under 0.04% of the fills, so a cut at 0.4% is sure to keep
 # every drug with 0.5% and none with 0.3%. No more than 1 / 0.3% drugs can pass it.
 DRUGS_TRACKED = 10_000
 DRUG_SHARE = 0.004
 DRUGS_LISTED = 334
+# The sketches of all tasks are merged in this many lanes first, so no task merges them all.
+MERGE_LANES = 256
 
 PROVIDER_PATIENT_SKETCHES = TableSpec(
     "sketches",
@@ -57,7 +59,7 @@ def approx_provider_patients(
 
 
 def approx_payment_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median, 90th and 99th percentile of claim payments per type and year, to 0.01% in rank."""
+    """Median, 90th and 99th percentile of claim payments per type and year, to 0.1% in rank."""
     claims = open_model(spark, data_dir).claims(["service_date", "total_payment_amount"])
     shares = list(PERCENTILES.values())
     quantiles = F.percentile_approx("total_payment_amount", shares, PERCENTILE_ACCURACY)
@@ -75,10 +77,16 @@ def approx_frequent_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's most dispensed drugs: all with 0.5% of its fills, and none with under 0.3%."""
     fills = open_model(spark, data_dir).silver(PRESCRIPTIONS, ["ndc", "srvc_dt"]).dropna()
     return (
-        fills.groupBy(year_of("srvc_dt").alias("year"))
+        fills.withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy(year_of("srvc_dt").alias("year"), "lane")
         .agg(
-            F.count("*").alias("year_fills"),
-            F.expr(f"approx_top_k(ndc, {DRUGS_LISTED}, {DRUGS_TRACKED}) AS drugs"),
+            F.count("*").alias("fills"),
+            F.expr(f"approx_top_k_accumulate(ndc, {DRUGS_TRACKED}) AS sketch"),
+        )
+        .groupBy("year")
+        .agg(
+            F.sum("fills").alias("year_fills"),
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {DRUGS_LISTED}) AS drugs"),
         )
         .selectExpr("year", "inline(drugs) AS (ndc, approx_fills)", "year_fills")
         .where(F.col("approx_fills") >= F.col("year_fills") * DRUG_SHARE)

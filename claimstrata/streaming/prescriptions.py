@@ -12,7 +12,7 @@ from claimstrata.model.catalog import Warehouse
 from claimstrata.model.cleaning import IS_REJECTED, IS_VALID, NULL_KEY, REASON
 from claimstrata.model.feeds import PRESCRIPTIONS, Feed
 from claimstrata.operators.frames import repeat_rows
-from claimstrata.plans.running import side_by_side
+from claimstrata.plans.running import together
 from claimstrata.plans.silver import from_delivery
 from claimstrata.streaming.backfill import backfill
 from claimstrata.streaming.survivors import IS_CORRECTION, REPEATS, apply_changes, changed_survivors
@@ -32,11 +32,11 @@ def silver_stream(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> DataStrea
         rejected = repeat_rows(rows.where(IS_REJECTED), REPEATS)
         held = quarantine.read().where(f"{REASON} <> '{NULL_KEY}'")
         displaced = held.join(corrected, key, "semi")
-        writes = [
+        together(
+            warehouse.spark,
             partial(silver.merge, rows.where(IS_VALID), corrected, label),
             partial(quarantine.merge, rejected, displaced, label),
-        ]
-        side_by_side(warehouse.spark, lambda write: write(), writes)
+        )
 
     return apply_changes(changed_survivors(feed, raw), silver, apply)
 
