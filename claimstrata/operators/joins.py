@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from claimstrata.sources.scratch import materialize
 
-ROWS_PER_SALT = 1_000_000
-MAX_SALTED_KEYS = 10_000
+# Pieces land in shuffle partitions by hash, so they must be much smaller than one to even out.
+PIECES_PER_PARTITION = 16
+MIN_PIECE_ROWS = 2_000
 
 
 def _spark_will_broadcast(lookup: DataFrame) -> bool:
@@ -45,8 +46,7 @@ class SkewedRows:
         """Join (inner, left, semi or anti) to a ``lookup`` that has few rows per key.
 
         A lookup small enough for Spark to broadcast moves no rows, so skew cannot hurt. Otherwise
-        each hot key is split into pieces of about ``ROWS_PER_SALT`` rows, and only its own lookup
-        rows are repeated, once per piece.
+        each hot key is cut into pieces, and only its own lookup rows are repeated, once per piece.
         """
         if _spark_will_broadcast(lookup) or self._hot_keys is None:
             return self._rows.join(lookup, self._on, how)
@@ -60,17 +60,20 @@ class SkewedRows:
 
     @cached_property
     def _hot_keys(self) -> DataFrame | None:
-        """The heaviest keys and their number of pieces; any other holds under 0.01% of the rows."""
+        """The keys larger than a piece, with their number of pieces.
+
+        There are fewer of them than pieces in all, 16 per shuffle partition, so they are safe to
+        broadcast however large the data is.
+        """
+        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sizes = self._census.groupBy(*self._on).count()
+        even_piece = F.sum("count") / (partitions * PIECES_PER_PARTITION)
+        piece_rows = sizes.select(F.greatest(even_piece, F.lit(MIN_PIECE_ROWS))).scalar()
         hot = materialize(
-            self._census.groupBy(*self._on)
-            .count()
-            .where(F.col("count") > ROWS_PER_SALT)
-            .orderBy(F.desc("count"))
-            .limit(MAX_SALTED_KEYS)
-            .select(
+            sizes.select(
                 *(F.col(name).alias(f"_hot_{name}") for name in self._on),
-                F.ceil(F.col("count") / ROWS_PER_SALT).alias("_pieces"),
-            )
+                F.ceil(F.col("count") / piece_rows).alias("_pieces"),
+            ).where("_pieces > 1")
         )
         return None if hot.isEmpty() else hot
 

@@ -17,7 +17,7 @@ from claimstrata.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
-NEIGHBOUR_BLOCK_ROWS = 10_000
+NEIGHBOUR_BLOCK_ROWS = 1_000
 
 # monotonically_increasing_id() keeps a row's position in its partition in the low 33 bits.
 _POSITION_MASK = 2**33 - 1

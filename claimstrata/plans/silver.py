@@ -78,6 +78,7 @@ def _new_encounters(feed: Feed, staged: DataFrame, tables: Sequence[Table]) -> D
 
 
 def _judged(warehouse: Warehouse, feed: Feed, staged: DataFrame) -> DataFrame:
+    """A delivery's rows with their verdicts; of a feed without a key, only the new ones."""
     if feed.key:
         return cleaning.judge(feed, staged)
     fresh = _new_encounters(feed, staged, [warehouse.silver(feed), warehouse.quarantine(feed)])
@@ -104,7 +105,10 @@ def load_feed(
         silver.append(from_delivery(valid, delivery_no), label, check)
 
     with scratch_scope():
-        if feed.key and not silver.commits():
+        if not feed.key:
+            judged = _judged(warehouse, feed, staged)
+            store(judged.where(IS_VALID))
+        elif not silver.commits():
             _, failing = together(
                 warehouse.spark,
                 lambda: store(cleaning.clean(feed, staged)),
@@ -112,8 +116,8 @@ def load_feed(
             )
             judged = cleaning.rejects(feed, failing, silver.read())
         else:
-            judged = materialize(_judged(warehouse, feed, staged))
-            store(judged.where(IS_VALID).join(silver.read(), list(silver.spec.key), "anti"))
+            judged = materialize(cleaning.judge(feed, staged))
+            store(judged.where(IS_VALID).join(silver.read(), list(feed.key), "anti"))
         add_to_quarantine(warehouse, feed, from_delivery(judged, delivery_no), label)
 
 

@@ -28,10 +28,13 @@ def within_window(gap_days: Column) -> Column:
     return F.coalesce(gap_days <= WINDOW_DAYS, F.lit(False))
 
 
+def _diagnosed(inpatient: DataFrame) -> DataFrame:
+    return inpatient.withColumnRenamed("admtng_icd9_dgns_cd", "dx_code").dropna(subset="dx_code")
+
+
 def as_stays(inpatient: DataFrame) -> DataFrame:
     """The inpatient rows with both stay dates and an admitting diagnosis, called ``dx_code``."""
-    renamed = inpatient.withColumnRenamed("admtng_icd9_dgns_cd", "dx_code")
-    return renamed.dropna(subset=[ADMITTED, DISCHARGED, "dx_code"])
+    return _diagnosed(inpatient).dropna(subset=[ADMITTED, DISCHARGED])
 
 
 def flag_stays(stays: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
@@ -63,13 +66,18 @@ def rates_by_diagnosis(model: Model, k: int = TOP_DIAGNOSES) -> DataFrame:
     """:func:`readmission_rates` of a model.
 
     Stays are flagged before they are narrowed to the leading diagnoses, because the stay before
-    a readmission may have any diagnosis.
+    a readmission may have any diagnosis. Undated claims are no stays but do count towards a
+    diagnosis's lead; they come along without a patient, so that silver is read only once.
     """
-    inpatient = model.silver(INPATIENT, STAY_COLUMNS)
-    volumes = inpatient.groupBy(F.col("admtng_icd9_dgns_cd").alias("dx_code")).count().dropna()
-    leading = volumes.orderBy(F.desc("count"), "dx_code").limit(k)
+    dated = F.col(ADMITTED).isNotNull() & F.col(DISCHARGED).isNotNull()
+    flagged = flag_stays(
+        _diagnosed(model.silver(INPATIENT, STAY_COLUMNS)).withColumn(
+            "desynpuf_id", F.when(dated, F.col("desynpuf_id"))
+        )
+    )
+    leading = flagged.groupBy("dx_code").count().orderBy(F.desc("count"), "dx_code").limit(k)
     return (
-        flag_stays(as_stays(inpatient))
+        flagged.where(dated)
         .join(F.broadcast(leading), "dx_code", "semi")
         .groupBy("dx_code", "stay_year")
         .agg(F.count("*").alias("total_stays"), F.count_if("is_readmission").alias("readmissions"))

@@ -32,7 +32,7 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Send a few rows down the paths meant for big data: no broadcasts, salts, many ranges."""
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr(joins, "MIN_PIECE_ROWS", 10)
     monkeypatch.setattr(ordering, "NEIGHBOUR_BLOCK_ROWS", 7)
     monkeypatch.setattr(frames, "REPEATS_PER_CHUNK", 3)
     settings = {

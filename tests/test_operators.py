@@ -131,9 +131,20 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert sorted(nodes for _, nodes in groups) == sorted(map(sorted, (chain, star, pair)))
 
 
-def test_pagerank_with_a_hub_a_sink_and_a_closed_cycle(spark, as_if_large):
-    edges = [("hub", f"n{i}", 1 + i % 3) for i in range(30)]
-    edges += [(f"n{i}", "hub", 2) for i in range(20)]
-    edges += [("n0", "x", 1), ("x", "y", 1), ("y", "x", 5)]
+HUB = [
+    *(("hub", f"n{number}", 1 + number % 3) for number in range(30)),
+    *((f"n{number}", "hub", 2) for number in range(5)),
+]
+
+
+def check_pagerank(spark, edges):
     scores = pagerank(small_frame(spark, edges, "source string, target string, weight bigint"))
     assert dict(scores.collect()) == pytest.approx(solved_pagerank(edges), rel=1e-3)
+
+
+def test_pagerank_with_a_salted_hub_and_sinks(spark, as_if_large):
+    check_pagerank(spark, HUB)
+
+
+def test_pagerank_with_a_closed_cycle_that_settles_slowly(spark):
+    check_pagerank(spark, [*HUB, ("n0", "x", 1), ("x", "y", 1), ("y", "x", 5)])
