@@ -13,7 +13,7 @@ from claimstrata.model.catalog import Warehouse
 from claimstrata.model.feeds import FEEDS, StagingReader
 from claimstrata.operators.frames import small_frame
 from claimstrata.plans import bronze, gold, silver
-from claimstrata.plans.running import log, table_sizes
+from claimstrata.plans.running import in_layer_order, log, table_sizes
 from claimstrata.sources.landing import LandingFolder, Selection
 from claimstrata.sources.tables import TableSpec
 
@@ -64,7 +64,8 @@ class Build:
         )
         if not done:
             return completions.selectExpr("*", "0L AS row_count")
-        return completions.join(table_sizes(self.warehouse, done), ["layer", "table_name"])
+        sizes = table_sizes(self.warehouse, done)
+        return in_layer_order(completions.join(sizes, ["layer", "table_name"]))
 
 
 def run_warehouse(

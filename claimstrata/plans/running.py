@@ -11,6 +11,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimstrata.model.catalog import Warehouse
 from claimstrata.operators.frames import row_counts
@@ -53,8 +54,14 @@ def file_report(warehouse: Warehouse, name: str, report: DataFrame) -> DataFrame
 def table_sizes(warehouse: Warehouse, specs: Iterable[TableSpec]) -> DataFrame:
     """``layer``, ``table_name`` and ``row_count`` of written tables."""
     tables = {f"{spec.layer}.{spec.name}": warehouse.table(spec).read() for spec in specs}
-    return row_counts(tables).selectExpr(
+    sizes = row_counts(tables).selectExpr(
         "substring_index(table_name, '.', 1) AS layer",
         "substring_index(table_name, '.', -1) AS table_name",
         "row_count",
     )
+    return in_layer_order(sizes)
+
+
+def in_layer_order(report: DataFrame) -> DataFrame:
+    """A report on tables sorted for reading: staging, silver, quarantine, then gold."""
+    return report.orderBy(F.desc("layer"), "table_name")

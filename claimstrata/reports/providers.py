@@ -58,7 +58,11 @@ def provider_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agg_provider_year_all_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly provider totals that keep the claims a provider bills under a second type."""
+    """Yearly provider totals that keep the claims a provider bills under a second type.
+
+    Claims are summed before they meet the dimension, so a huge provider joins as one row a year.
+    The claims of other types are therefore counted for each type it may turn out to have.
+    """
     model = open_model(spark, data_dir)
     claims = model.claims([*star.PROVIDER_COLUMNS, *rollups.PROVIDER_YEAR_INPUT], reused=True)
     years = rollups.provider_years(

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from claimstrata.model.access import open_model
@@ -38,29 +39,52 @@ FLAGS = TableSpec(
 )
 
 
+def _stays_around(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """The stored stays on the admission days of the ``changed`` ones, and on the adjacent days.
+
+    Only those of a changed day or the next can get another predecessor; they are ``affected``.
+    The day before merely supplies one. So even a huge account is touched in just a few places.
+    """
+    patients = changed.select("desynpuf_id").distinct()
+    history = lookup_join(stored, patients, ["desynpuf_id"], "semi", spread_by=["clm_id"])
+    day = ["desynpuf_id", "clm_admsn_dt"]
+    days = union_all([history.select(*day), changed.selectExpr(*day, "1 AS change")])
+    timeline = Window.partitionBy("desynpuf_id").orderBy("clm_admsn_dt")
+    near = (
+        days.groupBy(*day)
+        .agg((F.count("change") > 0).alias("changed"))
+        .select(
+            *day,
+            F.bool_or("changed").over(timeline.rowsBetween(-1, 0)).alias("affected"),
+            F.bool_or("changed").over(timeline.rowsBetween(-1, 1)).alias("needed"),
+        )
+        .where("needed")
+    )
+    return lookup_join(history, near, day, spread_by=["clm_id"], census=stored)
+
+
 def readmission_flags_stream(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
     """Keep the readmission flag of every stay current.
 
-    A late or corrected stay can change its neighbours, so a batch puts the stays of the patients
-    it touches in order again. It writes only new stays and those whose predecessor has changed.
+    A late or corrected stay can change its neighbours, so a batch puts the stays around each change
+    in order again. It writes only new stays and those whose predecessor has changed.
     """
     flags, key = warehouse.table(FLAGS).create(), list(FLAGS.key)
 
     def apply(changes: DataFrame, label: str) -> None:
         stored, corrected = flags.read(), changes.where(IS_CORRECTION).select(*key)
         arrived = as_stays(changes.where(IS_VALID).select(*STAY_COLUMNS))
-        touched = union_all([arrived, stored.join(corrected, key, "semi")]).select("desynpuf_id")
+        displaced = stored.join(corrected, key, "semi")
         standing = (
-            lookup_join(stored, touched.distinct(), ["desynpuf_id"], "semi", spread_by=["clm_id"])
+            _stays_around(stored, union_all([arrived, displaced]))
             .join(corrected, key, "anti")
-            .selectExpr(*arrived.columns, "true AS is_stored", "prior_discharge_dt AS stored_prior")
-        )
-        due = materialize(
-            flag_stays(union_all([standing, arrived]))
-            .where("is_stored IS NULL OR stored_prior IS DISTINCT FROM prior_discharge_dt")
-            .drop("next")
+            .selectExpr(*arrived.columns, "affected", "prior_discharge_dt AS stored_prior")
         )
-        flags.merge(due, corrected.union(due.where("is_stored").select(*key)), label)
+        is_new = F.col("affected").isNull()
+        has_moved = F.expr("affected AND stored_prior IS DISTINCT FROM prior_discharge_dt")
+        flagged = flag_stays(union_all([standing, arrived])).drop("next")
+        due = materialize(flagged.where(is_new | has_moved))
+        flags.merge(due, corrected.union(due.where(has_moved).select(*key)), label)
 
     changes = changed_survivors(INPATIENT, raw, STAY_COLUMNS)
     return apply_changes(changes, flags, apply)

@@ -13,9 +13,18 @@ from claimstrata.operators.frames import small_frame
 from claimstrata.plans.silver import load_feed
 from claimstrata.sources.extracts import EXTRACT_SCHEMAS, file_stream
 from claimstrata.streaming.backfill import drain
-from claimstrata.streaming.physician_totals import COUNTED_CLAIMS, TOTALS, physician_totals_stream
+from claimstrata.streaming.physician_totals import (
+    COUNTED_CLAIMS,
+    TOTALS,
+    physician_totals_stream,
+    stream_physician_totals,
+)
 from claimstrata.streaming.prescriptions import silver_stream, stream_silver_prescriptions
-from claimstrata.streaming.readmission_flags import FLAGS, readmission_flags_stream
+from claimstrata.streaming.readmission_flags import (
+    FLAGS,
+    readmission_flags_stream,
+    stream_readmission_flags,
+)
 from tests.records import fill, odd_tables, physician_claim, stay
 from tests.support import assert_same_rows, outage_at, raw_frame, rows_of, stated, write_extracts
 
@@ -111,3 +120,9 @@ def test_late_and_corrected_stays_fix_their_neighbours(warehouse, feeder):
     assert flags() == [alone[0], ("b", date(2008, 1, 2), False), ("c", date(2008, 5, 2), True)]
     deliver(stay("b", "20080428", "20080502", patient="P0"))
     assert flags() == [alone[0], ("b", None, False), alone[1]]
+
+
+@pytest.mark.parametrize("stream", [stream_physician_totals, stream_readmission_flags])
+def test_stream_of_odd_rows_ends_like_the_batch_result(spark, tmp_path, as_if_large, stream):
+    data_dir = write_extracts(tmp_path, **odd_tables(seed=3))
+    assert_same_rows(stream(spark, data_dir), stated(stream.__name__, data_dir))
