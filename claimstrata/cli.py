@@ -95,7 +95,8 @@ RESENDABLE_FEEDS = {feed.name: feed for feed in (*CLAIM_FEEDS.values(), PRESCRIP
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Reload staging from landed files, then build silver and gold."""
-    return run_warehouse(spark, args.landing, args.warehouse, args.selection, args.naming)
+    folder = LandingFolder(spark, args.landing, args.naming)
+    return run_warehouse(Warehouse(spark, args.warehouse), folder, args.selection)
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

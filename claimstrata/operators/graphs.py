@@ -81,7 +81,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
 
     def step(scores: DataFrame, own: DataFrame, base: float) -> DataFrame:
         """Pass the scores along the edges once, and keep any further columns of ``own``."""
-        passed = links.join(scores.select("node", "score").hint("shuffle_hash")).selectExpr(
+        passed = links.join(scores.select("node", "score"), strategy="shuffle_hash").selectExpr(
             "target AS node", f"{damping}D * share * score AS score"
         )
         received = own.withColumn("score", F.lit(base)).unionByName(passed, True)

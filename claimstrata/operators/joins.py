@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstrata.sources.scratch import materialize
@@ -42,21 +42,21 @@ class SkewedRows:
         self._spread_by = spread_by
         self._census = rows if census is None else census
 
-    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, lookup: DataFrame, how: str = "inner", strategy: str | None = None) -> DataFrame:
         """Join (inner, left, semi or anti) to a ``lookup`` that has few rows per key.
 
         A lookup small enough for Spark to broadcast moves no rows, so skew cannot hurt. Otherwise
         each hot key is cut into pieces, and only its own lookup rows are repeated, once per piece.
+        ``strategy`` is a join hint for that shuffled case.
         """
-        if _spark_will_broadcast(lookup) or self._hot_keys is None:
-            return self._rows.join(lookup, self._on, how)
-        rows = self._with_salt_count(self._rows).withColumn(
-            "_salt", F.pmod(F.xxhash64(*self._spread_by), F.col("_salt"))
-        )
-        lookup = self._with_salt_count(lookup).withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), F.col("_salt") - 1))
-        )
-        return rows.join(lookup, [*self._on, "_salt"], how).drop("_salt")
+        rows, on = self._rows, self._on
+        if _spark_will_broadcast(lookup):
+            return rows.join(lookup, on, how)
+        if self._hot_keys is not None:
+            on, pieces = [*on, "_salt"], F.coalesce("_pieces", F.lit(1))
+            rows = self._salted(rows, F.pmod(F.xxhash64(*self._spread_by), pieces))
+            lookup = self._salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return rows.join(lookup.hint(strategy) if strategy else lookup, on, how).drop("_salt")
 
     @cached_property
     def _hot_keys(self) -> DataFrame | None:
@@ -77,11 +77,10 @@ class SkewedRows:
         )
         return None if hot.isEmpty() else hot
 
-    def _with_salt_count(self, side: DataFrame) -> DataFrame:
+    def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
         is_hot = [F.col(name).eqNullSafe(F.col(f"_hot_{name}")) for name in self._on]
-        return side.join(F.broadcast(self._hot_keys), is_hot, "left").selectExpr(
-            *side.columns, "coalesce(_pieces, 1) AS _salt"
-        )
+        marked = side.join(F.broadcast(self._hot_keys), is_hot, "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
 
 
 def lookup_join(

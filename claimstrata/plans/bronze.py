@@ -106,8 +106,7 @@ def ingest(warehouse: Warehouse, folder: LandingFolder, files: DataFrame) -> Non
 
 def restored_delivery(spark: SparkSession, data_dir: str) -> LandingFolder:
     """A landing folder with the files of the archived delivery."""
-    lines = read_extract(spark, data_dir, "landing_lines")
-    return LandingFolder(spark, line_archive.restore(lines))
+    return line_archive.restore(read_extract(spark, data_dir, "landing_lines"))
 
 
 def landing_file_check(spark: SparkSession, data_dir: str) -> DataFrame:

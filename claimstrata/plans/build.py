@@ -69,17 +69,12 @@ class Build:
 
 
 def run_warehouse(
-    spark: SparkSession,
-    landing_dir: str,
-    warehouse_dir: str | None,
-    selection: Selection = Selection(),
-    naming: str = "table",
+    warehouse: Warehouse, landing: LandingFolder, selection: Selection = Selection()
 ) -> DataFrame:
     """Take landed CSV files through staging, silver and gold; report the size of all 29 tables."""
-    warehouse = Warehouse(spark, warehouse_dir)
     for name in catalog.STAGING:
         warehouse.staging(name).create()
-    bronze.reload_staging(warehouse, LandingFolder(spark, landing_dir, naming), selection)
+    bronze.reload_staging(warehouse, landing, selection)
     Build(warehouse).run()
     return table_sizes(warehouse, [*catalog.STAGING.values(), *BUILT_TABLES])
 
@@ -88,4 +83,4 @@ def warehouse_full_run(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """:func:`run_warehouse` on the files of the archived delivery in ``data_dir``."""
-    return run_warehouse(spark, bronze.restored_delivery(spark, data_dir).root.path, warehouse_dir)
+    return run_warehouse(Warehouse(spark, warehouse_dir), bronze.restored_delivery(spark, data_dir))

@@ -146,14 +146,20 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 
 class LandingFolder:
-    """A folder tree of delivered files. Every ``path`` is relative to it."""
+    """A folder tree of delivered files. Every ``path`` is relative to it.
 
-    def __init__(self, spark: SparkSession, root: str, naming: str = "table"):
+    LF, CRLF and CR all end a line, unless the files are known to use one ``line_end``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, naming: str = "table", line_end: str | None = None
+    ):
         if naming not in NAMINGS:
             raise ValueError(f"naming must be one of {list(NAMINGS)}, not {naming!r}")
         self.spark = spark
         self.root = Location(spark, root)
         self.naming = naming
+        self.line_end = line_end
 
     def data_files(self, selection: Selection = Selection(), streaming: bool = False) -> DataFrame:
         """``path``, ``table_name`` and ``sample_no`` of the selected files; none is opened."""
@@ -169,7 +175,7 @@ class LandingFolder:
         Only the file names are collected, which Spark holds in memory for any read anyway.
         """
         paths = sorted({file.path for file in files.select("path").collect()})
-        lines = self.spark.read.text(self._full_paths(paths)).select(
+        lines = self.spark.read.text(self._full_paths(paths), lineSep=self.line_end).select(
             "_metadata.file_path",
             field_count(F.col("value")).alias("fields"),
             F.col("value").rlike(r"\A[\x00-\x20]*+\z").alias("is_blank"),
@@ -203,9 +209,10 @@ class LandingFolder:
         # Spark takes the first line that is not blank for the header, so a blank one needs no skip.
         batches = [
             self.spark.read.options(header=not blank, **_CSV_OPTIONS)
-            .csv(self._full_paths(f.path for f in files if f.blank_header == blank), schema)
+            .csv(self._full_paths(paths), schema, lineSep=self.line_end)
             .withColumn("_source_path", self._delivered_path())
-            for blank in sorted({file.blank_header for file in files})
+            for blank in (False, True)
+            if (paths := [file.path for file in files if file.blank_header == blank])
         ]
         return union_all(batches or [small_frame(self.spark, [], f"{schema}, _source_path string")])
 

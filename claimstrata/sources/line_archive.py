@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimstrata.sources.landing import LandingFolder
 from claimstrata.sources.location import Location
 from claimstrata.sources.scratch import ScratchFolder
 
+LINE_END = "\n"
 LINES_PER_PART = 2_000_000
 
+log = logging.getLogger(__name__)
+
 
 def unpack(lines: DataFrame) -> Iterator[tuple[str, Location]]:
     """Write each archived file to scratch, and yield its path and the place it can be moved from.
@@ -41,12 +46,13 @@ def unpack(lines: DataFrame) -> Iterator[tuple[str, Location]]:
         .drop("line_no")
         .write.partitionBy("file", "part")
         .option("maxRecordsPerFile", 0)
-        .text((work / "files").path)
+        .text((work / "files").path, lineSep=LINE_END)
     )
     files = parts.groupBy("path").agg(F.collect_list("part")).withColumn("file", file_id)
     for path, numbers, file in files.toLocalIterator():
         if {"", ".", ".."} & set(path.split("/")):
-            raise ValueError(f"archived path {path!r} does not name a file inside a folder")
+            log.warning("refused %r: it does not name a file inside the landing folder", path)
+            continue
         folders = {number: work / f"files/file={file}/part={number}" for number in numbers}
         written = {number: folder / folder.names()[-1] for number, folder in folders.items()}
         if len(written) == 1:
@@ -57,9 +63,9 @@ def unpack(lines: DataFrame) -> Iterator[tuple[str, Location]]:
         yield path, work / file
 
 
-def restore(lines: DataFrame) -> str:
-    """Lay all archived files out under their own paths in a new folder, and return that folder."""
+def restore(lines: DataFrame) -> LandingFolder:
+    """Lay all archived files out under their own paths in a new landing folder."""
     landing = ScratchFolder(lines.sparkSession)
     for path, unpacked in unpack(lines):
         unpacked.move_to(landing / path)
-    return landing.path
+    return LandingFolder(lines.sparkSession, landing.path, line_end=LINE_END)

@@ -40,7 +40,8 @@ def stream_landing_files(
 ) -> DataFrame:
     """Stream the archived delivery in, and count files, rows and nulls per table and sample."""
     warehouse, landing = Warehouse(spark, warehouse_dir), ScratchFolder(spark)
-    stream = ingest_stream(warehouse, LandingFolder(spark, landing.path))
+    folder = LandingFolder(spark, landing.path, line_end=line_archive.LINE_END)
+    stream = ingest_stream(warehouse, folder)
     files = list(line_archive.unpack(read_extract(spark, data_dir, "landing_lines")))
     for instalment in range(INSTALMENTS):
         for path, unpacked in files[instalment::INSTALMENTS]:

@@ -71,9 +71,8 @@ def _comparable(value):
     return round(value, 9) if isinstance(value, float) else value
 
 
-def bag(table: pa.Table | DataFrame) -> Counter:
+def _bag(table: pa.Table) -> Counter:
     """The rows as a multiset, with columns in alphabetical order."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
     columns = (table[name].to_pylist() for name in sorted(table.column_names))
     return Counter(tuple(map(_comparable, row)) for row in zip(*columns))
 
@@ -82,12 +81,11 @@ def _types(table: pa.Table) -> dict[str, pa.DataType]:
     return {field.name: getattr(field.type, "value_type", field.type) for field in table.schema}
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Both have the same columns, types and rows, in any order."""
-    found = actual.toArrow()
-    due = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    found, due = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert _types(found) == _types(due), set(_types(found).items()) ^ set(_types(due).items())
-    surplus, missing = bag(found) - bag(due), bag(due) - bag(found)
+    surplus, missing = _bag(found) - _bag(due), _bag(due) - _bag(found)
     assert not surplus and not missing, (
         f"{sorted(found.column_names)}\n"
         f"{surplus.total()} surplus: {sorted(surplus, key=str)[:3]}\n"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from claimstrata import crosscheck
@@ -28,12 +30,24 @@ STATED = STATED_REPORTS | {
 }
 
 
+@pytest.fixture(scope="module")
+def sample_results(spark, request):
+    """The outcome of each selected job on the samples. Small jobs mostly wait, so they overlap."""
+    tests = [item for item in request.session.items if "sample_results" in item.fixturenames]
+
+    def run(name):
+        return STATED[name](spark, sample_dir("sf0.01")).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        names = [test.callspec.params["name"] for test in tests]
+        return {name: pool.submit(run, name) for name in names}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_extracts(spark, name):
-    data_dir = sample_dir("sf0.01")
-    expected = stated(name, data_dir)
+def test_on_sample_extracts(sample_results, name):
+    expected = stated(name, sample_dir("sf0.01"))
     assert expected.num_rows
-    assert_same_rows(STATED[name](spark, data_dir), expected)
+    assert_same_rows(sample_results[name].result(), expected)
 
 
 @pytest.fixture(scope="module")

@@ -81,7 +81,7 @@ def test_archived_and_landed_files_get_the_same_verdict(spark):
     ]
     checked = check_lines(archive(spark, lines))
     assert rows_of(checked) == [*verdicts, ("readme", "ignored", *[None] * 5)]
-    landed = LandingFolder(spark, line_archive.restore(archive(spark, lines)))
+    landed = line_archive.restore(archive(spark, lines))
     on_disk = landed.check(landed.data_files())
     assert rows_of(on_disk, *checked.columns[:-1]) == [verdict[:-1] for verdict in verdicts]
 
@@ -117,16 +117,23 @@ def test_archive_round_trip_and_long_files(spark, warehouse, monkeypatch):
     short = ["header", *(record(f" {n} é") for n in range(6, 0, -1))]
     lines = [("d/notes.txt", no, line) for no, line in enumerate(short, 1)]
     lines += [(f"d/{name(1)}", no, record(str(no))) for no in range(1, 36)]
-    root = line_archive.restore(archive(spark, lines[::-1]).repartition(4))
-    assert Path(root.removeprefix("file:"), "d/notes.txt").read_text().splitlines() == short
-    bronze.reload_staging(warehouse, LandingFolder(spark, root), ONLY_FILLS)
+    restored = line_archive.restore(archive(spark, lines[::-1]).repartition(4))
+    assert Path(restored.root.absolute_path(), "d/notes.txt").read_text().splitlines() == short
+    bronze.reload_staging(warehouse, restored, ONLY_FILLS)
     staged = rows_of(warehouse.staging(FILLS).read(), "int(desynpuf_id)", "_source_path")
     assert staged == [(no, f"d/{name(1)}") for no in range(2, 36)]
 
 
-def test_archive_cannot_write_outside_its_folder(spark):
-    with pytest.raises(ValueError, match="inside a folder"):
-        line_archive.restore(archive(spark, [("../escape.txt", 1, "x")]))
+def test_archive_cannot_write_outside_its_folder(spark, caplog):
+    restored = line_archive.restore(archive(spark, [("../escape.txt", 1, "x"), ("", 1, "x")]))
+    assert not restored.root.names() and not (restored.root / "../escape.txt").exists()
+    assert caplog.text.count("refused") == 2
+
+
+def test_carriage_return_inside_an_archived_line_is_data(spark, warehouse):
+    lines = [(name(1), no, record(field)) for no, field in enumerate(["h", "a\rb", '"\r"'], 1)]
+    bronze.reload_staging(warehouse, line_archive.restore(archive(spark, lines)), ONLY_FILLS)
+    assert staged_ids(warehouse) == ["\r", "a\rb"]
 
 
 @pytest.mark.parametrize(
