@@ -1,7 +1,8 @@
 -- Every staged row as JSON, with the record text and hash of the columns that its hash covers.
 WITH covered (table_name, whole_row, fields) AS (
     SELECT 'beneficiary_' || year, to_json(r),
-        [desynpuf_id, year::VARCHAR, *COLUMNS(lambda c: c NOT SIMILAR TO 'desynpuf_id|year|.*_mons|plan_.*')]
+        [desynpuf_id, year::VARCHAR,
+            *COLUMNS(lambda c: c NOT SIMILAR TO 'desynpuf_id|year|.*_mons|plan_.*')]
     FROM staged_beneficiary r
     UNION ALL
     SELECT 'inpatient_claims', to_json(r),
@@ -39,6 +40,7 @@ SELECT table_name, whole_row,
     '(' || array_to_string(list_transform(fields, lambda f:
         CASE WHEN f IS NULL THEN ''
              WHEN regexp_full_match(f, '[^ \t\n\v\f\r"\\,()]+') THEN f
-             ELSE '"' || regexp_replace(f, '(["\\])', '\1\1', 'g') || '"' END), ',') || ')' AS row_text,
+             ELSE '"' || regexp_replace(f, '(["\\])', '\1\1', 'g') || '"' END), ',') || ')'
+                 AS row_text,
     md5(row_text) AS row_hash
 FROM covered

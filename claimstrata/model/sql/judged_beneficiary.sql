@@ -9,9 +9,11 @@ WITH candidates AS (
         ['White', 'Black', 'Other', 'Asian', 'Hispanic', 'North American Native']
             [list_position(['1', '2', '3', '4', '5', '6'], bene_race_cd)] AS bene_race,
         regexp_full_match(bene_esrd_ind, ' *[Yy] *') AS bene_esrd_ind,
-        try_cast(regexp_extract(COLUMNS('state|county|_mons$|^plan'), '^ *([+-]?\d+) *$', 1) AS SMALLINT),
+        try_cast(regexp_extract(COLUMNS('state|county|_mons$|^plan'), '^ *([+-]?\d+) *$', 1)
+            AS SMALLINT),
         COLUMNS(lambda c: c LIKE 'sp%' AND c <> 'sp_state_code') = '1',
-        CASE WHEN regexp_full_match(COLUMNS('_(ip|op|car)$'), ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+        CASE WHEN regexp_full_match(COLUMNS('_(ip|op|car)$'),
+            ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
              THEN try_cast(trim(COLUMNS('_(ip|op|car)$')) AS DECIMAL(12, 2)) ELSE 0 END,
         _row_hash
     FROM candidates

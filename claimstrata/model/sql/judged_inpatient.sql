@@ -2,7 +2,8 @@
 WITH delivered AS (
     SELECT 1 AS delivery_no, r FROM inpatient_claims r UNION ALL SELECT 2, r FROM inpatient_resent r
 ), hashed AS (
-    SELECT delivery_no, r, unnest(r), _row_hash FROM delivered JOIN hash_of_row ON whole_row = to_json(r)
+    SELECT delivery_no, r, unnest(r), _row_hash FROM delivered JOIN hash_of_row
+        ON whole_row = to_json(r)
 ), typed AS (
     SELECT delivery_no, r, clm_id, desynpuf_id, _row_hash,
         try_cast(regexp_extract(COLUMNS('^segment|_cnt$'), '^ *([+-]?\d+) *$', 1) AS SMALLINT),

@@ -4,9 +4,11 @@ WITH delivered AS (
     UNION ALL SELECT 2, r FROM prescription_resent r
 ), candidates AS (
     SELECT delivery_no, r.*, _row_hash, r.pde_id IS NULL OR r.desynpuf_id IS NULL AS keyless,
-        regexp_full_match(r.qty_dspnsd_num, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') AS has_quantity
+        regexp_full_match(r.qty_dspnsd_num, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+            AS has_quantity
     FROM delivered JOIN hash_of_row ON whole_row = to_json(r)
-    QUALIFY keyless OR row_number() OVER (PARTITION BY delivery_no, keyless, r.pde_id ORDER BY r) = 1
+    QUALIFY keyless OR row_number() OVER (PARTITION BY delivery_no, keyless,
+        r.pde_id ORDER BY r) = 1
 ), typed AS (
     SELECT delivery_no, keyless, has_quantity, pde_id, desynpuf_id,
         try_strptime(regexp_extract(COLUMNS('_dt$'), '^ *(\d{8}) *$', 1), '%Y%m%d')::DATE,

@@ -60,13 +60,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _error_per_change(nodes: int, damping: float) -> float:
+    """How far a score can still be off, as a multiple of the last step's largest relative change.
+
+    No later step changes a score by more, and the mass that is left to move fades by ``damping``
+    each step until it is below the least possible score. Rescaling to a sum of 1 can double that.
+    """
+    steps_to_fade = math.log(nodes / (1 - damping)) / -math.log(damping)
+    return 2 * (steps_to_fade + 1 / (1 - damping))
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """``node`` and ``score`` from distinct edges of ``source``, ``target`` and positive ``weight``.
 
     Scores sum to 1, and a node without outgoing edges spreads its score over all nodes. Every
-    score ends within the relative ``tolerance`` of the exact solution: a relative change of at
-    most c in one step leaves at most c * (log(n / (1 - d)) / -log(d) + 1 / (1 - d)) to go, since
-    no later step moves a score by more than c, and all of them together fade as d**step.
+    score ends within the relative ``tolerance`` of the exact solution. A pass chains several steps
+    in one plan, in which they share a single shuffle of the edges.
     """
     ends = edges.selectExpr("source AS node", "weight").union(edges.selectExpr("target", "0"))
     nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
@@ -88,8 +97,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
         kept = (F.max(name).alias(name) for name in own.columns if name != "node")
         return received.groupBy("node").agg(F.sum("score").alias("score"), *kept)
 
-    reach = math.log(count / (1 - damping)) / -math.log(damping) + 1 / (1 - damping)
-    scores, stranded = nodes.select("node", F.lit(1 / count).alias("score")), sinks / count
+    scores, stranded = nodes.withColumn("score", F.lit(1 / count)), sinks / count
     previous_folder = None
     for _ in range(MAX_PASSES):
         # Holding the evenly spread part fixed within a pass only rescales the solution.
@@ -105,9 +113,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
             "sum(IF(outgoing = 0, score, 0)) / sum(score)",
             "max(abs(score / before - 1))",
         ).first()
-        scores = scores.select("node", (F.col("score") / mass).alias("score"))
-        previous_folder = folder
-        # Rescaling to a sum of 1 can double the error.
-        if 2 * change * reach <= tolerance:
-            return scores
+        scores, previous_folder = scores.withColumn("score", F.col("score") / mass), folder
+        if change * _error_per_change(count, damping) <= tolerance:
+            return scores.select("node", "score")
     raise ArithmeticError(f"PageRank did not settle in {MAX_PASSES * STEPS_PER_PASS} steps")

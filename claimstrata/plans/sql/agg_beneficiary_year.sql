@@ -1,24 +1,26 @@
-WITH claims AS (
+WITH facts AS (
     SELECT beneficiary_id, year(service_date)::SMALLINT AS year,
-        (claim_type = 'inpatient')::INT AS stay, (claim_type = 'outpatient')::INT AS visit,
-        (claim_type = 'carrier')::INT AS physician,
-        total_charge_amount AS cost, total_payment_amount AS paid, days_of_stay
-    FROM fct_claims
-), fills AS (
-    SELECT beneficiary_id, year(service_date)::SMALLINT AS year, total_cost_amount AS drug_cost
-    FROM fct_prescription_events
-), summed AS (
-    SELECT beneficiary_id, year,
-        sum(stay) AS inpatient_claim_count, sum(stay * cost) AS inpatient_total_cost,
-        sum(stay * paid) AS inpatient_total_paid, sum(days_of_stay) AS inpatient_days_of_stay,
-        sum(visit) AS outpatient_claim_count, sum(visit * cost) AS outpatient_total_cost,
-        sum(visit * paid) AS outpatient_total_paid,
-        sum(physician) AS carrier_claim_count, sum(physician * cost) AS carrier_total_cost,
-        sum(physician * paid) AS carrier_total_paid,
-        count(cost) AS total_claim_count, sum(cost) AS total_cost, sum(paid) AS total_paid,
-        count(drug_cost) AS pde_count, sum(drug_cost) AS pde_total_cost
-    FROM (FROM claims UNION ALL BY NAME FROM fills) WHERE year IS NOT NULL GROUP BY ALL
+        (claim_type IS NOT DISTINCT FROM 'inpatient')::INT AS stay,
+        (claim_type IS NOT DISTINCT FROM 'outpatient')::INT AS visit,
+        (claim_type IS NOT DISTINCT FROM 'carrier')::INT AS physician,
+        coalesce(total_charge_amount, 0) AS cost, coalesce(total_payment_amount, 0) AS paid,
+        coalesce(days_of_stay, 0) AS days, claim_key, pde_key, total_cost_amount
+    FROM (FROM fct_claims UNION ALL BY NAME FROM fct_prescription_events)
 )
-SELECT beneficiary_id, year, coalesce(COLUMNS('_count$|_stay$'), 0)::BIGINT,
-    coalesce(COLUMNS('_cost$|_paid$'), 0)::DECIMAL(18, 2)
-FROM summed
+SELECT beneficiary_id, year,
+    sum(stay)::BIGINT AS inpatient_claim_count,
+    sum(stay * cost)::DECIMAL(18, 2) AS inpatient_total_cost,
+    sum(stay * paid)::DECIMAL(18, 2) AS inpatient_total_paid,
+    sum(days)::BIGINT AS inpatient_days_of_stay,
+    sum(visit)::BIGINT AS outpatient_claim_count,
+    sum(visit * cost)::DECIMAL(18, 2) AS outpatient_total_cost,
+    sum(visit * paid)::DECIMAL(18, 2) AS outpatient_total_paid,
+    sum(physician)::BIGINT AS carrier_claim_count,
+    sum(physician * cost)::DECIMAL(18, 2) AS carrier_total_cost,
+    sum(physician * paid)::DECIMAL(18, 2) AS carrier_total_paid,
+    count(claim_key) AS total_claim_count,
+    sum(cost)::DECIMAL(18, 2) AS total_cost,
+    sum(paid)::DECIMAL(18, 2) AS total_paid,
+    count(pde_key) AS pde_count,
+    coalesce(sum(total_cost_amount), 0)::DECIMAL(18, 2) AS pde_total_cost
+FROM facts WHERE year IS NOT NULL GROUP BY ALL

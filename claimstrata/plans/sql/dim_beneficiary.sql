@@ -12,7 +12,8 @@ SELECT dense_rank() OVER (ORDER BY desynpuf_id) AS beneficiary_key, desynpuf_id
     NULL::BOOLEAN AS has_hypertension, NULL::BOOLEAN AS has_hyperlipidemia,
     bool_or(sp_depressn IS TRUE) OVER patient AS has_depression,
     bool_or(sp_chrnkidn IS TRUE) OVER patient AS has_ckd,
-    (count(*) FILTER (WHERE true IN (sp_diabetes, sp_chf, sp_copd, sp_ischmcht, sp_strketia, sp_cncr,
+    (count(*) FILTER (WHERE true IN (sp_diabetes, sp_chf, sp_copd, sp_ischmcht, sp_strketia,
+        sp_cncr,
         sp_depressn, sp_chrnkidn)) OVER patient)::SMALLINT AS chronic_condition_count
 FROM silver_beneficiary
 WINDOW patient AS (PARTITION BY desynpuf_id)

@@ -7,7 +7,8 @@ SELECT row_number() OVER (ORDER BY claim_type, clm_id, segment) AS claim_key,
     clm_utlztn_day_cnt AS days_of_stay, NULL::DECIMAL(8, 2) AS quantity_dispensed,
     coalesce(line_alowd_chrg_amt[1], paid) AS total_charge_amount,
     total_charge_amount AS total_allowed_amount, paid AS total_payment_amount,
-    (line_bene_ptb_ddctbl_amt[1] + line_coinsrnc_amt[1])::DECIMAL(18, 2) AS beneficiary_responsibility
+    (line_bene_ptb_ddctbl_amt[1] + line_coinsrnc_amt[1])::DECIMAL(18, 2)
+        AS beneficiary_responsibility
 FROM silver_claims
 JOIN dim_beneficiary ON beneficiary_id = desynpuf_id
 LEFT JOIN dim_provider ON provider_id = biller AND provider_type = claim_type

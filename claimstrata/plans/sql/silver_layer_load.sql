@@ -1,6 +1,7 @@
 WITH verdicts (table_name, reason) AS (
     SELECT 'beneficiary', _rejection_reason FROM judged_beneficiary
-    UNION ALL SELECT 'inpatient_claims', _rejection_reason FROM judged_inpatient WHERE delivery_no = 1
+    UNION ALL SELECT 'inpatient_claims', _rejection_reason FROM judged_inpatient
+        WHERE delivery_no = 1
     UNION ALL SELECT 'outpatient_claims', _rejection_reason FROM judged_outpatient
     UNION ALL SELECT 'carrier_claims', _rejection_reason FROM judged_carrier
     UNION ALL SELECT 'prescription_drug_events', _rejection_reason

@@ -1,18 +1,22 @@
 -- Walks through the fills one by one and lists every covered day.
 WITH RECURSIVE fills AS (
     SELECT beneficiary_id, ndc, service_date, days_supply,
-        row_number() OVER (PARTITION BY beneficiary_id, ndc ORDER BY service_date, pde_id) AS fill_no
+        row_number() OVER (PARTITION BY beneficiary_id, ndc ORDER BY service_date, pde_id)
+            AS fill_no
     FROM fct_prescription_events WHERE service_date IS NOT NULL AND days_supply > 0
 ), spans AS (
     SELECT beneficiary_id, ndc, fill_no, service_date AS first_day, days_supply
     FROM fills WHERE fill_no = 1
     UNION ALL
-    SELECT f.beneficiary_id, f.ndc, f.fill_no, greatest(f.service_date, s.first_day + s.days_supply),
+    SELECT f.beneficiary_id, f.ndc, f.fill_no,
+        greatest(f.service_date, s.first_day + s.days_supply),
         f.days_supply
     FROM spans s
-    JOIN fills f ON f.beneficiary_id = s.beneficiary_id AND f.ndc = s.ndc AND f.fill_no = s.fill_no + 1
+    JOIN fills f ON f.beneficiary_id = s.beneficiary_id AND f.ndc = s.ndc
+        AND f.fill_no = s.fill_no + 1
 ), days AS (
-    SELECT beneficiary_id, ndc, year(first_day + unnest(range(days_supply))::INTEGER)::SMALLINT AS year
+    SELECT beneficiary_id, ndc,
+        year(first_day + unnest(range(days_supply))::INTEGER)::SMALLINT AS year
     FROM spans
 )
 SELECT beneficiary_id, ndc, year, count(*)::INTEGER AS covered_days,

@@ -9,5 +9,6 @@ WITH runs AS (
 )
 SELECT desynpuf_id,
     (row_number() OVER (PARTITION BY desynpuf_id ORDER BY from_year))::INTEGER AS version_no,
-    * EXCLUDE (desynpuf_id, run), thru_year = max(thru_year) OVER (PARTITION BY desynpuf_id) AS is_latest
+    * EXCLUDE (desynpuf_id, run),
+    thru_year = max(thru_year) OVER (PARTITION BY desynpuf_id) AS is_latest
 FROM versions

@@ -3,7 +3,8 @@ FROM (
     SELECT 'headline' AS chart, 'count' AS series, 'beneficiaries' AS label, count(*) AS value
     FROM dim_beneficiary
     UNION ALL SELECT 'headline', 'count', 'claims', count(*) FROM fct_claims
-    UNION ALL SELECT 'headline', 'count', 'prescription_events', count(*) FROM fct_prescription_events
+    UNION ALL SELECT 'headline', 'count', 'prescription_events', count(*)
+        FROM fct_prescription_events
     UNION ALL SELECT 'gender', gender, name[5:], value
               FROM (UNPIVOT (FROM prevalence_by_gender) ON COLUMNS('^pct_'))
     UNION ALL SELECT 'age', name[5:], age_group, value

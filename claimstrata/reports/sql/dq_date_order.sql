@@ -19,7 +19,8 @@ WITH checks (table_name, check_name, staged, silver) AS (
     SELECT c.table_name, check_name, list_transform(staged, lambda name: if(name LIKE '%dt',
         try_strptime(regexp_extract(whole_row ->> name, '^ *(\d{8}) *$', 1), '%Y%m%d')::DATE,
         try_cast(regexp_extract(whole_row ->> name, '^ *(\d{4}-\d\d-\d\d) *$', 1) AS DATE))) AS days
-    FROM checks c LEFT JOIN hashed_rows r ON regexp_replace(r.table_name, '_\d+$', '') = c.table_name
+    FROM checks c LEFT JOIN hashed_rows r
+        ON regexp_replace(r.table_name, '_\d+$', '') = c.table_name
 ), before_cleaning AS (
     SELECT table_name, check_name, count(days[1] < days[2]) AS staged_checked,
         count(*) FILTER (WHERE days[1] < days[2]) AS staged_violations

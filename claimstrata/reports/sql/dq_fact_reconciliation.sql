@@ -2,7 +2,8 @@ WITH traced AS (
     SELECT s.claim_type AS source_name, desynpuf_id, paid, false AS no_ndc, claim_key AS fact_key,
         provider_id IS NULL AS no_provider, service_date_key, total_payment_amount AS fact_paid
     FROM silver_claims s
-    LEFT JOIN fct_claims f ON (f.claim_type, claim_id, f.segment) = (s.claim_type, clm_id, s.segment)
+    LEFT JOIN fct_claims f
+        ON (f.claim_type, claim_id, f.segment) = (s.claim_type, clm_id, s.segment)
     UNION ALL
     SELECT 'prescription', desynpuf_id, tot_rx_cst_amt, s.ndc IS NULL, pde_key, false,
         service_date_key, total_cost_amount

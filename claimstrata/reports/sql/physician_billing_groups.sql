@@ -4,7 +4,8 @@ WITH RECURSIVE billing AS (
 ), reached (npi, other) AS (
     SELECT npi, npi FROM billing
     UNION
-    SELECT r.npi, b.npi FROM reached r JOIN billing a ON a.npi = r.other JOIN billing b USING (tax_num)
+    SELECT r.npi, b.npi FROM reached r JOIN billing a ON a.npi = r.other
+        JOIN billing b USING (tax_num)
 )
 SELECT npi, group_id, count(*) OVER practice AS group_size,
     (sum(sum(paid)) OVER practice)::DECIMAL(18, 2) AS group_paid

@@ -1,4 +1,5 @@
-WITH rates AS (UNPIVOT (FROM prevalence_by_age_group WHERE age_group <> 'Unknown') ON COLUMNS('^pct_'))
+WITH rates AS (UNPIVOT (FROM prevalence_by_age_group WHERE age_group <> 'Unknown')
+    ON COLUMNS('^pct_'))
 SELECT condition_name, max(value) FILTER (WHERE age_group = 'Under 65') AS youngest_pct,
     max(value) FILTER (WHERE age_group = '85+') AS oldest_pct,
     (oldest_pct - youngest_pct)::DECIMAL(4, 1) AS rise_pp, max(value) AS peak_pct,

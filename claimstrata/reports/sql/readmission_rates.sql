@@ -1,4 +1,5 @@
-SELECT dx_code, stay_year, count(*) AS total_stays, count(*) FILTER (WHERE is_readmission) AS readmissions,
+SELECT dx_code, stay_year, count(*) AS total_stays,
+    count(*) FILTER (WHERE is_readmission) AS readmissions,
     (round(10000 * readmissions / total_stays) / 100)::DECIMAL(5, 2) AS readmission_rate_pct
 FROM readmission_stays
 WHERE dx_code IN (

@@ -154,15 +154,15 @@ class Table:
             self.replace(self.read())
         self._commit("merge", rows, label, removing=removing)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded or abandoned writes, which a retention job may clear."""
+    def unused_paths(self) -> list[str]:
+        """Folders and markers of superseded or abandoned writes, for a retention job to clear."""
         live = {commit.number for commit in self.commits()}
-        return [
-            self._folder(part, number)
-            for part in ("rows", "removed")
-            for number in self._numbers(part)
-            if number < max(live, default=0) and number not in live
-        ]
+        markers = self.location / "commits"
+        paths = {(markers / name).path: int(name.partition(".")[0]) for name in markers.names()}
+        for part in ("rows", "removed"):
+            paths |= {self._folder(part, number): number for number in self._numbers(part)}
+        newest = max(live, default=0)
+        return [path for path, number in paths.items() if number < newest and number not in live]
 
     def _folder(self, part: str, number: int) -> str:
         return (self.location / part / f"_commit={number}").path

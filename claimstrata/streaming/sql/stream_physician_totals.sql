@@ -1,4 +1,5 @@
-SELECT prf_physn_npi[1] AS provider_id, year(clm_from_dt)::SMALLINT AS year, count(*) AS claim_count,
+SELECT prf_physn_npi[1] AS provider_id, year(clm_from_dt)::SMALLINT AS year,
+    count(*) AS claim_count,
     sum(line_alowd_chrg_amt[1])::DECIMAL(18, 2) AS total_allowed_amount,
     sum(line_nch_pmt_amt[1])::DECIMAL(18, 2) AS total_paid_amount,
     count(DISTINCT desynpuf_id) AS unique_beneficiary_count

@@ -72,8 +72,7 @@ def _comparable(value):
 
 
 def _bag(table: pa.Table) -> Counter:
-    """The rows as a multiset, with columns in alphabetical order."""
-    columns = (table[name].to_pylist() for name in sorted(table.column_names))
+    columns = (column.to_pylist() for column in table.columns)
     return Counter(tuple(map(_comparable, row)) for row in zip(*columns))
 
 
@@ -82,12 +81,13 @@ def _types(table: pa.Table) -> dict[str, pa.DataType]:
 
 
 def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
-    """Both have the same columns, types and rows, in any order."""
+    """Both have the same columns and types, and the same rows in any order."""
     found, due = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
+    assert found.column_names == due.column_names, (found.column_names, due.column_names)
     assert _types(found) == _types(due), set(_types(found).items()) ^ set(_types(due).items())
     surplus, missing = _bag(found) - _bag(due), _bag(due) - _bag(found)
     assert not surplus and not missing, (
-        f"{sorted(found.column_names)}\n"
+        f"{found.column_names}\n"
         f"{surplus.total()} surplus: {sorted(surplus, key=str)[:3]}\n"
         f"{missing.total()} missing: {sorted(missing, key=str)[:3]}"
     )

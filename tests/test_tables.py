@@ -48,7 +48,8 @@ def test_table_can_be_replaced_from_itself(table, pairs):
     table.replace(before.selectExpr("id", "value * 10 AS value"))
     assert rows_of(table.content()) == [("a", 10), ("b", 20)]
     assert rows_of(before) == [("a", 1), ("b", 2)]
-    assert [Path(folder).name for folder in table.unused_folders()] == ["_commit=1", "_commit=2"]
+    unused = {Path(path).name for path in table.unused_paths()}
+    assert unused == {"_commit=1", "_commit=2", "1.append.unlabelled", "2.append.unlabelled"}
 
 
 def test_merges_apply_in_order_and_survive_compaction(table, pairs, monkeypatch):
