@@ -53,6 +53,10 @@ class Model(ABC):
     def all_claims(self, columns: Sequence[str] = ()) -> DataFrame:
         """The silver claims of known and unknown patients, cheap to read more than once."""
 
+    @abstractmethod
+    def all_fills(self) -> DataFrame:
+        """The silver fills, whether or not they become facts, cheap to read more than once."""
+
     @abstractmethod
     def beneficiaries(self) -> DataFrame:
         """One row per known patient."""
@@ -101,6 +105,7 @@ class DerivedModel(Model):
         self._spark = spark
         self._data_dir = data_dir
         self._kept_claims: DataFrame | None = None
+        self._kept_fills: DataFrame | None = None
 
     def staging(self, name: str) -> DataFrame:
         return read_extract(self._spark, self._data_dir, name)
@@ -121,6 +126,11 @@ class DerivedModel(Model):
             self._kept_claims = materialize(star.claims(self.silver, columns))
         return self._kept_claims
 
+    def all_fills(self) -> DataFrame:
+        if self._kept_fills is None:
+            self._kept_fills = materialize(star.fills(self.silver))
+        return self._kept_fills
+
     @cached_property
     def _beneficiaries(self) -> DataFrame:
         return star.beneficiaries(self.silver)
@@ -145,8 +155,8 @@ class DerivedModel(Model):
         return star.with_providers(facts, self.providers(), census=self._kept_claims)
 
     def fills(self) -> DataFrame:
-        rows = star.fills(self.silver).where("ndc IS NOT NULL")
-        return star.of_enrolled(rows, self.enrolled(), "pde_id", self.patient_census(PRESCRIPTIONS))
+        census = self.patient_census(PRESCRIPTIONS)
+        return star.fill_facts(star.fills(self.silver), self.enrolled(), census)
 
     def beneficiary_years(self) -> DataFrame:
         return rollups.beneficiary_years(self.claims(rollups.BENEFICIARY_YEAR_INPUT), self.fills())
@@ -182,6 +192,9 @@ class StoredModel(Model):
     def all_claims(self, columns: Sequence[str] = ()) -> DataFrame:
         return star.claims(self.silver, columns)
 
+    def all_fills(self) -> DataFrame:
+        return star.fills(self.silver)
+
     def beneficiaries(self) -> DataFrame:
         return self._warehouse.table(catalog.DIM_BENEFICIARY).read()
 

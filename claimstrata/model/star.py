@@ -153,12 +153,8 @@ def claims(silver: SilverReader, columns: Sequence[str] = ()) -> DataFrame:
 
 def fills(silver: SilverReader) -> DataFrame:
     """All silver prescription fills under the column names of the fact."""
-    return as_fills(silver(PRESCRIPTIONS, list(PRESCRIPTIONS.columns)))
-
-
-def as_fills(prescriptions: DataFrame) -> DataFrame:
-    """The given silver prescription rows under the column names of the fact."""
     renamed = (f"{source} AS {name}" for name, source in FILL_SOURCES.items())
+    prescriptions = silver(PRESCRIPTIONS, list(PRESCRIPTIONS.columns))
     return prescriptions.selectExpr(*renamed, "string(NULL) AS drug_name")
 
 
@@ -188,6 +184,13 @@ def of_enrolled(
     return lookup_join(events, people, ["beneficiary_id"], spread_by=[event_id], census=census)
 
 
+def fill_facts(
+    some_fills: DataFrame, people: DataFrame, census: DataFrame | None = None
+) -> DataFrame:
+    """The fills that count as facts: those that name a drug and one of the known ``people``."""
+    return of_enrolled(some_fills.where("ndc IS NOT NULL"), people, "pde_id", census)
+
+
 def with_providers(
     some_claims: DataFrame, known: DataFrame, census: DataFrame | None = None
 ) -> DataFrame:

@@ -86,7 +86,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     outbound = edges.withColumnRenamed("source", "node")
     weighted = lookup_join(outbound, nodes, ["node"], spread_by=["target"])
     shares = materialize(weighted.selectExpr("node", "target", "weight / outgoing AS share"))
-    links = SkewedRows(shares, ["node"], spread_by=["target"])
+    # Spark infers this filter for all steps but the last, which would then need its own shuffle.
+    links = SkewedRows(shares.where("target IS NOT NULL"), ["node"], spread_by=["target"])
 
     def step(scores: DataFrame, own: DataFrame, base: float) -> DataFrame:
         """Pass the scores along the edges once, and keep any further columns of ``own``."""

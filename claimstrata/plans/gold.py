@@ -35,7 +35,7 @@ from claimstrata.operators.constraints import Findings
 from claimstrata.operators.frames import row_counts, small_frame
 from claimstrata.operators.ordering import number_rows
 from claimstrata.plans.audit import audit
-from claimstrata.plans.running import file_report, side_by_side, together
+from claimstrata.plans.running import file_report, side_by_side
 from claimstrata.sources.scratch import scratch_scope
 from claimstrata.sources.tables import TableSpec
 
@@ -105,7 +105,8 @@ class GoldRows:
 
     def fct_prescription_events(self, fills: DataFrame | None = None) -> DataFrame:
         """The given fills (default: all) as facts, linked to patients and the calendar."""
-        return self._on_calendar(self._patient_fills(fills))
+        fills = self._model.all_fills() if fills is None else fills
+        return self._on_calendar(star.fill_facts(fills, self._patients()))
 
     def agg_beneficiary_year(self) -> DataFrame:
         """Both facts per patient and year."""
@@ -144,12 +145,9 @@ class GoldRows:
         known = dimension.select("provider_key", "provider_id", "provider_type")
         return star.with_providers(self._patient_claims(), known, census=self._claims)
 
-    def _patient_fills(self, fills: DataFrame | None = None) -> DataFrame:
-        census = None
-        if fills is None:
-            fills = star.fills(self._model.silver)
-            census = self._model.patient_census(feeds.PRESCRIPTIONS)
-        return star.of_enrolled(fills.where("ndc IS NOT NULL"), self._patients(), "pde_id", census)
+    def _patient_fills(self) -> DataFrame:
+        census = self._model.patient_census(feeds.PRESCRIPTIONS)
+        return star.fill_facts(star.fills(self._model.silver), self._patients(), census)
 
     def _on_calendar(self, facts: DataFrame) -> DataFrame:
         """Add the date key and the partition year. The calendar has 1,096 rows at any scale.
@@ -210,12 +208,17 @@ def dates_outside_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _without_drug_code(fills: DataFrame) -> DataFrame:
+    return (
+        fills.where("ndc IS NULL")
+        .groupBy(year_of("service_date").alias("year"))
+        .agg(F.count("*").alias("fill_count"), total("total_cost_amount").alias("total_cost"))
+    )
+
+
 def fills_without_drug_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the valid fills and their cost that gold leaves out because they name no drug."""
-    fills = star.fills(open_model(spark, data_dir).silver).where("ndc IS NULL")
-    return fills.groupBy(year_of("service_date").alias("year")).agg(
-        F.count("*").alias("fill_count"), total("total_cost_amount").alias("total_cost")
-    )
+    return _without_drug_code(star.fills(open_model(spark, data_dir).silver))
 
 
 def gold_layer_rebuild(
@@ -271,14 +274,9 @@ def fct_prescription_events(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The fills of known patients. Files the report ``fills_without_drug_code`` beside them."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    left_out = fills_without_drug_code(spark, data_dir)
-    facts, _ = together(
-        spark,
-        lambda: rebuild_table(warehouse, open_model(spark, data_dir), FCT_PRESCRIPTION_EVENTS),
-        lambda: file_report(warehouse, "fills_without_drug_code", left_out),
-    )
-    return facts
+    warehouse, model = Warehouse(spark, warehouse_dir), open_model(spark, data_dir)
+    file_report(warehouse, "fills_without_drug_code", _without_drug_code(model.all_fills()))
+    return rebuild_table(warehouse, model, FCT_PRESCRIPTION_EVENTS)
 
 
 def agg_beneficiary_year(

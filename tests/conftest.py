@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from claimstrata.model.catalog import Warehouse
-from claimstrata.operators import frames, joins, ordering
 from claimstrata.session import build_session
+from tests.support import large_data_paths
 
 
 @pytest.fixture(scope="session")
@@ -30,17 +30,6 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Send a few rows down the paths meant for big data: no broadcasts, salts, many ranges."""
-    monkeypatch.setattr(joins, "MIN_PIECE_ROWS", 10)
-    monkeypatch.setattr(ordering, "NEIGHBOUR_BLOCK_ROWS", 7)
-    monkeypatch.setattr(frames, "REPEATS_PER_CHUNK", 3)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def as_if_large(spark):
+    with large_data_paths(spark):
+        yield

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
 import duckdb
@@ -17,6 +17,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from claimstrata import crosscheck
+from claimstrata.operators import frames, joins, ordering
 from claimstrata.operators.frames import small_frame
 from claimstrata.sources.extracts import EXTRACT_SCHEMAS
 from claimstrata.sources.location import Location
@@ -104,6 +105,23 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def large_data_paths(spark: SparkSession) -> Iterator[None]:
+    """Send a few rows down the paths meant for big data: no broadcasts, salts, many ranges."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with pytest.MonkeyPatch.context() as patch, ExitStack() as undo:
+        patch.setattr(joins, "MIN_PIECE_ROWS", 10)
+        patch.setattr(ordering, "NEIGHBOUR_BLOCK_ROWS", 7)
+        patch.setattr(frames, "REPEATS_PER_CHUNK", 3)
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+            undo.callback(spark.conf.unset, name)
+        yield
+
+
 class Outage(Exception):
     """A made-up failure of the storage."""
 

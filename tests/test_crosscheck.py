@@ -16,7 +16,7 @@ from claimstrata.plans import bronze, deliveries, gold, refresh, silver
 from claimstrata.plans.build import BUILT_TABLES, Build
 from claimstrata.streaming import landing, physician_totals, prescriptions, readmission_flags
 from tests.records import odd_tables
-from tests.support import assert_same_rows, sample_dir, stated, write_extracts
+from tests.support import assert_same_rows, large_data_paths, sample_dir, stated, write_extracts
 
 _JOB_MODULES = (bronze, silver, gold, deliveries, refresh)
 _STREAM_MODULES = (landing, prescriptions, physician_totals, readmission_flags)
@@ -30,19 +30,23 @@ STATED = STATED_REPORTS | {
 }
 
 
-@pytest.fixture(scope="module")
-def sample_results(spark, request):
-    """The outcome of each selected job on the samples. Small jobs mostly wait, so they overlap."""
-    tests = [item for item in request.session.items if "sample_results" in item.fixturenames]
+def run_selected(spark, request, data_dir):
+    """The outcome of each job that a selected test asks for. Small jobs mostly wait, so overlap."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
 
     def run(name):
-        return STATED[name](spark, sample_dir("sf0.01")).toArrow()
+        return STATED[name](spark, data_dir).toArrow()
 
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(5) as pool:
         names = [test.callspec.params["name"] for test in tests]
         return {name: pool.submit(run, name) for name in names}
 
 
+@pytest.fixture(scope="module")
+def sample_results(spark, request):
+    return run_selected(spark, request, sample_dir("sf0.01"))
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_extracts(sample_results, name):
     expected = stated(name, sample_dir("sf0.01"))
@@ -74,6 +78,12 @@ def test_table_built_from_odd_rows(odd_warehouse, odd_extracts, spec):
     assert_same_rows(rows, stated(name, odd_extracts))
 
 
+@pytest.fixture(scope="module")
+def odd_results(spark, request, odd_warehouse):
+    with large_data_paths(spark):
+        return run_selected(spark, request, odd_warehouse.root.path)
+
+
 @pytest.mark.parametrize("name", STATED_REPORTS)
-def test_report_on_warehouse_of_odd_rows(spark, odd_warehouse, odd_extracts, as_if_large, name):
-    assert_same_rows(REPORTS[name](spark, odd_warehouse.root.path), stated(name, odd_extracts))
+def test_report_on_warehouse_of_odd_rows(odd_results, odd_extracts, name):
+    assert_same_rows(odd_results[name].result(), stated(name, odd_extracts))
