@@ -44,14 +44,18 @@ class Location:
         """Create this folder and its parents if they are missing."""
         self._file_system.mkdirs(self._handle)
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file; an existing one is never overwritten."""
         stream = self._file_system.create(self._handle, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        """Create a small UTF-8 file; an existing one is never overwritten."""
+        self.write_bytes(text.encode())
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._file_system.open(self._handle)

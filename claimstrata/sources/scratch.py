@@ -31,14 +31,14 @@ class ScratchFolder(Location):
     """A new, uniquely named folder under the shared root.
 
     These are the only folders that the library ever removes: when the enclosing
-    :func:`scratch_scope` ends or, outside of one, when the application does.
+    :func:`scratch_scope` ends or, outside of one or if ``lasting``, when the application does.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, lasting: bool = False):
         super().__init__(spark, f"{shared_root(spark).rstrip('/')}/claimstrata-{uuid.uuid4().hex}")
         self.make_folder()
         scope = _scope.get()
-        if scope is None:
+        if scope is None or lasting:
             self._file_system.deleteOnExit(self._handle)
         else:
             scope.append(self)
