@@ -29,6 +29,10 @@ class Location:
         """The path from the root of its file system, without scheme or host."""
         return self._file_system.makeQualified(self._handle).toUri().getPath().rstrip("/")
 
+    def qualified_path(self) -> str:
+        """The path with its scheme and host."""
+        return self._file_system.makeQualified(self._handle).toString().rstrip("/")
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         return self._file_system.exists(self._handle)
