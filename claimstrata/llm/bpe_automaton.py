@@ -30,19 +30,33 @@ class _Construction:
         self.target = dict.fromkeys(base_tokens, 0)
         # For each token, the merged tokens whose arcs were put beside its own, oldest first.
         self.beside: dict[int, list[int]] = {token: [] for token in base_tokens}
+        # For each merged token, that other token and its own place in the list.
+        self.put_beside: dict[int, tuple[int, int]] = {}
         # For each state but the first: its original, the label it lacks, and how many arcs stood
         # beside that label already. Those added later pass the state by.
         self.copies: list[tuple[int, int, int]] = []
 
+    def has_arc(self, state: int, label: int) -> bool:
+        """Whether no gadget has taken the arc for ``label``, or one it was put beside, from a state."""
+        ages = {label: len(self.copies)}
+        while label in self.put_beside:
+            label, age = self.put_beside[label]
+            ages[label] = age
+        while state:
+            state, lacking, older = self.copies[state - 1]
+            if lacking in ages and ages[lacking] >= older:
+                return False
+        return True
+
     def apply_gadget(self, left: int, right: int, merged: int) -> None:
-        """Make the automaton accept ``merged`` in place of ``left`` followed by ``right``."""
-        if left not in self.target or right not in self.target or merged in self.target:
-            raise ValueError(f"merge {len(self.copies)} must make a new token from earlier ones")
-        self.copies.append((self.target[left], right, len(self.beside[right])))
-        self.beside[left].append(merged)
-        self.beside[merged] = []
-        self.target[merged] = self.target[right]
-        self.target[left] = len(self.copies)
+        """Accept ``merged`` in place of ``left`` followed by ``right``, if any path reads those."""
+        if left in self.target and right in self.target and self.has_arc(self.target[left], right):
+            self.copies.append((self.target[left], right, len(self.beside[right])))
+            self.put_beside[merged] = left, len(self.beside[left])
+            self.beside[left].append(merged)
+            self.beside[merged] = []
+            self.target[merged] = self.target[right]
+            self.target[left] = len(self.copies)
 
     def columns(self) -> tuple[dict[int, int], dict[int, int]]:
         """Number the labels so that each is followed by those put beside it, newest first.
@@ -64,7 +78,7 @@ class _Construction:
         """The columns, and for each reachable state the columns where arcs cease and resume.
 
         In this order of columns every gadget blanks one stretch of a row, so a table of billions of
-        cells takes a few megabytes.
+        cells takes a few megabytes. One more column, blank in every row, is for unreachable tokens.
         """
         column, end = self.columns()
         rows = {}
@@ -80,6 +94,7 @@ class _Construction:
                     edges[-1] = max(edges[-1], stop)
                 else:
                     edges.extend((start, stop))
+            edges.append(len(column))
         return column, rows
 
 
@@ -104,13 +119,15 @@ class TokenAutomaton:
         construction = _Construction(list(symbols))
         spellings: dict[int, Spelling] = {token: (symbol,) for token, symbol in symbols.items()}
         for left, right, merged in merges:
+            if left not in spellings or right not in spellings or merged in spellings:
+                raise ValueError(f"token {merged} must be merged once, from earlier tokens")
             construction.apply_gadget(left, right, merged)
             spellings[merged] = spellings[left] + spellings[right]
         column, rows = construction.table()
 
         tokens = range(max(spellings) + 1)
         edges, longest, shorter = {}, array("i", [-1]), array("i", [-1] * len(tokens))
-        for token in sorted(spellings, key=lambda token: len(spellings[token])):
+        for token in sorted(construction.target, key=lambda token: len(spellings[token])):
             node = 0
             for symbol in spellings[token]:
                 parent, node = node, edges.setdefault(node * SYMBOLS + symbol, len(longest))
@@ -118,7 +135,7 @@ class TokenAutomaton:
                     longest.append(longest[parent])
             shorter[token], longest[node] = longest[node], token
         return cls(
-            array("i", (column.get(token, 0) for token in tokens)),
+            array("i", (column.get(token, len(column)) for token in tokens)),
             [rows[construction.target.get(token, 0)] for token in tokens],
             array("i", (len(spellings.get(token, ())) for token in tokens)),
             edges,
