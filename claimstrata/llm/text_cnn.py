@@ -147,9 +147,8 @@ class TextCnn:
     def _windows(self, rows: np.ndarray) -> np.ndarray:
         """For each position, the vectors of the words from there on, side by side."""
         dimensions = self.settings.dimensions
-        vectors = np.zeros((rows.shape[1] + self.reach - 1, dimensions), self.embeddings.dtype)
-        for row in rows:
-            vectors[: len(row)] += self.embeddings.take(row, axis=0)
+        padded = np.pad(rows, [(0, 0), (0, self.reach - 1)], constant_values=self.padding)
+        vectors = sum(self.embeddings.take(row, axis=0) for row in padded)
         return sliding_window_view(vectors.ravel(), self.reach * dimensions)[::dimensions].copy()
 
     def _classify(self, strongest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -95,7 +95,7 @@ class Words:
         word, lane = spread(lanes)
         values = self._read(self.starts[word] + 8 * lane, self.lengths[word] - 8 * lane)
         mixed = scramble(values + (lane + 1).astype(np.uint64) * _GAMMA)
-        return np.add.reduceat(mixed, bounds_of(lanes)[:-1])
+        return np.add.reduceat(mixed, bounds_of(lanes)[:-1]) + self.lengths.astype(np.uint64)
 
     def stem_hashes(self, sizes: tuple[int, ...]) -> list[np.ndarray]:
         """For each size of at most eight bytes, a hash of that many first bytes of each word."""
