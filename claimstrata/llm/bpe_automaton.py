@@ -125,7 +125,7 @@ class TokenAutomaton:
             spellings[merged] = spellings[left] + spellings[right]
         column, rows = construction.table()
 
-        tokens = range(max(spellings) + 1)
+        tokens, no_arcs = range(max(spellings) + 1), array("i", [0])
         edges, longest, shorter = {}, array("i", [-1]), array("i", [-1] * len(tokens))
         for token in sorted(construction.target, key=lambda token: len(spellings[token])):
             node = 0
@@ -136,7 +136,7 @@ class TokenAutomaton:
             shorter[token], longest[node] = longest[node], token
         return cls(
             array("i", (column.get(token, len(column)) for token in tokens)),
-            [rows[construction.target.get(token, 0)] for token in tokens],
+            [rows.get(construction.target.get(token), no_arcs) for token in tokens],
             array("i", (len(spellings.get(token, ())) for token in tokens)),
             edges,
             longest,

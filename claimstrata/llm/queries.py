@@ -17,6 +17,26 @@ from claimstrata.llm.toxicity import DEFAULT_THRESHOLD, judge_toxicity
 
 VOCABULARY = "word_bpe_49k.json"
 
+# The result of texts_without_boilerplate as plain DuckDB SQL, to which the tests hold it.
+TEXTS_WITHOUT_BOILERPLATE_SQL = """
+WITH lines AS (
+    SELECT *, trim(line, concat(' ', chr(9), chr(13))) AS content
+    FROM documents, unnest(string_split(text, chr(10))) WITH ORDINALITY own(line, line_no)
+), boilerplate AS (
+    SELECT source, content, true AS goes
+    FROM lines JOIN (SELECT source, count(*) AS pages FROM documents GROUP BY ALL) USING (source)
+    WHERE content <> '' GROUP BY source, content, pages
+    HAVING count(DISTINCT doc_id) >= 3 AND count(DISTINCT doc_id) / pages > 0.02
+), cleaned AS (
+    SELECT doc_id, count(*) AS n_lines, count(goes) AS n_removed_lines,
+        coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (WHERE goes IS NULL), '') AS text
+    FROM lines LEFT JOIN boilerplate USING (source, content) GROUP BY doc_id
+)
+SELECT doc_id, source, cleaned.text, coalesce(n_lines, 0) AS n_lines,
+    coalesce(n_removed_lines, 0) AS n_removed_lines
+FROM documents LEFT JOIN cleaned USING (doc_id)
+"""
+
 
 def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: Column) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(~held_out)
