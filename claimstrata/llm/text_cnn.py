@@ -16,10 +16,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from claimstrata.llm.tasks import slices
 from claimstrata.llm.training import Adam, Examples, Weights, minibatches, sigmoid
-from claimstrata.llm.words import Words, bounds_of, distinct, places_in, spread
+from claimstrata.llm.words import Words, bounds_of, distinct, places_in, scramble, spread
 
 STEM_BYTES = (4, 5, 6, 7)
 BLOCK_WORDS = 2**15
+# The share of all features that is expected to tell anything about the label.
+TELLING_SHARE = 3e-4
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,7 @@ class CnnSettings:
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
-    steps: int = 600
+    steps: int = 400
     batch_size: int = 32
     rate: float = 0.01
     embedding_rate: float = 0.05
@@ -44,53 +46,67 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([words.hashes(), *words.stem_hashes(STEM_BYTES)]), np.diff(words.bounds)
 
 
-def _occurrences(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the ``known`` features each text has, text after text, and how many."""
-    found, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-    for part in slices(texts):
-        hashes, sizes = _features(part)
+def _without_near_copies(examples: Examples) -> Examples:
+    """The examples that share neither of their two least shingle hashes with an earlier one."""
+    seen, fresh = set(), []
+    for words in map(Words.normalised, slices(examples.texts)):
+        for hashes in np.split(words.hashes(), words.bounds[1:-1]):
+            pairs = scramble(hashes[:-1]) + hashes[1:]
+            least = distinct(scramble(scramble(pairs[:-2]) + pairs[2:]))[:2].tolist()
+            fresh.append(seen.isdisjoint(least))
+            seen.update(least)
+    kept = np.flatnonzero(fresh)
+    return Examples(examples.texts.take(kept), examples.labels[kept])
+
+
+def _texts_with(known: np.ndarray, texts: pa.Array) -> np.ndarray:
+    """In how many of the texts each of the ``known`` features occurs."""
+    counts = np.zeros(len(known), np.int64)
+    for hashes, sizes in map(_features, slices(texts)):
         feature = places_in(known, hashes.ravel()).reshape(hashes.shape)
         pairs = distinct((spread(sizes)[0] << 32 | feature)[feature >= 0])
-        found.append(pairs.astype(np.int32))
-        counts.append(np.bincount(pairs >> 32, minlength=len(part)))
-    return np.concatenate(found), np.concatenate(counts)
+        counts += np.bincount(pairs % 2**32, minlength=len(known))
+    return counts
 
 
-def telling_features(examples: Examples, passes: int = 30) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the features that explain the positive labels, and their weights, weakest first.
+def telling_features(examples: Examples) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the features that go with label 1, and their weights of evidence, weakest first.
 
-    Max pooling passes a gradient to one window per filter, so from a random start the network
-    would memorise long texts before it met the few words that matter. This noisy-or model, fitted
-    by expectation maximisation, says where to look first.
+    Max pooling passes a gradient to one window per filter, so from a random start the network would
+    memorise long texts before it met the few words that matter. These weights say where to look
+    first: the log odds ratio of a feature, times the probability that it is not due to chance.
+    Near copies count once, or all their rare words would seem telling.
     """
-    positives = examples.texts.filter(examples.labels == 1)
+    examples = _without_near_copies(examples)
+    negatives, positives = (examples.texts.filter(examples.labels == label) for label in (0, 1))
     known = np.zeros(0, np.uint64)
     for part in slices(positives):
         known = distinct(np.concatenate([known, _features(part)[0].ravel()]))
-    feature, sizes = _occurrences(positives, known)
-    in_negatives, _ = _occurrences(examples.texts.filter(examples.labels == 0), known)
-    hits = np.bincount(feature, minlength=len(known))
-    trials = hits + np.bincount(in_negatives, minlength=len(known)) + 2.0
-    chance = hits / trials
-    useful = ((hits > 1) & (chance > len(positives) / max(len(examples.labels), 1)))[feature]
-    text, feature = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[useful], feature[useful]
-    chance **= 8
-    for _ in range(passes):
-        explained = 1 - 0.99 * np.exp(np.bincount(text, np.log1p(-chance)[feature], len(sizes)))
-        chance *= np.bincount(feature, 1 / explained[text], len(known)) / trials
-    order = np.argsort(chance, kind="stable")
-    order = order[chance[order] > 0.01]
-    return known[order], chance[order]
+    hits = _texts_with(known, positives)
+    known, hits = known[hits > 1], hits[hits > 1]
+    misses = _texts_with(known, negatives)
+
+    # Either a feature's texts are positive at the usual rate, or at any rate with equal likelihood.
+    rate = (len(positives) + 1) / (len(examples.labels) + 2)
+    log_factorial = np.append(0, np.log(np.arange(1, len(examples.labels) + 2)).cumsum())
+    at_any_rate = log_factorial[hits] + log_factorial[misses] - log_factorial[hits + misses + 1]
+    by_chance = hits * np.log(rate) + misses * np.log(1 - rate)
+    log_odds_ratio = np.log((hits + 0.5) / (misses + 0.5) * (1 - rate) / rate)
+    evidence = sigmoid(at_any_rate - by_chance + np.log(TELLING_SHARE)) * log_odds_ratio
+    order = np.argsort(evidence, kind="stable")
+    order = order[evidence[order] > 0.1]
+    return known[order], evidence[order]
 
 
 class TextCnn:
     """The network. Each hash bucket has a shared embedding and one reserved for its ``owner``.
 
     Under max pooling a single harmless word that collided with a telling one would decide a text,
-    so telling features own their row and are recognised by their full hash.
+    so telling features own their row and are recognised by their full hash. Training starts with their
+    evidence spread over the dimensions and each filter watching one, so that different words add up.
     """
 
-    def __init__(self, settings: CnnSettings, telling: np.ndarray, strengths: np.ndarray):
+    def __init__(self, settings: CnnSettings, telling: np.ndarray, evidence: np.ndarray):
         random = np.random.default_rng(settings.seed)
         self.settings, self.reach = settings, max(settings.widths)
         buckets, dimensions = settings.buckets, settings.dimensions
@@ -99,18 +115,18 @@ class TextCnn:
         self.owners[owned] = telling
         self.padding = 2 * buckets
         self.embeddings = random.normal(0, 0.01, (2 * buckets + 1, dimensions)).astype(np.float32)
-        self.embeddings[buckets + owned, 0] = strengths
+        self.embeddings[buckets + owned, owned % dimensions] = evidence / 4
         self.embeddings[self.padding] = 0
 
         widths = np.repeat(settings.widths, settings.filters_per_width)
         self.taps = np.arange(self.reach * dimensions) < dimensions * widths[:, None]
         filters = random.normal(0, 0.1, self.taps.shape)
-        filters[:, ::dimensions] += 1
+        filters[np.arange(len(widths)), np.arange(len(widths)) % dimensions] += 1
         self.weights: Weights = {
             "filters": (filters * self.taps).astype(np.float32),
             "filter_bias": np.zeros(len(widths), np.float32),
-            "output": np.full(len(widths), 6 / len(widths), np.float32),
-            "output_bias": np.full(1, -3, np.float32),
+            "output": np.full(len(widths), 4 * dimensions / len(widths), np.float32),
+            "output_bias": np.full(1, -4, np.float32),
         }
 
     @classmethod
