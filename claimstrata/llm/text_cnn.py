@@ -157,7 +157,8 @@ class TextCnn:
         bounds = bounds_of(sizes + self.reach)
         rows = np.full((len(hashes), bounds[-1]), self.padding, np.int32)
         text, place = spread(sizes)
-        rows[:, bounds[text] + place] = bucket + buckets * (self.owners.take(bucket) == hashes)
+        own_rows = bucket + buckets * (self.owners.take(bucket) == hashes)
+        rows[:, bounds[text] + self.reach - 1 + place] = own_rows
         return rows, bounds
 
     def _windows(self, rows: np.ndarray) -> np.ndarray:
