@@ -53,14 +53,14 @@ def safe_smallint(raw: str) -> str:
 def safe_decimal(raw: str, sql_type: str, default: str = "NULL") -> str:
     """A number rounded to ``sql_type``: ``default`` if blank or unreadable, null if too large.
 
-    Most amounts on a claim are a literal ``0.00``, which skips the pattern. Vanishing numbers are
-    caught as doubles, because the decimal cast throws on an exponent such as ``1e-999999999``.
+    Most amounts on a claim are a literal ``0.00``, which skips the pattern. Vanishing and vast
+    numbers are caught as doubles, because the decimal cast throws on exponents near ±2^31.
     """
-    zero = f"CAST(0 AS {sql_type})"
+    zero, size = f"CAST(0 AS {sql_type})", f"abs(try_cast({raw} AS DOUBLE))"
     return (
         f"CASE WHEN {raw} = '0.00' THEN {zero} "
         f"WHEN {_has_form(raw, _NUMBER)} THEN "
-        f"IF(abs(try_cast({raw} AS DOUBLE)) < 1e-3, {zero}, try_cast({raw} AS {sql_type})) "
+        f"IF({size} < 1e-3, {zero}, IF({size} < 1e38, try_cast({raw} AS {sql_type}), NULL)) "
         f"ELSE CAST({default} AS {sql_type}) END"
     )
 

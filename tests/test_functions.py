@@ -56,7 +56,7 @@ def test_amounts_default_to_zero_and_quantities_to_null(spark):
 
 
 def test_oversize_is_judged_after_rounding(spark):
-    too_large = ["9999999999.995", "-10000000000", "1e10", "1E99999999999"]
+    too_large = ["9999999999.995", "-10000000000", "1e10", "1E99999999999", "1e2147483647"]
     fine = ["9999999999.994", "0000000000001", "not a number at all", "1e9", None]
     cases = dict.fromkeys(too_large, True) | dict.fromkeys(fine, False)
     check(spark, parsing.AMOUNT.any_oversized, cases)
