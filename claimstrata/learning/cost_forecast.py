@@ -18,9 +18,9 @@ TRAINING_YEAR, SCORING_YEAR = 2008, 2009
 SHRINKAGE = 0.05
 
 
-def _damped(name: str, ceiling: int) -> str:
-    """A square root with a ceiling, so that a catch-all account cannot bend the fit."""
-    return f"sqrt(greatest(0, least({ceiling}, coalesce({name}, 0))))"
+def _damped(name: str) -> str:
+    """A logarithm, so that a catch-all account cannot bend the fit."""
+    return f"log1p(greatest(0, {name}))"
 
 
 FEATURES = {
@@ -28,12 +28,13 @@ FEATURES = {
     "number of conditions": "burden",
     "compounding of conditions": "burden * burden",
     "end-stage renal disease": "bene_esrd_ind",
-    "hospital stays": _damped("inpatient_claim_count", 50),
-    "facility visits": _damped("outpatient_claim_count", 400),
-    "physician claims": _damped("carrier_claim_count", 400),
-    "prescription fills": _damped("pde_count", 200),
-    "all claims": "least(400, coalesce(total_claim_count, 0))",
-    "payments": _damped("total_paid", 1_000_000),
+    "hospital stays": _damped("inpatient_claim_count"),
+    "facility visits": _damped("outpatient_claim_count"),
+    "physician claims": _damped("carrier_claim_count"),
+    "prescription fills": _damped("pde_count"),
+    "all claims": f"pow({_damped('total_claim_count')}, 2)",
+    "payments": _damped("total_paid"),
+    "high payments": f"pow({_damped('total_paid')}, 2)",
 }
 
 

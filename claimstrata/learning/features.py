@@ -14,16 +14,21 @@ from claimstrata.sources.layouts import CONDITION_FLAGS
 
 HEALTH_FLAGS = (*CONDITION_FLAGS, "bene_esrd_ind")
 TYPICAL_AGE = 72
+OLDEST_AGE = 125
 
 
 def yearly_health(model: Model) -> DataFrame:
-    """Per ``beneficiary_id`` and ``year``: ``age``, each flag as 0 or 1, and their ``burden``."""
+    """Per ``beneficiary_id`` and ``year``: ``age``, each flag as 0 or 1, and their ``burden``.
+
+    An impossible age counts as missing, and a missing one as typical.
+    """
     summaries = model.silver(BENEFICIARY, ["desynpuf_id", "year", "bene_birth_dt", *HEALTH_FLAGS])
     flags = {flag: f"int({flag} IS TRUE)" for flag in HEALTH_FLAGS}
+    age = "year - year(bene_birth_dt)"
     return summaries.selectExpr(
         "desynpuf_id AS beneficiary_id",
         "year",
-        f"greatest(0, least(110, coalesce(year - year(bene_birth_dt), {TYPICAL_AGE}))) AS age",
+        f"IF({age} BETWEEN 0 AND {OLDEST_AGE}, {age}, {TYPICAL_AGE}) AS age",
         f"{' + '.join(flags.values())} AS burden",
         *(f"{value} AS {flag}" for flag, value in flags.items()),
     )

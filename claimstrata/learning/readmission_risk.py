@@ -30,7 +30,7 @@ RISK_DIGITS = 5
 
 _YEARS_OBSERVED = f"(1 + greatest(0, datediff({ADMITTED}, DATE '2008-01-01')) / 365)"
 FEATURES = {
-    "length of stay": f"greatest(0, least(30, datediff({DISCHARGED}, {ADMITTED})))",
+    "length of stay": f"log1p(greatest(0, datediff({DISCHARGED}, {ADMITTED})))",
     "is itself a readmission": "int(is_readmission)",
     "earlier stays per year": f"ln(1 + (stay_no - 1) / {_YEARS_OBSERVED})",
     "share of readmissions so far": "readmissions_so_far / (stay_no + 2)",

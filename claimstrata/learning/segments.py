@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstrata.learning.features import with_features
@@ -41,16 +41,15 @@ def segment(people: DataFrame) -> DataFrame:
     """
     people = materialize(people)
     combinations = materialize(people.groupBy(*COUNTS).count())
-    if combinations.count() <= SEGMENTS:
-        one_each = F.row_number().over(Window.orderBy(*COUNTS)) - 1
-        segments = F.broadcast(combinations.withColumn("segment_no", one_each))
-        return people.join(segments, list(COUNTS)).select(*people.columns, "segment_no")
+    if combinations.isEmpty():
+        return people.withColumn("segment_no", F.lit(0))
 
     points = with_features(combinations, FEATURES)
 
     def fit(seed: int) -> KMeansModel:
         options = {"weightCol": "count", "predictionCol": "segment_no", "tol": 0.01, "maxIter": 50}
-        return KMeans(k=SEGMENTS, seed=seed, **options).fit(points)
+        # Unlike the block solver, this one copes with fewer distinct points than segments.
+        return KMeans(k=SEGMENTS, seed=seed, solver="row", **options).fit(points)
 
     best = min(side_by_side(people.sparkSession, fit, SEEDS), key=lambda m: m.summary.trainingCost)
     return best.transform(with_features(people, FEATURES)).drop("features")

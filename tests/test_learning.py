@@ -104,7 +104,8 @@ def test_models_cope_with_nothing_to_learn_from(spark, tmp_path):
     forecast = cost_forecast.next_year_cost_model(spark, data_dir)
     assert rows_of(forecast) == [("P1", 0, 0), ("P2", 0, 0)]
     found = segments.beneficiary_segments(spark, data_dir)
-    assert rows_of(found, "beneficiary_id", "segment_no") == [("P1", 1), ("P2", 0), ("P3", 0)]
+    segment = dict(rows_of(found, "beneficiary_id", "segment_no"))
+    assert segment["P1"] != segment["P2"] == segment["P3"]
 
 
 def test_planted_billing_patterns_are_flagged(spark, tmp_path):
@@ -112,14 +113,14 @@ def test_planted_billing_patterns_are_flagged(spark, tmp_path):
     usual = {"patients": 12, "lines": 24, "price": 1, "services": "AAABBC"}
     # Made-up physicians, each unusual in the way that their name says.
     planted = {
-        "volume": {"patients": 200, "lines": 400},
-        "intensity": {"patients": 1},
+        "volume": {"patients": 1},
         "payment": {"price": 4},
         "service_mix": {"services": "XYZ"},
     }
     claims = []
-    for npi in [*planted, *(f"D{number}" for number in range(60))]:
-        habit = usual | planted.get(npi, {})
+    habits = planted | {"merely large": {"patients": 200, "lines": 400}}
+    for npi in [*habits, *(f"D{number}" for number in range(60))]:
+        habit = usual | habits.get(npi, {})
         for _ in range(habit["lines"] + draw.randrange(12)):
             line = {
                 "prf_physn_npi_1": npi,
@@ -136,6 +137,25 @@ def test_planted_billing_patterns_are_flagged(spark, tmp_path):
     assert flagged == [(name, name) for name in sorted(planted)]
 
 
+def test_an_overbiller_with_few_lines_and_few_peers_is_flagged(spark, tmp_path):
+    draw = random.Random(3)
+    # Made-up physicians. The first five see only unknown patients, and the very first overbills.
+    claims = [
+        physician_claim(
+            f"{npi} {line}",
+            patient=f"{'PU'[npi < 5]}{line}",
+            prf_physn_npi_1=str(npi),
+            line_nch_pmt_amt_1=str(draw.randrange(40, 60) * (5 if npi == 0 else 1)),
+        )
+        for npi in range(45)
+        for line in range(8)
+    ]
+    people = [summary(f"P{number}") for number in range(8)]
+    data_dir = write_extracts(tmp_path, beneficiary_2008=people, carrier_claims=claims)
+    scored = billing_anomalies.provider_billing_anomalies(spark, data_dir)
+    assert rows_of(scored.where("is_flagged"), "npi", "peer_count", "line_count") == [("0", 5, 8)]
+
+
 def test_every_physician_of_odd_claims_gets_a_finite_score(spark, tmp_path, as_if_large):
     data_dir = write_extracts(tmp_path, **odd_tables(seed=2))
     scored = billing_anomalies.provider_billing_anomalies(spark, data_dir).toPandas()
