@@ -6,17 +6,19 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimstrata.learning import billing_anomalies, cost_forecast, readmission_risk, segments
 from claimstrata.model import catalog
-from claimstrata.model.access import DerivedModel, StoredModel
+from claimstrata.model.access import DerivedModel
 from claimstrata.model.catalog import Warehouse
 from claimstrata.model.feeds import CLAIM_FEEDS, PRESCRIPTIONS
-from claimstrata.plans import bronze, deliveries, gold, refresh, silver
+from claimstrata.plans import bronze, deliveries, lookup, refresh, silver
 from claimstrata.plans.build import Build, run_warehouse
 from claimstrata.plans.running import table_sizes
+from claimstrata.plans.sql_access import register_tables
 from claimstrata.reports import (
     adherence,
     carrier,
@@ -24,6 +26,7 @@ from claimstrata.reports import (
     estimates,
     history,
     networks,
+    outcomes,
     prevalence,
     providers,
     quality,
@@ -33,8 +36,10 @@ from claimstrata.reports import (
 )
 from claimstrata.session import build_session
 from claimstrata.sources.landing import FILE_TYPES, NAMINGS, LandingFolder, Selection
-from claimstrata.sources.layouts import text_schema
+from claimstrata.sources.layouts import STAGING_LAYOUTS, text_schema
 from claimstrata.streaming.landing import ingest_stream
+from claimstrata.streaming.physician_totals import COUNTED_CLAIMS, TOTALS
+from claimstrata.streaming.readmission_flags import FLAGS
 
 REPORTS = {
     report.__name__: report
@@ -52,6 +57,9 @@ REPORTS = {
         history.beneficiary_history,
         networks.physician_billing_groups,
         networks.provider_flow_rank,
+        outcomes.adherence_outcomes,
+        outcomes.condition_incidence,
+        outcomes.hospital_case_mix,
         prevalence.prevalence_by_gender,
         prevalence.prevalence_by_age_group,
         prevalence.prevalence_gender_gap,
@@ -102,7 +110,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Tell which landed files would be refused, without loading any."""
     folder = LandingFolder(spark, args.landing, args.naming)
-    return folder.check(folder.data_files(args.selection)).drop("blank_header")
+    return folder.check(folder.data_files(args.selection)).drop("location", "blank_header")
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -117,6 +125,11 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return table_sizes(warehouse, catalog.STAGING.values())
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load CSV files of any name into one staging table."""
+    return bronze.load_files(Warehouse(spark, args.warehouse), args.files, args.table, args.mode)
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build silver and gold from staging, or finish a build that stopped."""
     build = Build(Warehouse(spark, args.warehouse), args.build_id)
@@ -131,14 +144,33 @@ def _deliver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     load = deliveries.upsert if args.overwrite_changed else silver.load_feed
     load(warehouse, feed, rows, args.delivery_no)
     deliveries.mark_recovered(warehouse, feed)
-    if feed is PRESCRIPTIONS:
-        refresh.refresh_fills(warehouse, rows)
-    else:
-        stale = gold.with_dependants(catalog.DIM_PROVIDER, catalog.DIM_DIAGNOSIS)
-        gold.rebuild(warehouse, StoredModel(warehouse), stale)
+    refresh.refresh_gold(warehouse)
     return table_sizes(warehouse, [catalog.SILVER[feed], catalog.QUARANTINE[feed], *catalog.GOLD])
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rewrite the partitions that merges and appends have split up. Pause other writers first."""
+    warehouse = Warehouse(spark, args.warehouse)
+    specs = (*catalog.BUILT_TABLES, TOTALS, COUNTED_CLAIMS, FLAGS)
+    written = [spec for spec in specs if warehouse.table(spec).version()]
+    refresh.compact(warehouse, written)
+    return table_sizes(warehouse, written)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a SQL query on the tables silver.*, silver.*_quarantine and gold.*."""
+    register_tables(spark, args.warehouse)
+    return spark.sql(args.query)
+
+
+def _lookup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fetch the claims and fills of a period or of some patients."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.period:
+        return lookup.services_between(warehouse, *args.period)
+    return lookup.services_of(warehouse, args.patients)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a report or model on a warehouse or on a folder of raw extracts."""
     report = REPORTS[args.name]
@@ -171,6 +203,11 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest, landing=True, warehouse=True)
     ingest.add_argument("--watch", metavar="INTERVAL", help="keep watching, such as '1 minute'")
 
+    load = command("load", _load, landing=False, warehouse=True)
+    load.add_argument("table", choices=STAGING_LAYOUTS)
+    load.add_argument("files", nargs="+", help="CSV files with a header line")
+    load.add_argument("--mode", choices=bronze.LOAD_MODES, required=True)
+
     build = command("build", _build, landing=False, warehouse=True)
     build.add_argument("--build-id", help="name of the build; give it again to resume")
     build.add_argument("--extracts", help="read raw Parquet extracts instead of staging")
@@ -181,6 +218,14 @@ def _parser() -> argparse.ArgumentParser:
     deliver.add_argument("--delivery-no", type=int, required=True, help="the first load is 1")
     deliver.add_argument("--overwrite-changed", action="store_true", help="let corrections win")
 
+    command("compact", _compact, landing=False, warehouse=True)
+    command("sql", _sql, landing=False, warehouse=True).add_argument("query")
+
+    find = command("lookup", _lookup, landing=False, warehouse=True)
+    wanted = find.add_mutually_exclusive_group(required=True)
+    wanted.add_argument("--period", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
+    wanted.add_argument("--patients", nargs="+", metavar="ID")
+
     report = command("report", _report, landing=False, warehouse=False)
     report.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
     report.add_argument("--data", required=True, help="a warehouse or a folder of raw extracts")

@@ -20,6 +20,7 @@ from claimstrata.operators.frames import union_all
 from claimstrata.sources.extracts import read_extract
 from claimstrata.sources.location import Location
 from claimstrata.sources.scratch import materialize
+from claimstrata.sources.tables import TableSpec
 
 
 class Model(ABC):
@@ -169,20 +170,29 @@ class DerivedModel(Model):
 
 
 class StoredModel(Model):
-    """Reads the tables of a built warehouse."""
+    """Reads the tables of a built warehouse.
 
-    def __init__(self, warehouse: Warehouse):
+    All gold tables come from one release, whatever is written meanwhile. Silver is current, or with
+    ``as_released`` as it was at that release.
+    """
+
+    def __init__(self, warehouse: Warehouse, as_released: bool = False):
         self._warehouse = warehouse
+        pinned = catalog.BUILT_TABLES if as_released else catalog.GOLD
+        self._versions = {spec: at for spec, at in warehouse.released().items() if spec in pinned}
+
+    def _read(self, spec: TableSpec) -> DataFrame:
+        return self._warehouse.table(spec).read(self._versions.get(spec))
 
     def staging(self, name: str) -> DataFrame:
         return self._warehouse.staging(name).content()
 
     def silver(self, feed: Feed, columns: Sequence[str] = ()) -> DataFrame:
-        table = self._warehouse.silver(feed)
-        return table.read().selectExpr(*(columns or table.spec.columns))
+        spec = catalog.SILVER[feed]
+        return self._read(spec).selectExpr(*(columns or spec.columns))
 
     def quarantine(self, feed: Feed, columns: Sequence[str]) -> DataFrame:
-        held = self._warehouse.quarantine(feed).read().where("_recovered_at IS NULL")
+        held = self._read(catalog.QUARANTINE[feed]).where("_recovered_at IS NULL")
         return held.select(*columns, cleaning.REASON)
 
     def patient_census(self, *feeds: Feed) -> DataFrame:
@@ -196,37 +206,37 @@ class StoredModel(Model):
         return star.fills(self.silver)
 
     def beneficiaries(self) -> DataFrame:
-        return self._warehouse.table(catalog.DIM_BENEFICIARY).read()
+        return self._read(catalog.DIM_BENEFICIARY)
 
     def providers(self) -> DataFrame:
-        dimension = self._warehouse.table(catalog.DIM_PROVIDER).read()
+        dimension = self._read(catalog.DIM_PROVIDER)
         return dimension.select("provider_id", "provider_type")
 
     def diagnoses(self) -> DataFrame:
-        return self._warehouse.table(catalog.DIM_DIAGNOSIS).read()
+        return self._read(catalog.DIM_DIAGNOSIS)
 
     def claims(self, columns: Sequence[str] = (), reused: bool = False) -> DataFrame:
         wanted = dict.fromkeys([*star.CLAIM_KEY, "beneficiary_id", *columns])
         return self.attributed_claims().select(*wanted)
 
     def attributed_claims(self, columns: Sequence[str] = ()) -> DataFrame:
-        return self._warehouse.table(catalog.FCT_CLAIMS).read()
+        return self._read(catalog.FCT_CLAIMS)
 
     def fills(self) -> DataFrame:
-        return self._warehouse.table(catalog.FCT_PRESCRIPTION_EVENTS).read()
+        return self._read(catalog.FCT_PRESCRIPTION_EVENTS)
 
     def beneficiary_years(self) -> DataFrame:
-        return self._warehouse.table(catalog.AGG_BENEFICIARY_YEAR).read()
+        return self._read(catalog.AGG_BENEFICIARY_YEAR)
 
     def provider_years(self) -> DataFrame:
-        return self._warehouse.table(catalog.AGG_PROVIDER_YEAR).read()
+        return self._read(catalog.AGG_PROVIDER_YEAR)
 
     def adherence(self) -> DataFrame:
-        return self._warehouse.table(catalog.AGG_MEDICATION_ADHERENCE).read()
+        return self._read(catalog.AGG_MEDICATION_ADHERENCE)
 
 
-def open_model(spark: SparkSession, data_dir: str) -> Model:
+def open_model(spark: SparkSession, data_dir: str, as_released: bool = False) -> Model:
     """The claims in ``data_dir``, which is either a warehouse or a folder of raw extracts."""
     if any((Location(spark, data_dir) / layer).exists() for layer in ("staging", "silver")):
-        return StoredModel(Warehouse(spark, data_dir))
+        return StoredModel(Warehouse(spark, data_dir), as_released)
     return DerivedModel(spark, data_dir)

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 
 from claimstrata.functions.measures import AMOUNT_TYPE, TOTAL_TYPE
 from claimstrata.model.cleaning import FINGERPRINT, REASON, ROW_HASH, SOURCE
-from claimstrata.model.feeds import FEEDS, Feed
-from claimstrata.model.star import CLAIM_KEY
+from claimstrata.model.feeds import FEEDS, SERVICE_DATES, Feed
+from claimstrata.model.star import CALENDAR_YEARS, CLAIM_KEY
 from claimstrata.sources.layouts import STAGING_LAYOUTS
 from claimstrata.sources.location import Location
 from claimstrata.sources.scratch import ScratchFolder
-from claimstrata.sources.tables import Table, TableSpec
+from claimstrata.sources.tables import Partitioning, Table, TableSpec
 
 ENCOUNTER_ID = "encounter_id"
+SERVICE_YEAR = "service_year"
 
 
 def of_type(sql_type: str, names: str) -> dict[str, str]:
@@ -21,6 +25,20 @@ def of_type(sql_type: str, names: str) -> dict[str, str]:
     return dict.fromkeys(names.split(), sql_type)
 
 
+def _by_year(year: str, sort_by: str, spec: TableSpec) -> TableSpec:
+    """Lay a table out in a folder per calendar year, with each file sorted by one column.
+
+    All other years share the null partition, so junk dates cannot multiply the files.
+    """
+    in_calendar = f"{year} BETWEEN {CALENDAR_YEARS[0]} AND {CALENDAR_YEARS[-1]}"
+    return replace(
+        spec,
+        extra_columns={**spec.extra_columns, SERVICE_YEAR: "smallint"},
+        partition_by=Partitioning(SERVICE_YEAR, f"IF({in_calendar}, {year}, NULL)"),
+        sort_by=(sort_by,),
+    )
+
+
 STAGING = {
     name: TableSpec("staging", name, dict.fromkeys(layout, "string"), {"_source_path": "string"})
     for name, layout in STAGING_LAYOUTS.items()
@@ -46,6 +64,7 @@ SILVER = {
     )
     for feed in FEEDS
 }
+SILVER |= {f: _by_year(f"year({day})", "desynpuf_id", SILVER[f]) for f, day in SERVICE_DATES.items()}
 
 QUARANTINE = {
     feed: TableSpec(
@@ -128,9 +147,8 @@ FCT_CLAIMS = TableSpec(
         **of_type(AMOUNT_TYPE, "total_charge_amount total_allowed_amount total_payment_amount"),
         "beneficiary_responsibility": TOTAL_TYPE,
     },
-    {**of_type("string", "provider_type billing_provider_id"), "service_year": "smallint"},
+    of_type("string", "provider_type billing_provider_id"),
     stamps=("loaded_at",),
-    partition_by=("service_year",),
     key=CLAIM_KEY,
     surrogate="claim_key",
     required=("beneficiary_key",),
@@ -153,9 +171,7 @@ FCT_PRESCRIPTION_EVENTS = TableSpec(
         "days_supply": "smallint",
         **of_type(AMOUNT_TYPE, "total_cost_amount patient_cost_amount"),
     },
-    {"service_year": "smallint"},
     stamps=("loaded_at",),
-    partition_by=("service_year",),
     key=("pde_id",),
     surrogate="pde_key",
     required=("beneficiary_key", "ndc"),
@@ -224,10 +240,17 @@ AGG_MEDICATION_ADHERENCE = TableSpec(
     references={"beneficiary_key": DIM_BENEFICIARY},
 )
 
+FCT_CLAIMS = _by_year("year(service_date)", "beneficiary_id", FCT_CLAIMS)
+FCT_PRESCRIPTION_EVENTS = _by_year("year(service_date)", "beneficiary_id", FCT_PRESCRIPTION_EVENTS)
+AGG_BENEFICIARY_YEAR = _by_year("year", "beneficiary_id", AGG_BENEFICIARY_YEAR)
+AGG_PROVIDER_YEAR = _by_year("year", "provider_id", AGG_PROVIDER_YEAR)
+AGG_MEDICATION_ADHERENCE = _by_year("year", "beneficiary_id", AGG_MEDICATION_ADHERENCE)
+
 DIMENSIONS = (DIM_TIME, DIM_BENEFICIARY, DIM_PROVIDER, DIM_DIAGNOSIS)
 FACTS = (FCT_CLAIMS, FCT_PRESCRIPTION_EVENTS)
 AGGREGATES = (AGG_BENEFICIARY_YEAR, AGG_PROVIDER_YEAR, AGG_MEDICATION_ADHERENCE)
 GOLD = (*DIMENSIONS, *FACTS, *AGGREGATES)
+BUILT_TABLES = (*SILVER.values(), *QUARANTINE.values(), *GOLD)
 
 
 class Warehouse:
@@ -256,3 +279,35 @@ class Warehouse:
     def quarantine(self, feed: Feed) -> Table:
         """The rejected rows of a feed."""
         return self.table(QUARANTINE[feed])
+
+    def release(self) -> None:
+        """Show readers the gold tables as they are now, all in one step.
+
+        A release names the version of every built table, so it also tells which silver rows gold
+        was made from.
+        """
+        versions = {spec.full_name: self.table(spec).version() for spec in BUILT_TABLES}
+        (self._releases / str(self._last_release() + 1)).publish_text(json.dumps(versions))
+
+    def released(self) -> dict[TableSpec, int]:
+        """The version of every built table in the last release; 0, which is empty, before any."""
+        last = self._last_release()
+        versions = json.loads((self._releases / str(last)).read_text()) if last else {}
+        return {spec: versions.get(spec.full_name, 0) for spec in BUILT_TABLES}
+
+    def unused_paths(self) -> list[str]:
+        """The folders that no reader and no refresh needs any more, for a retention job to clear."""
+        needed = [self.table(spec).snapshot().sources for spec in GOLD]
+        needed.append({spec.full_name: version for spec, version in self.released().items()})
+        return [
+            path
+            for spec in (*STAGING.values(), *BUILT_TABLES)
+            for path in self.table(spec).unused_paths(own.get(spec.full_name, 0) for own in needed)
+        ]
+
+    @property
+    def _releases(self) -> Location:
+        return self.root / "control" / "releases"
+
+    def _last_release(self) -> int:
+        return max(map(int, filter(str.isdigit, self._releases.names())), default=0)

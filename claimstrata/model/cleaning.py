@@ -1,4 +1,4 @@
-"""From raw rows to silver: deduplicate, type and judge, in one shuffle.
+"""From raw rows to silver: deduplicate, type and judge.
 
 Rows without a complete key are rejected, all of them. Among the others, one survivor stands for
 each key: the least row, comparing raw columns left to right with nulls last. The survivor alone
@@ -11,9 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimstrata.functions.hashing import fingerprint, row_hash
 from claimstrata.model.feeds import Feed
+from claimstrata.operators.bloom import KeyFilter
 from claimstrata.operators.dedup import least_per_key
 from claimstrata.sources.layouts import columns_of
 
@@ -26,6 +28,9 @@ NULL_KEY = "null key"
 IS_VALID = f"{REASON} IS NULL"
 IS_REJECTED = f"{REASON} IS NOT NULL"
 
+# A second scan pays off where copies are compared on this many more columns than are wanted.
+WIDE_MARGIN = 50
+
 
 def has_key(feed: Feed) -> str:
     """The condition that a raw row has every identifying value."""
@@ -65,16 +70,18 @@ def deciding_columns(feed: Feed, columns: Sequence[str] = ()) -> list[str]:
     return names[: max(index for index, name in enumerate(names) if name in used) + 1]
 
 
+def _keyed(feed: Feed, staged: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The deciding columns of the rows that have a key, and that key typed as ``_key_<name>``."""
+    key = (f"{feed.typed(name)} AS _key_{name}" for name in feed.key)
+    return staged.where(has_key(feed)).selectExpr(*deciding_columns(feed, columns), *key)
+
+
 def survivors(feed: Feed, staged: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """The raw row that stands for each key. A feed without a key keeps every row."""
     if not feed.key:
         return staged
-    deciding = deciding_columns(feed, columns)
-    key = {f"_key_{name}": feed.typed(name) for name in feed.key}
-    keyed = staged.where(has_key(feed)).selectExpr(
-        *deciding, *(f"{value} AS {name}" for name, value in key.items())
-    )
-    return least_per_key(keyed, list(key), deciding)
+    key = [f"_key_{name}" for name in feed.key]
+    return least_per_key(_keyed(feed, staged, columns), key, deciding_columns(feed, columns))
 
 
 def with_verdict(
@@ -116,12 +123,36 @@ def judge(feed: Feed, staged: DataFrame, columns: Sequence[str] = ()) -> DataFra
 
 def clean(feed: Feed, staged: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """The rows bound for silver, with the given columns (default: all, and the row hash)."""
-    judged = with_verdict(
-        feed, survivors(feed, staged, columns), columns or [*feed.columns, ROW_HASH]
-    )
+    if feed.key and columns and len(deciding_columns(feed, columns)) > len(columns) + WIDE_MARGIN:
+        judged = _judged_narrowly(feed, staged, columns)
+    else:
+        wanted = columns or [*feed.columns, ROW_HASH]
+        judged = with_verdict(feed, survivors(feed, staged, columns), wanted)
     return judged.where(IS_VALID).drop(REASON)
 
 
+def _judged_narrowly(feed: Feed, staged: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each key's survivor with a few columns and its verdict, without shuffling all wide rows.
+
+    Where all copies of a key agree on those, it does not matter which one survives. Only the other
+    keys are read again and compared in full. A Bloom filter decides which way a key goes, so the few
+    that it takes for disputed are settled rightly too.
+    """
+    keyed, key = _keyed(feed, staged, columns), [f"_key_{name}" for name in feed.key]
+    outcome = F.struct(*(name for name in columns if name not in feed.key), REASON)
+    outcomes = (
+        with_verdict(feed, keyed, columns, kept=key)
+        .groupBy(*key)
+        .agg(F.min(outcome).alias("least"), F.max(outcome).alias("greatest"))
+    )
+    disputed = KeyFilter(outcomes.where("least IS DISTINCT FROM greatest").select(*key))
+    agreed = disputed.others(outcomes.where("least <=> greatest")).selectExpr(
+        *(f"_key_{n} AS {n}" if n in feed.key else f"least.{n}" for n in (*columns, REASON))
+    )
+    compared = least_per_key(disputed.passing(keyed), key, deciding_columns(feed, columns))
+    return agreed.union(with_verdict(feed, compared, columns))
+
+
 def failing(feed: Feed, staged: DataFrame) -> DataFrame:
     """The raw rows that break a rule, whether or not they stand for their key."""
     return staged.where(f"{_rejection_reason(feed)} IS NOT NULL")

@@ -198,3 +198,4 @@ ENCOUNTERS = Feed(
 
 FEEDS = (BENEFICIARY, INPATIENT, OUTPATIENT, CARRIER, PRESCRIPTIONS, ENCOUNTERS)
 CLAIM_FEEDS = {"inpatient": INPATIENT, "outpatient": OUTPATIENT, "carrier": CARRIER}
+SERVICE_DATES = {**dict.fromkeys(CLAIM_FEEDS.values(), "clm_from_dt"), PRESCRIPTIONS: "srvc_dt"}

@@ -140,7 +140,15 @@ def beneficiaries(silver: SilverReader) -> DataFrame:
 
 def claims(silver: SilverReader, columns: Sequence[str] = ()) -> DataFrame:
     """All silver claims in one shape: their key, their patient and the given columns."""
-    wanted = {*CLAIM_KEY, "beneficiary_id", *columns}
+    return _in_fact_shape(silver, {*CLAIM_KEY, "beneficiary_id", *columns})
+
+
+def claim_keys(silver: SilverReader) -> DataFrame:
+    """The key that each silver claim has as a fact."""
+    return _in_fact_shape(silver, set(CLAIM_KEY))
+
+
+def _in_fact_shape(silver: SilverReader, wanted: set[str]) -> DataFrame:
     parts = []
     for claim_type, sources in CLAIM_SOURCES.items():
         chosen = {name: source for name, source in sources.items() if name in wanted}

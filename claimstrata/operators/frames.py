@@ -56,3 +56,15 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     rest = F.expr(f"sequence(_from, least({times}, _from + {REPEATS_PER_CHUNK - 1}))")
     spread = chunks.repartition(F.xxhash64(*chunks.columns))
     return spread.withColumn("_from", F.explode(rest)).drop("_from")
+
+
+def differences(
+    old: DataFrame, new: DataFrame, key: Sequence[str], compared: Sequence[str]
+) -> DataFrame:
+    """The keys that one side lacks or whose ``compared`` columns differ, with both whole rows.
+
+    Those are the structs ``old`` and ``new``, null on the side that lacks the key.
+    """
+    old, new = old.selectExpr(*key, "struct(*) AS old"), new.selectExpr(*key, "struct(*) AS new")
+    equal = ", ".join(f"old.{name} <=> new.{name}" for name in (*key, *compared))
+    return old.join(new, list(key), "full").where(f"array_contains(array({equal}), false)")

@@ -54,6 +54,14 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     return ranged.withColumn(name, F.expr(number)).drop("_range", "_position")
 
 
+def continue_numbering(
+    new_rows: DataFrame, numbered: DataFrame, order: Order, name: str
+) -> DataFrame:
+    """Give ``new_rows`` the numbers that follow the greatest one in ``numbered``."""
+    highest = numbered.agg(F.max(name)).first()[0] or 0
+    return number_rows(new_rows, order, name, start=highest + 1)
+
+
 def with_neighbours(
     rows: DataFrame, group: Sequence[str], order: Order, carried: Sequence[str]
 ) -> DataFrame:

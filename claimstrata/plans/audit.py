@@ -22,4 +22,4 @@ def audit(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> Findings:
             for column, dimension in spec.references.items()
         },
     )
-    return findings.enforce(f"{spec.layer}.{spec.name}")
+    return findings.enforce(spec.full_name)

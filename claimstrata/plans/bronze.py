@@ -1,14 +1,15 @@
 """Load landed CSV files into the eight all-text staging tables.
 
 The functions that take ``(spark, data_dir)`` work on the archived delivery ``landing_lines`` of an
-extract folder; :func:`reload_staging` and :func:`ingest` take any landing folder.
+extract folder; :func:`reload_staging` and :func:`ingest` take any landing folder, and
+:func:`load_files` any files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstrata.functions.measures import or_zero
@@ -19,10 +20,22 @@ from claimstrata.operators.profiles import profile_columns
 from claimstrata.plans.running import log, side_by_side
 from claimstrata.sources import line_archive
 from claimstrata.sources.extracts import read_extract
-from claimstrata.sources.landing import LandingFolder, Selection, check_lines, file_half, sample_no
+from claimstrata.sources.landing import (
+    CsvFiles,
+    LandingFolder,
+    Selection,
+    check_lines,
+    file_half,
+    no_records,
+    sample_no,
+)
 from claimstrata.sources.layouts import STAGING_LAYOUTS
+from claimstrata.sources.location import Location
+from claimstrata.sources.scratch import scratch_scope
 from claimstrata.sources.tables import TableSpec
 
+LOAD_MODES = ("replace", "append")
+
 LOADED_FILES = TableSpec(
     "control", "loaded_files", {"path": "string", "table_name": "string", "loaded_in_run": "int"}
 )
@@ -35,25 +48,20 @@ ROLLOUT = (
 )
 
 
-def _accepted(folder: LandingFolder, candidates: DataFrame) -> list[Row]:
-    """The verdicts, one small row per file, of the candidates that may be loaded."""
-    verdicts = folder.check(candidates).collect()
-    for file in verdicts:
-        if file.status == "refused":
-            log.warning("refused %s: %d malformed records", file.path, file.malformed_count)
-    return [file for file in verdicts if file.status == "ok"]
-
+def _checked(source: CsvFiles, candidates: DataFrame) -> DataFrame:
+    """The verdicts on some files, with a warning if any is refused."""
+    verdicts = source.check(candidates)
+    count, first = verdicts.where("status = 'refused'").agg(F.count("*"), F.min("path")).first()
+    if count:
+        log.warning("refused %d malformed or empty files, such as %s", count, first)
+    return verdicts
 
-def _records(folder: LandingFolder, name: str, files: Sequence[Row]) -> DataFrame:
-    return folder.read(name, [file for file in files if file.table_name == name])
 
-
-def _announce(warehouse: Warehouse, files: Sequence[Row]) -> str:
+def _announce(warehouse: Warehouse, verdicts: DataFrame) -> str:
     """List the files that a new run is about to load, and return the label for its writes."""
     manifest = warehouse.table(LOADED_FILES)
     run_no = len(manifest.commits()) + 1
-    entries = [(file.path, file.table_name, run_no) for file in files]
-    manifest.append(small_frame(warehouse.spark, entries, LOADED_FILES.ddl).hint("rebalance"))
+    manifest.append(verdicts.where("status = 'ok'").withColumn("loaded_in_run", F.lit(run_no)))
     return f"ingest-{run_no}"
 
 
@@ -82,31 +90,88 @@ def reload_staging(
     warehouse: Warehouse, folder: LandingFolder, selection: Selection = Selection()
 ) -> None:
     """Replace each selected staging table with the records of all its well-formed files."""
-    accepted = _accepted(folder, folder.data_files(selection))
-    label = _announce(warehouse, accepted)
+    with scratch_scope():
+        verdicts = _checked(folder, folder.data_files(selection))
+        records, label = folder.read(verdicts), _announce(warehouse, verdicts)
 
-    def replace(name: str) -> None:
-        warehouse.staging(name).replace(_records(folder, name, accepted), label)
+        def replace(name: str) -> None:
+            warehouse.staging(name).replace(records.get(name, no_records(folder.spark, name)), label)
 
-    side_by_side(warehouse.spark, replace, selection.tables)
+        side_by_side(warehouse.spark, replace, selection.tables)
 
 
 def ingest(warehouse: Warehouse, folder: LandingFolder, files: DataFrame) -> None:
     """Append those of ``files`` that no earlier run loaded. Refused files stay open for later."""
-    accepted = _accepted(folder, files.join(loaded_files(warehouse), "path", "anti"))
-    label = _announce(warehouse, accepted)
+    tables = {name: warehouse.staging(name).create() for name in STAGING_LAYOUTS}
+    with scratch_scope():
+        verdicts = _checked(folder, files.join(loaded_files(warehouse), "path", "anti"))
+        records, label = folder.read(verdicts), _announce(warehouse, verdicts)
+        side_by_side(warehouse.spark, lambda name: tables[name].append(records[name], label), records)
+
+
+def load_files(
+    warehouse: Warehouse,
+    files: Sequence[str] | DataFrame,
+    table_name: str,
+    mode: str,
+    source: CsvFiles | None = None,
+) -> DataFrame:
+    """Replace a staging table with CSV files of any name, or append them; return their verdicts.
+
+    ``files`` are paths, or rows of ``path`` and ``location`` as the ``source`` lists them. A refused
+    file adds no rows and stops no other.
+    """
+    if table_name not in STAGING_LAYOUTS:
+        raise ValueError(f"the table must be one of {list(STAGING_LAYOUTS)}, not {table_name!r}")
+    if mode not in LOAD_MODES:
+        raise ValueError(f"the mode must be one of {LOAD_MODES}, not {mode!r}")
+    spark, table = warehouse.spark, warehouse.staging(table_name)
+    if not isinstance(files, DataFrame):
+        paths = {Location(spark, path).qualified_path(): path for path in files}
+        files = small_frame(spark, list(paths.items()), "location string, path string")
+    source = source or CsvFiles(spark)
+    named = files.select("path", "location", F.lit(table_name).alias("table_name"))
+    verdicts = _checked(source, named)
+    write = table.replace if mode == "replace" else table.append
+    write(source.read(verdicts).get(table_name, no_records(spark, table_name)))
+    return verdicts.selectExpr(
+        "path",
+        "table_name",
+        f"'{mode}' AS load_mode",
+        "IF(status = 'ok', 'loaded', status) AS status",
+        "record_count",
+        "malformed_count",
+    )
 
-    def append(name: str) -> None:
-        table = warehouse.staging(name).create()
-        if any(file.table_name == name for file in accepted):
-            table.append(_records(folder, name, accepted), label)
 
-    side_by_side(warehouse.spark, append, list(STAGING_LAYOUTS))
+def restored_delivery(
+    spark: SparkSession, data_dir: str, selection: Selection = Selection()
+) -> LandingFolder:
+    """A landing folder with the selected files of the archived delivery."""
+    return line_archive.restore(read_extract(spark, data_dir, "landing_lines"), selection)
 
 
-def restored_delivery(spark: SparkSession, data_dir: str) -> LandingFolder:
-    """A landing folder with the files of the archived delivery."""
-    return line_archive.restore(read_extract(spark, data_dir, "landing_lines"))
+def staged_files(warehouse: Warehouse) -> DataFrame:
+    """The ``staged_rows``, ``null_count`` and ``char_count`` of each ``path`` in each table."""
+
+    def measured(name: str) -> DataFrame:
+        layout, rows = STAGING_LAYOUTS[name], warehouse.staging(name).read()
+        return rows.selectExpr(
+            f"'{name}' AS table_name",
+            "_source_path AS path",
+            f"{len(layout)} - size(array_compact(array({', '.join(layout)}))) AS nulls",
+            f"length(concat_ws('', {', '.join(layout)})) AS chars",
+        )
+
+    return (
+        union_all(map(measured, STAGING_LAYOUTS))
+        .groupBy("path", "table_name")
+        .agg(
+            F.count("*").alias("staged_rows"),
+            F.sum("nulls").alias("null_count"),
+            F.sum("chars").alias("char_count"),
+        )
+    )
 
 
 def landing_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +182,8 @@ def landing_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Reload all staging tables, and profile the rows, nulls and characters of every column."""
     warehouse = Warehouse(spark, warehouse_dir)
-    reload_staging(warehouse, restored_delivery(spark, data_dir))
+    with scratch_scope():
+        reload_staging(warehouse, restored_delivery(spark, data_dir))
     return profile_columns(
         {name: warehouse.staging(name).content() for name in STAGING_LAYOUTS},
         {"row_count": "1", "null_count": "int(value IS NULL)", "char_count": "length(value)"},
@@ -128,7 +194,8 @@ def _reloaded(
     file_type: str, spark: SparkSession, data_dir: str, warehouse_dir: str | None
 ) -> DataFrame:
     warehouse, selection = Warehouse(spark, warehouse_dir), Selection.of("all", [file_type])
-    reload_staging(warehouse, restored_delivery(spark, data_dir), selection)
+    with scratch_scope():
+        reload_staging(warehouse, restored_delivery(spark, data_dir, selection), selection)
     table = warehouse.staging(*selection.tables)
     return table.read().selectExpr("_source_path AS source_path", *table.spec.columns)
 
@@ -158,18 +225,41 @@ def landing_select_and_resume(
     runs: Sequence[Selection] = ROLLOUT,
 ) -> DataFrame:
     """Ingest a delivery in several runs, and list each file with its run and its staged rows."""
-    warehouse, folder = Warehouse(spark, warehouse_dir), restored_delivery(spark, data_dir)
-    for selection in runs:
-        ingest(warehouse, folder, folder.data_files(selection))
-    staged = (warehouse.staging(name).read() for name in STAGING_LAYOUTS)
-    origins = union_all(rows.selectExpr("_source_path AS path") for rows in staged)
+    warehouse = Warehouse(spark, warehouse_dir)
+    with scratch_scope():
+        folder = restored_delivery(spark, data_dir)
+        for selection in runs:
+            ingest(warehouse, folder, folder.data_files(selection))
     return (
         loaded_files(warehouse)
-        .join(origins.groupBy("path").count(), "path", "left")
-        .select(*LOADED_FILES.columns, or_zero("count").alias("staged_rows"))
+        .join(staged_files(warehouse), ["path", "table_name"], "left")
+        .select(*LOADED_FILES.columns, or_zero("staged_rows").alias("staged_rows"))
     )
 
 
+def bronze_load_named_files(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Name every file and its table to :func:`load_files`, twice over, and measure what is staged.
+
+    Each table is replaced, and the second halves of the physician claims are then appended.
+    """
+    warehouse, is_second_half = Warehouse(spark, warehouse_dir), file_half("path") == "b"
+    folder = restored_delivery(spark, data_dir)
+
+    def load(name: str) -> DataFrame:
+        files = folder.data_files(Selection(tables=(name,)))
+        loads = {"replace": files.where(~is_second_half)}
+        if name == "carrier_claims":
+            loads["append"] = files.where(is_second_half)
+        return union_all(load_files(warehouse, loads[mode], name, mode, folder) for mode in loads)
+
+    side_by_side(spark, load, STAGING_LAYOUTS)
+    outcomes = union_all(side_by_side(spark, load, STAGING_LAYOUTS))
+    listed = outcomes.drop("record_count", "malformed_count")
+    return listed.join(staged_files(warehouse), ["path", "table_name"], "left").fillna(0)
+
+
 def bronze_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each staging table."""
     model = open_model(spark, data_dir)

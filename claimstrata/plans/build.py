@@ -4,21 +4,21 @@ from __future__ import annotations
 
 import re
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimstrata.model import catalog
 from claimstrata.model.access import StoredModel
-from claimstrata.model.catalog import Warehouse
+from claimstrata.model.catalog import BUILT_TABLES, Warehouse
 from claimstrata.model.feeds import FEEDS, StagingReader
 from claimstrata.operators.frames import small_frame
 from claimstrata.plans import bronze, gold, silver
-from claimstrata.plans.running import in_layer_order, log, table_sizes
+from claimstrata.plans.running import in_layer_order, log, side_by_side, table_sizes
 from claimstrata.sources.landing import LandingFolder, Selection
+from claimstrata.sources.scratch import scratch_scope
 from claimstrata.sources.tables import TableSpec
 
-BUILT_TABLES = (*catalog.SILVER.values(), *catalog.QUARANTINE.values(), *catalog.GOLD)
-
 
 class Build:
     """One build of silver and gold, which may take several runs to finish.
@@ -40,7 +40,7 @@ class Build:
         return min((int(run) for build, _, run in labels if build == self.build_id), default=None)
 
     def run(self, read_staging: StagingReader | None = None) -> None:
-        """Complete the missing tables from staging (default: the warehouse's own)."""
+        """Complete the missing tables from staging (default: what is new in the warehouse's own)."""
         runs = self.warehouse.root / "control" / "builds" / self.build_id
         run_no = len(runs.names()) + 1
         (runs / f"run-{run_no}").write_text("")
@@ -48,10 +48,13 @@ class Build:
 
         missing = {spec for spec in BUILT_TABLES if self.completed_in_run(spec) is None}
         log.info("build %s, run %d: %d tables to write", self.build_id, run_no, len(missing))
-        stored = StoredModel(self.warehouse)
         feeds = [f for f in FEEDS if missing & {catalog.SILVER[f], catalog.QUARANTINE[f]}]
-        silver.load_layer(self.warehouse, read_staging or stored.staging, feeds, label)
-        gold.rebuild(self.warehouse, stored, missing, label)
+        if read_staging:
+            silver.load_layer(self.warehouse, read_staging, feeds, label)
+        else:
+            load = partial(silver.load_new_staging, self.warehouse, label=label)
+            side_by_side(self.warehouse.spark, load, feeds)
+        gold.rebuild(self.warehouse, StoredModel(self.warehouse), missing, label)
 
     def status(self) -> DataFrame:
         """Each completed table with the run that completed it and its ``row_count``."""
@@ -83,4 +86,6 @@ def warehouse_full_run(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """:func:`run_warehouse` on the files of the archived delivery in ``data_dir``."""
-    return run_warehouse(Warehouse(spark, warehouse_dir), bronze.restored_delivery(spark, data_dir))
+    warehouse = Warehouse(spark, warehouse_dir)
+    with scratch_scope():
+        return run_warehouse(warehouse, bronze.restored_delivery(spark, data_dir))

@@ -14,7 +14,7 @@ from claimstrata.model.access import open_model
 from claimstrata.model.catalog import Warehouse
 from claimstrata.model.cleaning import IS_REJECTED, IS_VALID, NULL_KEY, REASON, ROW_HASH
 from claimstrata.model.feeds import INPATIENT, PRESCRIPTIONS, Feed
-from claimstrata.plans.silver import add_to_quarantine, from_delivery, load_feed
+from claimstrata.plans.silver import add_to_quarantine, from_delivery, load_feed, stored_among
 from claimstrata.sources.extracts import read_extract
 from claimstrata.sources.scratch import materialize, scratch_scope
 
@@ -27,9 +27,8 @@ def upsert(warehouse: Warehouse, feed: Feed, staged: DataFrame, delivery_no: int
     if not feed.key:
         raise ValueError(f"{feed.name} has no key to merge on")
     silver = warehouse.silver(feed).create()
-    stored = silver.read().selectExpr(
-        *feed.key, f"struct({ROW_HASH}, _first_delivery, _delivery) AS stored"
-    )
+    whereabouts = F.struct(ROW_HASH, "_first_delivery", "_delivery", *silver.spec.partition_columns)
+    stored = stored_among(feed, silver, staged).select(*feed.key, whereabouts.alias("stored"))
     with scratch_scope():
         judged = from_delivery(materialize(cleaning.judge(feed, staged)), delivery_no)
         changes = materialize(
@@ -39,7 +38,8 @@ def upsert(warehouse: Warehouse, feed: Feed, staged: DataFrame, delivery_no: int
             .where("stored IS NULL OR stored._delivery <= _delivery")
             .withColumn("_first_delivery", F.coalesce("stored._first_delivery", "_delivery"))
         )
-        silver.merge(changes, removing=changes.where("stored IS NOT NULL"))
+        if not changes.isEmpty():
+            silver.merge(changes, changes.where("stored IS NOT NULL").select(*feed.key, "stored.*"))
         add_to_quarantine(warehouse, feed, judged)
 
 

@@ -1,8 +1,8 @@
 """Rebuild the star schema: dimensions, then facts, then aggregates.
 
-Every table is written, audited against its constraints and only then published. Surrogate keys
-number the rows in the order of their natural key, so a rebuild from the same silver rows gives
-the same keys.
+Every table is written and audited against its constraints, and readers see the new tables only when
+all of them are released together. A dimension row keeps its surrogate key from one build to the
+next. A fact takes its key from its place in the write, so facts are never sorted as a whole.
 
 The functions that take ``(spark, data_dir, warehouse_dir)`` build one table, with the dimensions
 that it rests on, and return what was written.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from claimstrata.functions.measures import total, year_of
 from claimstrata.model import catalog, feeds, rollups, star
-from claimstrata.model.access import Model, open_model
+from claimstrata.model.access import Model, StoredModel, open_model
 from claimstrata.model.catalog import (
     AGG_BENEFICIARY_YEAR,
     AGG_MEDICATION_ADHERENCE,
@@ -33,11 +33,11 @@ from claimstrata.model.catalog import (
 )
 from claimstrata.operators.constraints import Findings
 from claimstrata.operators.frames import row_counts, small_frame
-from claimstrata.operators.ordering import number_rows
+from claimstrata.operators.ordering import continue_numbering
 from claimstrata.plans.audit import audit
 from claimstrata.plans.running import file_report, side_by_side
-from claimstrata.sources.scratch import scratch_scope
-from claimstrata.sources.tables import TableSpec
+from claimstrata.sources.scratch import materialize, scratch_scope
+from claimstrata.sources.tables import Table, TableSpec
 
 # The gold tables whose rows or keys go into each fact and aggregate.
 RESTS_ON = {
@@ -48,6 +48,20 @@ RESTS_ON = {
     AGG_MEDICATION_ADHERENCE: {DIM_BENEFICIARY, FCT_PRESCRIPTION_EVENTS},
 }
 
+# The feeds whose silver rows go into each dimension and fact.
+MADE_FROM = {
+    DIM_BENEFICIARY: (feeds.BENEFICIARY,),
+    **dict.fromkeys((DIM_PROVIDER, DIM_DIAGNOSIS, FCT_CLAIMS), tuple(feeds.CLAIM_FEEDS.values())),
+    FCT_PRESCRIPTION_EVENTS: (feeds.PRESCRIPTIONS,),
+}
+
+# How each aggregate is summed from the facts that it rests on, claims before fills.
+ROLLUPS = {
+    AGG_BENEFICIARY_YEAR: rollups.beneficiary_years,
+    AGG_PROVIDER_YEAR: rollups.provider_years,
+    AGG_MEDICATION_ADHERENCE: rollups.adherence,
+}
+
 # The claim columns behind each table that is made from claims.
 CLAIM_INPUT = {
     DIM_PROVIDER: star.PROVIDER_COLUMNS,
@@ -67,6 +81,18 @@ def with_dependants(*changed: TableSpec) -> list[TableSpec]:
     return [spec for spec in catalog.GOLD if spec in stale]
 
 
+def sources(warehouse: Warehouse, spec: TableSpec) -> dict[str, int]:
+    """The current versions of the silver and gold tables that a gold table is made from."""
+    inputs = [*(catalog.SILVER[feed] for feed in MADE_FROM.get(spec, ())), *RESTS_ON.get(spec, ())]
+    return {table.full_name: warehouse.table(table).version() for table in inputs}
+
+
+def stale_tables(warehouse: Warehouse) -> list[TableSpec]:
+    """The gold tables that a write since their last one has made stale, in build order."""
+    seen = {spec: warehouse.table(spec).snapshot().sources for spec in catalog.GOLD}
+    return with_dependants(*(spec for spec in seen if seen[spec] != sources(warehouse, spec)))
+
+
 class GoldRows:
     """The rows due in gold, from the silver rows of a model and the gold tables written so far.
 
@@ -97,9 +123,9 @@ class GoldRows:
         codes = star.diagnoses(self._claims)
         return codes.selectExpr("*", "string(NULL) AS description", "string(NULL) AS category")
 
-    def fct_claims(self) -> DataFrame:
-        """The claims of known patients, linked to all three written dimensions."""
-        return self._on_calendar(self._attributed_claims()).selectExpr(
+    def fct_claims(self, claims: DataFrame | None = None) -> DataFrame:
+        """The given claims (default: all) as facts, linked to all three written dimensions."""
+        return self._on_calendar(self._attributed_claims(claims)).selectExpr(
             "*", "CAST(NULL AS decimal(8,2)) AS quantity_dispensed"
         )
 
@@ -140,31 +166,41 @@ class GoldRows:
     def _patient_claims(self) -> DataFrame:
         return star.of_enrolled(self._claims, self._patients(), "claim_id")
 
-    def _attributed_claims(self) -> DataFrame:
+    def _attributed_claims(self, claims: DataFrame | None = None) -> DataFrame:
+        claims = self._claims if claims is None else claims
         dimension = self._warehouse.table(DIM_PROVIDER).read()
         known = dimension.select("provider_key", "provider_id", "provider_type")
-        return star.with_providers(self._patient_claims(), known, census=self._claims)
+        enrolled = star.of_enrolled(claims, self._patients(), "claim_id")
+        return star.with_providers(enrolled, known, census=claims)
 
     def _patient_fills(self) -> DataFrame:
         census = self._model.patient_census(feeds.PRESCRIPTIONS)
         return star.fill_facts(star.fills(self._model.silver), self._patients(), census)
 
     def _on_calendar(self, facts: DataFrame) -> DataFrame:
-        """Add the date key and the partition year. The calendar has 1,096 rows at any scale.
-
-        Dates outside it share the null partition, so junk years cannot multiply the files.
-        """
+        """Add the date key. The calendar has 1,096 rows at any scale."""
         days = self._warehouse.table(DIM_TIME).read()
-        keys = days.selectExpr(
-            "full_date AS service_date", "time_key AS service_date_key", "year AS service_year"
-        )
+        keys = days.selectExpr("full_date AS service_date", "time_key AS service_date_key")
         return facts.join(F.broadcast(keys), "service_date", "left")
 
 
+def _with_surrogate(table: Table, rows: DataFrame) -> DataFrame:
+    """Add a table's surrogate key, if it has one and the rows lack it."""
+    spec, name = table.spec, table.spec.surrogate
+    if name is None or name in rows.columns:
+        return rows
+    if spec in catalog.FACTS or not table.version():
+        return rows.withColumn(name, F.monotonically_increasing_id() + 1)
+    stored = table.read().select(*spec.key, name)
+    matched, is_new = materialize(rows.join(stored, list(spec.key), "left")), F.col(name).isNull()
+    added = continue_numbering(matched.where(is_new), stored, spec.key, name)
+    return matched.where(~is_new).unionByName(added)
+
+
 def rebuild(
     warehouse: Warehouse, model: Model, tables: Iterable[TableSpec] = catalog.GOLD, label: str = ""
 ) -> dict[str, Findings]:
-    """Replace gold tables tier by tier, those of one tier side by side; return their audits."""
+    """Replace gold tables tier by tier, release them together, and return their audits."""
     chosen = set(tables)
     due = GoldRows(warehouse, model, chosen)
     findings: dict[str, Findings] = {}
@@ -173,21 +209,21 @@ def rebuild(
         def check(written: DataFrame) -> None:
             findings[spec.name] = audit(warehouse, spec, written)
 
+        table, versions = warehouse.table(spec), sources(warehouse, spec)
         rows = getattr(due, spec.name)()
         with scratch_scope():
-            if spec.surrogate and spec.surrogate not in rows.columns:
-                rows = number_rows(rows, spec.key, spec.surrogate)
-            warehouse.table(spec).replace(rows, label, check)
+            table.replace(_with_surrogate(table, rows), label, check, versions)
 
     for tier in (catalog.DIMENSIONS, catalog.FACTS, catalog.AGGREGATES):
         side_by_side(warehouse.spark, publish, [spec for spec in tier if spec in chosen])
+    warehouse.release()
     return findings
 
 
 def rebuild_table(warehouse: Warehouse, model: Model, spec: TableSpec) -> DataFrame:
     """Rebuild one table and its dimensions, and return it.
 
-    New dimensions have new keys, so any other written table that holds those is rebuilt too.
+    Dimension rows may come and go, so any other written table that refers to them is rebuilt too.
     """
     needed = [spec, *(table for table in catalog.DIMENSIONS if table in RESTS_ON.get(spec, ()))]
     stale = [table for table in with_dependants(*needed) if warehouse.table(table).commits()]
@@ -198,27 +234,38 @@ def rebuild_table(warehouse: Warehouse, model: Model, spec: TableSpec) -> DataFr
 def dates_outside_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per claim and fill table, the raw rows with a service date that the calendar lacks."""
     model = open_model(spark, data_dir)
-    dates = {feed: "clm_from_dt" for feed in feeds.CLAIM_FEEDS.values()}
-    dates[feeds.PRESCRIPTIONS] = "srvc_dt"
     return row_counts(
         {
             feed.name: model.staged(feed).where(~star.in_calendar(feed.typed(day)))
-            for feed, day in dates.items()
+            for feed, day in feeds.SERVICE_DATES.items()
         }
     )
 
 
-def _without_drug_code(fills: DataFrame) -> DataFrame:
+def _without_drug_code(fills: DataFrame, enrolled: DataFrame) -> DataFrame:
+    by_patient = fills.where("ndc IS NULL").groupBy("beneficiary_id", year_of("service_date"))
     return (
-        fills.where("ndc IS NULL")
-        .groupBy(year_of("service_date").alias("year"))
-        .agg(F.count("*").alias("fill_count"), total("total_cost_amount").alias("total_cost"))
+        by_patient.agg(F.count("*"), F.sum("total_cost_amount"))
+        .toDF("beneficiary_id", "year", "fills", "cost")
+        .join(enrolled.withColumn("known", F.lit(True)), "beneficiary_id", "left")
+        .groupBy("year")
+        .agg(
+            F.sum("fills").alias("fill_count"),
+            total("cost").alias("total_cost"),
+            F.expr("sum(IF(known, fills, 0)) AS missing_ndc"),
+            total(F.expr("IF(known, cost, 0)")).alias("missing_ndc_cost"),
+        )
     )
 
 
 def fills_without_drug_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per year, the valid fills and their cost that gold leaves out because they name no drug."""
-    return _without_drug_code(star.fills(open_model(spark, data_dir).silver))
+    """Per year, the valid fills that name no drug, and their cost.
+
+    ``missing_ndc`` counts those of known patients, which gold leaves out for that reason alone. It
+    adds up to the figure of that name in ``dq_fact_reconciliation``.
+    """
+    model = open_model(spark, data_dir)
+    return _without_drug_code(star.fills(model.silver), model.enrolled())
 
 
 def gold_layer_rebuild(
@@ -236,7 +283,9 @@ def gold_layer_rebuild(
 def _rebuilt(
     spec: TableSpec, spark: SparkSession, data_dir: str, warehouse_dir: str | None
 ) -> DataFrame:
-    return rebuild_table(Warehouse(spark, warehouse_dir), open_model(spark, data_dir), spec)
+    warehouse = Warehouse(spark, warehouse_dir)
+    with scratch_scope():
+        return rebuild_table(warehouse, open_model(spark, data_dir), spec)
 
 
 def dim_time(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -275,8 +324,11 @@ def fct_prescription_events(
 ) -> DataFrame:
     """The fills of known patients. Files the report ``fills_without_drug_code`` beside them."""
     warehouse, model = Warehouse(spark, warehouse_dir), open_model(spark, data_dir)
-    file_report(warehouse, "fills_without_drug_code", _without_drug_code(model.all_fills()))
-    return rebuild_table(warehouse, model, FCT_PRESCRIPTION_EVENTS)
+    with scratch_scope():
+        facts = rebuild_table(warehouse, model, FCT_PRESCRIPTION_EVENTS)
+        left_out = _without_drug_code(model.all_fills(), StoredModel(warehouse).enrolled())
+        file_report(warehouse, "fills_without_drug_code", left_out)
+    return facts
 
 
 def agg_beneficiary_year(

@@ -1,26 +1,41 @@
-"""Carry late and corrected rows from silver into gold."""
+"""Carry late and corrected rows from silver into gold, writing only the rows that change.
+
+Every gold table records the versions of the tables that it was made from. A refresh finds the keys
+written since, works out the facts and aggregate groups that depend on them, and merges what
+differs. So it can stop anywhere and be repeated, and rows that stay keep their keys and stamps.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimstrata.functions.measures import TOTAL_TYPE, total
 from claimstrata.model import catalog, cleaning, feeds, rollups, star
 from claimstrata.model.access import StoredModel, open_model
 from claimstrata.model.catalog import (
     AGG_BENEFICIARY_YEAR,
     AGG_MEDICATION_ADHERENCE,
+    AGG_PROVIDER_YEAR,
+    DIM_BENEFICIARY,
+    DIM_PROVIDER,
+    FCT_CLAIMS,
     FCT_PRESCRIPTION_EVENTS,
+    SILVER,
     Warehouse,
 )
-from claimstrata.model.feeds import BENEFICIARY, INPATIENT, PRESCRIPTIONS, Feed
+from claimstrata.model.feeds import BENEFICIARY, CARRIER, INPATIENT, PRESCRIPTIONS, Feed
+from claimstrata.operators.frames import differences, union_all
 from claimstrata.operators.joins import lookup_join
-from claimstrata.operators.ordering import number_rows
+from claimstrata.operators.ordering import continue_numbering, number_rows
 from claimstrata.plans import gold
+from claimstrata.plans.audit import audit
+from claimstrata.plans.build import Build
 from claimstrata.plans.deliveries import upsert
-from claimstrata.plans.running import side_by_side
+from claimstrata.plans.running import in_layer_order, side_by_side
 from claimstrata.plans.silver import load_feed
 from claimstrata.sources.extracts import read_extract
 from claimstrata.sources.scratch import materialize, scratch_scope
@@ -28,73 +43,182 @@ from claimstrata.sources.tables import TableSpec
 
 GOLD_FEEDS = tuple(feed for feed in feeds.FEEDS if feed is not feeds.ENCOUNTERS)
 
+# The money by which a change report sums up each fact and aggregate.
+CONTROL_AMOUNTS = {
+    FCT_CLAIMS: "total_payment_amount",
+    FCT_PRESCRIPTION_EVENTS: "total_cost_amount",
+    AGG_BENEFICIARY_YEAR: "total_paid + pde_total_cost",
+    AGG_PROVIDER_YEAR: "total_paid_amount",
+    AGG_MEDICATION_ADHERENCE: "total_cost",
+}
 
-def continue_numbering(
-    new_rows: DataFrame, numbered: DataFrame, order: Sequence[str], name: str
-) -> DataFrame:
-    """Give ``new_rows`` the surrogate keys that follow the greatest one in ``numbered``."""
-    highest = numbered.agg(F.max(name)).first()[0] or 0
-    return number_rows(new_rows, order, name, start=highest + 1)
-
-
-def _changed_fills(warehouse: Warehouse, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The old and the new facts of the delivered fills whose fact no longer matches silver."""
-    model, fact = StoredModel(warehouse), FCT_PRESCRIPTION_EVENTS
-    ids = delivered.select("pde_id").distinct()
-    values = F.struct(*(c for c in fact.types if c not in ("pde_key", "pde_id", *fact.stamps)))
-    in_silver = star.fills(model.silver).join(ids, "pde_id", "semi")
-    due = gold.GoldRows(warehouse, model).fct_prescription_events(in_silver)
-    changes = materialize(
-        model.fills()
-        .join(ids, "pde_id", "semi")
-        .select("pde_id", "pde_key", values.alias("old"))
-        .join(due.select("pde_id", values.alias("new")), "pde_id", "full")
-        .where("old IS DISTINCT FROM new")
-    )
-    return (
-        changes.where("old IS NOT NULL").select("pde_id", "pde_key", "old.*"),
-        changes.where("new IS NOT NULL").select("pde_id", "pde_key", "new.*"),
-    )
 
+class _TableRefresh:
+    """Brings one written gold table up to date with the tables that it is made from."""
+
+    def __init__(self, warehouse: Warehouse, spec: TableSpec):
+        self._warehouse, self._spec, self._table = warehouse, spec, warehouse.table(spec)
+        self._model = StoredModel(warehouse)
+        self._rows = gold.GoldRows(warehouse, self._model, [spec])
+        self._seen, self._current = self._table.snapshot().sources, gold.sources(warehouse, spec)
+
+    def run(self) -> None:
+        """Merge what differs; nothing is read if no input has been written since."""
+        if self._seen == self._current:
+            return
+        with scratch_scope():
+            if self._spec in catalog.DIMENSIONS:
+                self._merge(self._table.read(), getattr(self._rows, self._spec.name)())
+            elif self._spec in catalog.FACTS:
+                self._refresh_facts()
+            else:
+                self._refresh_groups()
+
+    def _since(self, source: TableSpec) -> int:
+        return self._seen.get(source.full_name, 0)
+
+    def _changed_keys(self, source: TableSpec) -> DataFrame:
+        return self._warehouse.table(source).changed_keys(self._since(source))
+
+    def _relinked(self, dimension: TableSpec, *deciding: str) -> DataFrame:
+        """The ids that have come, gone, or changed in a column that decides their facts."""
+        table = self._warehouse.table(dimension)
+        old, new = table.read(self._since(dimension)), table.read()
+        changed = differences(old, new, dimension.key, [dimension.surrogate, *deciding])
+        return changed.select(*dimension.key)
+
+    def _refresh_facts(self) -> None:
+        """Derive again the facts whose silver row, patient or provider has changed."""
+        causes = [self._relinked(DIM_BENEFICIARY)]
+        if self._spec is FCT_CLAIMS:
+            rows, derive = self._model.all_claims(star.CLAIM_COLUMNS), self._rows.fct_claims
+            causes.append(self._relinked(DIM_PROVIDER, "provider_type").toDF("billing_provider_id"))
+            causes.append(star.claim_keys(lambda feed, _: self._changed_keys(SILVER[feed])))
+        else:
+            rows, derive = self._model.all_fills(), self._rows.fct_prescription_events
+            causes.append(self._changed_keys(SILVER[PRESCRIPTIONS]))
+
+        key, marks, marked = list(self._spec.key), [f"_cause{n}" for n in range(len(causes))], rows
+        for mark, cause in zip(marks, side_by_side(rows.sparkSession, materialize, causes)):
+            flagged = cause.withColumn(mark, F.lit(True))
+            marked = lookup_join(marked, flagged, cause.columns, "left", spread_by=key, census=rows)
+        affected = materialize(marked.where(" OR ".join(marks)).drop(*marks))
+        self._merge(self._table.read().join(affected, key, "semi"), derive(affected))
+
+    def _refresh_groups(self) -> None:
+        """Sum again the groups that a changed fact has left or entered, from their years alone."""
+        group = list(self._spec.key)
+        facts = [fact for fact in catalog.FACTS if fact in gold.RESTS_ON[self._spec]]
+
+        def groups_of_changes(fact: TableSpec) -> DataFrame:
+            table, changed = self._warehouse.table(fact), materialize(self._changed_keys(fact))
+            old_and_new = table.read(self._since(fact)).union(table.read())
+            return rollups.dated(old_and_new.join(changed, list(fact.key), "semi")).select(*group)
+
+        touched = materialize(union_all(map(groups_of_changes, facts)).dropna().distinct())
+        years = self._spec.partitions_of(touched)
 
-def _regroup(warehouse: Warehouse, spec: TableSpec, old: DataFrame, new: DataFrame) -> None:
-    """Sum again the groups of an aggregate that lose an old fill or gain a new one."""
-    model, group = StoredModel(warehouse), list(spec.key)
-    touched = materialize(rollups.dated(old.union(new)).select(*group).distinct())
+        def members(fact: TableSpec) -> DataFrame:
+            rows = rollups.dated(self._warehouse.table(fact).read(partitions=years))
+            return lookup_join(rows, touched, group, "semi", spread_by=fact.key)
 
-    def members(facts: DataFrame, fact_id: str) -> DataFrame:
-        return lookup_join(rollups.dated(facts), touched, group, "semi", spread_by=[fact_id])
+        stored = self._table.read(partitions=years).join(touched, group, "semi")
+        self._merge(stored, gold.ROLLUPS[self._spec](*map(members, facts)))
 
-    unchanged = members(model.fills(), "pde_id").join(old, "pde_id", "anti")
-    fills = unchanged.select(*new.columns).union(new)
-    if spec is AGG_MEDICATION_ADHERENCE:
-        groups = rollups.adherence(fills)
-    else:
-        groups = rollups.beneficiary_years(members(model.attributed_claims(), "claim_id"), fills)
-    warehouse.table(spec).merge(groups, removing=touched)
+    def _merge(self, stored: DataFrame, due: DataFrame) -> None:
+        """Put the ``due`` rows in the place of the ``stored`` ones, where they differ."""
+        spec, surrogate = self._spec, self._spec.surrogate
+        due = spec.conform(due.withColumn(surrogate, F.lit(None)) if surrogate else due)
+        compared = [name for name in spec.types if name not in (surrogate, *spec.stamps)]
+        changes = materialize(differences(stored, due, spec.key, compared))
+        if changes.isEmpty():
+            self._table.confirm(sources=self._current)
+            return
 
+        lasting = (surrogate, "created_at")
+        rows = changes.where("new IS NOT NULL").selectExpr(
+            *(f"nvl(old.{n}, new.{n}) AS {n}" if n in lasting else f"new.{n}" for n in spec.types)
+        )
+        if surrogate:
+            is_new = F.col(surrogate).isNull()
+            added = continue_numbering(rows.where(is_new), self._table.read(), spec.key, surrogate)
+            rows = rows.where(~is_new).unionByName(added)
+        displaced = changes.where("old IS NOT NULL").select("old.*")
+        check = partial(audit, self._warehouse, spec)
+        self._table.merge(rows, displaced, audit=check, sources=self._current)
 
-def refresh_fills(warehouse: Warehouse, delivered: DataFrame) -> None:
-    """Bring gold up to date for the ``pde_id`` values of a delivery that silver has taken in.
 
-    Only the changed facts and the aggregate groups that they leave or enter are written, and a
-    corrected fill keeps its key. The facts are written last, so a run that stops in between finds
-    the same changes when it is repeated.
+def refresh_gold(warehouse: Warehouse) -> None:
+    """Make every written gold table equal a fresh build from silver, and release them together."""
+    for tier in (catalog.DIMENSIONS, catalog.FACTS, catalog.AGGREGATES):
+        written = [spec for spec in tier if warehouse.table(spec).version()]
+        side_by_side(warehouse.spark, lambda spec: _TableRefresh(warehouse, spec).run(), written)
+    warehouse.release()
+
+
+def compact(warehouse: Warehouse, tables: Sequence[TableSpec]) -> None:
+    """Bring gold up to date, then compact tables without making the next refresh look at them."""
+    refresh_gold(warehouse)
+    side_by_side(warehouse.spark, lambda spec: warehouse.table(spec).compact(), tables)
+    for spec in catalog.GOLD:
+        if warehouse.table(spec).version():
+            warehouse.table(spec).confirm(sources=gold.sources(warehouse, spec))
+    warehouse.release()
+
+
+def change_report(warehouse: Warehouse, before: dict[TableSpec, int]) -> DataFrame:
+    """Per table, the rows inserted, updated and deleted since a version, and its size and money."""
+
+    def measured(spec: TableSpec) -> DataFrame:
+        table, open_keys = warehouse.table(spec), (spec.surrogate, *spec.references)
+        compared = [name for name in spec.columns if name not in open_keys]
+        changed = materialize(table.changed_keys(before[spec]))
+        old, new = (table.read(at).join(changed, list(spec.key)) for at in (before[spec], None))
+        changes = differences(old, new, spec.key, compared).selectExpr(
+            "old IS NULL AS inserted", "new IS NULL AS deleted"
+        )
+        rows = table.read().selectExpr("1 AS stored", f"{CONTROL_AMOUNTS.get(spec, 0)} AS amount")
+        amount = total("amount") if spec in CONTROL_AMOUNTS else F.lit(None).cast(TOTAL_TYPE)
+        return union_all([changes, rows]).select(
+            F.lit(spec.layer).alias("layer"),
+            F.lit(spec.name).alias("table_name"),
+            F.count_if("inserted").alias("inserted_rows"),
+            F.expr("count_if(NOT inserted AND NOT deleted)").alias("updated_rows"),
+            F.count_if("deleted").alias("deleted_rows"),
+            F.count("stored").alias("row_count"),
+            amount.alias("amount_total"),
+        )
+
+    return in_layer_order(union_all(side_by_side(warehouse.spark, measured, before)))
+
+
+def warehouse_incremental_run(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Build without the summaries of 2010, merge those and all resent rows, and report the changes.
+
+    Patients who are new in 2010 bring their earlier claims and fills into the facts.
     """
-    facts = warehouse.table(FCT_PRESCRIPTION_EVENTS)
-    with scratch_scope():
-        old, new = _changed_fills(warehouse, delivered)
-        for spec in (AGG_MEDICATION_ADHERENCE, AGG_BENEFICIARY_YEAR):
-            if warehouse.table(spec).commits():
-                _regroup(warehouse, spec, old, new)
-        unnumbered = new.where("pde_key IS NULL")
-        added = continue_numbering(unnumbered, facts.read(), ["pde_id"], "pde_key")
-        facts.merge(new.where("pde_key IS NOT NULL").unionByName(added), removing=old)
-
-
-def _first_build(
+    warehouse, read = Warehouse(spark, warehouse_dir), partial(read_extract, spark, data_dir)
+    Build(warehouse).run(lambda name: read(name).where(F.lit(name != "beneficiary_2010")))
+    before = {spec: warehouse.table(spec).version() for spec in (*SILVER.values(), *catalog.GOLD)}
+
+    later = {
+        BENEFICIARY: BENEFICIARY.staged(read).where("year = 2010"),
+        INPATIENT: read("inpatient_resent"),
+        CARRIER: read("carrier_resent"),
+        PRESCRIPTIONS: read("prescription_resent"),
+    }
+    side_by_side(spark, lambda feed: upsert(warehouse, feed, later[feed], delivery_no=2), later)
+    refresh_gold(warehouse)
+    side_by_side(spark, lambda spec: audit(warehouse, spec, warehouse.table(spec).read()), before)
+    return change_report(warehouse, before)
+
+
+def first_build(
     warehouse: Warehouse, data_dir: str, loaded: Sequence[Feed], tables: Sequence[TableSpec]
 ) -> None:
+    """Load some feeds from a folder of raw extracts, and build some gold tables on them."""
     model = open_model(warehouse.spark, data_dir)
     side_by_side(warehouse.spark, lambda f: load_feed(warehouse, f, model.staged(f)), loaded)
     gold.rebuild(warehouse, StoredModel(warehouse), tables)
@@ -103,7 +227,7 @@ def _first_build(
 def _merge_resent_fills(warehouse: Warehouse, data_dir: str) -> None:
     resent = read_extract(warehouse.spark, data_dir, "prescription_resent")
     upsert(warehouse, PRESCRIPTIONS, resent, delivery_no=2)
-    refresh_fills(warehouse, resent)
+    refresh_gold(warehouse)
 
 
 def agg_medication_adherence_refresh(
@@ -112,7 +236,7 @@ def agg_medication_adherence_refresh(
     """The adherence table after the resent fills are merged in, without rebuilding it."""
     warehouse, aggregate = Warehouse(spark, warehouse_dir), AGG_MEDICATION_ADHERENCE
     tables = [catalog.DIM_TIME, *gold.RESTS_ON[aggregate], aggregate]
-    _first_build(warehouse, data_dir, [BENEFICIARY, PRESCRIPTIONS], tables)
+    first_build(warehouse, data_dir, [BENEFICIARY, PRESCRIPTIONS], tables)
     _merge_resent_fills(warehouse, data_dir)
     return warehouse.table(aggregate).content()
 
@@ -123,7 +247,7 @@ def agg_beneficiary_year_refresh(
     """The patient-year table after the resent fills are merged in, without rebuilding it."""
     warehouse = Warehouse(spark, warehouse_dir)
     tables = [*gold.RESTS_ON[catalog.FCT_CLAIMS], *catalog.FACTS, AGG_BENEFICIARY_YEAR]
-    _first_build(warehouse, data_dir, GOLD_FEEDS, tables)
+    first_build(warehouse, data_dir, GOLD_FEEDS, tables)
     _merge_resent_fills(warehouse, data_dir)
     return warehouse.table(AGG_BENEFICIARY_YEAR).content()
 
@@ -133,11 +257,11 @@ def gold_cascade_rebuild(
 ) -> DataFrame:
     """Yearly provider totals after late hospital claims have changed the provider dimension.
 
-    New facilities shift the provider keys, so every table that holds them is rebuilt, and the
+    Facilities appear or change their type, so every table that refers to them is rebuilt, and the
     audit of each confirms that no stale key remains.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    _first_build(warehouse, data_dir, GOLD_FEEDS, catalog.GOLD)
+    first_build(warehouse, data_dir, GOLD_FEEDS, catalog.GOLD)
     late = read_extract(spark, data_dir, "inpatient_resent")
     load_feed(warehouse, INPATIENT, late, delivery_no=2)
     gold.rebuild(warehouse, StoredModel(warehouse), gold.with_dependants(catalog.DIM_PROVIDER))

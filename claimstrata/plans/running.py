@@ -53,7 +53,7 @@ def file_report(warehouse: Warehouse, name: str, report: DataFrame) -> DataFrame
 
 def table_sizes(warehouse: Warehouse, specs: Iterable[TableSpec]) -> DataFrame:
     """``layer``, ``table_name`` and ``row_count`` of written tables."""
-    tables = {f"{spec.layer}.{spec.name}": warehouse.table(spec).read() for spec in specs}
+    tables = {spec.full_name: warehouse.table(spec).read() for spec in specs}
     sizes = row_counts(tables).selectExpr(
         "substring_index(table_name, '.', 1) AS layer",
         "substring_index(table_name, '.', -1) AS table_name",

@@ -18,13 +18,14 @@ from claimstrata.model.access import open_model
 from claimstrata.model.catalog import ENCOUNTER_ID, Warehouse
 from claimstrata.model.cleaning import FINGERPRINT, IS_REJECTED, IS_VALID
 from claimstrata.model.feeds import Feed, StagingReader
+from claimstrata.operators.bloom import KeyFilter
 from claimstrata.operators.frames import pack_numbered, row_counts, small_frame, union_all
 from claimstrata.operators.joins import lookup_join
 from claimstrata.operators.ordering import number_rows, with_running_totals
 from claimstrata.plans.audit import audit
 from claimstrata.plans.running import side_by_side, together
 from claimstrata.sources.scratch import materialize, scratch_scope
-from claimstrata.sources.tables import Table
+from claimstrata.sources.tables import Table, Versions
 
 
 def from_delivery(judged: DataFrame, delivery_no: int) -> DataFrame:
@@ -37,7 +38,9 @@ def from_delivery(judged: DataFrame, delivery_no: int) -> DataFrame:
     )
 
 
-def add_to_quarantine(warehouse: Warehouse, feed: Feed, judged: DataFrame, label: str = "") -> None:
+def add_to_quarantine(
+    warehouse: Warehouse, feed: Feed, judged: DataFrame, label: str = "", sources: Versions = {}
+) -> None:
     """Append the rejected rows that quarantine has not seen before, their repeats included."""
     quarantine, rejected = warehouse.quarantine(feed), judged.where(IS_REJECTED)
     if feed.key and quarantine.commits():
@@ -46,7 +49,7 @@ def add_to_quarantine(warehouse: Warehouse, feed: Feed, judged: DataFrame, label
         rejected = rejected.withColumn("_origin", F.spark_partition_id())
         rejected = lookup_join(rejected, seen, [FINGERPRINT], "anti", spread_by=["_origin"])
     # Few rows are rejected; without a rebalance every task would write a tiny file.
-    quarantine.append(rejected.hint("rebalance"), label)
+    quarantine.append(rejected.hint("rebalance"), label, sources=sources)
 
 
 def _new_encounters(feed: Feed, staged: DataFrame, tables: Sequence[Table]) -> DataFrame:
@@ -85,6 +88,21 @@ def _judged(warehouse: Warehouse, feed: Feed, staged: DataFrame) -> DataFrame:
     return cleaning.with_verdict(feed, fresh, kept=[ENCOUNTER_ID])
 
 
+def stored_among(feed: Feed, silver: Table, staged: DataFrame) -> DataFrame:
+    """The silver rows with a key of the delivery, and a few more. The rest never leave their scan."""
+    delivered = staged.selectExpr(*(f"{feed.typed(name)} AS {name}" for name in feed.key))
+    return KeyFilter(delivered).passing(silver.read())
+
+
+def _not_yet_stored(feed: Feed, staged: DataFrame, silver: Table) -> DataFrame:
+    """A later delivery's judged rows, without the valid ones whose key silver holds already."""
+    keyed = cleaning.with_verdict(feed, cleaning.survivors(feed, staged)).alias("new")
+    stored = stored_among(feed, silver, staged).select(*feed.key).alias("old")
+    is_stored = " AND ".join([IS_VALID, *(f"new.{name} = old.{name}" for name in feed.key)])
+    keyless = cleaning.with_verdict(feed, staged.where(f"NOT ({cleaning.has_key(feed)})"))
+    return keyed.join(stored, F.expr(is_stored), "anti").union(keyless)
+
+
 def load_feed(
     warehouse: Warehouse,
     feed: Feed,
@@ -92,11 +110,13 @@ def load_feed(
     delivery_no: int = 1,
     label: str = "",
     validate: bool = False,
+    sources: Versions = {},
 ) -> None:
     """Clean one delivery and append what is new to the feed's silver and quarantine tables.
 
     The first delivery, which is the large one, is shuffled once and goes straight into silver with
     no cache or copy. With ``validate``, rows are published only if they pass silver's constraints.
+    Quarantine is written last, and records the ``sources`` that both tables have then taken in.
     """
     silver = warehouse.silver(feed).create()
     check = partial(audit, warehouse, silver.spec) if validate else None
@@ -116,9 +136,9 @@ def load_feed(
             )
             judged = cleaning.rejects(feed, failing, silver.read())
         else:
-            judged = materialize(cleaning.judge(feed, staged))
-            store(judged.where(IS_VALID).join(silver.read(), list(feed.key), "anti"))
-        add_to_quarantine(warehouse, feed, from_delivery(judged, delivery_no), label)
+            judged = materialize(_not_yet_stored(feed, staged, silver))
+            store(judged.where(IS_VALID))
+        add_to_quarantine(warehouse, feed, from_delivery(judged, delivery_no), label, sources)
 
 
 def load_rejects(warehouse: Warehouse, feed: Feed, staged: DataFrame, delivery_no: int = 1) -> None:
@@ -139,6 +159,29 @@ def load_layer(
     side_by_side(warehouse.spark, load, only)
 
 
+def load_new_staging(warehouse: Warehouse, feed: Feed, label: str = "") -> None:
+    """Load, as one delivery, the writes to the warehouse's own staging that silver has not seen.
+
+    Encounters have no key, and only all of staging tells whether a row is a further repeat. So they
+    are read whole if there is any new write.
+    """
+    quarantine = warehouse.quarantine(feed)
+    seen, current = quarantine.snapshot().sources, {}
+
+    def unseen(name: str) -> DataFrame:
+        table = warehouse.staging(name).create()
+        current[table.spec.full_name] = table.version()
+        since = seen.get(table.spec.full_name)
+        return table.added_since(since) if feed.key and since else table.read()
+
+    staged = feed.staged(unseen).select(*feed.layout)
+    if current == seen:
+        warehouse.silver(feed).confirm(label)
+        quarantine.confirm(label)
+    else:
+        load_feed(warehouse, feed, staged, label=label, validate=True, sources=current)
+
+
 def _staged_and_dropped(feed: Feed, staged: DataFrame) -> DataFrame:
     """A feed's raw rows and losing copies, counted from the keys alone as a check on the load."""
     key = [F.expr(f"IF({cleaning.has_key(feed)}, {feed.typed(name)}, NULL)") for name in feed.key]
@@ -152,7 +195,7 @@ def _staged_and_dropped(feed: Feed, staged: DataFrame) -> DataFrame:
 
 def _stored_rows(warehouse: Warehouse) -> dict[str, tuple[int, int]]:
     tables = {
-        f"{table.spec.layer}.{feed.name}": table.read()
+        table.spec.full_name: table.read()
         for feed in feeds.FEEDS
         for table in (warehouse.silver(feed), warehouse.quarantine(feed))
     }

@@ -11,13 +11,14 @@ from claimstrata.model.catalog import Warehouse, of_type
 from claimstrata.model.star import CALENDAR_YEARS
 from claimstrata.operators.frames import row_counts, union_all
 from claimstrata.reports import prevalence, providers, readmissions
-from claimstrata.sources.tables import TableSpec
+from claimstrata.sources.scratch import scratch_scope
+from claimstrata.sources.tables import Partitioning, TableSpec
 
 DASHBOARD = TableSpec(
     "exports",
     "dashboard",
     {**of_type("string", "chart series label"), "point_value": TOTAL_TYPE},
-    partition_by=("chart",),
+    partition_by=Partitioning("chart"),
     file_format="json",
 )
 
@@ -53,9 +54,10 @@ def dashboard_export(
 ) -> DataFrame:
     """Publish the headline counts and four charts, one folder each, and return what was written.
 
-    All charts come from one plan and replace the previous export in one step, so a reader never
-    sees charts of different ages.
+    All charts come from one release of the warehouse and replace the previous export in one step,
+    so a reader never sees figures of different ages.
     """
     table = Warehouse(spark, warehouse_dir).table(DASHBOARD)
-    table.replace(chart_points(open_model(spark, data_dir)))
+    with scratch_scope():
+        table.replace(chart_points(open_model(spark, data_dir, as_released=True)))
     return table.content()

@@ -46,6 +46,13 @@ def dq_orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_date_link(facts: DataFrame) -> DataFrame:
+    """Add ``has_date_key``: by the stored key, or for facts derived on the fly by their date."""
+    if "service_date_key" in facts.columns:
+        return facts.withColumn("has_date_key", F.col("service_date_key").isNotNull())
+    return facts.withColumn("has_date_key", star.in_calendar("service_date"))
+
+
 def dq_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and money in silver and in the facts, what is lost between, and unresolved links."""
     model = open_model(spark, data_dir)
@@ -76,15 +83,17 @@ def dq_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     facts = union_all(
         [
-            claim_facts.selectExpr(*of_claim, "service_date", "provider_id IS NULL AS no_provider"),
-            model.fills().selectExpr(*of_fill, "service_date"),
+            _with_date_link(claim_facts).selectExpr(
+                *of_claim, "has_date_key", "provider_id IS NULL AS no_provider"
+            ),
+            _with_date_link(model.fills()).selectExpr(*of_fill, "has_date_key"),
         ]
     )
     fact_side = facts.select(
         "source_name",
         F.lit(1).alias("fact_rows"),
         F.col("no_provider").cast("int").alias("without_provider"),
-        F.when(star.in_calendar("service_date"), 0).otherwise(1).alias("without_date_key"),
+        F.when(F.col("has_date_key"), 0).otherwise(1).alias("without_date_key"),
         F.col("amount").alias("fact_amount"),
     )
     every_source = small_frame(spark, [(name,) for name in SOURCES], "source_name string")

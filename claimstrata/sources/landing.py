@@ -1,24 +1,25 @@
 """Recognise, check and read the CSV files in a landing folder.
 
 A file is refused whole if one record is malformed, since that usually means a cut transfer.
-Checking and reading both split large files over many tasks. A very large delivery may also come
-as a folder with the file's name that holds ``part-*`` files, each with its own header line.
-As everywhere in Spark, names that begin with ``_`` or ``.`` are hidden.
+Checking and reading both split large files over many tasks. Verdicts stay in a DataFrame; only the
+names of the files to read are fetched, which Spark holds in memory for any read anyway.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstrata.operators.frames import small_frame, union_all
+from claimstrata.operators.joins import lookup_join
 from claimstrata.sources.extracts import file_stream
 from claimstrata.sources.layouts import STAGING_LAYOUTS, SUMMARY_YEARS, text_schema
 from claimstrata.sources.location import Location
+from claimstrata.sources.scratch import materialize
 
 SAMPLES = range(1, 21)
 
@@ -47,7 +48,6 @@ NAMINGS = {
 }
 
 _FILE_NAME = r"(?i)(?:\A|/)(\w+)_sample_([1-9][0-9]?)([ab]?)\.csv\z"
-_PART_SUFFIX = r"(?i)(?<=\.csv)/part-[^/]*\z"
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _LISTING = "path string, modificationTime timestamp, length long, content binary"
 
@@ -77,6 +77,11 @@ class Selection:
         tables = (table for name in dict.fromkeys(file_types) for table in FILE_TYPES[name])
         return cls(samples, tuple(tables))
 
+    def among(self, files: DataFrame) -> DataFrame:
+        """The rows with a selected ``table_name`` and ``sample_no``."""
+        of_tables = files.where(F.col("table_name").isin(*self.tables))
+        return of_tables.where(F.col("sample_no").isin(*self.samples))
+
 
 def sample_no(path: str) -> Column:
     """The sample number in a data file's name."""
@@ -121,7 +126,7 @@ def _is_malformed() -> Column:
 
 def _status() -> Column:
     verdict = F.when(F.col("table_name").isNull(), "ignored")
-    return verdict.when(F.col("malformed_count") > 0, "refused").otherwise("ok").alias("status")
+    return verdict.when(F.col("malformed_count") == 0, "ok").otherwise("refused").alias("status")
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -145,37 +150,32 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-class LandingFolder:
-    """A folder tree of delivered files. Every ``path`` is relative to it.
+def _as_patterns(locations: Iterable[str]) -> list[str]:
+    """Spark reads paths as glob patterns, so their special characters are escaped."""
+    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", location) for location in sorted(locations)]
+
+
+def no_records(spark: SparkSession, table_name: str) -> DataFrame:
+    """An empty staging table."""
+    return small_frame(spark, [], f"{text_schema(STAGING_LAYOUTS[table_name])}, _source_path string")
+
+
+class CsvFiles:
+    """Checks and reads files of any name.
 
-    LF, CRLF and CR all end a line, unless the files are known to use one ``line_end``.
+    A file is a row of the ``path`` that it goes by, its ``table_name`` and its qualified ``location``.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, naming: str = "table", line_end: str | None = None
-    ):
-        if naming not in NAMINGS:
-            raise ValueError(f"naming must be one of {list(NAMINGS)}, not {naming!r}")
+    def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.root = Location(spark, root)
-        self.naming = naming
-        self.line_end = line_end
-
-    def data_files(self, selection: Selection = Selection(), streaming: bool = False) -> DataFrame:
-        """``path``, ``table_name`` and ``sample_no`` of the selected files; none is opened."""
-        reader = file_stream(self.spark) if streaming else self.spark.read
-        listing = reader.load(self.root.path, "binaryFile", _LISTING, recursiveFileLookup=True)
-        files = recognise(listing.select(self._delivered_path().alias("path")), self.naming)
-        of_tables = files.where(F.col("table_name").isin(*selection.tables))
-        return of_tables.where(F.col("sample_no").isin(*selection.samples))
 
     def check(self, files: DataFrame) -> DataFrame:
-        """The ``status``, ``record_count`` and ``malformed_count`` of data files, in one pass.
+        """Add each file's ``status``, ``record_count`` and ``malformed_count``, in one pass.
 
-        Only the file names are collected, which Spark holds in memory for any read anyway.
+        A file of which not even a header can be read is refused too, with null counts.
         """
-        paths = sorted({file.path for file in files.select("path").collect()})
-        lines = self.spark.read.text(self._full_paths(paths), lineSep=self.line_end).select(
+        locations = _as_patterns(files.agg(F.collect_set("location")).first()[0])
+        lines = self.spark.read.text(locations, recursiveFileLookup=True).select(
             "_metadata.file_path",
             field_count(F.col("value")).alias("fields"),
             F.col("value").rlike(r"\A[\x00-\x20]*+\z").alias("is_blank"),
@@ -184,44 +184,79 @@ class LandingFolder:
         tallies = lines.groupBy("file_path", "fields", "is_blank").agg(
             F.count("*").alias("lines"), F.min("at").alias("at")
         )
-        tallies = tallies.withColumn("path", self._delivered_path("file_path"))
         malformed = _is_malformed().cast("int")
         # A file's header is the earliest line of its first block, and counts as no record.
         parts = (
-            recognise(tallies, self.naming)
-            .groupBy("path", "table_name", "sample_no", "file_path")
+            files.join(tallies.withColumn("location", self._location("file_path")), "location", "left")
+            .groupBy(*files.columns, "file_path")
             .agg(
                 (F.sum("lines") - 1).alias("records"),
                 (F.sum(malformed * F.col("lines")) - F.min_by(malformed, "at")).alias("malformed"),
                 F.min_by("is_blank", "at").alias("blank_header"),
             )
         )
-        verdicts = parts.groupBy("path", "table_name", "sample_no").agg(
+        verdicts = parts.groupBy(*files.columns).agg(
             F.sum("records").alias("record_count"),
             F.sum("malformed").alias("malformed_count"),
             F.max("blank_header").alias("blank_header"),
         )
-        return verdicts.select("*", _status())
-
-    def read(self, table_name: str, files: Sequence[Row]) -> DataFrame:
-        """The records of files that :meth:`check` passed, mapped by position, with their origin."""
-        schema = text_schema(STAGING_LAYOUTS[table_name])
-        # Spark takes the first line that is not blank for the header, so a blank one needs no skip.
-        batches = [
-            self.spark.read.options(header=not blank, **_CSV_OPTIONS)
-            .csv(self._full_paths(paths), schema, lineSep=self.line_end)
-            .withColumn("_source_path", self._delivered_path())
-            for blank in (False, True)
-            if (paths := [file.path for file in files if file.blank_header == blank])
-        ]
-        return union_all(batches or [small_frame(self.spark, [], f"{schema}, _source_path string")])
-
-    def _full_paths(self, paths: Iterable[str]) -> list[str]:
-        """Spark reads paths as glob patterns, so their special characters are escaped."""
-        return [re.sub(r"([\\*?\[\]{}])", r"\\\1", (self.root / path).path) for path in paths]
-
-    def _delivered_path(self, uri: str = "_metadata.file_path") -> Column:
-        without_host = F.regexp_replace(uri, r"\A[^/]*+(?://[^/]*+)?", "")
-        absolute = F.url_decode(F.replace(without_host, F.lit("+"), F.lit("%2B")))
-        relative = F.substr(absolute, F.lit(len(self.root.absolute_path()) + 2))
-        return F.regexp_replace(relative, _PART_SUFFIX, "")
+        return materialize(verdicts.select("*", _status()))
+
+    def read(self, verdicts: DataFrame) -> dict[str, DataFrame]:
+        """By table, the records of the files that passed, mapped by position, with their origin."""
+        passed = verdicts.where("status = 'ok'")
+        origins, batches = passed.selectExpr("location AS _location", "path AS _source_path"), {}
+        groups = passed.groupBy("table_name", "blank_header").agg(F.collect_set("location"))
+        for table_name, blank_header, locations in groups.collect():
+            layout = STAGING_LAYOUTS[table_name]
+            # Spark takes the first line that is not blank for the header, so a blank one needs no skip.
+            reader = self.spark.read.options(header=not blank_header, **_CSV_OPTIONS)
+            records = reader.csv(_as_patterns(locations), text_schema(layout), recursiveFileLookup=True)
+            fields = (f"{self._field(name)} AS {name}" for name in layout)
+            located = records.withColumn("_location", self._location()).selectExpr(*fields, "_location")
+            named = lookup_join(located, origins, ["_location"], spread_by=list(layout))
+            batches.setdefault(table_name, []).append(named)
+        return {table_name: union_all(own) for table_name, own in batches.items()}
+
+    def _location(self, uri: str = "_metadata.file_path") -> Column:
+        """The location of the file that a scanned row comes from."""
+        decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+        return F.regexp_replace(decoded, r"\A([^/]++)///", "$1/")
+
+    def _field(self, name: str) -> str:
+        """The delivered value of a parsed field, as SQL."""
+        return name
+
+
+class LandingFolder(CsvFiles):
+    """A folder tree of delivered files, recognised by name. Every ``path`` is relative to it."""
+
+    def __init__(self, spark: SparkSession, root: str, naming: str = "table"):
+        if naming not in NAMINGS:
+            raise ValueError(f"naming must be one of {list(NAMINGS)}, not {naming!r}")
+        super().__init__(spark)
+        self.root = Location(spark, root)
+        self.naming = naming
+
+    def data_files(self, selection: Selection = Selection()) -> DataFrame:
+        """The selected files in all subfolders, with their ``sample_no``; none is opened."""
+        listing = small_frame(self.spark, list(zip(self.root.files())), "location string")
+        return self._recognised(listing, selection)
+
+    def arrivals(self) -> DataFrame:
+        """A stream of the ``location`` of each file that lands."""
+        reader = file_stream(self.spark).schema(_LISTING).option("recursiveFileLookup", True)
+        files = reader.load(*_as_patterns([self.root.path]), "binaryFile")
+        return files.select(self._location().alias("location"))
+
+    def announced(self, arrivals: DataFrame, selection: Selection = Selection()) -> DataFrame:
+        """The selected files among a batch of :meth:`arrivals`, and those that it cannot show.
+
+        Spark's streams skip folders that begin with ``_`` or ``.``, so every batch looks into them.
+        """
+        hidden = self.data_files(selection).where(F.col("path").rlike(r"(?:\A|/)[_.]|\._COPYING_/"))
+        return self._recognised(arrivals, selection).union(hidden).distinct()
+
+    def _recognised(self, files: DataFrame, selection: Selection) -> DataFrame:
+        path = F.substr("location", F.lit(len(self.root.qualified_path()) + 2))
+        return selection.among(recognise(files.select(path.alias("path"), "location"), self.naming))

@@ -164,6 +164,7 @@ STAGING_LAYOUTS: dict[str, Layout] = {
 RESENT_LAYOUTS: dict[str, Layout] = {
     "inpatient_resent": INPATIENT,
     "prescription_resent": PRESCRIPTION,
+    "carrier_resent": CARRIER,
 }
 
 

@@ -1,71 +1,86 @@
-"""Restore delivered files from an archive that keeps them as rows of path, line number and line."""
+"""Restore delivered files from an archive that keeps them as rows of path, line number and line.
 
-from __future__ import annotations
+An archived path may be anything, also one that a file system refuses or Spark hides. So a file is
+laid out under the hash of its path, and a manifest gives the path back. Whatever its size, it is a
+folder of parts that each begin with the header, and the tasks that write them are all the work.
+"""
 
-import logging
-from collections.abc import Iterator
+from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimstrata.sources.landing import LandingFolder
-from claimstrata.sources.location import Location
+from claimstrata.sources.landing import LandingFolder, Selection, recognise
 from claimstrata.sources.scratch import ScratchFolder
 
-LINE_END = "\n"
 LINES_PER_PART = 2_000_000
 
-log = logging.getLogger(__name__)
+# An archived line is one record even if it holds line breaks, so those are written as escapes.
+_ESCAPES = {"%": "%25", r"\n": "%0A", r"\r": "%0D"}
 
 
-def unpack(lines: DataFrame) -> Iterator[tuple[str, Location]]:
-    """Write each archived file to scratch, and yield its path and the place it can be moved from.
+class ArchivedDelivery(LandingFolder):
+    """The selected data files of an archive, which :meth:`land` in a new folder in instalments.
 
-    No task writes more than ``LINES_PER_PART`` lines: a longer file becomes a folder of parts that
-    each begin with the header. A file archived without its header gets an empty one.
+    A file archived without its header gets an empty one.
     """
-    work = ScratchFolder(lines.sparkSession)
-    lines = lines.withColumn("part", F.expr(f"greatest(line_no, 0) div {LINES_PER_PART}"))
-    parts = work.keep(
-        lines.groupBy("path", "part")
-        .agg(F.expr("max(line) FILTER (WHERE line_no = 1) AS header"))
-        .selectExpr(
-            "path",
-            "part",
-            "1L AS line_no",
-            "coalesce(max(header) OVER (PARTITION BY path), '') AS line",
+
+    def __init__(self, lines: DataFrame, selection: Selection = Selection(), instalments: int = 1):
+        work = ScratchFolder(lines.sparkSession)
+        super().__init__(lines.sparkSession, (work / "landing").path)
+        self.root.make_folder()
+        self._waiting = work / "waiting"
+
+        part = F.expr(f"greatest(line_no, 0) div {LINES_PER_PART}")
+        lines = selection.among(recognise(lines)).withColumn("part", part)
+        header = "max(line) FILTER (WHERE line_no = 1)"
+        headers = work.keep(
+            lines.groupBy("path", "part").agg(
+                F.expr(f"coalesce(max({header}) OVER (PARTITION BY path), '') AS line")
+            )
+        )
+        place = {"instalment": F.crc32("path") % instalments, "file": F.sha2("path", 256)}
+        escaped = "line"
+        for plain, escape in _ESCAPES.items():
+            escaped = f"replace({escaped}, '{plain}', '{escape}')"
+        (
+            headers.selectExpr("*", "1L AS line_no")
+            .unionByName(lines.where("line_no > 1").select(*headers.columns, "line_no"))
+            .repartition("path", "part")
+            .withColumns(place)
+            .sortWithinPartitions(*place, "part", "line_no")
+            .selectExpr(*place, "part", escaped)
+            .write.partitionBy(*place, "part")
+            .option("maxRecordsPerFile", 0)
+            .text(self._waiting.path)
         )
-    )
-    file_id = F.sha2("path", 256).alias("file")
-    (
-        lines.where("line_no > 1")
-        .unionByName(parts)
-        .select(file_id, "part", "line_no", "line")
-        .repartition("file", "part")
-        .sortWithinPartitions("file", "part", "line_no")
-        .drop("line_no")
-        .write.partitionBy("file", "part")
-        .option("maxRecordsPerFile", 0)
-        .text((work / "files").path, lineSep=LINE_END)
-    )
-    files = parts.groupBy("path").agg(F.collect_list("part")).withColumn("file", file_id)
-    for path, numbers, file in files.toLocalIterator():
-        if {"", ".", ".."} & set(path.split("/")):
-            log.warning("refused %r: it does not name a file inside the landing folder", path)
-            continue
-        folders = {number: work / f"files/file={file}/part={number}" for number in numbers}
-        written = {number: folder / folder.names()[-1] for number, folder in folders.items()}
-        if len(written) == 1:
-            yield path, written[numbers[0]]
-            continue
-        for number, part in written.items():
-            part.move_to(work / f"{file}/part-{number:06d}.csv")
-        yield path, work / file
-
-
-def restore(lines: DataFrame) -> LandingFolder:
-    """Lay all archived files out under their own paths in a new landing folder."""
-    landing = ScratchFolder(lines.sparkSession)
-    for path, unpacked in unpack(lines):
-        unpacked.move_to(landing / path)
-    return LandingFolder(lines.sparkSession, landing.path, line_end=LINE_END)
+        root = F.lit(self.root.qualified_path())
+        location = F.format_string("%s/instalment=%d/file=%s", root, *place.values())
+        self._manifest = recognise(headers.select("path", location.alias("location")).distinct())
+
+    def land(self, instalment: int) -> None:
+        """Move the files of one instalment into the landing folder, all at once."""
+        name = f"instalment={instalment}"
+        if (self._waiting / name).exists():
+            (self._waiting / name).move_to(self.root / name)
+
+    def data_files(self, selection: Selection = Selection()) -> DataFrame:
+        return selection.among(self._manifest)
+
+    def announced(self, arrivals: DataFrame, selection: Selection = Selection()) -> DataFrame:
+        return self.data_files(selection).join(arrivals, "location", "semi")
+
+    def _location(self, uri: str = "_metadata.file_path") -> Column:
+        return F.regexp_replace(super()._location(uri), r"/part=\d+/[^/]+\z", "")
+
+    def _field(self, name: str) -> str:
+        for plain, escape in reversed(_ESCAPES.items()):
+            name = f"replace({name}, '{escape}', '{plain}')"
+        return name
+
+
+def restore(lines: DataFrame, selection: Selection = Selection()) -> ArchivedDelivery:
+    """A new landing folder that holds all selected data files of an archive."""
+    delivery = ArchivedDelivery(lines, selection)
+    delivery.land(0)
+    return delivery

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -25,10 +26,6 @@ class Location:
     def _file_system(self):
         return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def absolute_path(self) -> str:
-        """The path from the root of its file system, without scheme or host."""
-        return self._file_system.makeQualified(self._handle).toUri().getPath().rstrip("/")
-
     def qualified_path(self) -> str:
         """The path with its scheme and host."""
         return self._file_system.makeQualified(self._handle).toString().rstrip("/")
@@ -37,12 +34,33 @@ class Location:
         """Whether a file or folder is there."""
         return self._file_system.exists(self._handle)
 
+    def _as_array_of(self, class_name: str, array):
+        """Py4J matches array arguments only by their exact type."""
+        jvm = self.spark._jvm
+        copy = self.spark.sparkContext._gateway.new_array(getattr(jvm, class_name), len(array))
+        getattr(jvm, "java.lang.System").arraycopy(array, 0, copy, 0, len(array))
+        return copy
+
+    def _paths(self, listing) -> list[str]:
+        """The qualified paths of a listing, fetched from the JVM in one piece."""
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+        strings = getattr(jvm, "org.apache.commons.lang3.StringUtils")
+        joined = strings.joinWith("\0", self._as_array_of("java.lang.Object", paths))
+        return sorted(joined.split("\0")) if joined else []
+
     def names(self) -> list[str]:
         """The sorted names directly inside this folder; none if it does not exist."""
         if not self.exists():
             return []
         listing = self._file_system.listStatus(self._handle)
-        return sorted(status.getPath().getName() for status in listing)
+        return [path.rpartition("/")[2] for path in self._paths(listing)]
+
+    def files(self) -> list[str]:
+        """The qualified paths of all files below this folder, also those that Spark would hide."""
+        iterators = getattr(self.spark._jvm, "org.apache.hadoop.util.functional.RemoteIterators")
+        listing = iterators.toList(self._file_system.listFiles(self._handle, True)).toArray()
+        return self._paths(self._as_array_of("org.apache.hadoop.fs.FileStatus", listing))
 
     def make_folder(self) -> None:
         """Create this folder and its parents if they are missing."""
@@ -60,6 +78,12 @@ class Location:
         """Create a small UTF-8 file; an existing one is never overwritten."""
         self.write_bytes(text.encode())
 
+    def publish_text(self, text: str) -> None:
+        """Create a small file under a hidden name and then rename it, so it is never seen in part."""
+        draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+        draft.write_text(text)
+        draft.move_to(self)
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._file_system.open(self._handle)

@@ -1,44 +1,75 @@
 """Parquet tables whose writes become visible all at once, or not at all.
 
-Every write goes to a new numbered partition and then leaves a marker::
+Every write goes to a new numbered folder and then leaves a marker::
 
     <table>/schema.ddl
-    <table>/rows/_commit=7/         the rows that write 7 added
-    <table>/removed/_commit=7/      the keys that it took away from earlier writes
-    <table>/commits/7.merge.<label> its marker
+    <table>/rows/_commit=7/service_year=2009/     the rows that write 7 added to a partition
+    <table>/removed/_commit=7/service_year=2009/  the keys that it took from earlier writes there
+    <table>/commits/7.merge.<label>               its marker, which lists all folders now in use
 
-Readers follow the markers. So a job can stop anywhere without exposing half a table, can read a
-table while it replaces it, and pays for a merge by the size of the change. Nothing is ever
-deleted. A table takes one writer at a time.
+Readers follow the newest marker. So a job can stop anywhere without exposing half a table, can read
+a table while it replaces it, and writes only the change when it merges. Nothing is ever deleted. A
+table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimstrata.sources.location import Location
 
 Audit = Callable[[DataFrame], object]
+Versions = Mapping[str, int]
 
-MERGES_BEFORE_COMPACTION = 50
+KEY_BUCKETS = 16
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Parquet skips pages by their least and greatest value, so small ones make lookups selective.
+SORTED_PAGE_ROWS = 1_000
 
 
-def _ddl(types: Mapping[str, str]) -> str:
+def ddl_of(types: Mapping[str, str]) -> str:
+    """Columns and their SQL types as DDL."""
     return ", ".join(f"{name} {sql_type}" for name, sql_type in types.items())
 
 
+def commit_of(folder: str) -> int:
+    """The number of the write that made a folder such as ``_commit=7/service_year=2009``."""
+    return int(folder.partition("/")[0].removeprefix("_commit="))
+
+
+def partition_of(folder: str) -> str | None:
+    """The partition value of such a folder, as text."""
+    value = folder.partition("/")[2].partition("=")[2]
+    return None if value in ("", NULL_PARTITION) else value
+
+
+class Partitioning(NamedTuple):
+    """A stored column with few values, and the SQL for it if the rows do not bring it."""
+
+    column: str
+    value: str | None = None
+
+    @classmethod
+    def by_hash(cls, column: str) -> Partitioning:
+        """Into ``KEY_BUCKETS`` partitions, by the stored int ``bucket``."""
+        return cls("bucket", f"pmod(xxhash64({column}), {KEY_BUCKETS})")
+
+
 @dataclass(frozen=True, eq=False)
 class TableSpec:
     """The declaration of a table.
 
     ``columns`` are what the table is about and ``extra_columns`` its bookkeeping, both as SQL
     types by name. ``stamps`` are timestamps that a write fills in unless the rows bring their
-    own. The remaining fields are constraints: ``forbidden`` holds conditions that no row may
-    meet, and ``references`` names the table whose surrogate key a column points to.
+    own. ``partition_by`` and ``sort_by`` let reads skip folders and parts of files. The remaining
+    fields are constraints: ``forbidden`` holds conditions that no row may meet, and ``references``
+    names the table whose surrogate key a column points to.
     """
 
     layer: str
@@ -46,7 +77,8 @@ class TableSpec:
     columns: Mapping[str, str]
     extra_columns: Mapping[str, str] = field(default_factory=dict)
     stamps: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
+    partition_by: Partitioning | None = None
+    sort_by: tuple[str, ...] = ()
     file_format: str = "parquet"
     key: tuple[str, ...] = ()
     surrogate: str | None = None
@@ -54,26 +86,44 @@ class TableSpec:
     forbidden: tuple[str, ...] = ()
     references: Mapping[str, TableSpec] = field(default_factory=dict)
 
+    @property
+    def full_name(self) -> str:
+        """The layer and the name, such as ``gold.fct_claims``."""
+        return f"{self.layer}.{self.name}"
+
     @property
     def types(self) -> dict[str, str]:
         """The SQL type of every stored column."""
         return {**self.columns, **self.extra_columns, **dict.fromkeys(self.stamps, "timestamp")}
 
+    @property
+    def partition_columns(self) -> list[str]:
+        """The partition column, if there is one."""
+        return [self.partition_by.column] if self.partition_by else []
+
+    @property
+    def removal_types(self) -> dict[str, str]:
+        """The columns that say which row a merge took away, and from where."""
+        return {name: self.types[name] for name in (*self.key, *self.partition_columns)}
+
     @property
     def ddl(self) -> str:
         """The stored columns as DDL."""
-        return _ddl(self.types)
+        return ddl_of(self.types)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the stored columns, in their order and types."""
-        unstamped = set(self.stamps) - set(rows.columns)
+        filled = dict.fromkeys(set(self.stamps) - set(rows.columns), "now()")
+        filled.update([self.partition_by] if self.partition_by else [])
         return rows.selectExpr(
-            *(
-                f"CAST({'now()' if name in unstamped else name} AS {sql_type}) AS {name}"
-                for name, sql_type in self.types.items()
-            )
+            *(f"CAST({filled.get(n) or n} AS {sql_type}) AS {n}" for n, sql_type in self.types.items())
         )
 
+    def partitions_of(self, rows: DataFrame) -> set[str | None]:
+        """The partitions that ``rows`` fall into, for :meth:`Table.read`."""
+        value = self.partition_by.value or self.partition_by.column
+        return {row[0] for row in rows.selectExpr(f"string({value})").distinct().collect()}
+
 
 class Commit(NamedTuple):
     """One finished write."""
@@ -82,13 +132,38 @@ class Commit(NamedTuple):
     action: str
     label: str
 
+    @property
+    def marker(self) -> str:
+        """The name of its marker."""
+        return ".".join(map(str, self))
+
+
+class Snapshot(NamedTuple):
+    """What a marker says: the folders in use, and the versions of the tables they were made from."""
+
+    rows: Sequence[str] = ()
+    removed: Sequence[str] = ()
+    sources: Versions = {}
+
+    def split(self) -> tuple[list[str], list[str]]:
+        """The folders of ``rows`` that stand as written, and those that a merge took rows from."""
+        latest = {partition_of(folder): commit_of(folder) for folder in self.removed}
+        merged = {f for f in self.rows if commit_of(f) < latest.get(partition_of(f), 0)}
+        return [folder for folder in self.rows if folder not in merged], sorted(merged)
+
+    def within(self, partitions: Collection[str | None]) -> Snapshot:
+        """Only the folders of the given partitions."""
+        rows, removed = ([f for f in part if partition_of(f) in partitions] for part in self[:2])
+        return Snapshot(rows, removed, self.sources)
+
 
 class Table:
     """A declared table at its place under a warehouse root.
 
     A write may carry a ``label``. It is skipped if the table already holds a write with that
-    label, which makes a replayed job or stream batch harmless. It may also carry an ``audit``,
-    which receives the newly written rows and keeps them invisible by raising.
+    label, which makes a replayed job or stream batch harmless. Its ``audit`` receives the new rows
+    and the stored ones with the same keys, and keeps the write invisible by raising. Its ``sources``
+    are the versions of other tables that this one has then taken in.
     """
 
     def __init__(self, root: Location, spec: TableSpec):
@@ -100,106 +175,188 @@ class Table:
         """Declare the table if it is missing, and refuse one that has other columns."""
         declaration = self.location / "schema.ddl"
         if not declaration.exists():
-            declaration.write_text(self.spec.ddl)
-        elif declaration.read_text() not in (self.spec.ddl, ""):
+            declaration.publish_text(self.spec.ddl)
+        elif declaration.read_text() != self.spec.ddl:
             raise ValueError(f"{self.location.path} was created with other columns")
         return self
 
     def commits(self) -> list[Commit]:
         """The finished writes that make up the table now: the last replacement and all since."""
-        markers = (name.split(".", 2) for name in (self.location / "commits").names())
-        live: list[Commit] = []
-        for commit in sorted(Commit(int(number), *rest) for number, *rest in markers):
-            if commit.action == "replace":
-                live.clear()
-            live.append(commit)
-        return live
+        history = self._history()
+        return history[max([0, *(i for i, c in enumerate(history) if c.action == "replace")]) :]
 
     def labels(self) -> list[str]:
         """The labels of :meth:`commits`, oldest first."""
         return [commit.label for commit in self.commits()]
 
-    def read(self) -> DataFrame:
-        """The table as it is now, with every stored column. Later writes do not affect it."""
-        commits = self.commits()
-        if not commits and not self.location.exists():
+    def version(self) -> int:
+        """The number of the last finished write, 0 if there is none."""
+        return max((commit.number for commit in self._history()), default=0)
+
+    def snapshot(self, at: int | None = None) -> Snapshot:
+        """The table's state now, or ``at`` an earlier version."""
+        history = [commit for commit in self._history() if at in (None, commit.number)]
+        if not history:
+            if at:
+                raise FileNotFoundError(f"version {at} of {self.location.path} has been cleared")
+            return Snapshot()
+        return Snapshot(**json.loads((self.location / "commits" / history[-1].marker).read_text()))
+
+    def read(
+        self, at: int | None = None, partitions: Collection[str | None] | None = None
+    ) -> DataFrame:
+        """Every stored column, now or ``at`` a version. Later writes do not affect the result."""
+        state = self.snapshot(at)
+        if not state.rows and not self.location.exists():
             raise FileNotFoundError(f"table {self.location.path} has not been built")
-        rows = self._scan("rows", self.spec.types, [commit.number for commit in commits])
-        merges = [commit.number for commit in commits if commit.action == "merge"]
-        if merges:
-            key_types = {name: self.spec.types[name] for name in self.spec.key}
-            removed = self._scan("removed", key_types, merges)
-            outdated = [rows[name] == removed[name] for name in key_types]
-            rows = rows.join(removed, [*outdated, rows["_commit"] < removed["_commit"]], "anti")
-        return rows.selectExpr(*self.spec.types)
+        return self._rows_of(state if partitions is None else state.within(partitions))
 
     def content(self) -> DataFrame:
         """The table without its bookkeeping columns."""
         return self.read().selectExpr(*self.spec.columns)
 
-    def replace(self, rows: DataFrame, label: str = "", audit: Audit | None = None) -> None:
+    def added_since(self, version: int) -> DataFrame:
+        """The current rows that were written after a version; no other folder is opened."""
+        state = self.snapshot()
+        return self._rows_of(state._replace(rows=[f for f in state.rows if commit_of(f) > version]))
+
+    def changed_keys(self, since: int) -> DataFrame:
+        """The distinct keys whose rows may differ from those of an earlier version."""
+        old, new = self.snapshot(since), self.snapshot()
+        written = self._scan("rows", set(old.rows) ^ set(new.rows))
+        removed = self._scan("removed", set(new.removed) - set(old.removed))
+        return written.select(*self.spec.key).union(removed.select(*self.spec.key)).distinct()
+
+    def replace(
+        self, rows: DataFrame, label: str = "", audit: Audit | None = None, sources: Versions = {}
+    ) -> None:
         """Make ``rows`` the whole table."""
-        self._commit("replace", rows, label, audit=audit)
+        self._commit("replace", Snapshot(), rows, None, label, audit, sources)
 
-    def append(self, rows: DataFrame, label: str = "", audit: Audit | None = None) -> None:
+    def append(
+        self, rows: DataFrame, label: str = "", audit: Audit | None = None, sources: Versions = {}
+    ) -> None:
         """Add ``rows`` to the table."""
-        self._commit("append", rows, label, audit=audit)
+        self._commit("append", self.snapshot(), rows, None, label, audit, sources)
 
-    def merge(self, rows: DataFrame, removing: DataFrame, label: str = "") -> None:
-        """In one step, take out the stored rows whose key is in ``removing`` and add ``rows``."""
-        commits = self.commits()
-        if any(commit.label == label for commit in commits):
-            return
-        if sum(commit.action == "merge" for commit in commits) >= MERGES_BEFORE_COMPACTION:
-            self.replace(self.read())
-        self._commit("merge", rows, label, removing=removing)
-
-    def unused_paths(self) -> list[str]:
-        """Folders and markers of superseded or abandoned writes, for a retention job to clear."""
-        live = {commit.number for commit in self.commits()}
-        markers = self.location / "commits"
-        paths = {(markers / name).path: int(name.partition(".")[0]) for name in markers.names()}
-        for part in ("rows", "removed"):
-            paths |= {self._folder(part, number): number for number in self._numbers(part)}
-        newest = max(live, default=0)
-        return [path for path, number in paths.items() if number < newest and number not in live]
-
-    def _folder(self, part: str, number: int) -> str:
-        return (self.location / part / f"_commit={number}").path
+    def merge(
+        self,
+        rows: DataFrame,
+        removing: DataFrame,
+        label: str = "",
+        audit: Audit | None = None,
+        sources: Versions = {},
+    ) -> None:
+        """In one step, take out the stored rows whose key is in ``removing`` and add ``rows``.
+
+        No stored row is read. If ``removing`` has the partition column, later reads of the other
+        partitions are not slowed at all.
+        """
+        self._commit("merge", self.snapshot(), rows, removing, label, audit, sources)
+
+    def confirm(self, label: str = "", sources: Versions = {}) -> None:
+        """Record a label or newer sources for which no row has to change."""
+        self._commit("confirm", self.snapshot(), None, None, label, None, sources)
+
+    def compact(self) -> None:
+        """Rewrite each partition that several writes have touched as one folder; rows stay as is."""
+        state, writes = self.snapshot(), {}
+        for folder in (*state.rows, *state.removed):
+            writes.setdefault(partition_of(folder), set()).add(commit_of(folder))
+        if untidy := {partition for partition, numbers in writes.items() if len(numbers) > 1}:
+            rows = self._rows_of(state.within(untidy))
+            rows = rows.hint("rebalance", *self.spec.partition_columns, *self.spec.sort_by)
+            self._commit("compact", state.within(writes.keys() - untidy), rows, None, "", None, {})
+
+    def unused_paths(self, keeping: Iterable[int] = ()) -> list[str]:
+        """The folders that neither the current version nor those to keep use, for a retention job."""
+        newest = self.version()
+        states = [self.snapshot(at) for at in {newest, *keeping}]
+        return [
+            (self.location / part / folder).path
+            for part in ("rows", "removed")
+            for number in self._numbers(part)
+            for folder in self._folders(part, number)
+            if number < newest and not any(folder in getattr(state, part) for state in states)
+        ]
+
+    def _history(self) -> list[Commit]:
+        markers = (name.split(".", 2) for name in (self.location / "commits").names())
+        return sorted(Commit(int(number), *rest) for number, *rest in markers if number)
 
     def _numbers(self, part: str) -> list[int]:
         numbers = (name.removeprefix("_commit=") for name in (self.location / part).names())
         return [int(number) for number in numbers if number.isdigit()]
 
-    def _scan(self, part: str, types: Mapping[str, str], numbers: list[int]) -> DataFrame:
-        if not numbers:
+    def _folders(self, part: str, number: int) -> list[str]:
+        own = f"_commit={number}"
+        if not self.spec.partition_by:
+            return [own]
+        return [f"{own}/{name}" for name in (self.location / part / own).names() if "=" in name]
+
+    def _scan(self, part: str, folders: Collection[str]) -> DataFrame:
+        types = self.spec.types if part == "rows" else self.spec.removal_types
+        if not folders:
             nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in types.items())
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         return self.spark.read.load(
-            [self._folder(part, number) for number in numbers],
+            [(self.location / part / folder).path for folder in sorted(folders)],
             format=self.spec.file_format,
-            schema=f"{_ddl(types)}, _commit bigint",
+            schema=f"{ddl_of(types)}, _commit bigint",
             basePath=(self.location / part).path,
         )
 
+    def _rows_of(self, state: Snapshot) -> DataFrame:
+        whole, merged = state.split()
+        standing = self._scan("rows", whole).selectExpr(*self.spec.types)
+        if not merged:
+            return standing
+        rows, removed = self._scan("rows", merged), self._scan("removed", state.removed)
+        outdated = [rows[name] == removed[name] for name in self.spec.key]
+        left = rows.join(removed, [*outdated, rows["_commit"] < removed["_commit"]], "anti")
+        return standing.union(left.selectExpr(*self.spec.types))
+
+    def _write(self, part: str, number: int, rows: DataFrame, order: Sequence[str]) -> list[str]:
+        spec, path = self.spec, (self.location / part / f"_commit={number}").path
+        writer = rows.write
+        if order:
+            writer = rows.sortWithinPartitions(*spec.partition_columns, *order).write
+            writer.option("parquet.page.row.count.limit", SORTED_PAGE_ROWS)
+        writer.save(path, spec.file_format, partitionBy=spec.partition_columns)
+        return self._folders(part, number)
+
+    def _removals(self, keys: DataFrame, base: Snapshot) -> DataFrame:
+        """The keys in their stored types; in every partition unless they name their own."""
+        for column in set(self.spec.partition_columns) - set(keys.columns):
+            values = map(F.lit, {partition_of(folder) for folder in base.rows})
+            keys = keys.withColumn(column, F.explode(F.array(*values)))
+        typed = (F.col(name).cast(sql_type) for name, sql_type in self.spec.removal_types.items())
+        return keys.select(*typed).hint("rebalance", *self.spec.partition_columns)
+
     def _commit(
         self,
         action: str,
-        rows: DataFrame,
+        base: Snapshot,
+        rows: DataFrame | None,
+        removing: DataFrame | None,
         label: str,
-        audit: Audit | None = None,
-        removing: DataFrame | None = None,
+        audit: Audit | None,
+        sources: Versions,
     ) -> None:
         spec = self.create().spec
         if label and label in self.labels():
             return
-        number = max(self._numbers("rows"), default=0) + 1
-        spec.conform(rows).write.save(
-            self._folder("rows", number), spec.file_format, partitionBy=list(spec.partition_by)
-        )
-        if removing is not None:
-            keys = (f"CAST({name} AS {spec.types[name]}) AS {name}" for name in spec.key)
-            removing.selectExpr(*keys).write.save(self._folder("removed", number), spec.file_format)
+        number, added, removed = max([self.version(), *self._numbers("rows")]) + 1, [], []
+        if rows is not None:
+            added = self._write("rows", number, spec.conform(rows), spec.sort_by)
+        if removing is not None and base.rows:
+            removed = self._write("removed", number, self._removals(removing, base), ())
+        before = Snapshot(base.rows, [*base.removed, *removed], {**base.sources, **sources})
         if audit:
-            audit(self._scan("rows", spec.types, [number]))
-        (self.location / "commits" / f"{number}.{action}.{label or 'unlabelled'}").write_text("")
+            written = self._rows_of(Snapshot(added))
+            if base.rows:
+                rivals = self._rows_of(before).join(written, list(spec.key), "semi")
+                written = written.unionByName(rivals)
+            audit(written)
+        marker = self.location / "commits" / Commit(number, action, label or "unlabelled").marker
+        marker.publish_text(json.dumps(before._replace(rows=[*base.rows, *added])._asdict()))

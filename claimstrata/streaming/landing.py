@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from claimstrata.model.catalog import Warehouse
-from claimstrata.operators.frames import union_all
-from claimstrata.plans.bronze import ingest
-from claimstrata.sources import line_archive
+from claimstrata.plans.bronze import ingest, staged_files
 from claimstrata.sources.extracts import read_extract
 from claimstrata.sources.landing import LandingFolder, Selection, sample_no
 from claimstrata.sources.layouts import STAGING_LAYOUTS
-from claimstrata.sources.scratch import ScratchFolder
+from claimstrata.sources.line_archive import ArchivedDelivery
+from claimstrata.sources.scratch import scratch_scope
 from claimstrata.streaming.backfill import INSTALMENTS, drain
 
 
@@ -27,44 +26,31 @@ def ingest_stream(
     """
     for name in STAGING_LAYOUTS:
         warehouse.staging(name).create()
+
+    def take(arrivals: DataFrame, _: int) -> None:
+        ingest(warehouse, folder, folder.announced(arrivals, selection))
+
     progress = warehouse.root / "control" / "streams" / "landing"
-    return (
-        folder.data_files(selection, streaming=True)
-        .writeStream.option("checkpointLocation", progress.path)
-        .foreachBatch(lambda files, _: ingest(warehouse, folder, files))
-    )
+    return folder.arrivals().writeStream.option("checkpointLocation", progress.path).foreachBatch(take)
 
 
 def stream_landing_files(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Stream the archived delivery in, and count files, rows and nulls per table and sample."""
-    warehouse, landing = Warehouse(spark, warehouse_dir), ScratchFolder(spark)
-    folder = LandingFolder(spark, landing.path, line_end=line_archive.LINE_END)
-    stream = ingest_stream(warehouse, folder)
-    files = list(line_archive.unpack(read_extract(spark, data_dir, "landing_lines")))
-    for instalment in range(INSTALMENTS):
-        for path, unpacked in files[instalment::INSTALMENTS]:
-            unpacked.move_to(landing / path)
-        drain(stream)
-
-    staged = union_all(
-        warehouse.staging(name)
-        .read()
-        .selectExpr(
-            f"'{name}' AS table_name",
-            "_source_path",
-            f"{len(layout)} - size(array_compact(array({', '.join(layout)}))) AS nulls",
-        )
-        for name, layout in STAGING_LAYOUTS.items()
-    )
+    warehouse, lines = Warehouse(spark, warehouse_dir), read_extract(spark, data_dir, "landing_lines")
+    with scratch_scope():
+        delivery = ArchivedDelivery(lines, instalments=INSTALMENTS)
+        stream = ingest_stream(warehouse, delivery)
+        for instalment in range(INSTALMENTS):
+            delivery.land(instalment)
+            drain(stream)
     return (
-        staged.groupBy("table_name", "_source_path")
-        .agg(F.count("*").alias("rows"), F.sum("nulls").alias("nulls"))
-        .groupBy("table_name", sample_no("_source_path").alias("sample_no"))
+        staged_files(warehouse)
+        .groupBy("table_name", sample_no("path").alias("sample_no"))
         .agg(
             F.count("*").alias("file_count"),
-            F.sum("rows").alias("row_count"),
-            F.sum("nulls").alias("null_fields"),
+            F.sum("staged_rows").alias("row_count"),
+            F.sum("null_count").alias("null_fields"),
         )
     )

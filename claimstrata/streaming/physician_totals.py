@@ -17,9 +17,14 @@ from claimstrata.model.feeds import CARRIER
 from claimstrata.operators.frames import union_all
 from claimstrata.operators.joins import lookup_join
 from claimstrata.sources.scratch import materialize
-from claimstrata.sources.tables import TableSpec
+from claimstrata.sources.tables import Partitioning, TableSpec
 from claimstrata.streaming.backfill import backfill
-from claimstrata.streaming.survivors import IS_CORRECTION, apply_changes, changed_survivors
+from claimstrata.streaming.survivors import (
+    IS_CORRECTION,
+    apply_changes,
+    changed_survivors,
+    displaced_rows,
+)
 
 GROUP = ["provider_id", "year"]
 PATIENT = [*GROUP, "beneficiary_id"]
@@ -35,6 +40,8 @@ TOTALS = TableSpec(
         **dict.fromkeys(AMOUNTS, TOTAL_TYPE),
         "unique_beneficiary_count": "bigint",
     },
+    {"bucket": "int"},
+    partition_by=Partitioning.by_hash("provider_id"),
     key=tuple(GROUP),
 )
 
@@ -47,6 +54,8 @@ COUNTED_CLAIMS = TableSpec(
         "year": "smallint",
         **dict.fromkeys(AMOUNTS, AMOUNT_TYPE),
     },
+    {"bucket": "int"},
+    partition_by=Partitioning.by_hash("beneficiary_id"),
     key=("clm_id",),
 )
 
@@ -86,8 +95,9 @@ def physician_totals_stream(
 ) -> DataStreamWriter:
     """Total the claims of ``enrolled`` patients per physician and year as they stream in.
 
-    A batch adds its differences to the totals that it touches; nothing is summed again. The totals
-    are written first, since a replayed batch needs the counted claims as they were.
+    A batch adds its differences to the totals that it touches, reading only the partitions of its
+    physicians and patients. A corrected claim may have been anyone's, so it is sought by id. The
+    totals are written first, since a replayed batch needs the counted claims as they were.
     """
     totals, counted_claims = (warehouse.table(spec).create() for spec in (TOTALS, COUNTED_CLAIMS))
 
@@ -95,17 +105,19 @@ def physician_totals_stream(
         claims = changes.where(IS_VALID).withColumnsRenamed(_SILVER_NAMES)
         claims = rollups.dated(claims.where("provider_id IS NOT NULL"))
         added = lookup_join(claims, enrolled, ["beneficiary_id"], "semi", spread_by=["clm_id"])
-        counted, corrected = counted_claims.read(), changes.where(IS_CORRECTION).select("clm_id")
-        moved = materialize(_differences(counted, added, counted.join(corrected, "clm_id", "semi")))
+        corrected = changes.where(IS_CORRECTION).select("clm_id")
+        withdrawn = displaced_rows(counted_claims, corrected)
+        patients = COUNTED_CLAIMS.partitions_of(union_all([claims, withdrawn]))
+        moved = materialize(_differences(counted_claims.read(partitions=patients), added, withdrawn))
+        before = totals.read(partitions=TOTALS.partitions_of(moved)).join(moved, GROUP, "semi")
         updated = (
-            totals.read()
-            .join(moved, GROUP, "semi")
+            before.drop("bucket")
             .unionByName(moved)
             .groupBy(*GROUP)
             .agg(*(F.sum(name).alias(name) for name in TOTALS.columns if name not in GROUP))
         )
-        totals.merge(updated.where("claim_count > 0"), moved, label)
-        counted_claims.merge(added, corrected, label)
+        totals.merge(updated.where("claim_count > 0"), before, label)
+        counted_claims.merge(added, withdrawn, label)
 
     changes = changed_survivors(CARRIER, raw, list(_SILVER_NAMES))
     return apply_changes(changes, totals, apply)

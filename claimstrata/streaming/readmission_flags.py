@@ -16,9 +16,14 @@ from claimstrata.operators.frames import union_all
 from claimstrata.operators.joins import lookup_join
 from claimstrata.reports.readmissions import STAY_COLUMNS, as_stays, flag_stays
 from claimstrata.sources.scratch import materialize
-from claimstrata.sources.tables import TableSpec
+from claimstrata.sources.tables import Partitioning, TableSpec
 from claimstrata.streaming.backfill import backfill
-from claimstrata.streaming.survivors import IS_CORRECTION, apply_changes, changed_survivors
+from claimstrata.streaming.survivors import (
+    IS_CORRECTION,
+    apply_changes,
+    changed_survivors,
+    displaced_rows,
+)
 
 FLAGS = TableSpec(
     "live",
@@ -35,6 +40,8 @@ FLAGS = TableSpec(
         "gap_days": "int",
         "is_readmission": "boolean",
     },
+    {"bucket": "int"},
+    partition_by=Partitioning.by_hash("desynpuf_id"),
     key=INPATIENT.key,
 )
 
@@ -67,24 +74,27 @@ def readmission_flags_stream(warehouse: Warehouse, raw: DataFrame) -> DataStream
     """Keep the readmission flag of every stay current.
 
     A late or corrected stay can change its neighbours, so a batch puts the stays around each change
-    in order again. It writes only new stays and those whose predecessor has changed.
+    in order again, from the partitions of their patients. It writes only new stays and those whose
+    predecessor has changed.
     """
     flags, key = warehouse.table(FLAGS).create(), list(FLAGS.key)
 
     def apply(changes: DataFrame, label: str) -> None:
-        stored, corrected = flags.read(), changes.where(IS_CORRECTION).select(*key)
+        corrected = changes.where(IS_CORRECTION).select(*key)
         arrived = as_stays(changes.where(IS_VALID).select(*STAY_COLUMNS))
-        displaced = stored.join(corrected, key, "semi")
+        displaced = displaced_rows(flags, corrected)
+        changed = union_all([arrived, displaced])
         standing = (
-            _stays_around(stored, union_all([arrived, displaced]))
+            _stays_around(flags.read(partitions=FLAGS.partitions_of(changed)), changed)
             .join(corrected, key, "anti")
-            .selectExpr(*arrived.columns, "affected", "prior_discharge_dt AS stored_prior")
+            .withColumnRenamed("prior_discharge_dt", "stored_prior")
+            .select(*arrived.columns, "bucket", "affected", "stored_prior")
         )
         is_new = F.col("affected").isNull()
         has_moved = F.expr("affected AND stored_prior IS DISTINCT FROM prior_discharge_dt")
         flagged = flag_stays(union_all([standing, arrived])).drop("next")
         due = materialize(flagged.where(is_new | has_moved))
-        flags.merge(due, corrected.union(due.where(has_moved).select(*key)), label)
+        flags.merge(due, union_all([displaced, due.where(has_moved)]), label)
 
     changes = changed_survivors(INPATIENT, raw, STAY_COLUMNS)
     return apply_changes(changes, flags, apply)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from claimstrata.functions.hashing import sort_key
 from claimstrata.model import cleaning
 from claimstrata.model.feeds import Feed
+from claimstrata.session import STATE_ON_DISK
 from claimstrata.sources.scratch import materialize, scratch_scope
 from claimstrata.sources.tables import Table
 
@@ -49,13 +50,24 @@ def changed_survivors(feed: Feed, raw: DataFrame, columns: Sequence[str] = ()) -
     )
 
 
+def displaced_rows(table: Table, corrected: DataFrame) -> DataFrame:
+    """The stored rows with the ``corrected`` keys. A batch without any does not open the table."""
+    if corrected.isEmpty():
+        return table.read(partitions=())
+    return materialize(table.read().join(corrected, corrected.columns, "semi"))
+
+
 def apply_changes(
     changes: DataFrame, target: Table, apply: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:
     """A stream that calls ``apply(batch, label)``, with its progress kept beside its ``target``.
 
     A batch that is replayed after a stop has the same label, so tables skip what they already took.
+    State is kept in RocksDB unless the session has chosen a store itself.
     """
+    for name, value in STATE_ON_DISK.items():
+        if target.spark.conf.get(name, None) is None:
+            target.spark.conf.set(name, value)
     progress = target.location / "stream"
     if target.commits() and not progress.exists():
         raise ValueError(f"{target.location.path} holds rows that this stream has never seen")

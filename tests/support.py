@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -23,11 +24,15 @@ from claimstrata.sources.extracts import EXTRACT_SCHEMAS
 from claimstrata.sources.location import Location
 from claimstrata.sources.tables import TableSpec
 
+OPEN_KEYS = ("beneficiary_key", "provider_key", "diagnosis_key", "claim_key", "pde_key")
+
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64()}
 
 
 def sample_dir(scale: str) -> str:
     """A folder of sample extracts."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -69,7 +74,7 @@ def stated(name: str, data_dir: str) -> pa.Table:
 def _comparable(value):
     if isinstance(value, list):
         return tuple(value)
-    return round(value, 9) if isinstance(value, float) else value
+    return float(f"{value:.11g}") if isinstance(value, float) else value
 
 
 def _bag(table: pa.Table) -> Counter:
@@ -94,6 +99,19 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
     )
 
 
+def assert_same_but_for_keys(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
+    """Like :func:`assert_same_rows`, but of a surrogate key it only counts whether it is null."""
+
+    def masked(rows: pa.Table | DataFrame) -> pa.Table:
+        table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+        for place, name in enumerate(table.column_names):
+            if name in OPEN_KEYS:
+                table = table.set_column(place, name, pc.subtract(table[name], table[name]))
+        return table
+
+    assert_same_rows(masked(actual), masked(expected))
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The given SQL columns (default: all) as tuples in ascending order, nulls first."""
     chosen = frame.selectExpr(*columns) if columns else frame

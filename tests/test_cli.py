@@ -39,6 +39,12 @@ def test_from_files_to_a_report(spark, tmp_path, capsys):
     main(["report", "cost_by_condition_count", f"--data={tmp_path}/warehouse", "--output", output])
     assert rows_of(spark.read.parquet(output), "claims_paid", "drug_cost") == [(100, 7)]
 
+    main(["compact", warehouse])
+    main(["sql", warehouse, "SELECT concat('paid ', total_paid) FROM gold.agg_beneficiary_year"])
+    assert "paid 100.00" in capsys.readouterr().out
+    main(["lookup", warehouse, "--period", "2008-03-01", "2008-03-01"])
+    assert capsys.readouterr().out.count("prescription") == 2
+
 
 @pytest.mark.parametrize("option", [["--samples", "21"], ["--samples", "x"], ["--file-types", "x"]])
 def test_bad_options_stop_before_any_work(option):

@@ -10,15 +10,22 @@ from claimstrata import crosscheck
 from claimstrata.cli import REPORTS
 from claimstrata.model import catalog
 from claimstrata.model.access import DerivedModel
-from claimstrata.model.catalog import Warehouse
+from claimstrata.model.catalog import BUILT_TABLES, Warehouse
 from claimstrata.operators.frames import pack_numbered
-from claimstrata.plans import bronze, deliveries, gold, refresh, silver
-from claimstrata.plans.build import BUILT_TABLES, Build
+from claimstrata.plans import bronze, deliveries, gold, lookup, refresh, silver
+from claimstrata.plans.build import Build
 from claimstrata.streaming import landing, physician_totals, prescriptions, readmission_flags
 from tests.records import odd_tables
-from tests.support import assert_same_rows, large_data_paths, sample_dir, stated, write_extracts
-
-_JOB_MODULES = (bronze, silver, gold, deliveries, refresh)
+from tests.support import (
+    assert_same_but_for_keys,
+    assert_same_rows,
+    large_data_paths,
+    sample_dir,
+    stated,
+    write_extracts,
+)
+
+_JOB_MODULES = (bronze, silver, gold, deliveries, refresh, lookup)
 _STREAM_MODULES = (landing, prescriptions, physician_totals, readmission_flags)
 
 STATED_REPORTS = {name: report for name, report in REPORTS.items() if name in crosscheck.names()}
@@ -51,7 +58,9 @@ def sample_results(spark, request):
 def test_on_sample_extracts(sample_results, name):
     expected = stated(name, sample_dir("sf0.01"))
     assert expected.num_rows
-    assert_same_rows(sample_results[name].result(), expected)
+    is_gold = any(spec.name == name for spec in catalog.GOLD)
+    compare = assert_same_but_for_keys if is_gold else assert_same_rows
+    compare(sample_results[name].result(), expected)
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +84,15 @@ def test_table_built_from_odd_rows(odd_warehouse, odd_extracts, spec):
     name = spec.name if spec.layer == "gold" else f"{spec.layer}_{short.get(spec.name, spec.name)}"
     rows = odd_warehouse.table(spec).content()
     rows = rows if spec.layer == "gold" else pack_numbered(rows)
-    assert_same_rows(rows, stated(name, odd_extracts))
+    assert_same_but_for_keys(rows, stated(name, odd_extracts))
+
+
+@pytest.mark.parametrize("spec", [*catalog.FACTS, *catalog.AGGREGATES], ids=lambda spec: spec.name)
+def test_surrogate_keys_lead_to_the_rows_own_ids(odd_warehouse, spec):
+    for dimension in set(spec.references.values()) - {catalog.DIM_TIME}:
+        pair = (dimension.surrogate, *dimension.key)
+        used, known = (set(rows_of(odd_warehouse.table(s).read(), *pair)) for s in (spec, dimension))
+        assert used and used <= known | {(None, None)}
 
 
 @pytest.fixture(scope="module")

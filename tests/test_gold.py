@@ -7,16 +7,17 @@ import pytest
 from claimstrata.model import catalog
 from claimstrata.model.access import DerivedModel, StoredModel
 from claimstrata.model.catalog import Warehouse
-from claimstrata.model.feeds import PRESCRIPTIONS
+from claimstrata.model.feeds import CARRIER, PRESCRIPTIONS
 from claimstrata.operators.constraints import ConstraintViolation
 from claimstrata.plans import gold, refresh
 from claimstrata.plans.audit import audit
 from claimstrata.plans.build import Build, warehouse_full_run
 from claimstrata.plans.deliveries import upsert
+from claimstrata.reports.dashboard import dashboard_export
 from claimstrata.sources.layouts import STAGING_LAYOUTS
 from tests.records import fill, physician_claim, stay, summary, visit
 from tests.support import (
-    assert_same_rows,
+    assert_same_but_for_keys,
     outage_at,
     raw_frame,
     rows_of,
@@ -25,6 +26,7 @@ from tests.support import (
     write_extracts,
 )
 
+FILL_FACTS = catalog.FCT_PRESCRIPTION_EVENTS
 RESENT = [
     fill("moves", "20090301", patient="P2"),
     fill("loses drug", "20100101", prod_srvc_id=" "),
@@ -76,12 +78,13 @@ def test_patient_takes_latest_demographics_and_any_years_conditions(spark, tmp_p
 
 def test_claims_link_to_dimensions_and_stale_keys_are_caught(spark, warehouse, extracts):
     facts = gold.fct_claims(spark, extracts, warehouse.root.path)
-    assert rows_of(facts, "claim_key", "claim_id", "provider_id", "service_date_key") == [
-        (1, "c1", "D1", 32),
-        (2, "i1", "H1", 10),
-        (3, "o1", None, 32),
-        (4, "o2", "H2", None),
+    assert rows_of(facts, "claim_id", "provider_id", "service_date_key") == [
+        ("c1", "D1", 32),
+        ("i1", "H1", 10),
+        ("o1", None, 32),
+        ("o2", "H2", None),
     ]
+    assert rows_of(facts, "count(DISTINCT claim_key)") == [(4,)]
     providers = warehouse.table(catalog.DIM_PROVIDER)
     providers.replace(providers.read().where("provider_id <> 'H2'"))
     with pytest.raises(ConstraintViolation, match="1 orphan_rows"):
@@ -95,9 +98,31 @@ def test_rebuilt_dimension_takes_its_dependants_along(spark, warehouse, extracts
         beneficiary_2008=[summary("P0"), summary("P1")],
         prescription_drug_events=[fill("only")],
     )
+    before = rows_of(StoredModel(warehouse).beneficiaries(), "beneficiary_id", "beneficiary_key")
     gold.dim_beneficiary(spark, grown, warehouse.root.path)
-    adherence = warehouse.table(catalog.AGG_MEDICATION_ADHERENCE).read()
-    assert rows_of(adherence, "beneficiary_key", "beneficiary_id") == [(2, "P1")]
+    adherence = StoredModel(warehouse).adherence()
+    assert rows_of(adherence, "beneficiary_id", "beneficiary_key") == before[:1]
+
+
+def test_readers_see_gold_wholly_old_or_wholly_new(spark, warehouse, extracts, tmp_path):
+    def headline():
+        points = dashboard_export(spark, warehouse.root.path).where("chart = 'headline'")
+        return [count for _, count in rows_of(points, "label", "point_value")]
+
+    def patients_of_fills():
+        facts, people = (warehouse.table(spec).read() for spec in (FILL_FACTS, catalog.DIM_BENEFICIARY))
+        return set(rows_of(facts.select("beneficiary_key").join(people, "beneficiary_key"), "beneficiary_id"))
+
+    Build(warehouse).run(DerivedModel(spark, extracts).staging)
+    later = {"beneficiary_2009": [summary("P0")], "prescription_drug_events": [fill("x", patient="P0")]}
+    staging = DerivedModel(spark, write_extracts(tmp_path / "later", **later)).staging
+    with outage_at(FILL_FACTS):
+        Build(warehouse, "second").run(staging)
+    assert headline() == [2, 4, 5] and patients_of_fills() == {("P1",)}
+    opened_meanwhile = StoredModel(warehouse)
+    Build(warehouse, "second").run(staging)
+    assert headline() == [3, 4, 6] and patients_of_fills() == {("P0",), ("P1",)}
+    assert opened_meanwhile.fills().count() == 5
 
 
 def test_stopped_build_resumes_and_then_refreshes(spark, warehouse, extracts):
@@ -111,24 +136,65 @@ def test_stopped_build_resumes_and_then_refreshes(spark, warehouse, extracts):
     assert second_run == {spec.name for spec in (catalog.FCT_CLAIMS, *catalog.AGGREGATES)}
     for spec in catalog.GOLD:
         assert len(warehouse.table(spec).commits()) == 1
-        assert_same_rows(warehouse.table(spec).content(), stated(spec.name, extracts))
-
-    model = StoredModel(warehouse)
-    untouched = model.adherence().where("ndc = 'N3'").collect()
-    resent = raw_frame(spark, "prescription_resent", RESENT)
-    upsert(warehouse, PRESCRIPTIONS, resent, 2)
-    with outage_at(catalog.FCT_PRESCRIPTION_EVENTS):
-        refresh.refresh_fills(warehouse, resent)
-    refresh.refresh_fills(warehouse, resent)
+        assert_same_but_for_keys(warehouse.table(spec).content(), stated(spec.name, extracts))
+
+    before = StoredModel(warehouse)
+    upsert(warehouse, PRESCRIPTIONS, raw_frame(spark, "prescription_resent", RESENT), 2)
+    with outage_at(catalog.AGG_MEDICATION_ADHERENCE):
+        refresh.refresh_gold(warehouse)
+    assert rows_of(StoredModel(warehouse).fills()) == rows_of(before.fills())
+    refresh.refresh_gold(warehouse)
     for spec in (catalog.AGG_MEDICATION_ADHERENCE, catalog.AGG_BENEFICIARY_YEAR):
-        assert_same_rows(warehouse.table(spec).content(), stated(f"{spec.name}_refresh", extracts))
-    assert model.adherence().where("ndc = 'N3'").collect() == untouched
-    keys = rows_of(model.fills(), "pde_key", "pde_id")
-    assert keys == [(1, "loses date"), (3, "moves"), (4, "stays"), (5, "untouched"), (6, "late")]
-
-    settled = rows_of(model.adherence()), rows_of(model.fills())
-    refresh.refresh_fills(warehouse, resent)
-    assert (rows_of(model.adherence()), rows_of(model.fills())) == settled
+        expected = stated(f"{spec.name}_refresh", extracts)
+        assert_same_but_for_keys(warehouse.table(spec).content(), expected)
+
+    after = StoredModel(warehouse)
+    untouched = [rows_of(model.adherence().where("ndc = 'N3'")) for model in (before, after)]
+    assert untouched[0] == untouched[1]
+    old, new = (dict(rows_of(model.fills(), "pde_id", "pde_key")) for model in (before, after))
+    assert new.pop("late") > max(old.values()) and old.pop("loses drug") and new == old
+
+
+def test_incremental_run_ends_like_a_fresh_build_and_can_be_repeated(spark, warehouse, tmp_path):
+    corrected = [physician_claim("c1", "20090101", prf_physn_npi_1="D2", icd9_dgns_cd_1="new")]
+    data_dir = write_extracts(
+        tmp_path / "extracts",
+        beneficiary_2008=[summary("P1"), summary("P2")],
+        beneficiary_2010=[summary("P1", sp_chf="1"), summary("P2"), summary("P3")],
+        inpatient_claims=[stay("of new patient", patient="P3")],
+        outpatient_claims=[visit("loses provider", prvdr_num="H2")],
+        carrier_claims=[physician_claim("c1", patient="P2", icd9_dgns_cd_1="old")],
+        prescription_drug_events=[fill("same"), fill("dearer")],
+        hospital_encounters=[{"name": "Ann Example"}],
+        inpatient_resent=[stay("late", prvdr_num="H2"), stay("broken", discharged="20070101")],
+        carrier_resent=corrected,
+        prescription_resent=[fill("same"), fill("dearer", cost="6")],
+    )
+    assert rows_of(refresh.warehouse_incremental_run(spark, data_dir, warehouse.root.path)) == [
+        ("gold", "agg_beneficiary_year", 2, 1, 1, 3, 229),
+        ("gold", "agg_medication_adherence", 0, 1, 0, 1, 11),
+        ("gold", "agg_provider_year", 2, 1, 1, 3, 208),
+        ("gold", "dim_beneficiary", 1, 1, 0, 3, None),
+        ("gold", "dim_diagnosis", 1, 0, 1, 1, None),
+        ("gold", "dim_provider", 1, 1, 1, 3, None),
+        ("gold", "dim_time", 0, 0, 0, 1096, None),
+        ("gold", "fct_claims", 2, 2, 0, 4, 218),
+        ("gold", "fct_prescription_events", 0, 1, 0, 2, 11),
+        ("silver", "beneficiary", 3, 0, 0, 5, None),
+        ("silver", "carrier_claims", 0, 1, 0, 1, None),
+        ("silver", "hospital_encounters", 0, 0, 0, 1, None),
+        ("silver", "inpatient_claims", 1, 0, 0, 2, None),
+        ("silver", "outpatient_claims", 0, 0, 0, 1, None),
+        ("silver", "prescription_drug_events", 0, 1, 0, 2, None),
+    ]
+    tables = [warehouse.table(spec) for spec in catalog.GOLD]
+    settled, refreshed = [rows_of(t.read()) for t in tables], [t.content() for t in tables]
+    upsert(warehouse, CARRIER, raw_frame(spark, CARRIER.name, corrected), 2)
+    refresh.compact(warehouse, catalog.BUILT_TABLES)
+    assert [rows_of(t.read()) for t in tables] == settled and not gold.stale_tables(warehouse)
+    gold.rebuild(warehouse, StoredModel(warehouse))
+    for table, rows in zip(tables, refreshed):
+        assert_same_but_for_keys(rows, table.content())
 
 
 def test_build_id_must_be_a_plain_name(warehouse):

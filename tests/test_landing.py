@@ -12,8 +12,8 @@ from claimstrata.plans import bronze
 from claimstrata.sources import line_archive
 from claimstrata.sources.landing import LandingFolder, Selection, check_lines, recognise
 from claimstrata.streaming.backfill import drain
-from claimstrata.streaming.landing import ingest_stream
-from tests.support import outage_at, rows_of
+from claimstrata.streaming.landing import ingest_stream, stream_landing_files
+from tests.support import outage_at, rows_of, write_extracts
 
 FILLS = "prescription_drug_events"
 ONLY_FILLS = Selection.of("all", ["pde"])
@@ -112,28 +112,51 @@ def test_file_split_over_tasks_keeps_one_header(spark, warehouse, folder):
     assert staged_ids(warehouse) == sorted(map(str, range(400)))
 
 
-def test_archive_round_trip_and_long_files(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(line_archive, "LINES_PER_PART", 10)
-    short = ["header", *(record(f" {n} é") for n in range(6, 0, -1))]
-    lines = [("d/notes.txt", no, line) for no, line in enumerate(short, 1)]
-    lines += [(f"d/{name(1)}", no, record(str(no))) for no in range(1, 36)]
-    restored = line_archive.restore(archive(spark, lines[::-1]).repartition(4))
-    assert Path(restored.root.absolute_path(), "d/notes.txt").read_text().splitlines() == short
-    bronze.reload_staging(warehouse, restored, ONLY_FILLS)
-    staged = rows_of(warehouse.staging(FILLS).read(), "int(desynpuf_id)", "_source_path")
-    assert staged == [(no, f"d/{name(1)}") for no in range(2, 36)]
+ODD_FOLDERS = ["_x/", ".x/", "./x/", "/x/", "../", "a:b//", "x.csv/", "{*} 5%/"]
+IGNORED = [f"{name(1)}/part-1.tmp", "transfer 10:00.log", ""]
 
 
-def test_archive_cannot_write_outside_its_folder(spark, caplog):
-    restored = line_archive.restore(archive(spark, [("../escape.txt", 1, "x"), ("", 1, "x")]))
-    assert not restored.root.names() and not (restored.root / "../escape.txt").exists()
-    assert caplog.text.count("refused") == 2
+@pytest.mark.parametrize("load", [bronze.bronze_load, stream_landing_files])
+def test_exactly_the_ok_files_of_an_archive_are_loaded(spark, warehouse, tmp_path, monkeypatch, load):
+    monkeypatch.setattr(line_archive, "LINES_PER_PART", 4)
+    fields = {'"a\nb"': "a\nb", "c\r\nd": "c\r\nd", '"\r"': "\r", "%0A %25": "%0A %25", '""': ""}
+    sound = [folder + name(1) for folder in ODD_FOLDERS]
+    lines = [
+        {"path": path, "line_no": number, "line": record(field)}
+        for path in [*sound, *IGNORED, name(2)]
+        for number, field in enumerate(["head\ner", *fields, *["cut,"] * (path == name(2))], 1)
+    ]
+    data_dir = write_extracts(tmp_path / "extracts", landing_lines=lines[::-1])
+    verdicts = bronze.landing_file_check(spark, data_dir)
+    assert rows_of(verdicts.where("status = 'ok'"), "path") == sorted(zip(sound))
+    load(spark, data_dir, warehouse.root.path)
+    staged = rows_of(warehouse.staging(FILLS).read(), "_source_path", "desynpuf_id")
+    assert staged == sorted((path, value) for path in sound for value in fields.values())
 
 
-def test_carriage_return_inside_an_archived_line_is_data(spark, warehouse):
-    lines = [(name(1), no, record(field)) for no, field in enumerate(["h", "a\rb", '"\r"'], 1)]
-    bronze.reload_staging(warehouse, line_archive.restore(archive(spark, lines)), ONLY_FILLS)
-    assert staged_ids(warehouse) == ["\r", "a\rb"]
+def test_files_in_folders_that_spark_hides_are_loaded(warehouse, folder):
+    for path in (f"_resent/{name(1)}", f"a/.b/c/{name(2)}", *IGNORED[:2]):
+        land(folder, path, record(path))
+    bronze.reload_staging(warehouse, folder, ONLY_FILLS)
+    land(folder, f"_resent/{name(3)}", record("streamed"))
+    drain(ingest_stream(warehouse, folder))
+    assert staged_ids(warehouse) == [f"_resent/{name(1)}", f"a/.b/c/{name(2)}", "streamed"]
+
+
+def test_named_files_replace_or_append(warehouse, folder):
+    table, files = "hospital_encounters", ["healthcare_dataset.csv", "more [1].txt", "cut.csv"]
+    for file, width in zip(files, (15, 15, 3)):
+        land(folder, file, ",".join([file] * width))
+    first, second, cut = (f"{folder.root.path}/{file}" for file in files)
+    bronze.load_files(warehouse, [second], table, "append")
+    outcome = bronze.load_files(warehouse, [first, cut], table, "replace")
+    assert rows_of(outcome, "path", "status") == [(cut, "refused"), (first, "loaded")]
+    bronze.load_files(warehouse, [second], table, "append")
+    staged = rows_of(warehouse.staging(table).read(), "name", "_source_path")
+    assert staged == [(files[0], first), (files[1], second)]
+    for wrong in (("dental_claims", "append"), (table, "merge")):
+        with pytest.raises(ValueError, match="must be one of"):
+            bronze.load_files(warehouse, [first], *wrong)
 
 
 @pytest.mark.parametrize(

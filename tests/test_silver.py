@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 from claimstrata.model import catalog, cleaning
 from claimstrata.model.feeds import CARRIER, ENCOUNTERS, INPATIENT, PRESCRIPTIONS
+from claimstrata.operators import bloom
 from claimstrata.operators.constraints import ConstraintViolation
 from claimstrata.plans import deliveries
-from claimstrata.plans.silver import load_feed, load_rejects
+from claimstrata.plans.audit import audit
+from claimstrata.plans.silver import load_feed, load_new_staging, load_rejects
 from claimstrata.sources.extracts import read_extract
-from tests.records import fill, physician_claim, stay
+from tests.records import fill, odd_tables, physician_claim, stay
 from tests.support import outage_at, physical_plan, raw_frame, rows_of, sample_dir
 
 
@@ -54,6 +57,40 @@ def test_narrow_reads_still_see_every_deciding_column(spark):
     assert rows_of(valid) == [("wins",)]
 
 
+@pytest.mark.parametrize("filter_words", [1, 2**22])
+def test_narrow_reads_equal_wide_ones_however_full_the_filter(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(bloom, "FILTER_WORDS", filter_words)
+    staged = raw_frame(spark, CARRIER.name, odd_tables()[CARRIER.name])
+    columns = ["line_nch_pmt_amt_1", "clm_id"]
+    wide = cleaning.judge(CARRIER, staged, columns).where(cleaning.IS_VALID)
+    assert rows_of(cleaning.clean(CARRIER, staged, columns)) == rows_of(wide, *columns)
+
+
+def test_a_vast_exponent_only_rejects_its_row(warehouse, fills):
+    load_feed(warehouse, PRESCRIPTIONS, fills(fill("a", cost="1e2147483647"), fill("b")))
+    rejected = warehouse.quarantine(PRESCRIPTIONS).read()
+    assert rows_of(rejected, "pde_id", cleaning.REASON) == [("a", "amount out of range")]
+
+
+def test_a_later_load_reads_only_new_staging_writes(warehouse, fills):
+    staging, silver = warehouse.staging(PRESCRIPTIONS.name), warehouse.silver(PRESCRIPTIONS)
+    for rows in ([fill("a")], [fill("a", cost="1"), fill("b")], []):
+        if rows:
+            staging.append(fills(*rows).selectExpr("*", "'made up' AS _source_path"))
+        load_new_staging(warehouse, PRESCRIPTIONS)
+        # The files are corrupted on purpose, so that reading them again would fail.
+        for file in Path(staging.location.path).rglob("*.parquet"):
+            file.write_bytes(b"spoiled")
+    assert rows_of(silver.read(), "pde_id", "tot_rx_cst_amt") == [("a", 5), ("b", 5)]
+
+
+def test_a_key_doubled_across_writes_fails_the_audit(warehouse, fills):
+    silver = warehouse.silver(PRESCRIPTIONS)
+    load_feed(warehouse, PRESCRIPTIONS, fills(fill("a")))
+    with pytest.raises(ConstraintViolation, match="1 duplicate_keys"):
+        silver.append(silver.read(), audit=partial(audit, warehouse, silver.spec))
+
+
 def test_cleaning_and_comparing_deliveries_shuffle_each_once(spark):
     read = partial(read_extract, spark, sample_dir("sf0.001"))
     old, new = (cleaning.clean(INPATIENT, read(t)) for t in (INPATIENT.name, "inpatient_resent"))

@@ -10,10 +10,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from claimstrata.operators.frames import small_frame
-from claimstrata.sources import tables
 from claimstrata.sources.scratch import ScratchFolder, scratch_scope, shared_root
-from claimstrata.sources.tables import TableSpec
-from tests.support import rows_of
+from claimstrata.sources.tables import Partitioning, TableSpec
+from tests.support import physical_plan, rows_of
 
 SPEC = TableSpec("demo", "pairs", {"id": "string", "value": "int"}, stamps=("at",), key=("id",))
 
@@ -49,11 +48,11 @@ def test_table_can_be_replaced_from_itself(table, pairs):
     assert rows_of(table.content()) == [("a", 10), ("b", 20)]
     assert rows_of(before) == [("a", 1), ("b", 2)]
     unused = {Path(path).name for path in table.unused_paths()}
-    assert unused == {"_commit=1", "_commit=2", "1.append.unlabelled", "2.append.unlabelled"}
+    assert unused == {"_commit=1", "_commit=2"}
+    assert rows_of(table.read(at=1), "id") == [("a",)] and not table.unused_paths(keeping=[2])
 
 
-def test_merges_apply_in_order_and_survive_compaction(table, pairs, monkeypatch):
-    monkeypatch.setattr(tables, "MERGES_BEFORE_COMPACTION", 2)
+def test_merges_apply_in_order_and_survive_compaction(table, pairs):
     table.replace(pairs(a=1, b=2, c=3))
     kept = table.read().where("id = 'c'").first()
     table.merge(pairs(a=4), removing=pairs(a=0, b=0))
@@ -61,11 +60,27 @@ def test_merges_apply_in_order_and_survive_compaction(table, pairs, monkeypatch)
     table.merge(pairs(a=6), removing=pairs(a=0))
     assert rows_of(table.content()) == [("a", 6), ("b", 5), ("c", 3)]
     table.merge(pairs(d=7), removing=pairs(b=0))
-    assert [commit.action for commit in table.commits()] == ["replace", "merge"]
+    assert rows_of(table.changed_keys(since=4)) == [("b",), ("d",)]
+    table.compact()
+    assert "Join" not in physical_plan(table.read())
     assert rows_of(table.content()) == [("a", 6), ("c", 3), ("d", 7)]
     assert table.read().where("id = 'c'").first() == kept
 
 
+def test_merges_and_compaction_leave_other_partitions_alone(warehouse, pairs):
+    by_tens = {"extra_columns": {"tens": "int"}, "partition_by": Partitioning("tens", "value div 10")}
+    table = warehouse.table(replace(SPEC, **by_tens))
+    table.replace(pairs(a=1, b=2, c=11, d=None), "first", sources={"origin": 3})
+    untouched = table.read(partitions={"1"}).inputFiles()
+    table.merge(pairs(a=21), removing=table.read().where("id = 'a'"))
+    assert "Join" not in physical_plan(table.read(partitions={"1", None}))
+    table.compact()
+    assert table.read(partitions={"1"}).inputFiles() == untouched
+    assert table.labels()[0] == "first" and table.snapshot().sources == {"origin": 3}
+    table.merge(pairs(), removing=pairs(d=0, b=0).select("id"))
+    assert rows_of(table.content()) == [("a", 21), ("c", 11)]
+
+
 def test_labelled_write_happens_once(table, pairs):
     for value in (1, 2):
         table.append(pairs(a=value), "batch-0")
