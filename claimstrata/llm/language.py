@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimstrata.llm.columns import whole_text, with_fields
 from claimstrata.llm.ppm import MAX_ORDER, ContextTree, byte_grams, newest
-from claimstrata.llm.tasks import prepare_tasks, sliced_udf, slices
+from claimstrata.llm.tasks import prepare_tasks, sliced_udf
 from claimstrata.operators.joins import lookup_join
 from claimstrata.sources.scratch import materialize
 
@@ -33,13 +33,12 @@ class LanguageModels:
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each language (row) needs for each whole text (column)."""
-        grams, bounds = byte_grams(texts, self.order)
-        coded = pa.array(grams).dictionary_encode()
-        kinds, kind = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-        filled = np.flatnonzero(np.diff(bounds))
         lengths = np.zeros((len(self.trees), len(texts)))
-        for row, tree in zip(lengths, self.trees.values()):
-            row[filled] = np.add.reduceat(tree.bits(kinds)[kind], bounds[filled])
+        for grams, inside, cuts in byte_grams(texts, self.order):
+            coded = pa.array(grams).dictionary_encode()
+            kinds, kind = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+            for row, tree in zip(lengths, self.trees.values()):
+                row[inside] += np.add.reduceat(tree.bits(kinds)[kind], cuts)
         return lengths
 
     def identify(self, texts: pa.Array) -> pa.Array:
@@ -67,8 +66,9 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     held: list[pa.Table] = []
     for batch in batches:
         for language in batch["lang"].unique():
-            for texts in slices(batch["text"].filter(pc.equal(batch["lang"], language))):
-                grams, counts = pa.array(byte_grams(texts, order)[0]).value_counts().flatten()
+            texts = batch["text"].filter(pc.equal(batch["lang"], language))
+            for block, *_ in byte_grams(texts, order):
+                grams, counts = pa.array(block).value_counts().flatten()
                 names = pa.repeat(language, len(grams))
                 held.append(pa.table({"lang": names, "gram": grams, "count": counts}))
                 if sum(map(len, held)) > GRAMS_PER_FLUSH:

@@ -7,15 +7,17 @@ and dropping the highest symbol of a context gives its parent in the context tre
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from claimstrata.llm.words import utf8_bytes
+from claimstrata.llm.words import blocks, utf8_bytes
 
 SYMBOL_BITS = 9
 MAX_ORDER = 6
+BLOCK_BYTES = 2**20
 
 _BEFORE_TEXT = 257
 
@@ -25,16 +27,19 @@ def newest(symbols: int) -> int:
     return 2 ** (SYMBOL_BITS * symbols) - 1
 
 
-def byte_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte with the ``order`` symbols before it, and the bounds of each text's bytes."""
+def byte_grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """In blocks: each byte with the ``order`` symbols before it, the texts, and their starts."""
     data, bounds = utf8_bytes(texts)
-    grams, symbols = np.zeros(len(data), np.int64), data.astype(np.int16) + 1
-    starts = bounds[:-1][bounds[:-1] < len(data)]
-    for back in range(order + 1):
-        grams |= np.left_shift(symbols, SYMBOL_BITS * back, dtype=np.int64)
-        symbols = np.roll(symbols, 1)
-        symbols[starts] = _BEFORE_TEXT
-    return grams, bounds
+    for block, inside, cuts in blocks(bounds, BLOCK_BYTES):
+        first = max(block.start - order, 0)
+        symbols = data[first : block.stop].astype(np.int16) + 1
+        starts = bounds[(first <= bounds) & (bounds < block.stop)] - first
+        grams = np.zeros(len(symbols), np.int64)
+        for back in range(order + 1):
+            grams |= np.left_shift(symbols, SYMBOL_BITS * back, dtype=np.int64)
+            symbols = np.roll(symbols, 1)
+            symbols[starts] = _BEFORE_TEXT
+        yield grams[block.start - first :], inside, cuts
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

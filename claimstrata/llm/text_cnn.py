@@ -16,7 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from claimstrata.llm.tasks import slices
 from claimstrata.llm.training import Adam, Examples, Weights, minibatches, sigmoid
-from claimstrata.llm.words import Words, bounds_of, distinct, places_in, scramble, spread
+from claimstrata.llm.words import Words, blocks, bounds_of, distinct, places_in, scramble, spread
 
 STEM_BYTES = (4, 5, 6, 7)
 BLOCK_WORDS = 2**15
@@ -197,11 +197,9 @@ class TextCnn:
         """The probability of label 1 for each text, pooled over blocks of bounded size."""
         rows, bounds = self.embedding_rows(texts)
         strongest = np.full((len(texts), len(self.taps)), -np.inf, self.embeddings.dtype)
-        for start in range(0, bounds[-1], BLOCK_WORDS):
-            windows = self._windows(rows[:, start : start + BLOCK_WORDS + self.reach])[:BLOCK_WORDS]
-            first = bounds.searchsorted(start, "right") - 1
-            inside = slice(first, bounds.searchsorted(start + len(windows)))
-            cuts = np.maximum(bounds[inside] - start, 0)
-            found = np.maximum.reduceat(self.weights["filters"] @ windows.T, cuts, axis=1)
+        for block, inside, cuts in blocks(bounds, BLOCK_WORDS):
+            windows = self._windows(rows[:, block.start : block.stop + self.reach])
+            responses = self.weights["filters"] @ windows[:BLOCK_WORDS].T
+            found = np.maximum.reduceat(responses, cuts, axis=1)
             strongest[inside] = np.maximum(strongest[inside], found.T)
         return pa.array(self._classify(strongest)[1])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,6 +37,15 @@ def spread(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run, np.arange(len(run)) - bounds_of(sizes)[run]
 
 
+def blocks(bounds: np.ndarray, size: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Cut consecutive runs into blocks: each one's range, the runs in it, and where they start."""
+    for start in range(0, bounds[-1], size):
+        stop = min(start + size, bounds[-1])
+        inside = np.clip(bounds, start, stop) - start
+        runs = np.flatnonzero(np.diff(inside))
+        yield slice(start, stop), runs, inside[runs]
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in ascending order, by one sort."""
     ordered = np.sort(values, axis=None)
@@ -84,6 +94,11 @@ class Words:
         starts, ends = edges[::2].copy(), edges[1::2]
         return cls(np.pad(data, (0, 8)), starts, ends - starts, starts.searchsorted(text_bounds))
 
+    def regrouped(self, bounds: np.ndarray) -> Words:
+        """The words from ``bounds[0]`` to ``bounds[-1]``, as texts with those bounds."""
+        own = slice(bounds[0], bounds[-1])
+        return Words(self.data, self.starts[own], self.lengths[own], bounds - bounds[0])
+
     def _read(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Up to eight bytes from each start, as one integer."""
         at_every_byte = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)

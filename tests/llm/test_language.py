@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from claimstrata.llm import queries
+from claimstrata.llm import ppm, queries
 from claimstrata.llm.language import fit_languages, identify_language
 from claimstrata.llm.ppm import SYMBOL_BITS, byte_grams
 from tests.llm.support import (
@@ -50,7 +50,8 @@ def code_length(training, text, order):
 
 
 @pytest.mark.parametrize("order", [0, 3, 6])
-def test_code_lengths_are_exact(spark, order):
+def test_code_lengths_are_exact(spark, monkeypatch, order):
+    monkeypatch.setattr(ppm, "BLOCK_BYTES", 4 + order)
     training = [prose(1, 200, "abcé"), "abracadabra", "abracadabra", "", "a"]
     texts = ["", "a", "abra", "", "zebra\0 😀", prose(2, 50, "abcdé"), ""]
     (found,) = fit_languages(documents(spark, training), order).code_lengths(pa.array(texts))
@@ -59,7 +60,7 @@ def test_code_lengths_are_exact(spark, order):
 
 def test_a_pruned_tree_still_gives_a_complete_code(spark):
     (tree,) = fit_languages(documents(spark, [prose(1, 500)]), max_grams=300).trees.values()
-    for gram in byte_grams(pa.array([prose(2, 20)]), 3)[0]:
+    for gram in next(byte_grams(pa.array([prose(2, 20)]), 3))[0]:
         every_next_byte = (gram >> SYMBOL_BITS << SYMBOL_BITS) + np.arange(1, 257)
         assert np.exp2(-tree.bits(every_next_byte)).sum() == pytest.approx(1)
 
