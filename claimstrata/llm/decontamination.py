@@ -20,8 +20,9 @@ from claimstrata.llm.bm25 import Bm25Index
 from claimstrata.llm.columns import whole_text
 from claimstrata.llm.tasks import sliced_udf
 from claimstrata.llm.words import Words, bounds_of, distinct, places_in, spread
+from claimstrata.sources.scratch import ScratchFolder
 
-BYTES_PER_INDEX = 8 * 2**20
+BYTES_PER_INDEX = 16 * 2**20
 
 _MEASURES = ("score", "question_overlap", "answer_overlap")
 
@@ -147,13 +148,14 @@ class ItemIndex:
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """Add ``leaks``, the sorted ``item_id``, ``score`` and overlaps of each leaked item, and
-    ``contaminated``, whether there is any.
+    """Add ``leaks``, each item's id, score and overlaps, and ``contaminated`` if there is any.
 
     ``items`` has ``item_id``, ``question`` and ``answer``. A null or blank part has a null overlap
     and need not match, an item without words never leaks, and a repeated item counts once. Null and
-    empty texts are clean, as is everything if there are no items. Items are dealt into indexes of
-    about ``BYTES_PER_INDEX`` bytes of text, each fetched and broadcast by itself.
+    empty texts are clean, as is everything if there are no items.
+
+    An index holds about ``BYTES_PER_INDEX`` bytes of items at most. A larger benchmark takes one
+    pass over the documents for each index, so that no task needs more than one.
     """
     parts = (F.make_valid_utf8(F.nvl(n, F.lit(""))).alias(n) for n in ("question", "answer"))
     known = items.select("item_id", *parts).distinct()
@@ -161,11 +163,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     indexes = math.ceil((size or 1) / BYTES_PER_INDEX)
     measures = ", ".join(f"{name}: double" for name in _MEASURES)
     result_type = f"array<struct<item_id: {known.dtypes[0][1]}, {measures}>>"
-    found = []
+    docs, previous = docs.withColumn("leaks", F.array().cast(result_type)), None
     for number in range(indexes):
+        if number:
+            folder = ScratchFolder(docs.sparkSession)
+            docs = folder.keep(docs)
+            if previous:
+                previous.discard()
+            previous = folder
         own = known.where(F.pmod(F.xxhash64(*known.columns), F.lit(indexes)) == number)
         index = ItemIndex(own.toArrow(), rules)
         search = sliced_udf(docs.sparkSession, ItemIndex.leaks, index, result_type)
-        found.append(search(whole_text()))
-    with_leaks = docs.withColumn("leaks", F.sort_array(F.concat(*found)))
-    return with_leaks.withColumn("contaminated", F.size("leaks") > 0)
+        docs = docs.withColumn("leaks", F.sort_array(F.concat("leaks", search(whole_text()))))
+    return docs.withColumn("contaminated", F.size("leaks") > 0)
