@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstrata.llm.columns import let, unused_name, with_fields
+from claimstrata.llm.corpus import with_looked_up
 from claimstrata.operators.joins import lookup_join
 from claimstrata.sources.scratch import materialize
 
@@ -78,10 +79,8 @@ def remove_boilerplate(
     and a page with a null host belongs to no site and stays whole. Texts are shuffled only if the
     boilerplate of all hosts is too much to broadcast, and a large host is then salted.
     """
-    sets = materialize(_hash_sets(boilerplate_lines(pages, host, max_ratio, min_pages)))
-    packed = pages.select(host, F.xxhash64("text"), F.struct("*")).toDF("host", "spread", "page")
+    sets = _hash_sets(boilerplate_lines(pages, host, max_ratio, min_pages))
     name = unused_name(pages, "buckets")
-    joined = lookup_join(packed, sets, ["host"], "left", spread_by=["spread"])
     buckets = F.col(name)
 
     def stays(line: Column) -> Column:
@@ -98,4 +97,4 @@ def remove_boilerplate(
         )
 
     result = let(F.filter(F.split("text", "\n"), stays), outcome)
-    return with_fields(joined.select("page.*", F.col("buckets").alias(name)), result).drop(name)
+    return with_fields(with_looked_up(pages, host, sets, name), result).drop(name)

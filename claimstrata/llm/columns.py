@@ -18,6 +18,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def beside(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """Some columns, and the whole row as ``doc``, where no working column can replace any."""
+    return docs.select(*columns, F.struct("*").alias("doc"))
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add each field of the struct ``result`` as a column, computing the struct only once."""
     name = unused_name(rows, "result")

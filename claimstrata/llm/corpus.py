@@ -1,11 +1,16 @@
-"""Read the tables of a corpus folder, and pick documents by id without moving their texts."""
+"""Read the tables of a corpus folder, and join to documents without moving their texts."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_IDS = 2_000_000
+from claimstrata.llm.columns import beside
+from claimstrata.operators.bloom import KeyFilter
+from claimstrata.operators.joins import lookup_join
+from claimstrata.sources.scratch import materialize
+
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,11 +24,17 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join: by broadcast if the ids are counted to be few enough, else by shuffle."""
-    listed = ids.select(F.col("doc_id").alias("listed_id"))
+    """Semi or anti join: by broadcast if the ids are counted to be few enough.
+
+    Beyond that, only the rows that pass a Bloom filter of the ids are shuffled.
+    """
+    listed = ids.select(F.col("doc_id").cast(dict(docs.dtypes)["doc_id"]).alias("listed_id"))
+    is_listed = docs["doc_id"] == listed["listed_id"]
     if listed.count() <= MAX_BROADCAST_IDS:
-        listed = F.broadcast(listed)
-    return docs.join(listed, docs["doc_id"] == listed["listed_id"], how)
+        return docs.join(F.broadcast(listed), is_listed, how)
+    likely, rows = KeyFilter(listed.toDF("doc_id")), beside(docs, "doc_id")
+    joined = likely.passing(rows).join(listed, F.expr("doc_id = listed_id"), how)
+    return (joined if how == "left_semi" else joined.union(likely.others(rows))).select("doc.*")
 
 
 def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -34,3 +45,14 @@ def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is not among those of ``ids``. A null id is among none."""
     return _by_id(docs, ids, "left_anti")
+
+
+def with_looked_up(docs: DataFrame, key: Column | str, table: DataFrame, name: str) -> DataFrame:
+    """Add as ``name`` what a ``table`` of distinct keys and values holds for each row, or null.
+
+    The table is broadcast if it is small; otherwise the rows are shuffled, with hot keys salted.
+    """
+    rows = beside(docs, key).toDF("key", "doc").withColumn("salt", F.expr("xxhash64(string(doc))"))
+    values = materialize(table.toDF("key", "value"))
+    joined = lookup_join(rows, values, ["key"], "left", spread_by=["salt"])
+    return joined.select(F.col("doc").withField(name, F.col("value")).alias("doc")).select("doc.*")

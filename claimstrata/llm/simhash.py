@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from claimstrata.llm.columns import beside
 from claimstrata.llm.corpus import only_ids, without_ids
 from claimstrata.llm.hamming_trie import link_close_keys, unite
 from claimstrata.llm.tasks import prepare_tasks, sliced_udf
@@ -179,16 +180,16 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep the document with the least id of each of the :func:`near_duplicate_groups`.
+    """Keep exactly one row of each of the :func:`near_duplicate_groups`: that with the least id.
 
-    Rows with a null id go. Of rows that share an id, the one with the least text stands for all.
+    A null id comes last. Rows that share an id but not their text are separate documents, and of
+    rows that share both, one stays.
     """
-    identified = docs.where("doc_id IS NOT NULL")
-    shared_ids = materialize(identified.groupBy("doc_id").count().where("count > 1"))
-    if not shared_ids.isEmpty():
-        rivals = only_ids(identified, shared_ids).select("doc_id", F.struct("*").alias("doc"))
-        chosen = least_per_key(rivals, ["doc_id"], ["doc.text", "string(doc)"]).select("doc.*")
-        identified = without_ids(identified, shared_ids).union(materialize(chosen))
-    groups = near_duplicate_groups(identified, shingle_words, max_distance)
-    copies = materialize(groups.where("doc_id <> component_id").select("doc_id"))
-    return without_ids(identified, copies)
+    identity = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    rows = beside(docs, identity.alias("doc_id"))
+    groups = near_duplicate_groups(rows.select("doc_id", "doc.text"), shingle_words, max_distance)
+    counted = groups.groupBy("doc_id", F.expr("doc_id = component_id AS leads")).count()
+    surplus = materialize(counted.where("NOT leads OR count > 1"))
+    repeated = only_ids(rows, surplus.where("leads"))
+    once = least_per_key(repeated, ["doc_id"], ["string(doc)"])
+    return without_ids(rows, surplus).union(once).select("doc.*")

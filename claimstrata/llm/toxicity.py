@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstrata.llm.columns import whole_text
+from claimstrata.llm.corpus import only_ids, with_looked_up
 from claimstrata.llm.tasks import sliced_udf
 from claimstrata.llm.text_cnn import CnnSettings, TextCnn
 from claimstrata.llm.training import SampleBound, binary_labels, draw_examples
-from claimstrata.operators.joins import lookup_join
-from claimstrata.sources.scratch import materialize
 
 DEFAULT_THRESHOLD = 0.3
 CALIBRATION_FOLDS = 8
@@ -77,21 +76,16 @@ def judge_toxicity(
     bound: SampleBound = SampleBound(),
     settings: CnnSettings = CnnSettings(),
 ) -> DataFrame:
-    """``doc_id``, ``lang``, ``score``, ``threshold`` and ``rejected`` for every row of ``docs``.
+    """Add ``score``, the ``threshold`` of the row's ``lang``, and ``rejected`` if it reaches that.
 
     One labelled document in eight is kept from the network, and all of those calibrate. A null or
-    uncalibrated language has ``default_threshold``. Rows with a null id are judged but teach nothing.
+    uncalibrated language has ``default_threshold``. Rows without an id are judged like any other.
     """
     calibrates = F.pmod(F.hash("doc_id"), F.lit(CALIBRATION_FOLDS)) == 0
     network = fit_toxicity(docs, labels.where(~calibrates), bound, settings)
-    scored = materialize(score_toxicity(docs, network).select("doc_id", "lang", "score"))
-    unseen = scored.join(binary_labels(labels.where(calibrates)), "doc_id")
-    thresholds = materialize(calibrate_thresholds(unseen, default_threshold))
+    unseen = labels.where(calibrates)
+    trial = score_toxicity(only_ids(docs, unseen), network).select("doc_id", "lang", "score")
+    learned = calibrate_thresholds(trial.join(binary_labels(unseen), "doc_id"), default_threshold)
+    scored = score_toxicity(with_looked_up(docs, "lang", learned, "threshold"), network)
     threshold = F.coalesce("threshold", F.lit(default_threshold))
-    return lookup_join(scored, thresholds, ["lang"], "left", spread_by=["doc_id"]).select(
-        "doc_id",
-        "lang",
-        "score",
-        threshold.alias("threshold"),
-        (F.col("score") >= threshold).alias("rejected"),
-    )
+    return scored.withColumns({"threshold": threshold, "rejected": F.col("score") >= threshold})

@@ -44,7 +44,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus):
     data_dir = corpus(docs, [(n, int(n < 29)) for n in range(5, 90)], [(0, item), (1, None)])
 
     ids, columns = {row["doc_id"] for row in by_id(docs)}, docs.dtypes
-    removed = [{*range(29), None}, set(), {101, 102, 105, 106}, {103}]
+    removed = [set(range(29)), set(), {101, 102, 105, 106}, {103}]
     for (_, stage), due in zip(corpus_pipeline.STAGES, removed):
         docs = materialize(stage(spark, docs, data_dir))
         rows, ids = by_id(docs), ids - due

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from claimstrata.llm import hamming_trie, queries, simhash
+from claimstrata.llm import corpus, hamming_trie, queries, simhash
 from claimstrata.operators.frames import small_frame
 from tests.llm.support import (
     ODD_TEXTS,
@@ -94,12 +94,15 @@ def test_odd_texts_and_repeated_rows(spark):
     assert [row["component_id"] for row in rows] == [0, 0, 0, 3, 4, 5, 6, 7, 8, 8, 3, 3]
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_ids", [0, 100])
+def test_one_row_of_each_group_stays(spark, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_IDS", broadcast_ids)
     text = prose(1, 3_000)
     texts = [text, f"{text} end", text, "b", "b", "a", "no id", None, ""]
-    docs = documents(spark, texts, doc_id=[3, 2, 4, 5, 5, 5, None, 6, 7])
+    docs = documents(spark, texts, doc_id=[3, 2, None, 5, 5, 5, None, 6, 7])
     rows = by_id(simhash.drop_near_duplicates(with_clashing_columns(docs)))
-    assert [(row["doc_id"], row["text"]) for row in rows] == [(2, texts[1]), (5, "a"), (6, None)]
+    kept = {(2, texts[1]), (5, "a"), (5, "b"), (None, "no id"), (6, None)}
+    assert len(rows) == len(kept) and {(row["doc_id"], row["text"]) for row in rows} == kept
     assert_extras_untouched(rows)
 
 
