@@ -5,7 +5,8 @@ documents that give away benchmark items, and encode the rest. Each takes ``(spa
 where ``sf_dir`` also holds ``labels`` and ``benchmark``, and works on all of ``docs``.
 
 All stages but the last return the columns they were given, whatever those are called. Null texts
-count as empty, and an empty table passes through every stage.
+count as empty, rows with null ids or repeated ones are judged by their text like all others, and an
+empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -15,29 +16,25 @@ from pyspark.sql import functions as F
 
 from claimstrata.llm.boilerplate import remove_boilerplate
 from claimstrata.llm.bpe import encode_texts, load_tokenizer
-from claimstrata.llm.corpus import read_table, without_ids
+from claimstrata.llm.columns import beside
+from claimstrata.llm.corpus import read_table
 from claimstrata.llm.decontamination import find_leaks, split_items
 from claimstrata.llm.queries import VOCABULARY
 from claimstrata.llm.simhash import drop_near_duplicates
 from claimstrata.llm.toxicity import judge_toxicity
-from claimstrata.sources.scratch import ScratchFolder, materialize, scratch_scope
-
-
-def _beside(docs: DataFrame, *names: str) -> DataFrame:
-    """The named columns, and the whole row as ``doc``, where no result column can replace any."""
-    return docs.select(*names, F.struct("*").alias("doc"))
+from claimstrata.sources.scratch import ScratchFolder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what reaches its language's threshold, with all rows of that id and those without one."""
+    """Drop every row whose toxicity reaches the threshold of its language."""
     labels = read_table(spark, sf_dir, "labels").selectExpr("doc_id", "toxic AS label")
-    rejected = materialize(judge_toxicity(docs, labels).where("rejected").select("doc_id"))
-    return without_ids(docs.where("doc_id IS NOT NULL"), rejected)
+    judged = judge_toxicity(beside(docs, "doc_id", "lang", "text"), labels)
+    return judged.where("NOT rejected").select("doc.*")
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that a ``source`` repeats, and count ``n_chars`` anew. No document goes."""
-    cleaned = remove_boilerplate(_beside(docs, "source", "text"), host="source")
+    cleaned = remove_boilerplate(beside(docs, "source", "text"), host="source")
     updated = F.col("doc").withField("text", F.col("text"))
     counted = updated.withField("n_chars", F.length("text").cast("long"))
     return cleaned.select(counted.alias("doc")).select("doc.*")
@@ -51,7 +48,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that gives away an item of the benchmark."""
     items = split_items(read_table(spark, sf_dir, "benchmark"))
-    return find_leaks(_beside(docs, "text"), items).where("NOT contaminated").select("doc.*")
+    return find_leaks(beside(docs, "text"), items).where("NOT contaminated").select("doc.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
