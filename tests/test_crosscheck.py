@@ -20,6 +20,7 @@ from tests.support import (
     assert_same_but_for_keys,
     assert_same_rows,
     large_data_paths,
+    rows_of,
     sample_dir,
     stated,
     write_extracts,
