@@ -49,7 +49,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus):
         docs = materialize(stage(spark, docs, data_dir))
         rows, ids = by_id(docs), ids - due
         assert {row["doc_id"] for row in rows} == ids and docs.dtypes == columns
-    assert len(rows) == len(ids) and rows[0]["text"] == prose(30, 80)
+    assert len(rows) == len(ids) and rows[1]["text"] == prose(30, 80)
     assert all(row["n_chars"] == len(row["text"]) for row in rows if row["text"] is not None)
     assert_extras_untouched(rows)
 
