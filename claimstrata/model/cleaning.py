@@ -11,9 +11,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from claimstrata.functions.hashing import fingerprint, row_hash
+from claimstrata.functions.hashing import fingerprint, row_hash, sort_key
 from claimstrata.model.feeds import Feed
 from claimstrata.operators.bloom import KeyFilter
 from claimstrata.operators.dedup import least_per_key
@@ -134,23 +133,16 @@ def clean(feed: Feed, staged: DataFrame, columns: Sequence[str] = ()) -> DataFra
 def _judged_narrowly(feed: Feed, staged: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each key's survivor with a few columns and its verdict, without shuffling all wide rows.
 
-    Where all copies of a key agree on those, it does not matter which one survives. Only the other
-    keys are read again and compared in full. A Bloom filter decides which way a key goes, so the few
-    that it takes for disputed are settled rightly too.
+    Rows are typed and judged before the shuffle. A scan of the key columns alone finds the keys that
+    have copies, and only rows that pass a Bloom filter of those carry what they are compared on.
     """
     keyed, key = _keyed(feed, staged, columns), [f"_key_{name}" for name in feed.key]
-    outcome = F.struct(*(name for name in columns if name not in feed.key), REASON)
-    outcomes = (
-        with_verdict(feed, keyed, columns, kept=key)
-        .groupBy(*key)
-        .agg(F.min(outcome).alias("least"), F.max(outcome).alias("greatest"))
-    )
-    disputed = KeyFilter(outcomes.where("least IS DISTINCT FROM greatest").select(*key))
-    agreed = disputed.others(outcomes.where("least <=> greatest")).selectExpr(
-        *(f"_key_{n} AS {n}" if n in feed.key else f"least.{n}" for n in (*columns, REASON))
-    )
-    compared = least_per_key(disputed.passing(keyed), key, deciding_columns(feed, columns))
-    return agreed.union(with_verdict(feed, compared, columns))
+    hashed = keyed.selectExpr("*", f"xxhash64({', '.join(key)}) AS _key")
+    copied = KeyFilter(hashed.groupBy("_key").count().where("count > 1").select("_key"))
+    order = f"IF(_copied, {sort_key(deciding_columns(feed, columns))}, NULL) AS _order"
+    marked = copied.marking(hashed, "_copied").selectExpr("*", order)
+    judged = with_verdict(feed, marked, list(dict.fromkeys([*feed.key, *columns])), ["_order"])
+    return least_per_key(judged, feed.key, ["_order"]).select(*columns, REASON)
 
 
 def failing(feed: Feed, staged: DataFrame) -> DataFrame:

@@ -21,17 +21,19 @@ class KeyFilter:
         places = (f"int(({hashed} >> {32 + 6 * n}) & 63)" for n in range(BITS_PER_KEY))
         self._word = F.expr(f"pmod({hashed}, {FILTER_WORDS})")
         self._bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
-        self._words = keys.groupBy(self._word.alias("_word")).agg(F.bit_or(self._bits).alias("_set"))
+        by_word = keys.groupBy(self._word.alias("_word"))
+        self._words = F.broadcast(by_word.agg(F.bit_or(self._bits).alias("_set")))
 
-    def _tested(self, rows: DataFrame, wanted: bool) -> DataFrame:
-        marked = rows.withColumn("_word", self._word).join(F.broadcast(self._words), "_word", "left")
+    def marking(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add ``name``: true for all rows that have one of the keys, and for a few other keys."""
         passes = F.col("_set").bitwiseAND(self._bits).eqNullSafe(self._bits)
-        return marked.where(passes == wanted).drop("_word", "_set")
+        joined = rows.join(self._words, self._word == F.col("_word"), "left")
+        return joined.withColumn(name, passes).drop("_word", "_set")
 
     def passing(self, rows: DataFrame) -> DataFrame:
-        """All rows that have one of the keys, and all rows of a few other keys."""
-        return self._tested(rows, True)
+        """The rows that :meth:`marking` marks."""
+        return self.marking(rows, "_passes").where("_passes").drop("_passes")
 
     def others(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows that :meth:`passing` leaves out."""
-        return self._tested(rows, False)
+        return self.marking(rows, "_passes").where("NOT _passes").drop("_passes")
