@@ -21,6 +21,7 @@ WORD_LENGTHS = 16
 WORD_BUCKETS = 64
 REPEAT_ORDERS = 3
 FEATURES = BYTE_KINDS + WORD_LENGTHS + WORD_BUCKETS + REPEAT_ORDERS + 1
+BLOCK_PASSAGES = 512
 
 
 @dataclass(frozen=True)
@@ -41,16 +42,24 @@ def passage_features(texts: pa.Array, passage_words: int) -> tuple[np.ndarray, n
     """One row of features per passage, and the bounds of each text's passages.
 
     A text is cut into the fewest passages of equal size with at most ``passage_words`` words; one
-    without words is one blank passage. A passage is described by its mix of bytes, of word lengths
-    and of hashed words, by the share of its words, pairs and triples that repeat, and by its size.
+    without words is one blank passage.
     """
     words = Words.verbatim(texts)
     sizes = np.diff(words.bounds)
     counts = np.maximum(-(-sizes // passage_words), 1)
-    bounds = bounds_of(counts)
-    text, place = spread(sizes)
-    passage, total = bounds[text] + place * counts[text] // sizes[text], bounds[-1]
-    filled = np.bincount(passage, minlength=total)
+    text, number = spread(counts)
+    firsts = np.append(words.bounds[text] + number * sizes[text] // counts[text], words.bounds[-1])
+    features = np.empty((len(text), FEATURES), np.float32)
+    for start in range(0, len(features), BLOCK_PASSAGES):
+        passages = words.regrouped(firsts[start : start + BLOCK_PASSAGES + 1])
+        features[start : start + BLOCK_PASSAGES] = _describe(passages, passage_words)
+    return features, bounds_of(counts)
+
+
+def _describe(words: Words, passage_words: int) -> np.ndarray:
+    """Each passage's mix of bytes, word lengths and hashed words, its size, and what it repeats."""
+    filled = np.diff(words.bounds)
+    passage, total = spread(filled)[0], len(filled)
 
     def shares(owner: np.ndarray, kind: np.ndarray, kinds: int) -> np.ndarray:
         tally = np.bincount(owner * kinds + kind, minlength=total * kinds).reshape(total, kinds)
@@ -74,7 +83,7 @@ def passage_features(texts: pa.Array, passage_words: int) -> tuple[np.ndarray, n
         repeats = np.bincount(keys[1:][keys[1:] == keys[:-1]] >> 32, minlength=total)
         columns.append(repeats / np.maximum(filled, 1))
         grams = scramble(grams[:-1]) + hashes[order + 1 :]
-    return np.sqrt(np.column_stack(columns), dtype=np.float32), bounds
+    return np.sqrt(np.column_stack(columns))
 
 
 class _Pass(NamedTuple):

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from claimstrata.llm import queries, text_cnn, toxicity
+from claimstrata.llm import passage_attention, queries, text_cnn, toxicity
 from claimstrata.llm.passage_attention import AttentionNetwork, AttentionSettings, passage_features
 from claimstrata.llm.quality_classifier import fit_quality, score_quality
 from claimstrata.llm.text_cnn import CnnSettings, TextCnn
@@ -50,7 +50,9 @@ def test_convolution_gradients():
     network.embeddings = random.normal(0, 0.1, network.embeddings.shape)
     network.weights = {name: random.normal(0, 0.3, w.shape) for name, w in network.weights.items()}
     network.taps[:] = True
-    dense, rows, by_row = network.gradients(*network.embedding_rows(examples.texts), examples.labels)
+    dense, rows, by_row = network.gradients(
+        *network.embedding_rows(examples.texts), examples.labels
+    )
     by_embedding = np.zeros_like(network.embeddings)
     np.add.at(by_embedding, rows, by_row)
     pairs = [(network.embeddings, by_embedding), *((network.weights[n], dense[n]) for n in dense)]
@@ -83,6 +85,14 @@ def test_scores_do_not_depend_on_blocks_or_neighbours(monkeypatch):
     assert network.scores(texts).to_pylist() == pytest.approx(alone, rel=1e-4)
 
 
+def test_passages_do_not_depend_on_blocks(monkeypatch):
+    texts = pa.array(["", prose(1, 700), " ", JUNK, ""])
+    features, bounds = passage_features(texts, 64)
+    monkeypatch.setattr(passage_attention, "BLOCK_PASSAGES", 2)
+    assert bounds.tolist() == [0, 1, 12, 13, 14, 15]
+    assert np.array_equal(passage_features(texts, 64)[0], features)
+
+
 def test_sample_is_bounded_whole_and_independent_of_row_order(spark):
     texts = [*(f"{n:03} {'x' * 96}" for n in range(100)), "y" * 5_000]
     labels = [(n, n % 2) for n in range(300)] + [(0, None), (2, 7), (None, 1)]
@@ -113,10 +123,13 @@ def labelled_with_odd_rows(spark, examples, labels, last_text):
 
 def test_one_insult_at_the_end_of_a_long_text_is_found(spark):
     examples = with_insert("grunk")
-    docs, labels = labelled_with_odd_rows(spark, examples, examples.labels, ODD_TEXTS[-1] + " GRUNK!")
+    docs, labels = labelled_with_odd_rows(
+        spark, examples, examples.labels, ODD_TEXTS[-1] + " GRUNK!"
+    )
     rows = by_id(toxicity.judge_toxicity(docs, labels))[len(examples.labels) :]
     assert [row["rejected"] for row in rows] == [False] * len(ODD_TEXTS) + [True, True]
     assert rows[0]["score"] == rows[1]["score"] and all(0 <= row["score"] <= 1 for row in rows)
+    assert_extras_untouched(rows)
 
 
 def test_attention_goes_to_the_passage_that_decides(spark):
@@ -143,10 +156,12 @@ def test_without_labels_or_documents(spark):
 QUERIES = {"toxic": queries.toxicity_scores, "quality": queries.quality_scores}
 
 
-@pytest.mark.parametrize(("name", "least_f1"), [("toxic", 0.85), ("quality", 0.99)])
+@pytest.mark.parametrize(("name", "least_f1"), [("toxic", 0.88), ("quality", 0.99)])
 def test_held_out_labels_are_predicted(spark, name, least_f1):
     rows = {row["doc_id"]: row for row in by_id(QUERIES[name](spark, sample_dir("sf0.1")))}
-    held_out = [label for label in sample_rows("sf0.1", "labels") if rows[label["doc_id"]]["held_out"]]
+    held_out = [
+        label for label in sample_rows("sf0.1", "labels") if rows[label["doc_id"]]["held_out"]
+    ]
     truth, said = np.array([(x[name], rows[x["doc_id"]]["predicted"]) for x in held_out]).T
     assert 2 * (truth & said).sum() / (truth.sum() + said.sum()) >= least_f1
 
