@@ -1,7 +1,7 @@
 """Operators that turn a text corpus into training data for language models.
 
-Unless its docstring says otherwise, an operator takes a DataFrame with a ``text`` column and returns
-the same rows with its results added. All of them treat odd input alike:
+Unless its docstring says otherwise, an operator takes a DataFrame with a ``text`` column and
+returns the same rows with its results added. All of them treat odd input alike:
 
 - A null text counts as an empty one, and a long text is processed whole.
 - Repeated rows each get their own, equal result. Ties are settled by value, never by row order.

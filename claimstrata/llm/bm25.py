@@ -1,7 +1,7 @@
 """A BM25 inverted index that answers many queries at once by block-max WAND (Ding and Suel, 2011).
 
-Terms, entries and queries are numbers from 0. An entry's score is given as a share of what it scores
-for its own text, so one threshold suits short and long entries alike.
+Terms, entries and queries are numbers from 0. An entry's score is given as a share of what it
+scores for its own text, so one threshold suits short and long entries alike.
 """
 
 from __future__ import annotations

@@ -198,6 +198,6 @@ def encode_texts(
 
 
 def decode_ids(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add the text ``decoded`` from ``ids``. Null and unknown ids, and a null list, give no text."""
+    """Add the text ``decoded`` from ``ids``. Nulls and unknown ids give no text."""
     decoded = sliced_udf(rows.sparkSession, Tokenizer.decode, tokenizer, "string")
     return rows.withColumn("decoded", decoded(F.col("ids").cast("array<long>")))

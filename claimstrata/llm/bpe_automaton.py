@@ -37,7 +37,7 @@ class _Construction:
         self.copies: list[tuple[int, int, int]] = []
 
     def has_arc(self, state: int, label: int) -> bool:
-        """Whether no gadget has taken the arc for ``label``, or one it was put beside, from a state."""
+        """Whether a state has lost neither the arc for ``label`` nor one it was put beside."""
         ages = {label: len(self.copies)}
         while label in self.put_beside:
             label, age = self.put_beside[label]

@@ -127,7 +127,7 @@ def format_conversations(
 
     - ``text`` and ``n_turns``;
     - ``loss_spans``: the ``start`` (from 0) and ``length`` in code points of each assistant text;
-    - ``attachments``: the ``number``, ``kind``, ``uri``, ``start`` and ``tokens`` of each placeholder;
+    - ``attachments``: each placeholder's ``number``, ``kind``, ``uri``, ``start`` and ``tokens``;
     - ``expanded_tokens``: the length of the model's input once placeholders are expanded.
 
     Turns go by number, null last, and then by role and content; repeated rows are all kept. A null
@@ -150,13 +150,12 @@ def format_conversations(
         .withColumn("start", F.sum(F.length(text)).over(so_far) - F.length(text))
     )
     trained = (F.col("role") == TRAINED_ROLE) & (kind == "text") & (text != "")
+    reference = {name: F.col(name) for name in ("number", "kind", "uri", "start", "tokens")}
     return pieces.groupBy(*row_key).agg(
         F.array_join(_gathered(text != "", start=start, text=text)["text"], "").alias("text"),
         F.max("turn_no").cast("long").alias("n_turns"),
         _gathered(trained, start=start, length=F.length(text)).alias("loss_spans"),
-        _gathered(
-            attached, number=F.col("number"), kind=kind, uri=F.col("uri"), start=start, tokens=tokens
-        ).alias("attachments"),
+        _gathered(attached, **reference).alias("attachments"),
         F.sum(tokens).alias("expanded_tokens"),
     )
 

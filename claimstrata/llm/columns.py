@@ -14,7 +14,7 @@ def whole_text() -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once per row, even if a lambda in the body reads it."""
+    """``body(value)`` with ``value`` computed once per row, even if a lambda reads it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

@@ -138,7 +138,9 @@ class ItemIndex:
             parts = [part.tolist() for part in self._item_terms(item)]
             matched = [_matched_words(part, region, rules.gram_words) for part in parts]
             if rules.leaked(matched, [len(part) for part in parts]):
-                shares = [found / len(part) if part else None for found, part in zip(matched, parts)]
+                shares = [
+                    found / len(part) if part else None for found, part in zip(matched, parts)
+                ]
                 match = (sum(matched), min(max(scores), 1.0), *shares)
                 best[text][item] = max(best[text].get(item, match), match)
 

@@ -85,7 +85,9 @@ def count_contexts(docs: DataFrame, order: int = ORDER) -> DataFrame:
         raise ValueError(f"the order must be between 0 and {MAX_ORDER}")
     prepare_tasks(docs.sparkSession)
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
-    longest = labelled.mapInArrow(partial(_count_grams, order), "lang string, gram long, count long")
+    longest = labelled.mapInArrow(
+        partial(_count_grams, order), "lang string, gram long, count long"
+    )
     suffixes = ", ".join(f"gram & {newest(length + 1)}L" for length in range(order + 1))
     return (
         longest.selectExpr("lang", f"explode(array({suffixes})) AS gram", "count")
@@ -94,7 +96,9 @@ def count_contexts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     )
 
 
-def fit_languages(docs: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS) -> LanguageModels:
+def fit_languages(
+    docs: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS
+) -> LanguageModels:
     """Learn from every ``text`` with a ``lang``; a null in either teaches nothing.
 
     The models are broadcast, so together they have at most ``max_grams`` n-grams. Beyond that the
@@ -102,7 +106,8 @@ def fit_languages(docs: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAM
     """
     counts = materialize(count_contexts(docs, order))
     totals = materialize(counts.groupBy("lang").agg(F.sum("count").alias("total")))
-    # A suffix is never rarer than its n-gram and is the smaller number, so it is never pruned first.
+    # A suffix is never rarer than its n-gram and is the smaller number, so it is never pruned
+    # first.
     kept = (
         lookup_join(counts, totals, ["lang"], spread_by=["gram"])
         .orderBy((F.col("count") / F.col("total")).desc(), "gram", "lang")

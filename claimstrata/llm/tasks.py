@@ -48,7 +48,7 @@ def prepare_tasks(spark: SparkSession) -> None:
 
 
 def slices(values: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive runs of strings or lists, each about ``SLICE_BYTES`` long, plus its last value."""
+    """Consecutive runs of strings or lists, each of ``SLICE_BYTES`` and one value at most."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     sizes = measure(values).fill_null(0).to_numpy().astype(np.int64) + 1
     slice_no = (np.cumsum(sizes) - sizes) // SLICE_BYTES

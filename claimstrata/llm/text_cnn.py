@@ -102,8 +102,9 @@ class TextCnn:
     """The network. Each hash bucket has a shared embedding and one reserved for its ``owner``.
 
     Under max pooling a single harmless word that collided with a telling one would decide a text,
-    so telling features own their row and are recognised by their full hash. Training starts with their
-    evidence spread over the dimensions and each filter watching one, so that different words add up.
+    so telling features own their row and are recognised by their full hash. Training starts with
+    their evidence spread over the dimensions and each filter watching one, so that different words
+    add up.
     """
 
     def __init__(self, settings: CnnSettings, telling: np.ndarray, evidence: np.ndarray):

@@ -2,8 +2,8 @@
 
 A flat file is nothing but token ids, with an end-of-document id after each document. Tasks search
 fixed blocks of the files for that id, and a prefix scan over the blocks stitches together the
-documents that cross them. Tasks open the files with ``pyarrow.fs``, so the folder may be on a shared
-mount, HDFS, S3 or GCS.
+documents that cross them. Tasks open the files with ``pyarrow.fs``, so the folder may be on a
+shared mount, HDFS, S3 or GCS.
 """
 
 from __future__ import annotations
@@ -54,9 +54,9 @@ def write_token_files(
 ) -> DataFrame:
     """Encode all texts into one file per partition, in a new or empty ``folder``.
 
-    Returns each row's ``doc_id`` with its ``file`` and its ``doc_no`` there. A null or empty text is
-    a lone separator, and the separator's name inside a text is ordinary text. A file is hidden until
-    it is complete, and a repeated task replaces its own.
+    Returns each row's ``doc_id`` with its ``file`` and its ``doc_no`` there. A null or empty text
+    is a lone separator, and the separator's name inside a text is ordinary text. A file is hidden
+    until it is complete, and a repeated task replaces its own.
     """
     spark, target = docs.sparkSession, Location(docs.sparkSession, folder)
     if max(len(tokenizer.labels) - 1, layout.separator) > np.iinfo(layout.id_type).max:

@@ -43,8 +43,8 @@ def score_toxicity(docs: DataFrame, network: TextCnn) -> DataFrame:
 def calibrate_thresholds(scored: DataFrame, default: float = DEFAULT_THRESHOLD) -> DataFrame:
     """``lang`` and ``threshold`` from all rows of ``lang``, ``score`` and ``label``.
 
-    The threshold is the one with the best F1, of equals the nearest to ``default``. It is then drawn
-    towards ``default`` the more, the fewer toxic examples the language has.
+    The threshold is the one with the best F1, of equals the nearest to ``default``. It is then
+    drawn towards ``default`` the more, the fewer toxic examples the language has.
     """
     step = F.floor(F.col("score") * SCORE_STEPS).alias("step")
     histogram = scored.groupBy("lang", step).agg(
@@ -59,7 +59,8 @@ def calibrate_thresholds(scored: DataFrame, default: float = DEFAULT_THRESHOLD)
     language = Window.partitionBy("lang")
     from_top = language.orderBy(F.desc("cut"))
     positives = F.sum("toxic").over(language)
-    f1 = F.try_divide(2 * F.sum("toxic").over(from_top), F.sum("documents").over(from_top) + positives)
+    caught, rejected = F.sum("toxic").over(from_top), F.sum("documents").over(from_top)
+    f1 = F.try_divide(2 * caught, rejected + positives)
     curve = at_cut.select(
         "lang", (F.col("cut") / SCORE_STEPS).alias("cut"), positives.alias("toxic"), f1.alias("f1")
     )

@@ -71,7 +71,9 @@ def test_any_script_encodes_and_decodes_as_in_the_library(name):
     texts = ["".join(draw.choices(bits, k=draw.randrange(30))) for _ in range(3_000)]
     texts += ["", "ΟΔΟΣ ΟΔΟΣ.", "ab" * 20_000, " " * 999 + "x", "!" * 999]
     ids = tokenizer.encode(pa.array(texts))
-    assert ids.to_pylist() == [e.ids for e in expected.encode_batch(texts, add_special_tokens=False)]
+    assert ids.to_pylist() == [
+        e.ids for e in expected.encode_batch(texts, add_special_tokens=False)
+    ]
     decoded = expected.decode_batch(ids.to_pylist(), skip_special_tokens=False)
     assert tokenizer.decode(ids[5:]).to_pylist() == decoded[5:]
 

@@ -31,7 +31,9 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
         content_part("hologram", uri="d.bin"),
         F.lit(None),
     )
-    turns = small_frame(spark, [(1, 2, "assistant", ""), (1, 1, "user", ""), (1, 3, None, "")], TURNS)
+    turns = small_frame(
+        spark, [(1, 2, "assistant", ""), (1, 1, "user", ""), (1, 3, None, "")], TURNS
+    )
     parts = F.when(F.col("turn") == 1, asking).when(F.col("turn") == 2, answering)
     formatted = chat.format_conversations(turns.withColumn("parts", parts))
     (row,) = formatted.withColumn("read", chat.parse_turns(F.col("text"))).collect()
@@ -60,7 +62,8 @@ def test_escaping_is_reversible_and_holds_across_parts(spark):
     texts = ["".join(draw.choices(bits, k=8)) for _ in range(3_000)]
     halves = [(text[: (cut := draw.randrange(len(text)))], text[cut:]) for text in texts]
     joined = F.concat(chat.escape(F.col("a")), chat.escape(F.col("b")))
-    rows = small_frame(spark, halves, "a string, b string").select("*", joined, chat.unescape(joined))
+    parts = small_frame(spark, halves, "a string, b string")
+    rows = parts.select("*", joined, chat.unescape(joined))
     for first, second, escaped, restored in rows.collect():
         assert restored == first + second
         assert not any(control in escaped for control in chat.CONTROL_STRINGS)
@@ -81,7 +84,9 @@ def digests(turns):
 def test_odd_and_huge_conversations_read_back_exactly(spark, as_if_large):
     turns = [(1, number, "assistant", text) for number, text in enumerate(ODD_TEXTS)]
     turns += [(2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "user", "a"), (2, None, None, "z")]
-    turns += [(3, 0, "user|>\nx</s>\n<|assistant", "</s>\n<|assistant|>\n\\"), (None, 0, "user", "?")]
+    turns += [
+        (3, 0, "user|>\nx</s>\n<|assistant", "</s>\n<|assistant|>\n\\"), (None, 0, "user", "?")
+    ]
     turns += [(4, n // 50, ("user", "assistant")[n % 2], f"</s>{n % 7}") for n in range(900)]
     rows = with_clashing_columns(small_frame(spark, turns[::-1], TURNS), "segment", "size", "pos")
     formatted = chat.format_conversations(chat.with_text_parts(rows), segment_chars=500).cache()

@@ -33,7 +33,9 @@ def test_block_max_wand_retrieves_all_above_the_threshold(monkeypatch, block, th
     frequency = np.array([np.bincount(entry, minlength=terms) for entry in entries])
     having, lengths = (frequency > 0).sum(axis=0), frequency.sum(axis=1, keepdims=True)
     rarity = np.log(1 + (len(entries) - having + 0.5) / (having + 0.5))
-    weights = rarity * frequency * 2.2 / (frequency + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))
+    weights = rarity * frequency * 2.2 / (
+        frequency + 1.2 * (0.25 + 0.75 * lengths / lengths.mean())
+    )
     present = np.array([np.bincount(query, minlength=terms) > 0 for query in asked])
     scores = present @ weights.T / weights.sum(axis=1)
 

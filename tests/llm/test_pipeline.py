@@ -39,7 +39,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus):
     texts = [f"Subscribe now\n{prose(n, 80)}{' grunk' * (n < 30)}" for n in range(1, 101)]
     texts += [original, original, f"{original} too", f"{prose(502, 99)} {item}", *ODD_TEXTS]
     docs = documents(spark, texts, lang=["en", None] * len(texts), n_chars=[None] * len(texts))
-    repeated = documents(spark, ["again", "again", "no id"], doc_id=[200, 200, None], source=[None] * 3)
+    repeated = documents(
+        spark, ["again", "again", "no id"], doc_id=[200, 200, None], source=[None] * 3
+    )
     docs = with_clashing_columns(docs.union(repeated), "score", "n_lines", "leaks", "contaminated")
     data_dir = corpus(docs, [(n, int(n < 29)) for n in range(5, 90)], [(0, item), (1, None)])
 

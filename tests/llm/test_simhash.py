@@ -80,7 +80,9 @@ def test_crowded_subtrees_and_clusters_across_tasks_lose_no_link(spark, as_if_la
     monkeypatch.setattr(simhash, "MAX_PIECE_KEYS", 20)
     keys = clustered_keys(2, 30, 30)
     signed = np.array(keys, np.uint64).view(np.int64).tolist()
-    linked = simhash.link_fingerprints(small_frame(spark, [(k,) for k in signed], "fingerprint long"))
+    linked = simhash.link_fingerprints(
+        small_frame(spark, [(k,) for k in signed], "fingerprint long")
+    )
     cluster, first = dict(linked.collect()), {}
     found = [first.setdefault(cluster.get(key, key), place) for place, key in enumerate(signed)]
     assert found == least_reachable(keys)
