@@ -1,8 +1,9 @@
 """Turn a folder's ``documents`` into token ids for training.
 
-The stages drop toxic documents, strip boilerplate lines, keep one of each group of near copies, drop
-documents that give away benchmark items, and encode the rest. Each takes ``(spark, docs, sf_dir)``,
-where ``sf_dir`` also holds ``labels`` and ``benchmark``, and works on all of ``docs``.
+The stages drop toxic documents, strip boilerplate lines, keep one of each group of near copies,
+drop documents that give away benchmark items, and encode the rest. Each takes
+``(spark, docs, sf_dir)``, where ``sf_dir`` also holds ``labels`` and ``benchmark``, and works on
+all of ``docs``.
 
 All stages but the last return the columns they were given, whatever those are called. Null texts
 count as empty, rows with null ids or repeated ones are judged by their text like all others, and an
@@ -75,8 +76,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``.
 
-    Each result is written as Parquet under ``spark.checkpoint.dir`` and read back, so a lost executor
-    costs no earlier stage. At most two copies of the corpus exist at a time.
+    Each result is written as Parquet under ``spark.checkpoint.dir`` and read back, so a lost
+    executor costs no earlier stage. At most two copies of the corpus exist at a time.
     """
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
