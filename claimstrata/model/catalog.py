@@ -64,7 +64,9 @@ SILVER = {
     )
     for feed in FEEDS
 }
-SILVER |= {f: _by_year(f"year({day})", "desynpuf_id", SILVER[f]) for f, day in SERVICE_DATES.items()}
+SILVER |= {
+    f: _by_year(f"year({day})", "desynpuf_id", SILVER[f]) for f, day in SERVICE_DATES.items()
+}
 
 QUARANTINE = {
     feed: TableSpec(
@@ -296,7 +298,7 @@ class Warehouse:
         return {spec: versions.get(spec.full_name, 0) for spec in BUILT_TABLES}
 
     def unused_paths(self) -> list[str]:
-        """The folders that no reader and no refresh needs any more, for a retention job to clear."""
+        """The folders that no reader and no refresh needs any more, for a retention job."""
         needed = [self.table(spec).snapshot().sources for spec in GOLD]
         needed.append({spec.full_name: version for spec, version in self.released().items()})
         return [

@@ -133,8 +133,9 @@ def clean(feed: Feed, staged: DataFrame, columns: Sequence[str] = ()) -> DataFra
 def _judged_narrowly(feed: Feed, staged: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each key's survivor with a few columns and its verdict, without shuffling all wide rows.
 
-    Rows are typed and judged before the shuffle. A scan of the key columns alone finds the keys that
-    have copies, and only rows that pass a Bloom filter of those carry what they are compared on.
+    Rows are typed and judged before the shuffle. A scan of the key columns alone finds the keys
+    that have copies, and only rows that pass a Bloom filter of those carry what they are compared
+    on.
     """
     keyed, key = _keyed(feed, staged, columns), [f"_key_{name}" for name in feed.key]
     hashed = keyed.selectExpr("*", f"xxhash64({', '.join(key)}) AS _key")

@@ -12,8 +12,8 @@ BITS_PER_KEY = 2
 class KeyFilter:
     """A blocked Bloom filter of all columns of ``keys``, as a table of its words that are not 0.
 
-    It has at most ``FILTER_WORDS`` rows however many keys there are, so it is always broadcast. More
-    keys only let more other rows through: 1% with 14 million keys, 28% with 100 million.
+    It has at most ``FILTER_WORDS`` rows however many keys there are, so it is always broadcast.
+    More keys only let more other rows through: 1% with 14 million keys, 28% with 100 million.
     """
 
     def __init__(self, keys: DataFrame):

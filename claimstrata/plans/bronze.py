@@ -95,7 +95,9 @@ def reload_staging(
         records, label = folder.read(verdicts), _announce(warehouse, verdicts)
 
         def replace(name: str) -> None:
-            warehouse.staging(name).replace(records.get(name, no_records(folder.spark, name)), label)
+            warehouse.staging(name).replace(
+                records.get(name, no_records(folder.spark, name)), label
+            )
 
         side_by_side(warehouse.spark, replace, selection.tables)
 
@@ -106,7 +108,9 @@ def ingest(warehouse: Warehouse, folder: LandingFolder, files: DataFrame) -> Non
     with scratch_scope():
         verdicts = _checked(folder, files.join(loaded_files(warehouse), "path", "anti"))
         records, label = folder.read(verdicts), _announce(warehouse, verdicts)
-        side_by_side(warehouse.spark, lambda name: tables[name].append(records[name], label), records)
+        side_by_side(
+            warehouse.spark, lambda name: tables[name].append(records[name], label), records
+        )
 
 
 def load_files(
@@ -118,8 +122,8 @@ def load_files(
 ) -> DataFrame:
     """Replace a staging table with CSV files of any name, or append them; return their verdicts.
 
-    ``files`` are paths, or rows of ``path`` and ``location`` as the ``source`` lists them. A refused
-    file adds no rows and stops no other.
+    ``files`` are paths, or rows of ``path`` and ``location`` as the ``source`` lists them. A
+    refused file adds no rows and stops no other.
     """
     if table_name not in STAGING_LAYOUTS:
         raise ValueError(f"the table must be one of {list(STAGING_LAYOUTS)}, not {table_name!r}")

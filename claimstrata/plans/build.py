@@ -40,7 +40,7 @@ class Build:
         return min((int(run) for build, _, run in labels if build == self.build_id), default=None)
 
     def run(self, read_staging: StagingReader | None = None) -> None:
-        """Complete the missing tables from staging (default: what is new in the warehouse's own)."""
+        """Complete the missing tables from staging (default: the warehouse's new writes)."""
         runs = self.warehouse.root / "control" / "builds" / self.build_id
         run_no = len(runs.names()) + 1
         (runs / f"run-{run_no}").write_text("")

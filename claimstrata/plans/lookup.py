@@ -22,6 +22,8 @@ from claimstrata.plans.refresh import GOLD_FEEDS, first_build
 
 MOST_ADMITTED = 10
 
+_PRESCRIPTION = "'prescription'"
+
 # The fact column behind each column of a lookup.
 _OF_CLAIM = {
     "record_id": "claim_id",
@@ -34,25 +36,33 @@ _OF_CLAIM = {
 _OF_FILL = _OF_CLAIM | {"record_id": "pde_id", "code": "ndc", "amount": "total_cost_amount"}
 
 
+def _shaped(rows: DataFrame, layer: str, service_type: str, own_names: dict[str, str]) -> DataFrame:
+    """A table under the columns of a lookup; ``own_names`` has its names for fact columns."""
+    sources = _OF_FILL if service_type == _PRESCRIPTION else _OF_CLAIM
+    names = own_names | ({} if "segment" in rows.columns else {"segment": "1S"})
+    return rows.selectExpr(
+        f"'{layer}' AS layer",
+        f"{service_type} AS service_type",
+        *(f"{names.get(source, source)} AS {name}" for name, source in sources.items()),
+        SERVICE_YEAR,
+    )
+
+
 def _services(warehouse: Warehouse) -> DataFrame:
     """Every stored claim and fill of both layers in one shape, with its partition."""
-    model = StoredModel(warehouse)
-    parts = [
-        *(
-            ("silver", f"'{name}'", warehouse.silver(feed).read(), _OF_CLAIM, star.CLAIM_SOURCES[name])
-            for name, feed in CLAIM_FEEDS.items()
-        ),
-        ("silver", "'prescription'", warehouse.silver(PRESCRIPTIONS).read(), _OF_FILL, star.FILL_SOURCES),
-        ("gold", "claim_type", model.attributed_claims(), _OF_CLAIM, {}),
-        ("gold", "'prescription'", model.fills(), _OF_FILL, {}),
-    ]
-    shaped = []
-    for layer, service_type, rows, fact_columns, own_names in parts:
-        names = own_names | ({} if "segment" in rows.columns else {"segment": "1S"})
-        values = (f"{names.get(source, source)} AS {name}" for name, source in fact_columns.items())
-        kind = (f"'{layer}' AS layer", f"{service_type} AS service_type")
-        shaped.append(rows.selectExpr(*kind, *values, SERVICE_YEAR))
-    return union_all(shaped)
+    model, fills = StoredModel(warehouse), warehouse.silver(PRESCRIPTIONS).read()
+    claims = (
+        _shaped(warehouse.silver(feed).read(), "silver", f"'{name}'", star.CLAIM_SOURCES[name])
+        for name, feed in CLAIM_FEEDS.items()
+    )
+    return union_all(
+        [
+            *claims,
+            _shaped(fills, "silver", _PRESCRIPTION, star.FILL_SOURCES),
+            _shaped(model.attributed_claims(), "gold", "claim_type", {}),
+            _shaped(model.fills(), "gold", _PRESCRIPTION, {}),
+        ]
+    )
 
 
 def services_between(warehouse: Warehouse, first: date, last: date) -> DataFrame:
@@ -79,7 +89,7 @@ def service_lookup(
     period: tuple[date, date] = (date(2009, 1, 1), date(2009, 12, 31)),
     patients: Collection[str] | None = None,
 ) -> DataFrame:
-    """Write silver and the facts, then look up a period and patients (default: the most admitted)."""
+    """Write silver and facts, then look up a period and patients (default: the most admitted)."""
     warehouse = Warehouse(spark, warehouse_dir)
     tables = [*gold.RESTS_ON[catalog.FCT_CLAIMS], *catalog.FACTS]
     first_build(warehouse, data_dir, GOLD_FEEDS, tables)
@@ -87,5 +97,7 @@ def service_lookup(
         stays = warehouse.silver(INPATIENT).read().groupBy("desynpuf_id").count()
         leading = stays.orderBy(F.desc("count"), "desynpuf_id").take(MOST_ADMITTED)
         patients = [row.desynpuf_id for row in leading]
-    found = {"period": services_between(warehouse, *period), "patient": services_of(warehouse, patients)}
+    found = {
+        "period": services_between(warehouse, *period), "patient": services_of(warehouse, patients)
+    }
     return union_all(rows.selectExpr(f"'{name}' AS lookup", "*") for name, rows in found.items())

@@ -28,6 +28,7 @@ from claimstrata.model.catalog import (
     Warehouse,
 )
 from claimstrata.model.feeds import BENEFICIARY, CARRIER, INPATIENT, PRESCRIPTIONS, Feed
+from claimstrata.operators.bloom import KeyFilter
 from claimstrata.operators.frames import differences, union_all
 from claimstrata.operators.joins import lookup_join
 from claimstrata.operators.ordering import continue_numbering, number_rows
@@ -53,6 +54,20 @@ CONTROL_AMOUNTS = {
 }
 
 
+def _matching_any(rows: DataFrame, sets: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """The rows that are in at least one of the ``sets`` of distinct values, in a single scan."""
+    marks, marked = [f"_in{number}" for number in range(len(sets))], rows
+    for mark, values in zip(marks, sets):
+        flagged = values.withColumn(mark, F.lit(True))
+        marked = lookup_join(marked, flagged, values.columns, "left", spread_by=key, census=rows)
+    return marked.where(" OR ".join(marks)).drop(*marks)
+
+
+def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows with the given keys. A Bloom filter keeps most others from the shuffle."""
+    return KeyFilter(keys).passing(rows).join(keys, keys.columns, "semi")
+
+
 class _TableRefresh:
     """Brings one written gold table up to date with the tables that it is made from."""
 
@@ -89,21 +104,21 @@ class _TableRefresh:
 
     def _refresh_facts(self) -> None:
         """Derive again the facts whose silver row, patient or provider has changed."""
-        causes = [self._relinked(DIM_BENEFICIARY)]
+        relinked, key = [self._relinked(DIM_BENEFICIARY)], list(self._spec.key)
         if self._spec is FCT_CLAIMS:
             rows, derive = self._model.all_claims(star.CLAIM_COLUMNS), self._rows.fct_claims
-            causes.append(self._relinked(DIM_PROVIDER, "provider_type").toDF("billing_provider_id"))
-            causes.append(star.claim_keys(lambda feed, _: self._changed_keys(SILVER[feed])))
+            rewritten = star.claim_keys(lambda feed, _: self._changed_keys(SILVER[feed]))
+            providers = self._relinked(DIM_PROVIDER, "provider_type")
+            relinked.append(providers.toDF("billing_provider_id"))
         else:
             rows, derive = self._model.all_fills(), self._rows.fct_prescription_events
-            causes.append(self._changed_keys(SILVER[PRESCRIPTIONS]))
+            rewritten = self._changed_keys(SILVER[PRESCRIPTIONS])
 
-        key, marks, marked = list(self._spec.key), [f"_cause{n}" for n in range(len(causes))], rows
-        for mark, cause in zip(marks, side_by_side(rows.sparkSession, materialize, causes)):
-            flagged = cause.withColumn(mark, F.lit(True))
-            marked = lookup_join(marked, flagged, cause.columns, "left", spread_by=key, census=rows)
-        affected = materialize(marked.where(" OR ".join(marks)).drop(*marks))
-        self._merge(self._table.read().join(affected, key, "semi"), derive(affected))
+        causes = side_by_side(rows.sparkSession, materialize, [rewritten, *relinked])
+        affected = materialize(_matching_any(rows, causes, key))
+        # A rewritten key may also have left silver, and then has no row among the affected.
+        outdated = affected.select(*key).unionByName(causes[0])
+        self._merge(_with_keys(self._table.read(), outdated), derive(affected))
 
     def _refresh_groups(self) -> None:
         """Sum again the groups that a changed fact has left or entered, from their years alone."""
@@ -113,16 +128,17 @@ class _TableRefresh:
         def groups_of_changes(fact: TableSpec) -> DataFrame:
             table, changed = self._warehouse.table(fact), materialize(self._changed_keys(fact))
             old_and_new = table.read(self._since(fact)).union(table.read())
-            return rollups.dated(old_and_new.join(changed, list(fact.key), "semi")).select(*group)
+            return rollups.dated(_with_keys(old_and_new, changed)).select(*group)
 
         touched = materialize(union_all(map(groups_of_changes, facts)).dropna().distinct())
         years = self._spec.partitions_of(touched)
 
         def members(fact: TableSpec) -> DataFrame:
             rows = rollups.dated(self._warehouse.table(fact).read(partitions=years))
-            return lookup_join(rows, touched, group, "semi", spread_by=fact.key)
+            likely = KeyFilter(touched).passing(rows)
+            return lookup_join(likely, touched, group, "semi", spread_by=fact.key)
 
-        stored = self._table.read(partitions=years).join(touched, group, "semi")
+        stored = _with_keys(self._table.read(partitions=years), touched)
         self._merge(stored, gold.ROLLUPS[self._spec](*map(members, facts)))
 
     def _merge(self, stored: DataFrame, due: DataFrame) -> None:

@@ -89,7 +89,7 @@ def _judged(warehouse: Warehouse, feed: Feed, staged: DataFrame) -> DataFrame:
 
 
 def stored_among(feed: Feed, silver: Table, staged: DataFrame) -> DataFrame:
-    """The silver rows with a key of the delivery, and a few more. The rest never leave their scan."""
+    """The silver rows with a key of the delivery, and a few more, sifted out at the scan."""
     delivered = staged.selectExpr(*(f"{feed.typed(name)} AS {name}" for name in feed.key))
     return KeyFilter(delivered).passing(silver.read())
 

@@ -82,7 +82,9 @@ def register_tables(spark: SparkSession, warehouse_dir: str) -> list[str]:
     if not warehouse.root.exists():
         raise FileNotFoundError(f"there is no warehouse at {warehouse_dir}")
     for schema in ("silver", "gold", STORAGE):
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} {_at(warehouse.root / 'schemas' / schema)}")
+        spark.sql(
+            f"CREATE SCHEMA IF NOT EXISTS {schema} {_at(warehouse.root / 'schemas' / schema)}"
+        )
     released = warehouse.released()
     for spec in catalog.BUILT_TABLES:
         table = warehouse.table(spec)

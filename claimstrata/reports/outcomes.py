@@ -17,8 +17,8 @@ from claimstrata.sources.scratch import materialize
 def hospital_case_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hospital's yearly payments and days, beside what its case groups lead one to expect.
 
-    A stay is expected to cost and last the mean of its case group in its year of discharge. Stays are
-    summed per hospital and group first, so the means never meet single stays.
+    A stay is expected to cost and last the mean of its case group in its year of discharge. Stays
+    are summed per hospital and group first, so the means never meet single stays.
     """
     present = ["prvdr_num", "clm_drg_cd", "nch_bene_dschrg_dt"]
     columns = [*present, "clm_pmt_amt", "clm_utlztn_day_cnt"]

@@ -157,13 +157,16 @@ def _as_patterns(locations: Iterable[str]) -> list[str]:
 
 def no_records(spark: SparkSession, table_name: str) -> DataFrame:
     """An empty staging table."""
-    return small_frame(spark, [], f"{text_schema(STAGING_LAYOUTS[table_name])}, _source_path string")
+    return small_frame(
+        spark, [], f"{text_schema(STAGING_LAYOUTS[table_name])}, _source_path string"
+    )
 
 
 class CsvFiles:
     """Checks and reads files of any name.
 
-    A file is a row of the ``path`` that it goes by, its ``table_name`` and its qualified ``location``.
+    A file is a row of the ``path`` that it goes by, its ``table_name`` and its qualified
+    ``location``.
     """
 
     def __init__(self, spark: SparkSession):
@@ -184,10 +187,11 @@ class CsvFiles:
         tallies = lines.groupBy("file_path", "fields", "is_blank").agg(
             F.count("*").alias("lines"), F.min("at").alias("at")
         )
+        tallies = tallies.withColumn("location", self._location("file_path"))
         malformed = _is_malformed().cast("int")
         # A file's header is the earliest line of its first block, and counts as no record.
         parts = (
-            files.join(tallies.withColumn("location", self._location("file_path")), "location", "left")
+            files.join(tallies, "location", "left")
             .groupBy(*files.columns, "file_path")
             .agg(
                 (F.sum("lines") - 1).alias("records"),
@@ -209,11 +213,15 @@ class CsvFiles:
         groups = passed.groupBy("table_name", "blank_header").agg(F.collect_set("location"))
         for table_name, blank_header, locations in groups.collect():
             layout = STAGING_LAYOUTS[table_name]
-            # Spark takes the first line that is not blank for the header, so a blank one needs no skip.
+            # Spark takes the first line that is not blank for the header, so a blank one needs no
+            # skip.
             reader = self.spark.read.options(header=not blank_header, **_CSV_OPTIONS)
-            records = reader.csv(_as_patterns(locations), text_schema(layout), recursiveFileLookup=True)
+            records = reader.csv(
+                _as_patterns(locations), text_schema(layout), recursiveFileLookup=True
+            )
             fields = (f"{self._field(name)} AS {name}" for name in layout)
-            located = records.withColumn("_location", self._location()).selectExpr(*fields, "_location")
+            located = records.withColumn("_location", self._location())
+            located = located.selectExpr(*fields, "_location")
             named = lookup_join(located, origins, ["_location"], spread_by=list(layout))
             batches.setdefault(table_name, []).append(named)
         return {table_name: union_all(own) for table_name, own in batches.items()}

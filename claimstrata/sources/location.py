@@ -79,7 +79,7 @@ class Location:
         self.write_bytes(text.encode())
 
     def publish_text(self, text: str) -> None:
-        """Create a small file under a hidden name and then rename it, so it is never seen in part."""
+        """Create a small file under a hidden name and rename it, so it is never seen in part."""
         draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
         draft.write_text(text)
         draft.move_to(self)

@@ -116,7 +116,10 @@ class TableSpec:
         filled = dict.fromkeys(set(self.stamps) - set(rows.columns), "now()")
         filled.update([self.partition_by] if self.partition_by else [])
         return rows.selectExpr(
-            *(f"CAST({filled.get(n) or n} AS {sql_type}) AS {n}" for n, sql_type in self.types.items())
+            *(
+                f"CAST({filled.get(name) or name} AS {sql_type}) AS {name}"
+                for name, sql_type in self.types.items()
+            )
         )
 
     def partitions_of(self, rows: DataFrame) -> set[str | None]:
@@ -139,7 +142,7 @@ class Commit(NamedTuple):
 
 
 class Snapshot(NamedTuple):
-    """What a marker says: the folders in use, and the versions of the tables they were made from."""
+    """What a marker says: the folders in use, and the versions of the tables taken in."""
 
     rows: Sequence[str] = ()
     removed: Sequence[str] = ()
@@ -160,10 +163,10 @@ class Snapshot(NamedTuple):
 class Table:
     """A declared table at its place under a warehouse root.
 
-    A write may carry a ``label``. It is skipped if the table already holds a write with that
-    label, which makes a replayed job or stream batch harmless. Its ``audit`` receives the new rows
-    and the stored ones with the same keys, and keeps the write invisible by raising. Its ``sources``
-    are the versions of other tables that this one has then taken in.
+    A write may carry a ``label``. It is skipped if the table already holds a write with that label,
+    which makes a replayed job or stream batch harmless. Its ``audit`` receives the new rows and the
+    stored ones with the same keys, and keeps the write invisible by raising. Its ``sources`` are
+    the versions of other tables that this one has then taken in.
     """
 
     def __init__(self, root: Location, spec: TableSpec):
@@ -252,6 +255,7 @@ class Table:
         No stored row is read. If ``removing`` has the partition column, later reads of the other
         partitions are not slowed at all.
         """
+        rows = self.spec.conform(rows).hint("rebalance", *self.spec.partition_columns)
         self._commit("merge", self.snapshot(), rows, removing, label, audit, sources)
 
     def confirm(self, label: str = "", sources: Versions = {}) -> None:
@@ -259,7 +263,7 @@ class Table:
         self._commit("confirm", self.snapshot(), None, None, label, None, sources)
 
     def compact(self) -> None:
-        """Rewrite each partition that several writes have touched as one folder; rows stay as is."""
+        """Rewrite each partition that several writes have touched as one folder."""
         state, writes = self.snapshot(), {}
         for folder in (*state.rows, *state.removed):
             writes.setdefault(partition_of(folder), set()).add(commit_of(folder))
@@ -269,7 +273,7 @@ class Table:
             self._commit("compact", state.within(writes.keys() - untidy), rows, None, "", None, {})
 
     def unused_paths(self, keeping: Iterable[int] = ()) -> list[str]:
-        """The folders that neither the current version nor those to keep use, for a retention job."""
+        """The folders that neither the current version nor those to keep use."""
         newest = self.version()
         states = [self.snapshot(at) for at in {newest, *keeping}]
         return [

@@ -31,14 +31,16 @@ def ingest_stream(
         ingest(warehouse, folder, folder.announced(arrivals, selection))
 
     progress = warehouse.root / "control" / "streams" / "landing"
-    return folder.arrivals().writeStream.option("checkpointLocation", progress.path).foreachBatch(take)
+    writer = folder.arrivals().writeStream.option("checkpointLocation", progress.path)
+    return writer.foreachBatch(take)
 
 
 def stream_landing_files(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Stream the archived delivery in, and count files, rows and nulls per table and sample."""
-    warehouse, lines = Warehouse(spark, warehouse_dir), read_extract(spark, data_dir, "landing_lines")
+    warehouse = Warehouse(spark, warehouse_dir)
+    lines = read_extract(spark, data_dir, "landing_lines")
     with scratch_scope():
         delivery = ArchivedDelivery(lines, instalments=INSTALMENTS)
         stream = ingest_stream(warehouse, delivery)

@@ -108,7 +108,9 @@ def physician_totals_stream(
         corrected = changes.where(IS_CORRECTION).select("clm_id")
         withdrawn = displaced_rows(counted_claims, corrected)
         patients = COUNTED_CLAIMS.partitions_of(union_all([claims, withdrawn]))
-        moved = materialize(_differences(counted_claims.read(partitions=patients), added, withdrawn))
+        moved = materialize(
+            _differences(counted_claims.read(partitions=patients), added, withdrawn)
+        )
         before = totals.read(partitions=TOTALS.partitions_of(moved)).join(moved, GROUP, "semi")
         updated = (
             before.drop("bucket")

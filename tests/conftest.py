@@ -8,6 +8,9 @@ from claimstrata.model.catalog import Warehouse
 from claimstrata.session import build_session
 from tests.support import large_data_paths
 
+# Thousands of tiny jobs never repay the JVM's optimising compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,6 +19,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -14,7 +14,14 @@ from claimstrata.plans.deliveries import upsert
 from claimstrata.plans.silver import load_feed
 from claimstrata.plans.sql_access import register_tables, sql_name, warehouse_sql_access
 from tests.records import fill, stay, summary
-from tests.support import assert_same_rows, outage_at, physical_plan, raw_frame, rows_of, write_extracts
+from tests.support import (
+    assert_same_rows,
+    outage_at,
+    physical_plan,
+    raw_frame,
+    rows_of,
+    write_extracts,
+)
 
 
 def rows_scanned(frame):

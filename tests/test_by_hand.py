@@ -35,7 +35,9 @@ def test_a_percentage_halfway_between_two_is_rounded_up(spark, tmp_path):
 def test_age_groups_at_their_bounds(spark, tmp_path):
     born = {-1: "20090101", 0: "20081231", 64: "19430102", 65: "19430101", 84: "19230102"}
     born |= {85: "19230101", None: None}
-    people = [summary(str(a), bene_birth_dt=day, sp_chf=str(int(a == 64))) for a, day in born.items()]
+    people = [
+        summary(str(a), bene_birth_dt=day, sp_chf=str(int(a == 64))) for a, day in born.items()
+    ]
     data_dir = write_extracts(tmp_path, beneficiary_2009=people)
     found = prevalence.prevalence_by_age_group(spark, data_dir)
     assert rows_of(found, "sort_order", "age_group", "beneficiary_count", "pct_heart_failure") == [
@@ -67,13 +69,16 @@ def test_ties_for_tenth_provider_go_to_the_lesser_id(spark, tmp_path):
     by_payment = (1, "Z", "inpatient", 1, 1, 100), "ZXABCDEFGH"
     assert ranking(providers.top_providers_by_reimbursement) == by_payment
     assert ranking(providers.top_providers_by_claims) == ((1, "Y", 3), "YXABCDEFGH")
-    assert rows_of(utilization.claims_by_type(spark, data_dir)) == [("carrier", 16), ("inpatient", 1)]
+    by_type = utilization.claims_by_type(spark, data_dir)
+    assert rows_of(by_type) == [("carrier", 16), ("inpatient", 1)]
 
 
 def test_undated_rows_and_ties_decide_the_five_leading_diagnoses(spark, tmp_path):
     def case(code, admitted, discharged, patient="P1", hospital="H1"):
         claim = f"{code} {admitted} {patient}"
-        return stay(claim, admitted, discharged, patient, admtng_icd9_dgns_cd=code, prvdr_num=hospital)
+        return stay(
+            claim, admitted, discharged, patient, admtng_icd9_dgns_cd=code, prvdr_num=hospital
+        )
 
     stays = [
         case("F", "20080101", "20080102"),
@@ -120,7 +125,9 @@ def test_a_late_stay_turns_a_facility_inpatient(spark, tmp_path):
         ("H2", "inpatient", 2008, 1, 100, 100, 100, 1),
         ("H3", "outpatient", 2008, 1, 10, 10, 10, 1),
     ]
-    keys = rows_of(refresh.dense_claim_keys(spark, data_dir), "claim_key", "claim_id", "delivery_no")
+    keys = rows_of(
+        refresh.dense_claim_keys(spark, data_dir), "claim_key", "claim_id", "delivery_no"
+    )
     assert keys == [(1, "b", 1), (2, "c", 1), (3, "d", 1), (4, "v", 1), (5, "w", 1), (6, "a", 2)]
     changes = deliveries.silver_change_detection(spark, data_dir)
     assert rows_of(changes, "clm_id", "change_type", "changed_columns") == [
@@ -215,7 +222,9 @@ def test_outcomes_are_those_of_the_following_year(spark, three_years):
 def test_case_mix_expects_the_means_of_each_group(spark, tmp_path):
     cases = [("H1", "1", "100", "2"), ("H2", "1", "300", None), ("H2", "01", "800", "5")]
     stays = [
-        stay(str(n), prvdr_num=hospital, clm_drg_cd=group, clm_pmt_amt=paid, clm_utlztn_day_cnt=days)
+        stay(
+            str(n), prvdr_num=hospital, clm_drg_cd=group, clm_pmt_amt=paid, clm_utlztn_day_cnt=days
+        )
         for n, (hospital, group, paid, days) in enumerate([*cases, ("H3", None, "9", "9")])
     ]
     found = outcomes.hospital_case_mix(spark, write_extracts(tmp_path, inpatient_claims=stays))

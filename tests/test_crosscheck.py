@@ -92,7 +92,9 @@ def test_table_built_from_odd_rows(odd_warehouse, odd_extracts, spec):
 def test_surrogate_keys_lead_to_the_rows_own_ids(odd_warehouse, spec):
     for dimension in set(spec.references.values()) - {catalog.DIM_TIME}:
         pair = (dimension.surrogate, *dimension.key)
-        used, known = (set(rows_of(odd_warehouse.table(s).read(), *pair)) for s in (spec, dimension))
+        used, known = (
+            set(rows_of(odd_warehouse.table(s).read(), *pair)) for s in (spec, dimension)
+        )
         assert used and used <= known | {(None, None)}
 
 

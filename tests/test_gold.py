@@ -110,11 +110,14 @@ def test_readers_see_gold_wholly_old_or_wholly_new(spark, warehouse, extracts, t
         return [count for _, count in rows_of(points, "label", "point_value")]
 
     def patients_of_fills():
-        facts, people = (warehouse.table(spec).read() for spec in (FILL_FACTS, catalog.DIM_BENEFICIARY))
-        return set(rows_of(facts.select("beneficiary_key").join(people, "beneficiary_key"), "beneficiary_id"))
+        keys = warehouse.table(FILL_FACTS).read().select("beneficiary_key")
+        people = warehouse.table(catalog.DIM_BENEFICIARY).read()
+        return set(rows_of(keys.join(people, "beneficiary_key"), "beneficiary_id"))
 
     Build(warehouse).run(DerivedModel(spark, extracts).staging)
-    later = {"beneficiary_2009": [summary("P0")], "prescription_drug_events": [fill("x", patient="P0")]}
+    later = {
+        "beneficiary_2009": [summary("P0")], "prescription_drug_events": [fill("x", patient="P0")]
+    }
     staging = DerivedModel(spark, write_extracts(tmp_path / "later", **later)).staging
     with outage_at(FILL_FACTS):
         Build(warehouse, "second").run(staging)

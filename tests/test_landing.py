@@ -117,7 +117,9 @@ IGNORED = [f"{name(1)}/part-1.tmp", "transfer 10:00.log", ""]
 
 
 @pytest.mark.parametrize("load", [bronze.bronze_load, stream_landing_files])
-def test_exactly_the_ok_files_of_an_archive_are_loaded(spark, warehouse, tmp_path, monkeypatch, load):
+def test_exactly_the_ok_files_of_an_archive_are_loaded(
+    spark, warehouse, tmp_path, monkeypatch, load
+):
     monkeypatch.setattr(line_archive, "LINES_PER_PART", 4)
     fields = {'"a\nb"': "a\nb", "c\r\nd": "c\r\nd", '"\r"': "\r", "%0A %25": "%0A %25", '""': ""}
     sound = [folder + name(1) for folder in ODD_FOLDERS]

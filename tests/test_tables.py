@@ -68,7 +68,9 @@ def test_merges_apply_in_order_and_survive_compaction(table, pairs):
 
 
 def test_merges_and_compaction_leave_other_partitions_alone(warehouse, pairs):
-    by_tens = {"extra_columns": {"tens": "int"}, "partition_by": Partitioning("tens", "value div 10")}
+    by_tens = {
+        "extra_columns": {"tens": "int"}, "partition_by": Partitioning("tens", "value div 10")
+    }
     table = warehouse.table(replace(SPEC, **by_tens))
     table.replace(pairs(a=1, b=2, c=11, d=None), "first", sources={"origin": 3})
     untouched = table.read(partitions={"1"}).inputFiles()
