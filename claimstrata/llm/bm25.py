@@ -15,6 +15,8 @@ from claimstrata.llm.words import bounds_of, distinct, spread
 K1 = 1.2
 B = 0.75
 BLOCK_POSTINGS = 16
+# How much of the threshold an entry is granted in advance for its commonest terms.
+GRANTED_SHARE = 0.6
 
 # A cursor is one integer that sorts by query and then by entry: query, entry, posting.
 _POSTING_BITS, _ENTRY_BITS, _QUERY_BITS = 27, 24, 12
@@ -23,29 +25,21 @@ _QUERY_SHIFT = _POSTING_BITS + _ENTRY_BITS
 _UNIT = 2**24
 
 
-class Bm25Index:
-    """All posting lists end to end, each closed by a posting for the entry after the last."""
+class _PostingLists:
+    """All lists end to end, each closed by a posting for the entry after the last."""
 
-    def __init__(self, entries: Sequence[np.ndarray], terms: int):
-        """Index non-empty ``entries``, each the sequence of its terms."""
-        self.size = len(entries)
-        lengths = np.array([len(entry) for entry in entries], np.int64)
-        owner = spread(lengths)[0]
-        occurrences = np.concatenate([owner[:0], *entries]) << _ENTRY_BITS | owner
-        closers = np.arange(terms) << _ENTRY_BITS | self.size
-        self._keys, frequency = np.unique(np.append(occurrences, closers), return_counts=True)
-        if self.size >= 2**_ENTRY_BITS or len(self._keys) >= 2**_POSTING_BITS:
+    def __init__(self, keys: np.ndarray, impacts: np.ndarray, terms: int, entries: int):
+        """From postings, each a term and an entry in one key, with their impacts."""
+        self.size = entries
+        keys = np.append(keys, np.arange(terms) << _ENTRY_BITS | entries)
+        if entries >= 2**_ENTRY_BITS or len(keys) >= 2**_POSTING_BITS:
             raise ValueError("too many entries for one index")
-        term, self._entry = self._keys >> _ENTRY_BITS, self._keys % 2**_ENTRY_BITS
-
-        postings = np.bincount(term, minlength=terms)
-        rarity = np.log((self.size + 1) / (postings - 0.5))
-        relative = np.append(lengths * self.size / max(len(owner), 1), 1)[self._entry]
-        weight = rarity[term] * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * relative))
-        share = weight / np.bincount(self._entry, weight)[self._entry]
-        self._impact = np.ceil(share * _UNIT).astype(np.int64) * (self._entry < self.size)
+        order = np.argsort(keys)
+        self._keys, self._impact = keys[order], np.pad(impacts, (0, terms))[order]
+        term, self._entry = np.divmod(self._keys, 2**_ENTRY_BITS)
 
         # The bounds of a list and of a block are repeated for each posting, to be one lookup away.
+        postings = np.bincount(term, minlength=terms)
         self._first = bounds_of(postings)[:-1]
         self._list_max = np.maximum.reduceat(self._impact, self._first)[term]
         opens_block = spread(postings)[1] % BLOCK_POSTINGS == 0
@@ -53,24 +47,16 @@ class Bm25Index:
         self._block_max = np.maximum.reduceat(self._impact, starts)[block]
         self._block_last = np.maximum.reduceat(self._entry, starts)[block]
 
-    def search(
-        self, query: np.ndarray, term: np.ndarray, threshold: float
-    ) -> list[tuple[int, int, float]]:
-        """Query, entry and score for all that reach a positive ``threshold``; none is cut off.
-
-        Queries come as pairs of a ``query`` and a ``term``, in which a repeated term counts once.
-        """
-        pairs = distinct(query.astype(np.int64) << 32 | term)
-        group = pairs >> (32 + _QUERY_BITS)
-        needed, hits = max(int(threshold * _UNIT), 1), []
+    def reaching(self, query: np.ndarray, term: np.ndarray, needed: int) -> np.ndarray:
+        """Each query (row 0) and entry (row 1) whose impacts add up to ``needed``."""
+        group, hits = query >> _QUERY_BITS, [np.zeros((2, 0), np.int64)]
         for number in distinct(group):
-            own = pairs[slice(*group.searchsorted([number, number + 1]))]
-            first = int(number) << _QUERY_BITS
-            cursors = self._cursors((own >> 32) - first, self._first[own % 2**32])
+            own, first = slice(*group.searchsorted([number, number + 1])), number << _QUERY_BITS
+            cursors = self._cursors(query[own] - first, self._first[term[own]])
             while len(cursors):
                 cursors, found = self._advance(np.sort(cursors), needed)
-                hits += [(first + q, entry, score / _UNIT) for q, entry, score in found.tolist()]
-        return hits
+                hits.append(found + [[first], [0]])
+        return np.concatenate(hits, axis=1)
 
     def _cursors(self, query: np.ndarray, posting: np.ndarray) -> np.ndarray:
         return query << _QUERY_SHIFT | self._entry[posting] << _POSTING_BITS | posting
@@ -80,7 +66,7 @@ class Bm25Index:
         return self._keys.searchsorted(self._keys[posting] - self._entry[posting] + entry)
 
     def _advance(self, cursors: np.ndarray, needed: int) -> tuple[np.ndarray, np.ndarray]:
-        """One step for every query: the cursors that go on, and the query, entry, score found."""
+        """One step for every query: the cursors that go on, and the queries and entries found."""
         posting, place = cursors & (2**_POSTING_BITS - 1), cursors >> _POSTING_BITS
         starts = np.flatnonzero(np.diff(cursors >> _QUERY_SHIFT, prepend=-1))
         ends = np.append(starts[1:], len(cursors))
@@ -114,4 +100,48 @@ class Bm25Index:
 
         cursors[moved] = self._cursors(query[owner], at)
         stays[moved] = self._entry[at] < self.size
-        return cursors[stays], np.column_stack([query, candidate, score])[score >= needed]
+        return cursors[stays], np.stack([query, candidate])[:, score >= needed]
+
+
+class Bm25Index:
+    """Retrieves every entry whose score reaches a positive ``threshold``; none is cut off.
+
+    Passages are long queries, and the lists of their common terms would make WAND stop at nearly
+    every entry. So each entry is taken to match its commonest terms, which are left out of the
+    lists, and must earn the rest of the threshold. Those that do are then scored on all terms.
+    """
+
+    def __init__(self, entries: Sequence[np.ndarray], terms: int, threshold: float):
+        """Index non-empty ``entries``, each the sequence of its terms."""
+        lengths = np.array([len(entry) for entry in entries], np.int64)
+        owner = spread(lengths)[0]
+        occurrences = owner << 32 | np.concatenate([owner[:0], *entries])
+        keys, frequency = np.unique(occurrences, return_counts=True)
+        entry, term = np.divmod(keys, 2**32)
+        rarity = np.log((len(entries) + 1) / (np.bincount(term)[term] + 0.5))
+        relative = lengths[entry] * len(entries) / len(owner)
+        weight = rarity * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * relative))
+
+        commonest_first = np.lexsort((rarity, entry))
+        self._threshold, self._bounds = threshold, bounds_of(np.bincount(entry))
+        self._term = term[commonest_first]
+        self._share = (weight / np.bincount(entry, weight)[entry])[commonest_first]
+
+        # The shares of each entry add up to 1, so its number is the sum of all shares before it.
+        listed = np.cumsum(self._share) - entry > GRANTED_SHARE * threshold
+        to_earn = threshold - np.bincount(entry, self._share * ~listed)[entry]
+        impacts = (self._share / to_earn * _UNIT).astype(np.int64) + 1
+        postings = self._term << _ENTRY_BITS | entry
+        self._lists = _PostingLists(postings[listed], impacts[listed], terms, len(entries))
+
+    def search(self, query: np.ndarray, term: np.ndarray) -> list[tuple[int, int, float]]:
+        """Query, entry and score of all hits, for pairs of a query and a term that counts once."""
+        asked = distinct(query.astype(np.int64) << 32 | term)
+        queries, entries = self._lists.reaching(*np.divmod(asked, 2**32), _UNIT)
+        candidate, place = spread(np.diff(self._bounds)[entries])
+        at = self._bounds[entries][candidate] + place
+        wanted = queries[candidate] << 32 | self._term[at]
+        matches = asked.take(asked.searchsorted(wanted), mode="clip") == wanted
+        scores = np.bincount(candidate, self._share[at] * matches, len(entries))
+        hit = scores >= self._threshold
+        return list(zip(queries[hit].tolist(), entries[hit].tolist(), scores[hit].tolist()))

@@ -98,7 +98,7 @@ class ItemIndex:
                 own = np.array_split(terms, math.ceil(len(terms) / rules.passage_words))
                 pieces += own
                 self._item_of_piece += [item] * len(own)
-        self._index = Bm25Index(pieces, len(self._vocabulary))
+        self._index = Bm25Index(pieces, len(self._vocabulary), rules.min_score)
 
     def _terms(self, words: Words) -> np.ndarray:
         return places_in(self._vocabulary, words.hashes())
@@ -113,7 +113,7 @@ class ItemIndex:
         text, place = (column[terms >= 0] for column in spread(sizes))
         numbers = np.clip(place // stride - np.array([[0], [1]]), 0, counts[text] - 1)
         queries = (bounds_of(counts)[text] + numbers).ravel()
-        hits = self._index.search(queries, np.tile(terms[terms >= 0], 2), self._rules.min_score)
+        hits = self._index.search(queries, np.tile(terms[terms >= 0], 2))
         owner, number = (column.tolist() for column in spread(counts))
         return sorted(
             (owner[passage], self._item_of_piece[piece], number[passage] * stride, score)

@@ -40,7 +40,7 @@ def test_block_max_wand_retrieves_all_above_the_threshold(monkeypatch, block, th
     scores = present @ weights.T / weights.sum(axis=1)
 
     numbers = np.repeat(np.arange(len(asked)), asked.shape[1])
-    hits = sorted(bm25.Bm25Index(entries, terms).search(numbers, asked.ravel(), threshold))
+    hits = sorted(bm25.Bm25Index(entries, terms, threshold).search(numbers, asked.ravel()))
     assert [list(hit[:2]) for hit in hits] == np.argwhere(scores >= threshold).tolist()
     assert np.allclose([hit[2] for hit in hits], scores[scores >= threshold], atol=1e-5)
 
