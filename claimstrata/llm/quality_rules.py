@@ -7,7 +7,7 @@ a random draw. Everything is built-in Spark functions, and no text is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,23 +25,36 @@ _SYMBOL = "[#*$%&|<>]"
 _WORD_OR_PUNCTUATION = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
 
 
-def _from(values: Column, first: int, shorter_by: int) -> Column:
-    """``values`` from the zero-based place ``first`` on, ``shorter_by`` elements shorter."""
-    return F.slice(values, first + 1, F.greatest(F.size(values) - shorter_by, F.lit(0)))
+def _twinned(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their ``key``, which they sort by first, with another."""
+
+    def beside_a_twin(ordered: Column) -> Column:
+        return F.filter(
+            ordered,
+            lambda own, i: key(own).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))),
+        )
+
+    return let(F.sort_array(values), beside_a_twin)
 
 
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice. Sorting makes twins adjacent."""
-    pairs = F.zip_with(_from(words, 0, 2), _from(words, 1, 2), lambda a, b: F.xxhash64(a, b))
-    triples = F.zip_with(pairs, _from(words, 2, 2), lambda pair, c: F.xxhash64(pair, c))
-    placed = F.transform(triples, lambda key, at: F.struct(key.alias("key"), at.alias("at")))
+    """How many words lie in a three-word window that occurs twice.
 
-    def twinned(keys: Column, places: Column) -> Column:
-        return F.filter(
-            places, lambda _, i: (keys[i] == F.get(keys, i - 1)) | (keys[i] == F.get(keys, i + 1))
-        )
+    Sorting makes twins adjacent. All windows are sorted as longs of hash and place, which is fast,
+    and only those whose hash repeats are then sorted by their words.
+    """
+
+    def window(at: Column) -> list[Column]:
+        return [F.get(words, at), F.get(words, at + 1), F.get(words, at + 2)]
+
+    def spelled(packed: Column) -> Column:
+        at = packed.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at"))
 
-    starts = let(F.sort_array(placed), lambda by: let(by["key"], lambda k: twinned(k, by["at"])))
+    # The last two windows are short, and so can have no twin.
+    hashed = F.transform(words, lambda _, at: F.shiftleft(F.xxhash64(*window(at)), 31) + at)
+    suspects = F.transform(_twinned(hashed, lambda packed: F.shiftright(packed, 31)), spelled)
+    starts = _twinned(suspects, lambda suspect: suspect["words"])["at"]
     covered = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
     return F.size(F.array_distinct(covered))
 
@@ -64,24 +77,25 @@ def _measures(text: Column) -> Column:
 def with_base_rules(docs: DataFrame) -> DataFrame:
     """Add the counts behind the plain rules, and ``base_failed`` for short or repetitive texts.
 
-    Words stand between ASCII white space. The counts are ``n_words``, ``word_chars``, ``n_symbols``,
-    ``n_dup_lines`` (lines with a word that equal an earlier one) and ``n_repeat_words`` (words in a
-    three-word window that occurs twice). A null or empty text has all zeros, and fails.
+    Words stand between ASCII white space. The counts are ``n_words``, ``word_chars``,
+    ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier one) and
+    ``n_repeat_words`` (words in a three-word window that occurs twice). A null or empty text has
+    all zeros, and fails.
     """
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)
     return with_fields(docs, let(whole_text(), _measures)).withColumn("base_failed", failed)
 
 
-def _gram_hashes(text: Column) -> Column:
-    """The hashes of all unigrams and bigrams. Case and runs of punctuation count."""
-    tokens = F.regexp_extract_all(text, F.lit(_WORD_OR_PUNCTUATION), 0)
+def _tokens() -> Column:
+    """The words and the runs of punctuation in the text, with their case."""
+    return F.regexp_extract_all(whole_text(), F.lit(_WORD_OR_PUNCTUATION), 0)
 
-    def with_bigrams(own: Column) -> Column:
-        bigrams = F.zip_with(_from(own, 0, 1), _from(own, 1, 1), lambda a, b: F.xxhash64(a, b))
-        return F.concat(own, bigrams)
 
-    return let(F.transform(tokens, lambda token: F.xxhash64(token)), with_bigrams)
+def _gram_buckets(tokens: Column, token: Column, at: Column, buckets: int) -> list[Column]:
+    """The buckets of a token, and of its bigram with the next token or with the end of the text."""
+    following = F.coalesce(F.get(tokens, at + 1), F.lit(" "))
+    return [F.pmod(gram, F.lit(buckets)) for gram in (F.hash(token), F.hash(token, following))]
 
 
 def fit_log_ratios(
@@ -94,8 +108,10 @@ def fit_log_ratios(
     """
 
     def grams(docs: DataFrame, is_trusted: bool) -> DataFrame:
-        exploded = docs.select(F.explode(_gram_hashes(whole_text())).alias("gram"))
-        return exploded.selectExpr(f"pmod(gram, {buckets}) AS bucket", f"{is_trusted} AS is_trusted")
+        tokens = docs.select(_tokens().alias("tokens")).select("*", F.posexplode_outer("tokens"))
+        both = F.array(*_gram_buckets(*map(F.col, ("tokens", "col", "pos")), buckets))
+        found = tokens.where("pos IS NOT NULL").select(F.explode(both).alias("bucket"))
+        return found.withColumn("is_trusted", F.lit(is_trusted))
 
     counts = (
         grams(raw, False)
@@ -122,12 +138,13 @@ def apply_quality_rules(
     # One string that Spark folds into a constant array, in place of a literal for every bucket.
     table = F.split(F.lit(",".join(f"{r:.6f}" for r in log_ratios)), ",").cast("array<double>")
 
-    def add(total: Column, gram: Column) -> Column:
-        return total + F.get(table, F.pmod(gram, F.lit(len(log_ratios))).cast("int"))
+    def mean(tokens: Column) -> Column:
+        def of_token(token: Column, at: Column) -> Column:
+            unigram, bigram = _gram_buckets(tokens, token, at, len(log_ratios))
+            return F.get(table, unigram) + F.get(table, bigram)
 
-    def mean(grams: Column) -> Column:
-        total = F.aggregate(grams, F.lit(0.0), add)
-        return F.struct((total / F.greatest(F.size(grams), F.lit(1))).alias("log_ratio"))
+        total = F.aggregate(F.transform(tokens, of_token), F.lit(0.0), lambda a, b: a + b)
+        return F.struct((total / F.greatest(2 * F.size(tokens), F.lit(1))).alias("log_ratio"))
 
-    scored = with_fields(with_base_rules(docs), let(_gram_hashes(whole_text()), mean))
+    scored = with_fields(with_base_rules(docs), let(_tokens(), mean))
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio))
