@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstrata.llm.columns import beside
 from claimstrata.operators.bloom import KeyFilter
 from claimstrata.operators.joins import lookup_join
-from claimstrata.sources.scratch import materialize
+from claimstrata.sources.scratch import ScratchFolder, materialize
 
 MAX_BROADCAST_IDS = 1_000_000
 
@@ -56,3 +58,20 @@ def with_looked_up(docs: DataFrame, key: Column | str, table: DataFrame, name: s
     values = materialize(table.toDF("key", "value"))
     joined = lookup_join(rows, values, ["key"], "left", spread_by=["salt"])
     return joined.select(F.col("doc").withField(name, F.col("value")).alias("doc")).select("doc.*")
+
+
+def in_passes(
+    docs: DataFrame, passes: int, apply: Callable[[DataFrame, int], DataFrame]
+) -> DataFrame:
+    """Chain ``apply(rows, number)`` for a model that tasks can hold only one part of at a time.
+
+    The rows are written between passes, so at most two copies exist, and none for a single pass.
+    """
+    docs, previous = apply(docs, 0), None
+    for number in range(1, passes):
+        folder = ScratchFolder(docs.sparkSession)
+        docs = apply(folder.keep(docs), number)
+        if previous:
+            previous.discard()
+        previous = folder
+    return docs

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from claimstrata.llm.bm25 import Bm25Index
 from claimstrata.llm.columns import whole_text
+from claimstrata.llm.corpus import in_passes
 from claimstrata.llm.tasks import sliced_udf
 from claimstrata.llm.words import Words, bounds_of, distinct, places_in, spread
-from claimstrata.sources.scratch import ScratchFolder
 
 BYTES_PER_INDEX = 16 * 2**20
 
@@ -165,16 +165,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     indexes = math.ceil((size or 1) / BYTES_PER_INDEX)
     measures = ", ".join(f"{name}: double" for name in _MEASURES)
     result_type = f"array<struct<item_id: {known.dtypes[0][1]}, {measures}>>"
-    docs, previous = docs.withColumn("leaks", F.array().cast(result_type)), None
-    for number in range(indexes):
-        if number:
-            folder = ScratchFolder(docs.sparkSession)
-            docs = folder.keep(docs)
-            if previous:
-                previous.discard()
-            previous = folder
+
+    def search_index(rows: DataFrame, number: int) -> DataFrame:
         own = known.where(F.pmod(F.xxhash64(*known.columns), F.lit(indexes)) == number)
         index = ItemIndex(own.toArrow(), rules)
         search = sliced_udf(docs.sparkSession, ItemIndex.leaks, index, result_type)
-        docs = docs.withColumn("leaks", F.sort_array(F.concat("leaks", search(whole_text()))))
-    return docs.withColumn("contaminated", F.size("leaks") > 0)
+        return rows.withColumn("leaks", F.sort_array(F.concat("leaks", search(whole_text()))))
+
+    found = in_passes(docs.withColumn("leaks", F.array().cast(result_type)), indexes, search_index)
+    return found.withColumn("contaminated", F.size("leaks") > 0)
