@@ -1,7 +1,14 @@
-"""Identify a text's language as the one whose PPM model compresses it best."""
+"""Identify a text's language as the one whose PPM model compresses it best.
+
+The context trees hold every n-gram of the training texts, so they grow with the corpus and stay in
+a table. A byte's code depends only on the trunk of a tree, its contexts of under two symbols, and
+on the one branch that the two symbols before the byte select. Branches are therefore dealt into
+shards that fit a task, and a text's code length is the exact sum of its lengths in all shards.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -9,51 +16,74 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimstrata.llm.columns import whole_text, with_fields
+from claimstrata.llm.columns import let, unused_name, whole_text, with_fields
+from claimstrata.llm.corpus import in_passes
 from claimstrata.llm.ppm import MAX_ORDER, ContextTree, byte_grams, newest
 from claimstrata.llm.tasks import prepare_tasks, sliced_udf
-from claimstrata.operators.joins import lookup_join
 from claimstrata.sources.scratch import materialize
 
 UNDETERMINED = "und"
 ORDER = 3
-MAX_GRAMS = 1_000_000
+GRAMS_PER_SHARD = 4_000_000
 GRAMS_PER_FLUSH = 2**19
 
+_IN_TRUNK = f"gram <= {newest(2)}"
+_MIXING_PRIME = 1_000_003
+
+
+def _shard_of[Grams: (np.ndarray, Column)](grams: Grams, shards: int) -> Grams:
+    """The shard of each n-gram's branch, by arithmetic that Spark and numpy do alike."""
+    branch = grams % (newest(3) + 1) - grams % (newest(1) + 1)
+    return branch % _MIXING_PRIME % shards
+
 
 @dataclass(frozen=True)
-class LanguageModels:
-    """A context tree for each language, in the order of their names."""
+class Shard:
+    """The trunk and some branches of each language's tree, in the order of the languages."""
 
     order: int
-    trees: dict[str, ContextTree]
+    number: int
+    shards: int
+    trees: list[ContextTree]
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits that each language (row) needs for each whole text (column)."""
+        """The bits that each language (row) needs for this shard's bytes of each text (column)."""
         lengths = np.zeros((len(self.trees), len(texts)))
         for grams, inside, cuts in byte_grams(texts, self.order):
             coded = pa.array(grams).dictionary_encode()
             kinds, kind = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-            for row, tree in zip(lengths, self.trees.values()):
-                row[inside] += np.add.reduceat(tree.bits(kinds)[kind], cuts)
+            own, bits = _shard_of(kinds, self.shards) == self.number, np.zeros(len(kinds))
+            for row, tree in zip(lengths, self.trees):
+                bits[own] = tree.bits(kinds[own])
+                row[inside] += np.add.reduceat(bits[kind], cuts)
         return lengths
 
-    def identify(self, texts: pa.Array) -> pa.Array:
-        """``lang_pred``, ``score`` and ``code_bits`` of each text."""
-        lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        known = lettered & bool(self.trees)
-        lengths = self.code_lengths(texts) if self.trees else np.zeros((1, len(texts)))
-        shortest = lengths.min(axis=0)
-        winner = np.where(known, lengths.argmin(axis=0), len(self.trees))
-        results = {
-            "lang_pred": pa.array([*self.trees, UNDETERMINED]).take(winner),
-            "score": known / np.exp2(shortest - lengths).sum(axis=0),
-            "code_bits": pa.array(shortest, mask=~known),
-        }
-        return pa.StructArray.from_arrays(list(results.values()), list(results))
+    def measure(self, texts: pa.Array) -> pa.Array:
+        """Each text's list of code lengths, or null if it has no letter."""
+        starts = np.arange(len(texts) + 1, dtype=np.int32) * len(self.trees)
+        no_letter = pc.invert(pc.match_substring_regex(texts, r"\pL"))
+        return pa.ListArray.from_arrays(starts, self.code_lengths(texts).T.ravel(), mask=no_letter)
+
+
+@dataclass(frozen=True)
+class LanguageModels:
+    """The written result of :func:`count_contexts`, its sorted languages and number of shards."""
+
+    order: int
+    counts: DataFrame
+    languages: list[str]
+    shards: int
+
+    def shard(self, number: int) -> Shard:
+        """Fetch the counts of one shard and freeze them into trees."""
+        own = F.expr(_IN_TRUNK) | (_shard_of(F.col("gram"), self.shards) == number)
+        fetched = self.counts.where(own).toArrow()
+        by_language = (fetched.filter(pc.equal(fetched["lang"], name)) for name in self.languages)
+        trees = [ContextTree(of["gram"].to_numpy(), of["count"].to_numpy()) for of in by_language]
+        return Shard(self.order, number, self.shards, trees)
 
 
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,37 +127,43 @@ def count_contexts(docs: DataFrame, order: int = ORDER) -> DataFrame:
 
 
 def fit_languages(
-    docs: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS
+    docs: DataFrame, order: int = ORDER, grams_per_shard: int = GRAMS_PER_SHARD
 ) -> LanguageModels:
     """Learn from every ``text`` with a ``lang``; a null in either teaches nothing.
 
-    The models are broadcast, so together they have at most ``max_grams`` n-grams. Beyond that the
-    trees are pruned of those that are rarest within their language, and escapes stand in for them.
+    No n-gram is pruned. A shard has about ``grams_per_shard`` of them in its branches, beside
+    trunks of at most 66,048 per language. That size decides memory and passes, never a code length.
     """
     counts = materialize(count_contexts(docs, order))
-    totals = materialize(counts.groupBy("lang").agg(F.sum("count").alias("total")))
-    # A suffix is never rarer than its n-gram and is the smaller number, so it is never pruned
-    # first.
-    kept = (
-        lookup_join(counts, totals, ["lang"], spread_by=["gram"])
-        .orderBy((F.col("count") / F.col("total")).desc(), "gram", "lang")
-        .limit(max_grams)
-        .select("lang", "gram", "count")
-        .toArrow()
-    )
-    trees = {}
-    for language in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.equal(kept["lang"], language))
-        trees[language] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy())
-    return LanguageModels(order, trees)
+    in_branches = dict(counts.groupBy("lang").agg(F.count_if(~F.expr(_IN_TRUNK))).collect())
+    shards = math.ceil(sum(in_branches.values()) / grams_per_shard) or 1
+    return LanguageModels(order, counts, sorted(in_branches), shards)
 
 
 def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Add ``lang_pred``, its posterior ``score`` under equal priors, and its ``code_bits``.
 
     Of languages that tie, the first by name wins. A text that is null or has no letter, or any text
-    if no language was learned, is ``und`` with score 0 and null bits. There is no shuffle.
+    if no language was learned, is ``und`` with score 0 and null bits. There is no shuffle, and one
+    pass over the documents for each shard.
     """
-    result_type = "struct<lang_pred: string, score: double, code_bits: double>"
-    identify = sliced_udf(docs.sparkSession, LanguageModels.identify, models, result_type)
-    return with_fields(docs, identify(whole_text()))
+    name = unused_name(docs, "lengths")
+    lengths = F.col(name)
+
+    def add_shard(rows: DataFrame, number: int) -> DataFrame:
+        own = sliced_udf(docs.sparkSession, Shard.measure, models.shard(number), "array<double>")
+        return rows.withColumn(name, F.zip_with(lengths, own(whole_text()), lambda a, b: a + b))
+
+    def verdict(shortest: Column) -> Column:
+        place = F.array_position(lengths, shortest).cast("int") - 1
+        winner = F.get(F.lit(models.languages).cast("array<string>"), place)
+        odds = F.aggregate(lengths, F.lit(0.0), lambda total, bits: total + 2 ** (shortest - bits))
+        return F.struct(
+            F.coalesce(winner, F.lit(UNDETERMINED)).alias("lang_pred"),
+            F.coalesce(F.try_divide(F.lit(1.0), odds), F.lit(0.0)).alias("score"),
+            shortest.alias("code_bits"),
+        )
+
+    uncoded = docs.withColumn(name, F.array_repeat(F.lit(0.0), len(models.languages)))
+    coded = in_passes(uncoded, models.shards, add_shard)
+    return with_fields(coded, let(F.array_min(lengths), verdict)).drop(name)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -54,12 +55,30 @@ def test_code_lengths_are_exact(spark, monkeypatch, order):
     monkeypatch.setattr(ppm, "BLOCK_BYTES", 4 + order)
     training = [prose(1, 200, "abcé"), "abracadabra", "abracadabra", "", "a"]
     texts = ["", "a", "abra", "", "zebra\0 😀", prose(2, 50, "abcdé"), ""]
-    (found,) = fit_languages(documents(spark, training), order).code_lengths(pa.array(texts))
+    models = fit_languages(documents(spark, training), order, grams_per_shard=300)
+    assert (models.shards > 1) == (order > 0)
+    (found,) = sum(models.shard(n).code_lengths(pa.array(texts)) for n in range(models.shards))
     assert found.tolist() == pytest.approx([code_length(training, text, order) for text in texts])
 
 
-def test_a_pruned_tree_still_gives_a_complete_code(spark):
-    (tree,) = fit_languages(documents(spark, [prose(1, 500)]), max_grams=300).trees.values()
+def test_trees_in_several_shards_give_the_exact_verdict(spark):
+    training = {"a": prose(1, 300, "abcde"), "b": prose(2, 300, "abcdé")}
+    whole = fit_languages(documents(spark, list(training.values()), lang=list(training)))
+    texts = ["a", "bad cab", "é 😀", prose(3, 40, "abcde"), "12", None]
+    docs = with_clashing_columns(documents(spark, texts), "lengths")
+    rows = by_id(identify_language(docs, replace(whole, shards=3)))
+    for text, row in zip(texts[:4], rows):
+        bits = {name: code_length([own], text, whole.order) for name, own in training.items()}
+        best = min(bits, key=bits.get)
+        score = 1 / sum(2 ** (bits[best] - other) for other in bits.values())
+        assert row["lang_pred"] == best
+        assert (row["code_bits"], row["score"]) == pytest.approx((bits[best], score))
+    assert [(row["lang_pred"], row["code_bits"]) for row in rows[4:]] == [("und", None)] * 2
+    assert_extras_untouched(rows)
+
+
+def test_the_code_is_complete(spark):
+    (tree,) = fit_languages(documents(spark, [prose(1, 500)])).shard(0).trees
     for gram in next(byte_grams(pa.array([prose(2, 20)]), 3))[0]:
         every_next_byte = (gram >> SYMBOL_BITS << SYMBOL_BITS) + np.arange(1, 257)
         assert np.exp2(-tree.bits(every_next_byte)).sum() == pytest.approx(1)
@@ -69,7 +88,7 @@ def test_odd_texts_ties_and_missing_labels(spark):
     latin, greek = prose(1, 500), prose(2, 500, "αβγδεζηθικλ")
     training = documents(spark, [latin, latin, greek, None, "zz"], lang=["b", "a", "el", "x", None])
     models = fit_languages(with_clashing_columns(training, "gram"))
-    assert list(models.trees) == ["a", "b", "el"]
+    assert models.languages == ["a", "b", "el"]
     texts = ["12 + 3!", prose(3, 5, "αβγδεζηθικλ"), *ODD_TEXTS, ODD_TEXTS[-1]]
     rows = by_id(identify_language(with_clashing_columns(documents(spark, texts), "score"), models))
     found = [(row["lang_pred"], round(row["score"], 6)) for row in rows]
