@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstrata.functions.measures import year_of
@@ -14,7 +14,9 @@ from claimstrata.sources.tables import TableSpec
 
 # 2**14 registers give a standard error of 0.8%; small providers use a sparse, near-exact form.
 PATIENT_SKETCH_BITS = 14
-PERCENTILE_ACCURACY = 4_000
+# A KLL sketch of this size is exact up to as many claims. Beyond, its rank error is under 0.02% in
+# 99 runs of 100, a fifth of what the report allows.
+PERCENTILE_SKETCH_SIZE = 2**14
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # The frequent-items sketch miscounts by under 0.04% of the fills, so a cut at 0.4% is sure to keep
 # every drug with 0.5% and none with 0.3%. No more than 1 / 0.3% drugs can pass it.
@@ -31,6 +33,10 @@ PROVIDER_PATIENT_SKETCHES = TableSpec(
 )
 
 
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+
+
 def approx_provider_patients(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -61,15 +67,26 @@ def approx_provider_patients(
 def approx_payment_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of claim payments per type and year, to 0.1% in rank."""
     claims = open_model(spark, data_dir).claims(["service_date", "total_payment_amount"])
-    shares = list(PERCENTILES.values())
-    quantiles = F.percentile_approx("total_payment_amount", shares, PERCENTILE_ACCURACY)
+    cents = (F.col("total_payment_amount") * 100).cast("long")
+
+    def amount_at(share: float) -> Column:
+        found = F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)).cast("decimal(20,0)")
+        return (found / 100).cast(claims.schema["total_payment_amount"].dataType)
+
     return (
-        rollups.dated(claims)
-        .groupBy("claim_type", "year")
+        _in_lanes(rollups.dated(claims))
+        .groupBy("claim_type", "year", "lane")
         .agg(
             F.count("*").alias("claim_count"),
-            *(quantiles[index].alias(name) for index, name in enumerate(PERCENTILES)),
+            F.kll_sketch_agg_bigint(cents, PERCENTILE_SKETCH_SIZE).alias("sketch"),
+        )
+        .groupBy("claim_type", "year")
+        .agg(
+            F.sum("claim_count").alias("claim_count"),
+            F.kll_merge_agg_bigint("sketch", PERCENTILE_SKETCH_SIZE).alias("sketch"),
         )
+        .withColumns({name: amount_at(share) for name, share in PERCENTILES.items()})
+        .drop("sketch")
     )
 
 
@@ -77,7 +94,7 @@ def approx_frequent_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's most dispensed drugs: all with 0.5% of its fills, and none with under 0.3%."""
     fills = open_model(spark, data_dir).silver(PRESCRIPTIONS, ["ndc", "srvc_dt"]).dropna()
     return (
-        fills.withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+        _in_lanes(fills)
         .groupBy(year_of("srvc_dt").alias("year"), "lane")
         .agg(
             F.count("*").alias("fills"),
