@@ -11,6 +11,7 @@ from claimstrata.functions.measures import or_zero, percent, total, year_of
 from claimstrata.model.access import Model, open_model
 from claimstrata.model.feeds import CARRIER, INPATIENT, OUTPATIENT, PRESCRIPTIONS, Feed
 from claimstrata.model.star import CALENDAR_YEARS
+from claimstrata.operators.bloom import KeyFilter
 from claimstrata.operators.frames import union_all
 from claimstrata.operators.joins import lookup_join
 from claimstrata.operators.ordering import is_greatest, with_neighbours
@@ -170,7 +171,8 @@ def post_discharge_followup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits and prescription fills on days 1 to 30 after each hospital discharge.
 
     Instead of pairing stays with events, all are counted onto one timeline per patient, with at
-    most one row per day, and a sliding window looks ahead from the discharge days.
+    most one row per day, and a sliding window looks ahead from the discharge days. A Bloom filter
+    keeps the many patients who were never in hospital off the timelines.
     """
     model = open_model(spark, data_dir)
 
@@ -188,8 +190,11 @@ def post_discharge_followup(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     )
     kinds = ("discharges", "visits", "fills")
-    timeline = happenings.groupBy("desynpuf_id", "day").agg(
-        *(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds)
+    admitted = KeyFilter(model.patient_census(INPATIENT).toDF("desynpuf_id"))
+    timeline = (
+        admitted.passing(happenings)
+        .groupBy("desynpuf_id", "day")
+        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds))
     )
     patient = Window.partitionBy("desynpuf_id").orderBy(F.unix_date("day"))
     ahead = patient.rangeBetween(1, WINDOW_DAYS)
