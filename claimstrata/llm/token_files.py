@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from urllib.parse import quote
 
 import numpy as np
@@ -49,14 +50,27 @@ def _open_folder(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(folder, safe="/:@"))
 
 
+def _publish(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each ``draft`` the name of its ``file``, unless an earlier attempt has done so."""
+    files, path = _open_folder(folder)
+    for batch in batches:
+        for draft, name in zip(batch["draft"].to_pylist(), batch["file"].to_pylist()):
+            if not files.get_file_info(f"{path}/{name}").is_file:
+                files.move(f"{path}/{draft}", f"{path}/{name}")
+        yield batch
+
+
 def write_token_files(
     docs: DataFrame, tokenizer: Tokenizer, folder: str, layout: TokenFormat
 ) -> DataFrame:
     """Encode all texts into one file per partition, in a new or empty ``folder``.
 
     Returns each row's ``doc_id`` with its ``file`` and its ``doc_no`` there. A null or empty text
-    is a lone separator, and the separator's name inside a text is ordinary text. A file is hidden
-    until it is complete, and a repeated task replaces its own.
+    is a lone separator, and the separator's name inside a text is ordinary text.
+
+    Every attempt of a task writes a hidden draft of its own. Only the drafts of the attempts whose
+    rows Spark committed are then published, so a lost executor that goes on writing, perhaps in
+    another order, cannot make a file disagree with the returned places.
     """
     spark, target = docs.sparkSession, Location(docs.sparkSession, folder)
     if max(len(tokenizer.labels) - 1, layout.separator) > np.iinfo(layout.id_type).max:
@@ -68,23 +82,28 @@ def write_token_files(
     shared, address = spark.sparkContext.broadcast(tokenizer), target.qualified_path()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is None:
+            return
         files, path = _open_folder(address)
         name, written = f"tokens-{TaskContext.get().partitionId():06}.bin", 0
-        draft = f"{path}/.{name}.{uuid.uuid4().hex}"
-        with files.open_output_stream(draft) as output:
-            for batch in batches:
+        draft = f".{name}.{uuid.uuid4().hex}"
+        with files.open_output_stream(f"{path}/{draft}") as output:
+            for batch in chain([first], batches):
                 for texts in slices(batch["text"]):
                     ids = shared.value.encode(texts, specials=False)
                     flat = np.insert(ids.values, ids.offsets.to_numpy()[1:], layout.separator)
                     output.write(flat.astype(layout.id_type))
                 numbers, written = written + np.arange(len(batch)), written + len(batch)
                 places = {"file": pa.repeat(name, len(batch)), "doc_no": numbers}
-                yield pa.record_batch({"doc_id": batch["doc_id"], **places})
-        files.move(draft, f"{path}/{name}")
+                drafts = pa.repeat(draft, len(batch))
+                yield pa.record_batch({"doc_id": batch["doc_id"], **places, "draft": drafts})
 
     texts = docs.select("doc_id", whole_text().alias("text"))
-    schema = f"doc_id {texts.dtypes[0][1]}, file string, doc_no long"
-    return materialize(texts.mapInArrow(write, schema))
+    schema = f"doc_id {texts.dtypes[0][1]}, file string, doc_no long, draft string"
+    placed = materialize(texts.mapInArrow(write, schema))
+    committed = placed.where("doc_no = 0").select("draft", "file")
+    committed.mapInArrow(partial(_publish, address), committed.schema).count()
+    return placed.drop("draft")
 
 
 def _blocks(folder: Location, layout: TokenFormat, block_tokens: int) -> DataFrame:

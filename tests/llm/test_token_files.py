@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from claimstrata.llm import queries, token_files
 from claimstrata.llm.bpe import encode_texts, load_tokenizer
 from claimstrata.llm.token_files import TokenFormat, count_tokens, write_token_files
+from claimstrata.sources.scratch import materialize
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import rows_of
 
@@ -56,6 +58,22 @@ def test_written_texts_are_counted_back(spark, tmp_path):
         write_token_files(docs, tokenizer, folder, TokenFormat(0, "<i2"))
 
 
+def test_a_stray_attempt_in_another_order_replaces_no_file(spark, tmp_path, monkeypatch):
+    def commit_and_run_again(rows):
+        committed = materialize(rows)
+        rows.collect()
+        return committed
+
+    tokenizer, layout = load_tokenizer(queries.VOCABULARY), TokenFormat(65_535)
+    docs = documents(spark, ["word " * size for size in range(20)]).coalesce(1)
+    shuffled = docs.sortWithinPartitions(F.expr("reflect('java.lang.Math', 'random')"))
+    with monkeypatch.context() as patch:
+        patch.setattr(token_files, "materialize", commit_and_run_again)
+        places = write_token_files(shuffled, tokenizer, str(tmp_path), layout)
+    counted = count_tokens(spark, str(tmp_path), layout).join(places, ["file", "doc_no"], "full")
+    assert rows_of(counted, "doc_id", "n_tokens") == [(size, size) for size in range(20)]
+
+
 def test_no_documents_give_no_counts(spark, tmp_path):
     tokenizer, layout = load_tokenizer(queries.VOCABULARY), TokenFormat(65_535)
     assert write_token_files(documents(spark, []), tokenizer, str(tmp_path), layout).isEmpty()
