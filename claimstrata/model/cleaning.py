@@ -135,13 +135,13 @@ def _judged_narrowly(feed: Feed, staged: DataFrame, columns: Sequence[str]) -> D
 
     Rows are typed and judged before the shuffle. A scan of the key columns alone finds the keys
     that have copies, and only rows that pass a Bloom filter of those carry what they are compared
-    on.
+    on. The filter is probed straight from the scan, since each added column would copy a wide row.
     """
-    keyed, key = _keyed(feed, staged, columns), [f"_key_{name}" for name in feed.key]
-    hashed = keyed.selectExpr("*", f"xxhash64({', '.join(key)}) AS _key")
-    copied = KeyFilter(hashed.groupBy("_key").count().where("count > 1").select("_key"))
+    keyed, key = staged.where(has_key(feed)), f"xxhash64({', '.join(map(feed.typed, feed.key))})"
+    copies = keyed.selectExpr(f"{key} AS _key").groupBy("_key").count()
+    copied = KeyFilter(copies.where("count > 1").select("_key"), probe=[key])
     order = f"IF(_copied, {sort_key(deciding_columns(feed, columns))}, NULL) AS _order"
-    marked = copied.marking(hashed, "_copied").selectExpr("*", order)
+    marked = copied.marking(keyed, "_copied").selectExpr("*", order)
     judged = with_verdict(feed, marked, list(dict.fromkeys([*feed.key, *columns])), ["_order"])
     return least_per_key(judged, feed.key, ["_order"]).select(*columns, REASON)
 

@@ -2,27 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FILTER_WORDS = 2**22
 BITS_PER_KEY = 2
 
 
+def _word_and_bits(key: Sequence[str]) -> tuple[Column, Column]:
+    hashed = f"xxhash64({', '.join(key)})"
+    places = (f"int(({hashed} >> {32 + 6 * n}) & 63)" for n in range(BITS_PER_KEY))
+    bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
+    return F.expr(f"pmod({hashed}, {FILTER_WORDS})"), F.expr(bits)
+
+
 class KeyFilter:
     """A blocked Bloom filter of all columns of ``keys``, as a table of its words that are not 0.
 
     It has at most ``FILTER_WORDS`` rows however many keys there are, so it is always broadcast.
     More keys only let more other rows through: 1% with 14 million keys, 28% with 100 million.
+    Rows are tested on their columns of the same names, or else on the SQL expressions ``probe``.
     """
 
-    def __init__(self, keys: DataFrame):
-        hashed = f"xxhash64({', '.join(keys.columns)})"
-        places = (f"int(({hashed} >> {32 + 6 * n}) & 63)" for n in range(BITS_PER_KEY))
-        self._word = F.expr(f"pmod({hashed}, {FILTER_WORDS})")
-        self._bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
-        by_word = keys.groupBy(self._word.alias("_word"))
-        self._words = F.broadcast(by_word.agg(F.bit_or(self._bits).alias("_set")))
+    def __init__(self, keys: DataFrame, probe: Sequence[str] = ()):
+        word, bits = _word_and_bits(keys.columns)
+        by_word = keys.groupBy(word.alias("_word"))
+        self._words = F.broadcast(by_word.agg(F.bit_or(bits).alias("_set")))
+        self._word, self._bits = _word_and_bits(probe or keys.columns)
 
     def marking(self, rows: DataFrame, name: str) -> DataFrame:
         """Add ``name``: true for all rows that have one of the keys, and for a few other keys."""
