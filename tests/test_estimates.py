@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from decimal import Decimal
 from itertools import pairwise
 from operator import itemgetter
 
@@ -57,6 +58,17 @@ def test_percentiles_are_amounts_near_their_rank(spark, dated_claims):
             assert first <= last and first - slack <= share * len(amounts) <= last + slack
 
 
+def test_percentiles_of_no_claims_and_of_the_largest_amount(spark, tmp_path_factory):
+    largest = "-9999999999.99"
+    for claims in ([], [physician_claim("a", line_nch_pmt_amt_1=largest)]):
+        data_dir = write_extracts(
+            tmp_path_factory.mktemp("extracts"), beneficiary_2008=[summary()], carrier_claims=claims
+        )
+        found = estimates.approx_payment_percentiles(spark, data_dir)
+        assert found.dtypes[3:] == [(name, "decimal(12,2)") for name in estimates.PERCENTILES]
+        assert [row[2:] for row in rows_of(found)] == [(1, *[Decimal(largest)] * 3)] * len(claims)
+
+
 def test_frequent_drugs_among_more_than_the_sketch_can_hold(spark, tmp_path):
     size, common = 40_000, {"a third": 13_000, "just in": 200, "just out": 119}
     drugs = [*Counter(common).elements()]
