@@ -89,7 +89,13 @@ def _judged(warehouse: Warehouse, feed: Feed, staged: DataFrame) -> DataFrame:
 
 
 def stored_among(feed: Feed, silver: Table, staged: DataFrame) -> DataFrame:
-    """The silver rows with a key of the delivery, and a few more, sifted out at the scan."""
+    """The silver rows with a key of the delivery, and some more, sifted out at the scan.
+
+    A delivery of half the table's size or more gets all rows. Its filter would hold few of them
+    back, and would fill the driver for nothing when all feeds are loaded again side by side.
+    """
+    if 2 * staged.count() >= silver.written_rows():
+        return silver.read()
     delivered = staged.selectExpr(*(f"{feed.typed(name)} AS {name}" for name in feed.key))
     return KeyFilter(delivered).passing(silver.read())
 

@@ -123,6 +123,25 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_moved(frame: DataFrame, column: str = "", broadcast: bool = False) -> int:
+    """Run ``frame``, and give the most rows in one shuffle or broadcast that has ``column``."""
+    frame.collect()
+    exchange = "BroadcastExchange" if broadcast else "Exchange"
+    metric = "numOutputRows" if broadcast else "shuffleRecordsWritten"
+    pending, most = [frame._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        name, children = node.nodeName(), node.children()
+        pending += [children.apply(place) for place in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(node.plan())
+        elif name == exchange and column in node.schema().toDDL():
+            most = max(most, node.metrics().apply(metric).value())
+    return most
+
+
 @contextmanager
 def large_data_paths(spark: SparkSession) -> Iterator[None]:
     """Send a few rows down the paths meant for big data: no broadcasts, salts, many ranges."""
