@@ -30,7 +30,7 @@ from claimstrata.model.catalog import (
 from claimstrata.model.feeds import BENEFICIARY, CARRIER, INPATIENT, PRESCRIPTIONS, Feed
 from claimstrata.operators.bloom import KeyFilter
 from claimstrata.operators.frames import differences, union_all
-from claimstrata.operators.joins import lookup_join
+from claimstrata.operators.joins import lookup_join, with_keys
 from claimstrata.operators.ordering import continue_numbering, number_rows
 from claimstrata.plans import gold
 from claimstrata.plans.audit import audit
@@ -54,18 +54,12 @@ CONTROL_AMOUNTS = {
 }
 
 
-def _matching_any(rows: DataFrame, sets: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """The rows that are in at least one of the ``sets`` of distinct values, in a single scan."""
-    marks, marked = [f"_in{number}" for number in range(len(sets))], rows
+def _passing_any(rows: DataFrame, sets: Sequence[DataFrame]) -> DataFrame:
+    """The rows that are in one of the ``sets`` of values, and a few more, without a shuffle."""
+    marks = [f"_in{number}" for number in range(len(sets))]
     for mark, values in zip(marks, sets):
-        flagged = values.withColumn(mark, F.lit(True))
-        marked = lookup_join(marked, flagged, values.columns, "left", spread_by=key, census=rows)
-    return marked.where(" OR ".join(marks)).drop(*marks)
-
-
-def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The stored rows with the given keys. A Bloom filter keeps most others from the shuffle."""
-    return KeyFilter(keys).passing(rows).join(keys, keys.columns, "semi")
+        rows = KeyFilter(values).marking(rows, mark)
+    return rows.where(" OR ".join(marks)).drop(*marks)
 
 
 class _TableRefresh:
@@ -103,7 +97,10 @@ class _TableRefresh:
         return changed.select(*dimension.key)
 
     def _refresh_facts(self) -> None:
-        """Derive again the facts whose silver row, patient or provider has changed."""
+        """Derive again the facts whose silver row, patient or provider has changed.
+
+        The few others that are derived with them come out as stored, and so are not written.
+        """
         relinked, key = [self._relinked(DIM_BENEFICIARY)], list(self._spec.key)
         if self._spec is FCT_CLAIMS:
             rows, derive = self._model.all_claims(star.CLAIM_COLUMNS), self._rows.fct_claims
@@ -115,10 +112,10 @@ class _TableRefresh:
             rewritten = self._changed_keys(SILVER[PRESCRIPTIONS])
 
         causes = side_by_side(rows.sparkSession, materialize, [rewritten, *relinked])
-        affected = materialize(_matching_any(rows, causes, key))
+        affected = materialize(_passing_any(rows, causes))
         # A rewritten key may also have left silver, and then has no row among the affected.
         outdated = affected.select(*key).unionByName(causes[0])
-        self._merge(_with_keys(self._table.read(), outdated), derive(affected))
+        self._merge(with_keys(self._table.read(), outdated), derive(affected))
 
     def _refresh_groups(self) -> None:
         """Sum again the groups that a changed fact has left or entered, from their years alone."""
@@ -128,7 +125,7 @@ class _TableRefresh:
         def groups_of_changes(fact: TableSpec) -> DataFrame:
             table, changed = self._warehouse.table(fact), materialize(self._changed_keys(fact))
             old_and_new = table.read(self._since(fact)).union(table.read())
-            return rollups.dated(_with_keys(old_and_new, changed)).select(*group)
+            return rollups.dated(with_keys(old_and_new, changed)).select(*group)
 
         touched = materialize(union_all(map(groups_of_changes, facts)).dropna().distinct())
         years = self._spec.partitions_of(touched)
@@ -138,7 +135,7 @@ class _TableRefresh:
             likely = KeyFilter(touched).passing(rows)
             return lookup_join(likely, touched, group, "semi", spread_by=fact.key)
 
-        stored = _with_keys(self._table.read(partitions=years), touched)
+        stored = with_keys(self._table.read(partitions=years), touched)
         self._merge(stored, gold.ROLLUPS[self._spec](*map(members, facts)))
 
     def _merge(self, stored: DataFrame, due: DataFrame) -> None:
@@ -188,8 +185,7 @@ def change_report(warehouse: Warehouse, before: dict[TableSpec, int]) -> DataFra
     def measured(spec: TableSpec) -> DataFrame:
         table, open_keys = warehouse.table(spec), (spec.surrogate, *spec.references)
         compared = [name for name in spec.columns if name not in open_keys]
-        changed = materialize(table.changed_keys(before[spec]))
-        old, new = (table.read(at).join(changed, list(spec.key)) for at in (before[spec], None))
+        old, new = table.changed_rows(before[spec])
         changes = differences(old, new, spec.key, compared).selectExpr(
             "old IS NULL AS inserted", "new IS NULL AS deleted"
         )

@@ -6,9 +6,9 @@ import pytest
 
 from claimstrata.model.feeds import PRESCRIPTIONS
 from claimstrata.operators import bloom
-from claimstrata.plans import silver
+from claimstrata.plans import deliveries, refresh, silver
 from tests.records import fill
-from tests.support import physical_plan, raw_frame, rows_moved, rows_of
+from tests.support import large_data_paths, physical_plan, raw_frame, rows_moved, rows_of
 
 FILLS = [fill(str(number)) for number in range(200)]
 
@@ -35,3 +35,18 @@ def test_only_a_small_delivery_gets_a_key_filter(warehouse, fills):
     assert "Broadcast" not in physical_plan(whole)
     sifted = silver.stored_among(PRESCRIPTIONS, table, fills(fill("7")))
     assert rows_of(sifted, "pde_id") == [("7",)]
+
+
+def test_reading_and_reporting_a_merge_shuffle_only_what_changed(spark, warehouse, fills):
+    table = warehouse.silver(PRESCRIPTIONS)
+    silver.load_feed(warehouse, PRESCRIPTIONS, fills(*FILLS))
+    before = {table.spec: table.version()}
+    deliveries.upsert(warehouse, PRESCRIPTIONS, fills(fill("7", cost="8"), fill("new")), 2)
+    deliveries.upsert(warehouse, PRESCRIPTIONS, fills(fill("7", cost="9")), 3)
+    with large_data_paths(spark):
+        costs = table.read().select("pde_id", "tot_rx_cst_amt")
+        report = refresh.change_report(warehouse, before)
+        assert rows_moved(costs) < 10 and rows_moved(report, "tot_rx_cst_amt") < 10
+    due = {row["pde_id"]: 5 for row in FILLS} | {"7": 9, "new": 5}
+    assert rows_of(costs) == sorted(due.items())
+    assert rows_of(report) == [("silver", PRESCRIPTIONS.name, 1, 1, 0, 201, None)]
