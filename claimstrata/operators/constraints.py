@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from claimstrata.operators.frames import union_all
 
@@ -37,6 +38,20 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).count().where("count > 1")
 
 
+def suspected_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Some rows if ``key`` repeats, and nearly always none if not; cheaper than finding the keys.
+
+    Whole numbers are ticked off 64 to a word, so consecutive ones hardly need a shuffle. Other keys
+    are compared by their hash.
+    """
+    if len(key) == 1 and isinstance(rows.schema[key[0]].dataType, IntegralType):
+        number = f"bigint({key[0]})"
+        ticked = f"bit_count(bit_or(shiftleft(1L, int({number} & 63))))"
+        words = rows.groupBy(F.expr(f"{number} >> 6"))
+        return words.agg(F.expr(f"count(*) - nvl({ticked}, 1) AS surplus")).where("surplus > 0")
+    return duplicate_keys(rows.select(F.xxhash64(*key).alias("hashed")), ["hashed"])
+
+
 def orphans(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
     """The non-null values of ``column`` that the one column of ``known`` lacks, with ``count``.
 
@@ -55,7 +70,7 @@ def check_constraints(
     forbidden: Sequence[str] = (),
     references: Mapping[str, DataFrame] | None = None,
 ) -> Findings:
-    """Measure all constraints in one Spark action.
+    """Measure all constraints in one Spark action, and count repeated keys if any are suspected.
 
     ``forbidden`` holds SQL conditions that no row may meet. ``references`` gives the valid values
     of a column; a row counts as an orphan once for each reference that it breaks.
@@ -69,11 +84,15 @@ def check_constraints(
         f"{any_of([f'{name} IS NULL' for name in required])} AS incomplete_rows",
         f"{any_of([f'({condition})' for condition in forbidden])} AS forbidden_rows",
     )
-    repeated = [duplicate_keys(rows, key).selectExpr("1 AS duplicate_keys") for key in unique]
+    repeated = [suspected_repeats(rows, key).selectExpr("1 AS duplicate_keys") for key in unique]
     dangling = [
         orphans(rows, column, known).selectExpr("count AS orphan_rows")
         for column, known in (references or {}).items()
     ]
     tallies = union_all([per_row, *repeated, *dangling])
     totals = tallies.selectExpr(*(f"coalesce(sum({name}), 0) {name}" for name in tallies.columns))
-    return Findings(**totals.first().asDict())
+    findings = Findings(**totals.first().asDict())
+    if not findings.duplicate_keys:
+        return findings
+    exact = sum(duplicate_keys(rows, key).count() for key in unique)
+    return findings._replace(duplicate_keys=exact)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from claimstrata.model.feeds import PRESCRIPTIONS
-from claimstrata.operators import bloom
+from claimstrata.operators import bloom, constraints
+from claimstrata.operators.frames import small_frame
 from claimstrata.plans import deliveries, refresh, silver
 from tests.records import fill
 from tests.support import large_data_paths, physical_plan, raw_frame, rows_moved, rows_of
@@ -50,3 +51,18 @@ def test_reading_and_reporting_a_merge_shuffle_only_what_changed(spark, warehous
     due = {row["pde_id"]: 5 for row in FILLS} | {"7": 9, "new": 5}
     assert rows_of(costs) == sorted(due.items())
     assert rows_of(report) == [("silver", PRESCRIPTIONS.name, 1, 1, 0, 201, None)]
+
+
+def test_unique_numbers_are_confirmed_without_shuffling_each(spark):
+    suspects = constraints.suspected_repeats(spark.range(-3_200, 3_200, numPartitions=2), ["id"])
+    assert rows_moved(suspects.selectExpr("count(*)")) <= 100 and suspects.isEmpty()
+
+
+def test_suspected_repeats_are_counted_exactly(spark):
+    values = [(-1, "x", None), (-1, None, "x"), (-1, "a", "a"), (None, "b", "b"), (None, "c", "c")]
+    values += [(-2, "d", "d"), (-2, "e", "e")]
+    rows = small_frame(spark, values, "n int, a string, b string")
+    assert constraints.check_constraints(rows, unique=[["n"]]).duplicate_keys == 3
+    # A hash skips nulls, so the first two rows share theirs.
+    assert not constraints.suspected_repeats(rows, ["a", "b"]).isEmpty()
+    assert constraints.check_constraints(rows, unique=[["a", "b"]]).duplicate_keys == 0
