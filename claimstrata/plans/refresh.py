@@ -30,7 +30,7 @@ from claimstrata.model.catalog import (
 from claimstrata.model.feeds import BENEFICIARY, CARRIER, INPATIENT, PRESCRIPTIONS, Feed
 from claimstrata.operators.bloom import KeyFilter
 from claimstrata.operators.frames import differences, union_all
-from claimstrata.operators.joins import lookup_join, with_keys
+from claimstrata.operators.joins import with_keys
 from claimstrata.operators.ordering import continue_numbering, number_rows
 from claimstrata.plans import gold
 from claimstrata.plans.audit import audit
@@ -118,24 +118,25 @@ class _TableRefresh:
         self._merge(with_keys(self._table.read(), outdated), derive(affected))
 
     def _refresh_groups(self) -> None:
-        """Sum again the groups that a changed fact has left or entered, from their years alone."""
+        """Sum again the groups that a changed fact has left or entered, from their years alone.
+
+        One Bloom filter picks both the facts and the stored rows. It passes a group whole or not at
+        all, so one that passes by chance sums to what is stored, and no fact needs to be joined.
+        """
         group = list(self._spec.key)
         facts = [fact for fact in catalog.FACTS if fact in gold.RESTS_ON[self._spec]]
 
         def groups_of_changes(fact: TableSpec) -> DataFrame:
-            table, changed = self._warehouse.table(fact), materialize(self._changed_keys(fact))
-            old_and_new = table.read(self._since(fact)).union(table.read())
-            return rollups.dated(with_keys(old_and_new, changed)).select(*group)
+            old, new = self._warehouse.table(fact).changed_rows(self._since(fact))
+            return rollups.dated(old.unionByName(new)).select(*group)
 
         touched = materialize(union_all(map(groups_of_changes, facts)).dropna().distinct())
-        years = self._spec.partitions_of(touched)
+        years, likely = self._spec.partitions_of(touched), KeyFilter(touched)
 
         def members(fact: TableSpec) -> DataFrame:
-            rows = rollups.dated(self._warehouse.table(fact).read(partitions=years))
-            likely = KeyFilter(touched).passing(rows)
-            return lookup_join(likely, touched, group, "semi", spread_by=fact.key)
+            return likely.passing(rollups.dated(self._warehouse.table(fact).read(partitions=years)))
 
-        stored = with_keys(self._table.read(partitions=years), touched)
+        stored = likely.passing(self._table.read(partitions=years))
         self._merge(stored, gold.ROLLUPS[self._spec](*map(members, facts)))
 
     def _merge(self, stored: DataFrame, due: DataFrame) -> None:

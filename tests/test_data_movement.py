@@ -4,12 +4,20 @@ from __future__ import annotations
 
 import pytest
 
-from claimstrata.model.feeds import PRESCRIPTIONS
+from claimstrata.model import catalog, rollups
+from claimstrata.model.feeds import BENEFICIARY, PRESCRIPTIONS
 from claimstrata.operators import bloom, constraints
 from claimstrata.operators.frames import small_frame
-from claimstrata.plans import deliveries, refresh, silver
+from claimstrata.plans import deliveries, gold, refresh, silver
 from tests.records import fill
-from tests.support import large_data_paths, physical_plan, raw_frame, rows_moved, rows_of
+from tests.support import (
+    large_data_paths,
+    physical_plan,
+    raw_frame,
+    rows_moved,
+    rows_of,
+    write_extracts,
+)
 
 FILLS = [fill(str(number)) for number in range(200)]
 
@@ -66,3 +74,33 @@ def test_suspected_repeats_are_counted_exactly(spark):
     # A hash skips nulls, so the first two rows share theirs.
     assert not constraints.suspected_repeats(rows, ["a", "b"]).isEmpty()
     assert constraints.check_constraints(rows, unique=[["a", "b"]]).duplicate_keys == 0
+
+
+def test_groups_are_summed_again_without_joining_their_facts(
+    spark, warehouse, fills, tmp_path, monkeypatch
+):
+    spec, moved = catalog.AGG_MEDICATION_ADHERENCE, []
+    patients = [f"P{number}" for number in range(100)]
+    data_dir = write_extracts(
+        tmp_path / "extracts",
+        beneficiary_2008=[{"desynpuf_id": patient} for patient in patients],
+        prescription_drug_events=[fill(patient, patient=patient) for patient in patients],
+    )
+    tables = [catalog.DIM_TIME, *gold.RESTS_ON[spec], spec]
+    refresh.first_build(warehouse, data_dir, [BENEFICIARY, PRESCRIPTIONS], tables)
+    late = fills(*(fill(f"late {patient}", patient=patient) for patient in patients[:40]))
+    deliveries.upsert(warehouse, PRESCRIPTIONS, late, 2)
+
+    def adherence(facts):
+        moved.append(rows_moved(facts, "days_supply"))
+        return rollups.adherence(facts)
+
+    monkeypatch.setitem(gold.ROLLUPS, spec, adherence)
+    # So small a filter passes many facts and groups that have not changed.
+    monkeypatch.setattr(bloom, "FILTER_WORDS", 1)
+    with large_data_paths(spark):
+        refresh.refresh_gold(warehouse)
+    assert moved == [0]
+    assert rows_of(warehouse.table(spec).read(), "pde_count") == [(1,)] * 60 + [(2,)] * 40
+    for written in (catalog.FCT_PRESCRIPTION_EVENTS, spec):
+        assert warehouse.table(written).added_since(1).count() == 40
