@@ -71,6 +71,9 @@ CLAIM_INPUT = {
     AGG_PROVIDER_YEAR: (*star.PROVIDER_COLUMNS, *rollups.PROVIDER_YEAR_INPUT),
 }
 
+# A dimension too large to broadcast is still small beside its facts, so they are not sorted for it.
+DIMENSION_JOIN = "shuffle_hash"
+
 
 def with_dependants(*changed: TableSpec) -> list[TableSpec]:
     """The given tables and all that go stale with them, in build order."""
@@ -132,7 +135,7 @@ class GoldRows:
     def fct_prescription_events(self, fills: DataFrame | None = None) -> DataFrame:
         """The given fills (default: all) as facts, linked to patients and the calendar."""
         fills = self._model.all_fills() if fills is None else fills
-        return self._on_calendar(star.fill_facts(fills, self._patients()))
+        return self._on_calendar(star.fill_facts(fills, self._patients(), strategy=DIMENSION_JOIN))
 
     def agg_beneficiary_year(self) -> DataFrame:
         """Both facts per patient and year."""
@@ -164,18 +167,19 @@ class GoldRows:
         return dimension.select("beneficiary_key", "beneficiary_id")
 
     def _patient_claims(self) -> DataFrame:
-        return star.of_enrolled(self._claims, self._patients(), "claim_id")
+        return star.of_enrolled(self._claims, self._patients(), "claim_id", strategy=DIMENSION_JOIN)
 
     def _attributed_claims(self, claims: DataFrame | None = None) -> DataFrame:
         claims = self._claims if claims is None else claims
         dimension = self._warehouse.table(DIM_PROVIDER).read()
         known = dimension.select("provider_key", "provider_id", "provider_type")
-        enrolled = star.of_enrolled(claims, self._patients(), "claim_id")
-        return star.with_providers(enrolled, known, census=claims)
+        enrolled = star.of_enrolled(claims, self._patients(), "claim_id", strategy=DIMENSION_JOIN)
+        return star.with_providers(enrolled, known, census=claims, strategy=DIMENSION_JOIN)
 
     def _patient_fills(self) -> DataFrame:
         census = self._model.patient_census(feeds.PRESCRIPTIONS)
-        return star.fill_facts(star.fills(self._model.silver), self._patients(), census)
+        fills = star.fills(self._model.silver)
+        return star.fill_facts(fills, self._patients(), census, DIMENSION_JOIN)
 
     def _on_calendar(self, facts: DataFrame) -> DataFrame:
         """Add the date key. The calendar has 1,096 rows at any scale."""

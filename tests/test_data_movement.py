@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from claimstrata.model import catalog, rollups
+from claimstrata.model.access import open_model
 from claimstrata.model.feeds import BENEFICIARY, PRESCRIPTIONS
 from claimstrata.operators import bloom, constraints
 from claimstrata.operators.frames import small_frame
@@ -104,3 +105,18 @@ def test_groups_are_summed_again_without_joining_their_facts(
     assert rows_of(warehouse.table(spec).read(), "pde_count") == [(1,)] * 60 + [(2,)] * 40
     for written in (catalog.FCT_PRESCRIPTION_EVENTS, spec):
         assert warehouse.table(written).added_since(1).count() == 40
+
+
+def test_facts_are_not_sorted_to_meet_a_large_dimension(spark, warehouse, tmp_path):
+    data_dir = write_extracts(
+        tmp_path / "extracts",
+        beneficiary_2008=[{"desynpuf_id": "P1"}],
+        prescription_drug_events=[*FILLS, fill("unknown", patient="P2")],
+    )
+    model = open_model(spark, data_dir)
+    gold.rebuild(warehouse, model, [catalog.DIM_TIME, catalog.DIM_BENEFICIARY])
+    with large_data_paths(spark):
+        facts = gold.GoldRows(warehouse, model).fct_prescription_events()
+        assert len(facts.collect()) == len(FILLS)
+    assert "ShuffledHashJoin" in physical_plan(facts)
+    assert "SortMergeJoin" not in physical_plan(facts)
