@@ -18,7 +18,6 @@ from claimstrata.model.access import open_model
 from claimstrata.model.catalog import ENCOUNTER_ID, Warehouse
 from claimstrata.model.cleaning import FINGERPRINT, IS_REJECTED, IS_VALID
 from claimstrata.model.feeds import Feed, StagingReader
-from claimstrata.operators.bloom import KeyFilter
 from claimstrata.operators.frames import pack_numbered, row_counts, small_frame, union_all
 from claimstrata.operators.joins import lookup_join
 from claimstrata.operators.ordering import number_rows, with_running_totals
@@ -96,8 +95,7 @@ def stored_among(feed: Feed, silver: Table, staged: DataFrame) -> DataFrame:
     """
     if 2 * staged.count() >= silver.written_rows():
         return silver.read()
-    delivered = staged.selectExpr(*(f"{feed.typed(name)} AS {name}" for name in feed.key))
-    return KeyFilter(delivered).passing(silver.read())
+    return cleaning.key_filter(feed, staged).passing(silver.read())
 
 
 def _not_yet_stored(feed: Feed, staged: DataFrame, silver: Table) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from claimstrata.model import catalog, rollups
+from claimstrata.model import catalog, cleaning, rollups
 from claimstrata.model.access import open_model
 from claimstrata.model.feeds import BENEFICIARY, PRESCRIPTIONS
 from claimstrata.operators import bloom, constraints
@@ -120,3 +120,13 @@ def test_facts_are_not_sorted_to_meet_a_large_dimension(spark, warehouse, tmp_pa
         assert len(facts.collect()) == len(FILLS)
     assert "ShuffledHashJoin" in physical_plan(facts)
     assert "SortMergeJoin" not in physical_plan(facts)
+
+
+def test_rejects_are_settled_without_shuffling_all_valid_keys(spark, warehouse, fills):
+    staged = fills(*FILLS, fill("7", cost="9e99"), fill("refund", cost="-1"))
+    silver.load_feed(warehouse, PRESCRIPTIONS, staged)
+    valid = warehouse.silver(PRESCRIPTIONS).read()
+    with large_data_paths(spark):
+        rejected = cleaning.rejects(PRESCRIPTIONS, cleaning.failing(PRESCRIPTIONS, staged), valid)
+        assert rows_moved(rejected) < 10
+    assert [row.pde_id for row in rejected.collect()] == ["refund"]
