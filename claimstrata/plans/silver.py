@@ -126,6 +126,9 @@ def load_feed(
     check = partial(audit, warehouse, silver.spec) if validate else None
 
     def store(valid: DataFrame) -> None:
+        if cleaning.is_wide(feed):
+            # The write sorts each task's rows, and a scan would give it too many.
+            valid = valid.hint("rebalance", *feed.key)
         silver.append(from_delivery(valid, delivery_no), label, check)
 
     with scratch_scope():

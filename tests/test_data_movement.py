@@ -6,11 +6,12 @@ import pytest
 
 from claimstrata.model import catalog, cleaning, rollups
 from claimstrata.model.access import open_model
-from claimstrata.model.feeds import BENEFICIARY, PRESCRIPTIONS
+from claimstrata.model.feeds import BENEFICIARY, CARRIER, PRESCRIPTIONS
 from claimstrata.operators import bloom, constraints
 from claimstrata.operators.frames import small_frame
 from claimstrata.plans import deliveries, gold, refresh, silver
-from tests.records import fill
+from claimstrata.reports.carrier import carrier_claim_lines
+from tests.records import fill, physician_claim
 from tests.support import (
     large_data_paths,
     physical_plan,
@@ -130,3 +131,13 @@ def test_rejects_are_settled_without_shuffling_all_valid_keys(spark, warehouse,
         rejected = cleaning.rejects(PRESCRIPTIONS, cleaning.failing(PRESCRIPTIONS, staged), valid)
         assert rows_moved(rejected) < 10
     assert [row.pde_id for row in rejected.collect()] == ["refund"]
+
+
+def test_only_wide_rows_with_copies_are_sorted_and_shuffled(spark, tmp_path):
+    claims = [physician_claim(str(number), hcpcs_cd_13="b") for number in range(200)]
+    copies = [physician_claim("7", hcpcs_cd_13=code) for code in ("a", "a", "c", None)]
+    data_dir = write_extracts(tmp_path, carrier_claims=[*claims, *copies])
+    lines = carrier_claim_lines(spark, data_dir)
+    assert 0 < rows_moved(lines, "hcpcs_cd_13") < 10
+    last = sorted((row.clm_id, row.hcpcs_cd) for row in lines.collect() if row.line_no == 13)
+    assert last == sorted((str(number), "a" if number == 7 else "b") for number in range(200))
