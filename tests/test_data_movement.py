@@ -141,3 +141,24 @@ def test_only_wide_rows_with_copies_are_sorted_and_shuffled(spark, tmp_path):
     assert 0 < rows_moved(lines, "hcpcs_cd_13") < 10
     last = sorted((row.clm_id, row.hcpcs_cd) for row in lines.collect() if row.line_no == 13)
     assert last == sorted((str(number), "a" if number == 7 else "b") for number in range(200))
+
+
+def test_vetting_compares_only_the_copies_of_failing_keys(spark, warehouse, tmp_path, monkeypatch):
+    amounts = [(str(number), "2.00") for number in range(200)]
+    amounts += [("7", "1e10"), ("8", "3e10"), (None, "2.00"), (None, "2.00")]
+    claims = [physician_claim(claim, line_alowd_chrg_amt_13=amount) for claim, amount in amounts]
+    data_dir = write_extracts(tmp_path / "extracts", carrier_claims=claims)
+    add_to_quarantine, sizes = silver.add_to_quarantine, []
+
+    def counting(warehouse, feed, judged):
+        sizes.append(judged.count())
+        add_to_quarantine(warehouse, feed, judged)
+
+    monkeypatch.setattr(silver, "add_to_quarantine", counting)
+    rejected = silver.quarantine_carrier_claims(spark, data_dir, warehouse.root.path)
+    assert rows_of(rejected, "clm_id", cleaning.REASON) == [
+        (None, "null key"),
+        (None, "null key"),
+        ("7", "amount out of range"),
+    ]
+    assert sizes == [4]
